@@ -9,7 +9,14 @@ ENVIRONMENT = "sys_environment_name"
 SOURCE_SYSTEM = "sys_source_system_name"
 SOURCE_TABLE = "sys_table_name"
 EXTRACT_JOB = "sys_extract_job_name"
-LINEAGE = (FILE_NAME, FILE_TIME, ENVIRONMENT, SOURCE_SYSTEM, SOURCE_TABLE, EXTRACT_JOB)
+LINEAGE = {
+    FILE_NAME: "string",
+    FILE_TIME: "timestamp_ntz",
+    ENVIRONMENT: "string",
+    SOURCE_SYSTEM: "string",
+    SOURCE_TABLE: "string",
+    EXTRACT_JOB: "string",
+}
 
 # The last column of a landing table: the extract run that landed the row.
 EXTRACT_RUN = "sys_extract_run_id"

@@ -54,7 +54,6 @@ def store_routed_deletes(warehouse: Warehouse, logs: DeleteLogs) -> DataFrame:
     Entries that name no record go to `unresolved_deletes`.
     """
     routed, unresolved = route_deletes(logs)
-    # Logs hold all kinds of names; encoded, each gets a folder of its own on any file system.
     by_folder = routed.withColumn("table_folder", _table_folder(F.col("table_name")))
     stored, _ = concurrently(
         warehouse.spark,
@@ -72,4 +71,5 @@ def read_routed_deletes(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
 
 
 def _table_folder(name: Column) -> Column:
-    return F.concat(F.lit("_"), F.lower(F.url_encode(name)))
+    """A folder name that is safe whatever the logs hold. Misspellings of a name may share its folder."""
+    return F.concat(F.lit("_"), F.regexp_replace(F.lower(name), "[^a-z0-9_]", ""))

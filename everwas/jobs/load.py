@@ -19,7 +19,7 @@ from everwas.operators.audit import count_load, duplicate_current_keys, not_yet_
 from everwas.operators.collation import fold_keys, restore_keys
 from everwas.operators.merge import merge_history
 from everwas.operators.schema import conform_history, empty_history
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import checkpoint, park
 from everwas.session import concurrently, described
 from everwas.sources.tables import read_history, read_landing
 from everwas.sources.warehouse import Notes, Warehouse
@@ -131,7 +131,7 @@ class Load:
         """The same load with its deleted keys worked out once, for use on many batches."""
         if self.deletes is None:
             return self
-        return replace(self, deletes=checkpoint(self.deletes.select(*self.spec.key).distinct()))
+        return replace(self, deletes=park(self.deletes.select(*self.spec.key).distinct()))
 
     def matched(self, rows: DataFrame | None) -> DataFrame | None:
         """The rows with their keys in the form in which this load compares them."""

@@ -9,7 +9,7 @@ from everwas.operators.audit import diagnose_blocked_keys
 from everwas.operators.collation import restore_keys
 from everwas.operators.merge import merge_history
 from everwas.operators.schema import conform_history
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import park
 from everwas.plans.skew import split_join
 from everwas.sources.tables import read_landing
 from everwas.sources.warehouse import Warehouse
@@ -60,10 +60,10 @@ def _with_reasons(load: Load, landing: DataFrame, history: DataFrame, run: Run)
     landing, history, deletes = map(load.matched, (landing, history, load.deletes))
     complete = landing.where(~is_incomplete(spec))
     trial = merge_history(history, complete, deletes, spec, run)
-    causes = diagnose_blocked_keys(complete, history, trial, deletes, spec).select(*spec.key, "cause")
+    causes = park(diagnose_blocked_keys(complete, history, trial, deletes, spec).select(*spec.key, "cause"))
     reason = F.when(is_incomplete(spec), INCOMPLETE).otherwise(F.col(REASON))
     judged = split_join(landing, causes.withColumnRenamed("cause", REASON), spec.key).withColumn(REASON, reason)
-    return checkpoint(restore_keys(judged))
+    return restore_keys(judged)
 
 
 def _set_aside(warehouse: Warehouse, spec: HistorySpec, rows: DataFrame, run: Run) -> None:

@@ -7,7 +7,7 @@ from everwas import columns as c
 from everwas.functions.values import comparable
 from everwas.operators.changes import mark_seen
 from everwas.plans.ordered import Ordered, first_per_key, latest, position
-from everwas.plans.scratch import checkpoint_if_large
+from everwas.plans.scratch import park_if_large
 from everwas.spec import HistorySpec
 
 RANK = "key_sequence_num"
@@ -55,7 +55,7 @@ def superseded_rows(batch: DataFrame, history: DataFrame, spec: HistorySpec) ->
         .when(F.col("is_seen"), "already_stored")
         .otherwise("lost")
     )
-    return mark_seen(checkpoint_if_large(losers), history, spec).select(
+    return mark_seen(park_if_large(losers), history, spec).select(
         *spec.key, F.col(RANK).cast("int"), *shown, winner, fate.alias("fate")
     )
 

@@ -16,7 +16,7 @@ from everwas.operators.arrivals import RANK, latest_per_key, rank_arrivals
 from everwas.operators.changes import mark_deleted
 from everwas.operators.collation import restore_keys
 from everwas.plans.ordered import top_per_key
-from everwas.plans.scratch import checkpoint, checkpoint_if_large
+from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import HotKeys, join_null_safe
 from everwas.spec import HistorySpec, Run
 
@@ -37,7 +37,7 @@ def classify_arrivals(
     A winner is new if this run wrote its key's current version, unchanged if another run did, and
     deleted if its key is. Every other row is a duplicate.
     """
-    ranked = checkpoint_if_large(rank_arrivals(batch, spec))
+    ranked = park_if_large(rank_arrivals(batch, spec))
     losers = ranked.where(F.col(RANK) > 1).withColumn(c.LABEL, F.lit(c.DUPLICATE))
     winners = _with_labels(ranked.where(F.col(RANK) == 1), candidate, deletes, spec, run)
     return winners.select(*ranked.columns, F.explode("_labels").alias(c.LABEL)).unionByName(losers)
@@ -142,7 +142,7 @@ def audit_sample(labelled: DataFrame, spec: HistorySpec, size: int = 20, seed: i
     and the same batch gives the same sample in any row order.
     """
     stratum = [c.FILE_NAME, c.LABEL]
-    rows = checkpoint(labelled.select(*stratum, *spec.key, spec.token, RANK))
+    rows = park(labelled.select(*stratum, *spec.key, spec.token, RANK))
     lot = F.xxhash64(F.lit(seed), *spec.key, RANK)
     drawn = top_per_key(rows, stratum, [lot, *spec.key, RANK], size, "sample_no")
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))

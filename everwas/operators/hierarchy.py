@@ -1,7 +1,7 @@
 """Parent-child hierarchies within a history, such as accounts that own accounts.
 
 Both walks double the distance covered in every pass, so a chain of a thousand levels takes about ten
-passes. Each pass is checkpointed, and joins are split where many records share an ancestor.
+passes. Each pass is stored, and joins are split where many records share an ancestor.
 """
 
 from datetime import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.operators.snapshots import versions_at
 from everwas.plans.intervals import overlap_join
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import park
 from everwas.plans.skew import split_join
 from everwas.spec import HistorySpec
 
@@ -24,7 +24,7 @@ def flatten_hierarchy(history: DataFrame, spec: HistorySpec, parent: str, time:
     parent was not valid then. One that runs into a `cycle` has neither top nor depth.
     """
     (record,) = spec.primary_key
-    walks = checkpoint(
+    walks = park(
         versions_at(history, spec, time).select(
             *spec.key,
             F.when(F.isnull(parent), "rooted").alias("chain_state"),
@@ -40,7 +40,7 @@ def flatten_hierarchy(history: DataFrame, spec: HistorySpec, parent: str, time:
         onward = ended.unionByName(walking).select(
             F.col(record).alias("_next"), c.ENVIRONMENT, F.struct("chain_state", "_top", "depth", "_next").alias("_on")
         )
-        walks = checkpoint(
+        walks = park(
             split_join(walking, onward, ["_next", c.ENVIRONMENT]).select(
                 *spec.key,
                 F.when(F.isnull("_on"), "broken").otherwise(F.col("_on.chain_state")).alias("chain_state"),
@@ -84,7 +84,7 @@ def hierarchy_bridge(history: DataFrame, spec: HistorySpec, parent: str) -> Data
             "valid_from_dt AS _tail_from",
             "valid_to_dt AS _tail_to",
         )
-        longer = checkpoint(
+        longer = park(
             overlap_join(chains, tails, ["_next", c.ENVIRONMENT], period, ("_tail_from", "_tail_to"))
             .where(~F.arrays_overlap("_path", "_tail"))
             .selectExpr(

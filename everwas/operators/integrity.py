@@ -8,7 +8,7 @@ from everwas.functions.times import instant
 from everwas.functions.values import comparable, holds, row_hash
 from everwas.functions.versions import ended_by_delete, has_bad_flag, is_closed, is_current
 from everwas.plans.ordered import Ordered, following, position, previous, running_max
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec
 
@@ -28,7 +28,7 @@ def validate_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
     gap                Not deleted, yet the next start is more than the close gap after its end.
     """
     key = spec.key
-    rows = checkpoint(
+    rows = park(
         history.groupBy(*comparable(history, history.columns))
         .agg(F.count("*").alias("_copies"))
         .select(*key, spec.token, c.VALID_FROM, c.VALID_TO, c.CURRENT, c.DELETED, "_copies")
@@ -80,7 +80,7 @@ def repair(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]
     newest_first = [F.desc(value) for value in comparable(history, order)]
     reason = F.when(start.isNull(), "null_start").when(F.col("_rank") > 1, "repeated_start")
     ranked = Ordered.of(history, slot, newest_first).add(_rank=position()).rows
-    judged = checkpoint(ranked.select(*history.columns, reason.alias(DROP_REASON)))
+    judged = park(ranked.select(*history.columns, reason.alias(DROP_REASON)))
 
     deleted = holds(ended_by_delete() & (start <= end) & (end < open_end))
     limit = F.when(F.isnull("_next"), open_end).otherwise(F.greatest(F.col("_next") - spec.close_gap, start))

@@ -10,7 +10,7 @@ from everwas import columns as c
 from everwas.functions.times import month_of, seconds_between
 from everwas.functions.values import total
 from everwas.plans.ordered import Ordered, first_per_key, latest, position, previous
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec
 
@@ -85,7 +85,7 @@ def retried_runs(log: DataFrame) -> DataFrame:
     tried in time order, in growing groups, until each load has its retry or no candidate is left.
     """
     loads = _file_loads(log)
-    waiting = checkpoint(
+    waiting = park(
         loads.groupBy(*_RUN, "run_dt")
         .agg(F.count("*").alias("files"), F.min(F.struct("_later", "dest_file_name")).alias("_rarest"))
         .select(*_RUN, "run_dt", "files", "_rarest.*")
@@ -97,8 +97,8 @@ def retried_runs(log: DataFrame) -> DataFrame:
         untried = waiting.withColumn("_later", F.col("_later") - group).where("_later > 0")
         if untried.isEmpty():
             return retries if found is None else found.unionByName(retries)
-        found = checkpoint(retries if found is None else found.unionByName(retries))
-        waiting, group = checkpoint(untried.join(found, _RUN, "left_anti")), group * _CANDIDATES
+        found = park(retries if found is None else found.unionByName(retries))
+        waiting, group = park(untried.join(found, _RUN, "left_anti")), group * _CANDIDATES
 
 
 def _file_loads(log: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _file_loads(log: DataFrame) -> DataFrame:
     runs = named.groupBy(*_RUN).agg(F.min(c.INSERTED_AT).alias("run_dt"))
     loads = HotKeys.find(named, _RUN).join(named.drop(c.INSERTED_AT).distinct(), runs)
     is_new_time = ~F.col("run_dt").eqNullSafe(F.col("_later_dt"))
-    return checkpoint(
+    return park(
         Ordered.of(loads, _FILE, [F.desc("run_dt"), F.desc("batch_id")], HotKeys.find(named, _FILE))
         .add(_place=position(), _later_dt=previous("run_dt"))
         .add(_later=latest(F.when(is_new_time, F.col("_place") - 1)))

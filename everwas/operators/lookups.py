@@ -15,7 +15,7 @@ from everwas import columns as c
 from everwas.functions.values import holds
 from everwas.plans.intervals import VISIBLE_FROM, as_of_join, overlap_join, timeline
 from everwas.plans.ordered import Ordered, running_max
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import park
 from everwas.spec import HistorySpec
 
 
@@ -49,7 +49,7 @@ class VersionLookup:
 
     def frozen(self) -> Self:
         """A copy that no longer depends on the history's files, for use while loads go on."""
-        return replace(self, marks=checkpoint(self.marks))
+        return replace(self, marks=park(self.marks))
 
     def attach(self, facts: DataFrame, time: str) -> DataFrame:
         """Every fact once, with the start and attributes of the version valid at its `time`, or nulls."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from everwas.functions.times import TICK, instant, micros_between
 from everwas.plans.ordered import Ordered, following, latest, position, running_max
-from everwas.plans.scratch import checkpoint, checkpoint_if_large
+from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import HotKeys, split_join
 
 Interval = tuple[str, str]
@@ -59,12 +59,12 @@ def timeline(versions: DataFrame, keys: Sequence[str], interval: Interval) -> Da
 
     after_ends = outlived.select(*keys, (F.col(end) + TICK).alias(VISIBLE_FROM)).distinct()
     vacated = (
-        as_of_join(checkpoint_if_large(after_ends), spans, keys, VISIBLE_FROM, start)
+        as_of_join(park_if_large(after_ends), spans, keys, VISIBLE_FROM, start)
         .where(F.col(end) < F.col(VISIBLE_FROM))
         .drop(end)
     )
     overlapping = scanned.where(F.col(end) >= F.col("_next")).select(*spans.columns)
-    returns = checkpoint(_latest_covering(vacated, overlapping, keys, interval))
+    returns = park(_latest_covering(vacated, overlapping, keys, interval))
     return first_appearances.unionByName(split_join(returns, versions, [*keys, start, end], "inner"))
 
 
@@ -94,7 +94,7 @@ def _latest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], i
         points.withColumn("_at", micros(VISIBLE_FROM))
         .select("*", levels)
         .selectExpr("*", "shiftright(_at, _level) AS _cell")
-        .transform(lambda cells: split_join(checkpoint(cells), best_per_cell, [*keys, "_level", "_cell"], "inner"))
+        .transform(lambda cells: split_join(park(cells), best_per_cell, [*keys, "_level", "_cell"], "inner"))
         .groupBy(*keys, VISIBLE_FROM)
         .agg(F.max("_span").alias("_span"))
         .select(*keys, VISIBLE_FROM, "_span.*")
@@ -117,12 +117,12 @@ def overlap_join(
     if busy.isEmpty():
         return left_hot.join(left, right, "inner").where(overlap)
 
-    busy = checkpoint(busy)
+    busy = park(busy)
     right_hot = HotKeys.find(right, keys)
     direct = left_hot.join(left, right_hot.join(right, busy, "left_anti"), "inner")
     paged = _join_by_page(
-        checkpoint_if_large(left_hot.join(left, busy, "left_semi")),
-        checkpoint_if_large(right_hot.join(right, busy, "left_semi")),
+        park_if_large(left_hot.join(left, busy, "left_semi")),
+        park_if_large(right_hot.join(right, busy, "left_semi")),
         keys,
         left_interval,
         right_interval,
@@ -140,7 +140,7 @@ def _join_by_page(
     page_rows: int,
 ) -> DataFrame:
     starts = right.select(*keys, F.col(right_interval[0]).alias("_page_start"))
-    pages = checkpoint(
+    pages = park(
         Ordered.of(starts, keys, ["_page_start"])
         .add(_position=position())
         .rows.where(F.col("_position") % page_rows == 0)
@@ -151,7 +151,7 @@ def _join_by_page(
     def on_each_page(rows: DataFrame, interval: Interval, first_page: str) -> DataFrame:
         for time, name in zip(interval, (first_page, "_last_page")):
             found = as_of_join(rows, pages, keys, time, "_page_start")
-            rows = checkpoint_if_large(found.withColumn(name, F.coalesce("_page", F.lit(0))).drop("_page"))
+            rows = park_if_large(found.withColumn(name, F.coalesce("_page", F.lit(0))).drop("_page"))
         return rows.withColumn("_page", F.explode(F.sequence(first_page, "_last_page"))).drop("_last_page")
 
     pairs = split_join(

@@ -9,6 +9,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = "spark.everwas.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
 
+_BYTES_WORTH_A_TASK = 2**19
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -28,19 +30,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, store them in the shared folder and go on from there."""
+    """Compute the rows now and go on from a reliable checkpoint, which Spark's cleaner can remove later."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
+def park(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and go on from a Parquet copy in the shared folder.
+
+    Unlike a checkpoint, the copy can be read by column and tells the optimizer its true size.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def park_if_large(rows: DataFrame) -> DataFrame:
+    """Park derived rows that are about to be read several times, unless recomputing them is cheap."""
+    return rows if is_small(rows) else park(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few sizeable files over more tasks. With a file per core they are left as they are."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is so low that one task could take all rows. Runs no job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
-def checkpoint_if_large(rows: DataFrame) -> DataFrame:
-    """Store derived rows that are about to be read several times, unless recomputing them is cheap."""
-    return rows if is_small(rows) else checkpoint(rows)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

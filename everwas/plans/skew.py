@@ -68,17 +68,14 @@ class HotKeys:
         depends on a row's values and input partition but not on its position, so a task that is run
         again deals the same way.
         """
-        on = list(self.keys)
-        own = rows.columns
-        if self:
-            pieces = F.coalesce("_pieces", F.lit(1))
-            salt = F.pmod(F.xxhash64(F.spark_partition_id(), *comparable(rows, own)), pieces)
-            every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-            rows = self._match(rows, "left").select(*own, salt.alias("_salt"))
-            lookup = self._match(lookup, "left").select(*lookup.columns, every_salt.alias("_salt"))
-            on.append("_salt")
-        joined = rows.join(lookup, on, how)
-        return joined.select(*own, *[name for name in joined.columns if name not in (*own, "_salt")])
+        if not self:
+            return _join(rows, lookup, self.keys, "=", how)
+        pieces = F.coalesce("_pieces", F.lit(1))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *comparable(rows, rows.columns)), pieces)
+        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+        dealt = self._match(rows, "left").withColumn("_salt", salt).drop("_pieces")
+        copied = self._match(lookup, "left").withColumn("_salt", every_salt).drop("_pieces")
+        return _join(dealt, copied, [*self.keys, "_salt"], "=", how).drop("_salt")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
@@ -99,6 +96,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns as grouping would compare them: a null matches a null."""
+    return _join(left, right, keys, "<=>", how)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], equals: str, how: str) -> DataFrame:
+    """Unlike a join by column names, this leaves the left side's columns in their order."""
     twins = {name: f"_twin_{name}" for name in keys}
-    condition = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    condition = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

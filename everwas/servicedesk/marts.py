@@ -10,7 +10,7 @@ from everwas.jobs.marts import refresh_summary, store_dimension, store_fact
 from everwas.operators import facts, hierarchy
 from everwas.operators.dimensions import dimension_rows
 from everwas.operators.lookups import nearest_version
-from everwas.plans.scratch import checkpoint_if_large
+from everwas.plans.scratch import park_if_large
 from everwas.servicedesk.tables import ACCOUNT, TICKET, ServiceDesk, with_text_end
 from everwas.sources.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def build_charge_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The charge fact: each charge pointing at the ticket and account versions of its booking time."""
     desk = ServiceDesk(spark, folder)
     charges = desk.charges("account_key", "charge_type", "amount_cents", "booked_dt")
-    with_ticket = checkpoint_if_large(nearest_version(charges, "booked_dt", desk.history(TICKET), TICKET))
+    with_ticket = park_if_large(nearest_version(charges, "booked_dt", desk.history(TICKET), TICKET))
     with_both = nearest_version(with_ticket, "booked_dt", desk.history(ACCOUNT), ACCOUNT)
     rows = with_both.withColumn("booked_dt", F.to_date("booked_dt")).withColumnRenamed("booked_dt", "booked_date")
     return store_fact(Warehouse.scratch(spark), "fact_charge", rows, source=charges, amount="amount_cents")

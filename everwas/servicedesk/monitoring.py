@@ -11,6 +11,7 @@ from everwas.models import churn, volume
 from everwas.operators import changelog, load_log, sketches
 from everwas.plans.scratch import checkpoint
 from everwas.servicedesk.tables import ACCOUNT, ASSET, CHARGE, LOAD_TIME, TICKET, ServiceDesk
+from everwas.sources.tables import TableFolder
 from everwas.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,7 +19,8 @@ logger = logging.getLogger(__name__)
 
 def load_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """For each of the four source tables, whether the night's load is ready, will be skipped or must be refused."""
-    return preflight.load_preflight(ServiceDesk(spark, folder), [TICKET, ACCOUNT, CHARGE, ASSET], LOAD_TIME)
+    # The tables are read as they are stored, not as they are declared, so that a changed schema shows.
+    return preflight.load_preflight(TableFolder(spark, folder), [TICKET, ACCOUNT, CHARGE, ASSET], LOAD_TIME)
 
 
 def load_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from everwas.functions.times import time_text
 from everwas.jobs.load import Load, create_history
 from everwas.operators.arrivals import latest_per_key
 from everwas.operators.deletes import collect_deletes
-from everwas.plans.scratch import checkpoint_if_large
+from everwas.plans.scratch import park_if_large, spread
+from everwas.servicedesk.schemas import PAYLOADS, SCHEMAS
 from everwas.session import concurrently
 from everwas.sources.extracts import ExtractFormat
 from everwas.sources.tables import TableFolder, read_delete_logs
@@ -23,13 +24,7 @@ ACCOUNT = HistorySpec("account", "account_key")
 CHARGE = HistorySpec("charge", ("ticket_key", "line_no"))
 ASSET = HistorySpec("asset", "asset_code")
 
-TICKET_EXTRACTS = ExtractFormat(
-    TICKET,
-    fields="ticket_key bigint, ts bigint, account_key bigint, status string, priority int, technician string,"
-    " estimate_cents bigint, opened_dt timestamp_ntz, notes string",
-    source_system="servicedesk",
-    extract_job="extract_ticket",
-)
+TICKET_EXTRACTS = ExtractFormat(TICKET, PAYLOADS["ticket"], source_system="servicedesk", extract_job="extract_ticket")
 EXTRACT_RUN = "extract-20240406"
 
 LOAD_TIME = datetime(2024, 4, 7)
@@ -58,6 +53,9 @@ def with_text_end(rows: DataFrame, end: str = c.VALID_TO) -> DataFrame:
 class ServiceDesk(TableFolder):
     """A folder with the service desk's tables."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, schemas=SCHEMAS)
+
     def history(self, spec: HistorySpec) -> DataFrame:
         return self.read(spec.history_table)
 
@@ -79,14 +77,14 @@ class ServiceDesk(TableFolder):
         """The newest state of every charge line: its key and the given columns."""
         order = (c.FILE_TIME, CHARGE.token, c.FILE_NAME, c.EXTRACT_RUN)
         newest = latest_per_key(self.landing(CHARGE).select(*CHARGE.key, *columns, *order), CHARGE)
-        return checkpoint_if_large(newest.drop(*order))
+        return park_if_large(newest.drop(*order))
 
     def working_copy(self, *tables: str, **others: DataFrame) -> Warehouse:
         """A scratch warehouse with copies of the named tables, and of other rows under the names given."""
         warehouse = Warehouse.scratch(self.spark)
 
         def copy(table: str) -> None:
-            warehouse.materialize(table, others[table] if table in others else self.read(table))
+            warehouse.materialize(table, spread(others[table] if table in others else self.read(table)))
 
         concurrently(self.spark, *[partial(copy, table) for table in (*tables, *others)])
         return warehouse

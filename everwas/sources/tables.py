@@ -1,6 +1,7 @@
 """Reading the tables of a load by name, wherever they are kept."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,21 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A read-only folder in which each table is a file or folder named `<table>.<format>`."""
+    """A read-only folder in which each table is a file or folder named `<table>.<format>`.
+
+    A table listed in `schemas` is read as declared there, which saves the job that would infer its schema.
+    """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self, table: str) -> bool:
         return files.exists(self.spark, self._location(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.load(self._location(table), self.format)
+        return self.spark.read.load(self._location(table), self.format, self.schemas.get(table))
 
     def _location(self, table: str) -> str:
         return f"{self.path}/{table}.{self.format}"

@@ -1,5 +1,6 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -39,7 +40,8 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert not (extra or missing), f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
     def floats(rows: list[tuple]) -> list:
-        return [row[index] for row in sorted(rows, key=lambda row: repr(identity(row))) for index in inexact]
+        ordered = sorted(rows, key=lambda row: repr(identity(row)))
+        return [math.nan if row[index] is None else row[index] for row in ordered for index in inexact]
 
     if inexact:
-        assert floats(found) == pytest.approx(floats(expected), rel=1e-12)
+        assert floats(found) == pytest.approx(floats(expected), rel=1e-12, nan_ok=True)
