@@ -11,7 +11,7 @@ from everwas.errors import (
     SchemaMismatchError,
 )
 from everwas.jobs.load import Load, LoadResult, create_history, load_tables, run_load
-from everwas.operators.deletes import DeleteLogs, collect_deletes
+from everwas.operators.deletes import DeleteLogs, collect_deletes, deleted_keys
 from everwas.operators.merge import merge_history
 from everwas.session import build_session
 from everwas.sources.tables import TableFolder, read_delete_logs
@@ -38,6 +38,7 @@ __all__ = [
     "build_session",
     "collect_deletes",
     "create_history",
+    "deleted_keys",
     "load_tables",
     "merge_history",
     "read_delete_logs",

@@ -1,4 +1,4 @@
-"""Strict parsing and case folding of text."""
+"""Strict spellings of typed values, and case folding."""
 
 import string
 
@@ -19,13 +19,11 @@ _SPELLINGS = (
 )
 
 
-def parse_strictly(text: Column, data_type: T.DataType) -> Column:
-    """The typed value, or null if the text is not spelt as that type or doesn't fit it."""
-    if isinstance(data_type, T.StringType):
-        return text
+def spelling_of(data_type: T.DataType) -> str:
+    """A regular expression for values of the type. A text that matches may still be out of range."""
     for kind, spelling in _SPELLINGS:
         if isinstance(data_type, kind):
-            return F.when(text.rlike(rf"\A(?:{spelling})\z"), text.try_cast(data_type))
+            return spelling
     raise ValueError(f"text cannot be parsed as {data_type.simpleString()}")
 
 

@@ -25,7 +25,6 @@ def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) ->
     """
     warehouse, spec = load.warehouse, load.spec
     load.start()
-    load = load.with_settled_deletes()
     landing = read_landing(warehouse, spec)
     files = landing.inputFiles()
     extracts = [list(row) for row in landing.groupBy(c.EXTRACT_RUN).count().orderBy(c.EXTRACT_RUN).collect()]

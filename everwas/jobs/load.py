@@ -2,10 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from typing import Self
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +48,7 @@ class Load:
     Attributes:
         warehouse: Holds the landing table, the history and the audit log.
         spec: The table.
-        deletes: Its deleted keys, as from `collect_deletes`; None if it has none.
+        deletes: Its deleted keys, as from `deleted_keys`; None if it has none. They are read on first use.
         preflight: Refuse a history that is unfit for the run. Turn this off only where
             `load_preflight` is run beforehand; it saves a scan of two columns.
         add_columns: Widen the history when the landing table has gained columns.
@@ -88,7 +87,8 @@ class Load:
             return self.run(run)
         except HistoryError as error:
             logger.warning("%s: batch %s was not published: %s", self.spec.table, run.batch_id, error)
-            landed_rows = self.warehouse.read(self.spec.landing_table).count()
+            landing = self.spec.landing_table
+            landed_rows = self.warehouse.read(landing).count() if self.warehouse.exists(landing) else None
             return LoadResult(self.spec, run, error.outcome, landed_rows, error)
 
     def start(self) -> DataFrame:
@@ -106,7 +106,7 @@ class Load:
         history = conform_history(warehouse.read(spec.history_table), batch, spec, self.add_columns)
         if self.preflight:
             require_loadable(history, spec, run)
-        history, batch, deletes = map(self.matched, (history, batch, self.deletes))
+        history, batch, deletes = map(self.matched, (history, batch, self._deleted_keys))
 
         with described(warehouse.spark, f"merge into {spec.history_table}"):
             merged = restore_keys(merge_history(history, batch, deletes, spec, run))
@@ -127,16 +127,15 @@ class Load:
         """The run's rows in the audit log."""
         return self.warehouse.read(self.log_table).where(F.col("batch_id") == run.batch_id)
 
-    def with_settled_deletes(self) -> Self:
-        """The same load with its deleted keys worked out once, for use on many batches."""
-        if self.deletes is None:
-            return self
-        return replace(self, deletes=park(self.deletes.select(*self.spec.key).distinct()))
-
     def matched(self, rows: DataFrame | None) -> DataFrame | None:
         """The rows with their keys in the form in which this load compares them."""
         return fold_keys(rows, self.spec) if self.ignore_case and rows is not None else rows
 
+    @cached_property
+    def _deleted_keys(self) -> DataFrame | None:
+        """Worked out once from the logs, since merge and audit of every batch read them."""
+        return None if self.deletes is None else park(self.deletes.select(*self.spec.key).distinct())
+
 
 def run_load(
     warehouse: Warehouse,

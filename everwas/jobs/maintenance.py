@@ -9,8 +9,9 @@ from everwas import columns as c
 from everwas.errors import CountMismatchError
 from everwas.jobs.load import publish_history, recovered_history, require_unique_keys
 from everwas.operators import integrity, rewrites
+from everwas.operators.collation import fold_keys, restore_keys
 from everwas.operators.merge import apply_deletes, close_deleted
-from everwas.plans.scratch import checkpoint
+from everwas.plans.scratch import checkpoint, park
 from everwas.session import concurrently
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout, Run
@@ -29,13 +30,18 @@ def materialize_history(warehouse: Warehouse, spec: HistorySpec, versions: DataF
     return warehouse.replace(spec.history_table, versions, spec.layout)
 
 
-def apply_pending_deletes(warehouse: Warehouse, spec: HistorySpec, deletes: DataFrame, run: Run) -> DataFrame:
+def apply_pending_deletes(
+    warehouse: Warehouse, spec: HistorySpec, deletes: DataFrame, run: Run, ignore_case: bool = False
+) -> DataFrame:
     """Close deleted records without waiting for a batch. The history is not rewritten if none is open."""
-    history = recovered_history(warehouse, spec)
-    closing = checkpoint(close_deleted(history, deletes, spec, run).select(*spec.key))
+    stored = history = recovered_history(warehouse, spec)
+    if ignore_case:
+        history, deletes = fold_keys(history, spec), fold_keys(deletes, spec)
+    # Logs are mostly old entries. The few keys that are still open can usually be broadcast.
+    closing = park(close_deleted(history, deletes, spec, run).select(*spec.key))
     if closing.isEmpty():
-        return history
-    return materialize_history(warehouse, spec, apply_deletes(history, closing, spec, run))
+        return stored
+    return materialize_history(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
 
 
 def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) -> DataFrame:

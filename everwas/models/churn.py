@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.functions.times import instant
 from everwas.functions.versions import valid_at
-from everwas.plans.skew import join_summary
+from everwas.plans.scratch import park
+from everwas.plans.skew import split_join
 from everwas.spec import HistorySpec
 
 # The coarser group's rate weighs as much as this many records.
@@ -32,10 +33,10 @@ def predict_record_changes(
     Rates are learnt from the records as they stood one horizon earlier, whose outcomes were known by
     the cut. `baseline_probability` is the state's plain rate then, and `changed` is what really happened.
     """
-    rates = _fit_rates(_examples(history, spec, state, cut - horizon, horizon))
+    rates = park(_fit_rates(_examples(history, spec, state, cut - horizon, horizon)))
     baseline = F.coalesce("_state_rate", F.lit(0.0))
     finest = F.coalesce(F.try_element_at("_by_cell", "_cell"), F.try_element_at("_by_age", "_age"), baseline)
-    return join_summary(_examples(history, spec, state, cut, horizon), rates, ["_state"]).select(
+    return split_join(_examples(history, spec, state, cut, horizon), rates, ["_state"]).select(
         *spec.key, "changed", baseline.alias("baseline_probability"), finest.alias("change_probability")
     )
 

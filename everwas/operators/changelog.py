@@ -104,6 +104,23 @@ def history_churn(history: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
+def returning_tokens(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The tokens that a record had, lost and got again, with how often and when they began.
+
+    A merge never reopens a token, so a source that does this needs another column as its token.
+    """
+    return (
+        source_time_history(history.dropna(subset=_sighting(spec)), batch.dropna(subset=_sighting(spec)), spec)
+        .groupBy(*spec.key, spec.token)
+        .agg(
+            F.count("*").alias("appearances"),
+            F.min("source_from_dt").alias("first_from_dt"),
+            F.max("source_from_dt").alias("last_from_dt"),
+        )
+        .where("appearances > 1")
+    )
+
+
 def source_time_history(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each record's tokens over source time, from stored and landed rows together.
 
@@ -111,8 +128,7 @@ def source_time_history(history: DataFrame, batch: DataFrame, spec: HistorySpec)
     a version lasts from the first file with its token until the first file with another; where
     tokens share a file time, the greatest stands.
     """
-    sighting = [*spec.key, c.FILE_TIME, spec.token]
-    sightings = history.select(*sighting).unionByName(batch.select(*sighting))
+    sightings = history.select(*_sighting(spec)).unionByName(batch.select(*_sighting(spec)))
     tokens = sightings.groupBy(*spec.key, c.FILE_TIME).agg(F.max(spec.token).alias(spec.token))
     return collapse_runs(tokens, spec.key, c.FILE_TIME, [spec.token], hot=HotKeys.find(sightings, spec.key)).select(
         *spec.key,
@@ -122,3 +138,7 @@ def source_time_history(history: DataFrame, batch: DataFrame, spec: HistorySpec)
         F.col(c.FILE_TIME).alias("last_seen_dt"),
         F.col("next_run_start").alias("source_to_dt"),
     )
+
+
+def _sighting(spec: HistorySpec) -> list[str]:
+    return [*spec.key, c.FILE_TIME, spec.token]

@@ -9,6 +9,7 @@ from everwas import columns as c
 from everwas.functions.values import holds, total
 from everwas.functions.versions import is_current
 from everwas.operators.changes import NEWEST_KNOWN, newest_file_times
+from everwas.plans.scratch import park_if_large
 from everwas.plans.skew import split_join
 from everwas.spec import HistorySpec
 
@@ -58,6 +59,16 @@ def collect_deletes(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
     return by_id.unionByName(deletes_from_sync_log(logs.sync_log, spec))
 
 
+def deleted_keys(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
+    """The distinct keys of `collect_deletes`, which is all that a merge needs.
+
+    Ids are resolved by a semi join here, so the optimizer knows that the result is no larger than the logs.
+    """
+    ids = logs.table_ids.where(F.col(TABLE_NAME) == spec.table).withColumnRenamed(TABLE_ID, ID_LOG_TABLE)
+    by_id = logs.id_log.join(ids, [ID_LOG_TABLE, c.ENVIRONMENT], "left_semi").select(ID_LOG_RECORD, c.ENVIRONMENT)
+    return deletes_from_sync_log(logs.sync_log, spec).select(*spec.key).union(by_id).distinct()
+
+
 def route_deletes(logs: DeleteLogs) -> tuple[DataFrame, DataFrame]:
     """Resolve both logs for all tables at once.
 
@@ -100,6 +111,19 @@ def standing_deletes(deletes: DataFrame, history: DataFrame, batch: DataFrame, s
     )
 
 
+def missing_from_full_extract(history: DataFrame, extract: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The current keys that a full extract lacks: the deletes of a table that the logs cannot name.
+
+    Only environments that the extract covers are judged, and only versions from before its first file there.
+    """
+    began = park_if_large(extract.groupBy(c.ENVIRONMENT).agg(F.min(c.FILE_TIME).alias("_began")))
+    absent = newest_file_times(history.where(is_current()), spec).join(
+        extract.select(*spec.key).distinct(), spec.key, "left_anti"
+    )
+    judged = split_join(absent, began, [c.ENVIRONMENT], "inner")
+    return judged.where(F.col(NEWEST_KNOWN) < F.col("_began")).select(*spec.key)
+
+
 def delete_feed_audit(deletes: DataFrame, history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per deleted key: the logs that hold it, whether it is applied, and the rows it blocks.
 

@@ -4,12 +4,15 @@ Both walks double the distance covered in every pass, so a chain of a thousand l
 passes. Each pass is stored, and joins are split where many records share an ancestor.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas import columns as c
+from everwas.functions.times import month_of
+from everwas.functions.values import total
 from everwas.operators.snapshots import versions_at
 from everwas.plans.intervals import overlap_join
 from everwas.plans.scratch import park
@@ -104,3 +107,20 @@ def hierarchy_bridge(history: DataFrame, spec: HistorySpec, parent: str) -> Data
         (F.size("_path") - 1).alias("depth"),
         *period,
     )
+
+
+def roll_up_facts(facts: DataFrame, time: str, measures: Sequence[str], bridge: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per ancestor and month: the number and summed measures of its own facts and of those below it.
+
+    Each fact counts for the ancestors that its record had at the fact's `time`, going by `hierarchy_bridge`.
+    """
+    moments = facts.select(*spec.key, time, *measures)
+    return (
+        overlap_join(moments, bridge, spec.key, (time, time), ("valid_from_dt", "valid_to_dt"))
+        .groupBy("ancestor_key", c.ENVIRONMENT, month_of(time).alias("month"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if(F.col("depth") == 0).alias("own_facts"),
+            *[total(name).alias(name) for name in measures],
+        )
+    )

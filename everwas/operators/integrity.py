@@ -8,7 +8,7 @@ from everwas.functions.times import instant
 from everwas.functions.values import comparable, holds, row_hash
 from everwas.functions.versions import ended_by_delete, has_bad_flag, is_closed, is_current
 from everwas.plans.ordered import Ordered, following, position, previous, running_max
-from everwas.plans.scratch import park
+from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec
 
@@ -106,6 +106,26 @@ def history_fingerprints(history: DataFrame) -> DataFrame:
     )
 
 
+def compare_histories(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that two copies of a history hold a different number of times: `left_copies`, `right_copies`.
+
+    The copies are first compared by 128-bit row hashes, so only the rows that differ are shuffled whole.
+    """
+
+    def hashed(history: DataFrame, side: int) -> DataFrame:
+        digest = [row_hash(history, seed).alias(f"_hash_{seed}") for seed in (1, 2)]
+        return history.select(*comparable(history, left.columns), *digest, F.lit(side).alias("_side"))
+
+    digest = ["_hash_1", "_hash_2"]
+    both = hashed(left, 1).union(hashed(right, -1))
+    unbalanced = both.groupBy(*digest).agg(F.sum("_side").alias("_balance")).where("_balance <> 0")
+    return (
+        split_join(both, park_if_large(unbalanced), digest, "left_semi")
+        .groupBy(*left.columns)
+        .agg(F.count_if(F.col("_side") > 0).alias("left_copies"), F.count_if(F.col("_side") < 0).alias("right_copies"))
+    )
+
+
 def _broken_rules(rows: DataFrame, key: list[str], **bad_rows: Column) -> DataFrame:
     counted = rows.groupBy(*key).agg(*[count.alias(rule) for rule, count in bad_rows.items()])
     return counted.unpivot(key, list(bad_rows), "rule", "bad_rows").where("bad_rows > 0")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas import columns as c
-from everwas.functions.values import comparable, total
+from everwas.functions.values import comparable, row_hash, total
 from everwas.plans.ordered import first_per_key
+from everwas.plans.scratch import park_if_large
+from everwas.plans.skew import split_join
 from everwas.spec import HistorySpec
 
 
@@ -42,19 +44,23 @@ def tied_winners(batch: DataFrame, spec: HistorySpec) -> DataFrame:
 def silent_payload_changes(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The tokens under which a record has had several payloads, and the columns that differ.
 
-    A merge looks only at the token, so these changes never reach the history.
+    A merge looks only at the token, so these changes never reach the history. Payloads are first
+    compared by two 64-bit hashes, so only those of the few suspect tokens are shuffled.
     """
     version = [*spec.key, spec.token]
     attributes = spec.attributes(batch.columns)
     pooled = batch.select(*version, *attributes).unionByName(history.select(*version, *attributes))
+    hashes = [row_hash(pooled, seed) for seed in (1, 2)]
+    varies = F.greatest(*[F.min(digest) != F.max(digest) for digest in hashes])
+    suspects = park_if_large(pooled.groupBy(*version).agg(varies.alias("_varies")).where("_varies").select(*version))
     # Inside a struct a null is a value like any other.
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in attributes]
     return (
-        pooled.select(*version, *comparable(pooled, attributes))
+        split_join(pooled, suspects, version, "left_semi")
+        .select(*version, *comparable(pooled, attributes))
         .distinct()
         .groupBy(*version)
         .agg(F.count("*").alias("payloads"), F.concat_ws(",", *differing).alias("changed_columns"))
-        .where("payloads > 1")
     )
 
 

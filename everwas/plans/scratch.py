@@ -10,6 +10,7 @@ SMALL_INPUT_BYTES = "spark.everwas.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
 
 _BYTES_WORTH_A_TASK = 2**19
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,9 +54,10 @@ def park_if_large(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few sizeable files over more tasks. With a file per core they are left as they are."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+    """Deal out an input that is too small for Spark to split over all cores. Larger ones are not shuffled."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if 2 * len(rows.inputFiles()) < tasks and size < cores * _SMALLEST_SPLIT else rows
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -63,5 +65,10 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimate is within Spark's own threshold for broadcasting a side of a join. Runs no job."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

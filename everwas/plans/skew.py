@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas.functions.values import comparable
-from everwas.plans.scratch import checkpoint, is_small
+from everwas.plans.scratch import is_small, will_broadcast
 
 HOT_KEY_ROWS = "spark.everwas.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# The most rows that are ever broadcast. Of hot keys this many are split, heaviest first; any other key
-# then holds under a hundred-thousandth of the rows and is processed whole.
-MAX_BROADCAST_ROWS = 100_000
+# The list of hot keys is broadcast, so only this many are split, heaviest first. Any other key then
+# holds under a hundred-thousandth of the rows and is processed whole.
+MAX_HOT_KEYS = 100_000
 
 _SAMPLES_PER_PIECE = 100
 
@@ -47,7 +47,7 @@ class HotKeys:
             .agg(F.ceil(F.count("*") / piece_samples).alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"))
-            .limit(MAX_BROADCAST_ROWS)
+            .limit(MAX_HOT_KEYS)
         )
         found = heaviest.toArrow()
         if not found.num_rows:
@@ -82,16 +82,9 @@ class HotKeys:
 
 
 def split_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Find the hot keys of `rows` and join as in `HotKeys.join`."""
-    return HotKeys.find(rows, keys).join(rows, lookup, how)
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a per-key summary that is probably tiny: broadcast if a count confirms it, else split."""
-    summary = checkpoint(summary)
-    if summary.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), list(keys), "left")
-    return split_join(rows, summary, keys)
+    """Join as in `HotKeys.join`: by broadcast if the lookup is small, else with the hot keys of `rows` split."""
+    hot = HotKeys(keys) if will_broadcast(lookup) else HotKeys.find(rows, keys)
+    return hot.join(rows, lookup, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from everwas import columns as c
 from everwas.jobs import landing
-from everwas.operators import deletes, profiling, sketches
+from everwas.operators import changelog, deletes, profiling, sketches
 from everwas.plans.scratch import scratch_path
 from everwas.servicedesk.tables import ACCOUNT, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk
 from everwas.sources import tables
@@ -36,10 +36,16 @@ def route_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return landing.store_routed_deletes(Warehouse.scratch(spark), tables.read_delete_logs(ServiceDesk(spark, folder)))
 
 
+def unresolved_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged deletes that no load will ever apply because they name no record, each with the reason."""
+    _, unresolved = deletes.route_deletes(tables.read_delete_logs(ServiceDesk(spark, folder)))
+    return unresolved
+
+
 def delete_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each deleted ticket: which log has it, whether it is closed yet, and the landed rows that it blocks."""
-    history, batch, deleted = ServiceDesk(spark, folder).merge_inputs(TICKET)
-    return deletes.delete_feed_audit(deleted, history, batch, TICKET)
+    desk = ServiceDesk(spark, folder)
+    return deletes.delete_feed_audit(desk.delete_entries(TICKET), desk.history(TICKET), desk.landing(TICKET), TICKET)
 
 
 def profile_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +64,12 @@ def silent_payload_changes(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.silent_payload_changes(desk.landing(TICKET), desk.history(TICKET), TICKET)
 
 
+def returning_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The account tokens that came back after another one, which a load cannot take."""
+    desk = ServiceDesk(spark, folder)
+    return changelog.returning_tokens(desk.history(ACCOUNT), desk.landing(ACCOUNT), ACCOUNT)
+
+
 def reprocessed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed ticket files that an earlier load has already logged."""
     desk = ServiceDesk(spark, folder)

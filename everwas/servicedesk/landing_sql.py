@@ -104,3 +104,25 @@ DISTRIBUTION_SKEW = " UNION ALL ".join(
     for table in ("ticket_incr", "ticket_hist")
     for column in ("ticket_key", "account_key", "ts", "sys_environment_name", "sys_file_name")
 )
+
+UNRESOLVED_DELETES = """
+    SELECT *, CASE WHEN record_key IS NULL THEN 'null_key' WHEN sys_environment_name IS NULL THEN 'null_environment'
+                   WHEN table_name IS NULL THEN 'unknown_table' END AS reason
+    FROM (SELECT tblid_name AS table_name, cachedel_table_key AS record_key, l.sys_environment_name, sys_file_dt,
+                 'id_log' AS feed
+          FROM id_log l LEFT JOIN (SELECT DISTINCT * FROM table_ids WHERE tblid_name IS NOT NULL) t
+            ON cachedel_tblid_key = tblid_key AND l.sys_environment_name = t.sys_environment_name
+          UNION ALL
+          SELECT fpsynch_table_name, fpsynch_record_key, sys_environment_name, sys_file_dt, 'sync_log'
+          FROM sync_log WHERE fpsynch_type = 0)
+    WHERE reason IS NOT NULL"""
+
+RETURNING_TOKENS = f"""
+    WITH tokens AS (
+        SELECT {KEYS["account"]}, sys_file_dt, max(ts) AS ts
+        FROM (SELECT {KEYS["account"]}, sys_file_dt, ts FROM (FROM account_hist UNION ALL BY NAME FROM account_incr))
+        WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+    SELECT {KEYS["account"]}, ts, count(*) AS appearances, min(sys_file_dt) AS first_from_dt,
+           max(sys_file_dt) AS last_from_dt
+    FROM (FROM tokens QUALIFY ts IS DISTINCT FROM lag(ts) OVER (PARTITION BY {KEYS["account"]} ORDER BY sys_file_dt))
+    GROUP BY ALL HAVING appearances > 1"""

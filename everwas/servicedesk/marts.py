@@ -65,5 +65,18 @@ def refresh_account_summary(
 
 def hierarchy_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """The bridge from every account to all its owners over time."""
-    rows = hierarchy.hierarchy_bridge(ServiceDesk(spark, folder).history(ACCOUNT), ACCOUNT, "parent_account_key")
-    return with_text_end(Warehouse.scratch(spark).replace("bridge_account_owner", rows), "valid_to_dt")
+    return with_text_end(_stored_bridge(ServiceDesk(spark, folder), Warehouse.scratch(spark)), "valid_to_dt")
+
+
+def charges_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's monthly charges, including those of the accounts that it owned when they were booked."""
+    desk, warehouse = ServiceDesk(spark, folder), Warehouse.scratch(spark)
+    charges = desk.charges("account_key", "amount_cents", "booked_dt")
+    rows = hierarchy.roll_up_facts(charges, "booked_dt", ["amount_cents"], _stored_bridge(desk, warehouse), ACCOUNT)
+    named = rows.withColumnsRenamed({"month": "booked_month", "facts": "charges", "own_facts": "own_charges"})
+    return warehouse.replace("fact_owner_charges", named)
+
+
+def _stored_bridge(desk: ServiceDesk, warehouse: Warehouse) -> DataFrame:
+    rows = hierarchy.hierarchy_bridge(desk.history(ACCOUNT), ACCOUNT, "parent_account_key")
+    return warehouse.replace("bridge_account_owner", rows)

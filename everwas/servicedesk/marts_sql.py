@@ -69,3 +69,10 @@ HIERARCHY_BRIDGE = f"""
     SELECT path[1] AS account_key, place AS sys_environment_name, path[-1] AS ancestor_key,
            (len(path) - 1)::INT AS depth, since AS valid_from_dt, {as_text("through")} AS valid_to_dt
     FROM chains"""
+
+CHARGES_BY_OWNER = f"""
+    SELECT ancestor_key, sys_environment_name, date_trunc('month', booked_dt)::DATE AS booked_month,
+           count(*) AS charges, count(*) FILTER (depth = 0) AS own_charges,
+           coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
+    FROM ({winners("charge")}) JOIN ({HIERARCHY_BRIDGE}) USING ({_ACCOUNT})
+    WHERE booked_dt BETWEEN valid_from_dt AND valid_to_dt::TIMESTAMP GROUP BY ALL"""

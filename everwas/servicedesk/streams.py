@@ -145,7 +145,7 @@ class _StoppingLoader(history.BatchLoader):
 def _ticket_stream(desk: ServiceDesk) -> tuple[Load, Deliveries]:
     load, landed = concurrently(
         desk.spark,
-        lambda: desk.load(TICKET, with_landing=False).with_settled_deletes(),
+        lambda: desk.load(TICKET, with_landing=False),
         lambda: Deliveries.of_rows(desk.landing(TICKET), F.col(c.EXTRACT_RUN)),
     )
     return load, landed

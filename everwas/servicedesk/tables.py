@@ -10,7 +10,7 @@ from everwas import columns as c
 from everwas.functions.times import time_text
 from everwas.jobs.load import Load, create_history
 from everwas.operators.arrivals import latest_per_key
-from everwas.operators.deletes import collect_deletes
+from everwas.operators.deletes import collect_deletes, deleted_keys
 from everwas.plans.scratch import park_if_large, spread
 from everwas.servicedesk.schemas import PAYLOADS, SCHEMAS
 from everwas.session import concurrently
@@ -66,8 +66,12 @@ class ServiceDesk(TableFolder):
         return self.read(c.LOAD_LOG)
 
     def deletes(self, spec: HistorySpec) -> DataFrame | None:
-        """The table's deletes. The logs cannot name charges."""
-        return None if spec == CHARGE else collect_deletes(read_delete_logs(self), spec)
+        """The table's deleted keys. The logs cannot name charges."""
+        return None if spec == CHARGE else deleted_keys(read_delete_logs(self), spec)
+
+    def delete_entries(self, spec: HistorySpec) -> DataFrame:
+        """The table's entries in both logs, with their times."""
+        return collect_deletes(read_delete_logs(self), spec)
 
     def merge_inputs(self, spec: HistorySpec) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """History, landed batch and deletes."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from everwas.jobs import maintenance
 from everwas.operators import integrity
+from everwas.plans.scratch import park_if_large
 from everwas.servicedesk.tables import ACCOUNT, ASSET, TICKET, ServiceDesk, bucketed, hourly_run, with_text_end
 from everwas.sources.warehouse import Warehouse
 
@@ -29,6 +30,14 @@ def validate_history(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.validate_history(ServiceDesk(spark, folder).history(ASSET), ASSET)
 
 
+def preview_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset rows that a repair would remove or write, with their copies before and after. Nothing is published."""
+    history = ServiceDesk(spark, folder).history(ASSET)
+    repaired, _ = integrity.repair(history, ASSET)
+    differences = integrity.compare_histories(history, park_if_large(repaired))
+    return with_text_end(differences).withColumnsRenamed({"left_copies": "old_copies", "right_copies": "new_copies"})
+
+
 def repair_history(spark: SparkSession, folder: str) -> DataFrame:
     """The asset history after its intervals and flags were rebuilt."""
     warehouse = ServiceDesk(spark, folder).working_copy(ASSET.history_table)

@@ -66,6 +66,11 @@ REPAIR_HISTORY = f"""
         FROM judged)
     {shown("repaired")}"""
 
+PREVIEW_REPAIR = f"""
+    SELECT * EXCLUDE (is_old), count(*) FILTER (is_old) AS old_copies, count(*) FILTER (NOT is_old) AS new_copies
+    FROM (SELECT *, true AS is_old FROM ({shown("asset_hist")}) UNION ALL SELECT *, false FROM ({REPAIR_HISTORY}))
+    GROUP BY ALL HAVING old_copies <> new_copies"""
+
 ROLLBACK_HISTORY = f"""
     WITH remaining AS (FROM ticket_hist WHERE sys_effective_from_dt <= TIMESTAMP '2024-03-15 12:00:00'),
     restored AS (

@@ -12,9 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Closed versions are then copied bucket by bucket, so a load leaves one file per bucket.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Spares sorting a history wherever every partition of the other side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A load builds and compiles the same large plans for every table and batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

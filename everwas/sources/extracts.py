@@ -2,7 +2,7 @@
 
 An extract is named `<table>/<environment>/<yyyyMMddTHHmmss>_<number>.txt` under a root folder, and
 its lineage comes from that name. It is either a file at that path or, if a Spark job wrote it in
-parts, a folder `extract=_<URL-encoded name>` of text files.
+parts, a folder `extract=_<name>` of text files, with the name URL-encoded and `~` in place of `%`.
 """
 
 import re
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from everwas import columns as c
-from everwas.functions.text import parse_strictly
+from everwas.functions.text import spelling_of
 from everwas.sources import files
 from everwas.spec import HistorySpec
 
@@ -21,6 +21,7 @@ PATH = "file_path"
 LINE = "line_text"
 REASON = "reason"
 
+_PARTS = "extract=_"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -33,7 +34,7 @@ class ExtractFormat:
         fields: The names and types of a line's fields in order, as in "id bigint, name string".
         source_system: Stamped on every landed row.
         extract_job: Stamped on every landed row.
-        delimiter: The text between fields. A line that starts with the first field's name and this is a header.
+        delimiter: The character between fields. A line that starts with the first field's name and this is a header.
     """
 
     spec: HistorySpec
@@ -42,15 +43,22 @@ class ExtractFormat:
     extract_job: str
     delimiter: str = "|"
 
+    def __post_init__(self):
+        if len(self.delimiter) != 1:
+            raise ValueError("the delimiter must be one character")
+
 
 def read_lines(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """The lines of all files under `root`, as `file_path` (the extract's name) and `line_text`."""
     reader = spark.readStream if streaming else spark.read
     text = reader.schema(f"{LINE} string").option("recursiveFileLookup", True).text(root)
+    location = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(location, "/", -2), "/", 1)
+    of_parts = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%")))
+    of_file = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    relative = F.substr(_unescape(F.col("_metadata.file_path")), F.lit(len(prefix) + 1))
-    in_parts = F.url_decode(_unescape(F.regexp_extract(relative, "^extract=_([^/]*)/", 1)))
-    return text.select(F.when(relative.startswith("extract=_"), in_parts).otherwise(relative).alias(PATH), LINE)
+    name = F.when(location.contains(f"/{_PARTS}"), F.substr(of_parts, F.lit(len(_PARTS) + 1)))
+    return text.select(name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1))).alias(PATH), LINE)
 
 
 def write_lines(lines: DataFrame, root: str) -> None:
@@ -58,7 +66,7 @@ def write_lines(lines: DataFrame, root: str) -> None:
     broken = F.concat(F.lit("a line holds a line break in "), F.col(PATH))
     (
         lines.select(
-            F.concat(F.lit("_"), F.url_encode(PATH)).alias("extract"),
+            F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~"))).alias("extract"),
             F.when(F.col(LINE).rlike(r"[\r\n]"), F.raise_error(broken)).otherwise(F.col(LINE)).alias(LINE),
         )
         # Readers drop a byte order mark from the start of a file, so such a line should not open a part.
@@ -75,38 +83,43 @@ def parse_lines(lines: DataFrame, form: ExtractFormat, extract_run: str) -> tupl
     `field_count`, `missing_value` (no key or token) or `bad_value`.
     """
     spec, fields = form.spec, T.StructType.fromDDL(form.fields)
-    name_pattern = rf"\A{re.escape(spec.table)}/([^/]+)/([0-9]{{8}}T[0-9]{{6}})_[0-9]+\.txt\z"
-    stamp = F.regexp_replace(F.regexp_extract("_path", name_pattern, 2), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
-    cut = _computed_once(
-        lines.where(~F.col(LINE).startswith(fields[0].name + form.delimiter)).select(PATH, LINE).toDF("_path", "_line"),
-        F.split("_line", re.escape(form.delimiter), -1).alias("_fields"),
-        F.regexp_extract("_path", name_pattern, 1).alias(c.ENVIRONMENT),
-        parse_strictly(stamp, T.TimestampNTZType()).alias(c.FILE_TIME),
-    )
-    text = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(fields.names)}
-    typed = [parse_strictly(text[field.name], field.dataType).alias(field.name) for field in fields]
+    texts = {name: f"_text_{index}" for index, name in enumerate(fields.names)}
+    delimiter = re.escape(form.delimiter)
+    spellings = [
+        f"[^{delimiter}]*" if isinstance(field.dataType, T.StringType) else f"(?:{spelling_of(field.dataType)})?"
+        for field in fields
+    ]
+    misspelt = ~F.col("_line").rlike(rf"\A{delimiter.join(spellings)}\z")
+    out_of_range = F.expr(" OR ".join(f"{text} IS NOT NULL AND `{name}` IS NULL" for name, text in texts.items()))
     reason = (
         F.when(F.isnull(c.FILE_TIME), "bad_path")
         .when(F.size("_fields") != len(fields), "field_count")
-        .when(F.greatest(*[text[name].isNull() for name in (*spec.primary_key, spec.token)]), "missing_value")
-        .when(F.greatest(*[text[name].isNotNull() & F.isnull(name) for name in fields.names]), "bad_value")
+        .when(F.greatest(*[F.isnull(texts[name]) for name in (*spec.primary_key, spec.token)]), "missing_value")
+        .when(misspelt | out_of_range, "bad_value")
+    )
+    judged = (
+        lines.where(~F.col(LINE).startswith(fields[0].name + form.delimiter))
+        .select(*_lineage(form, extract_run), F.col(LINE).alias("_line"), F.split(LINE, delimiter).alias("_fields"))
+        .selectExpr("*", *[f"nullif(get(_fields, {index}), '') AS {text}" for index, text in enumerate(texts.values())])
+        .withColumns({field.name: F.col(texts[field.name]).try_cast(field.dataType) for field in fields})
+        # A filter cannot be pushed through a generator. If it were, each of its terms would parse the line anew.
+        .withColumn("_reason", F.explode_outer(F.array(reason)))
     )
-    judged = _computed_once(cut, *typed).withColumns({"_reason": reason, c.EXTRACT_RUN: F.lit(extract_run)})
-    lineage = {
-        c.FILE_NAME: F.col("_path"),
-        c.SOURCE_SYSTEM: F.lit(form.source_system),
-        c.SOURCE_TABLE: F.lit(spec.table),
-        c.EXTRACT_JOB: F.lit(form.extract_job),
-    }
-    accepted = judged.where("_reason IS NULL").withColumns(lineage).select(*fields.names, *c.LINEAGE, c.EXTRACT_RUN)
-    rejected = judged.where("_reason IS NOT NULL").select("_path", "_line", "_reason", c.EXTRACT_RUN)
+    accepted = judged.where("_reason IS NULL").select(*fields.names, *c.LINEAGE, c.EXTRACT_RUN)
+    rejected = judged.where("_reason IS NOT NULL").select(c.FILE_NAME, "_line", "_reason", c.EXTRACT_RUN)
     return accepted, rejected.toDF(PATH, LINE, REASON, c.EXTRACT_RUN)
 
 
-def _computed_once(rows: DataFrame, *added: Column) -> DataFrame:
-    """Add columns through a generator. A plain projection would be copied into every later filter term."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*added))))
-
-
-def _unescape(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _lineage(form: ExtractFormat, extract_run: str) -> list[Column]:
+    """The lineage that an extract's name gives. The file time is null unless the name is well formed."""
+    pattern = rf"\A{re.escape(form.spec.table)}/[^/]+/((?!0000)[0-9]{{8}}T[0-9]{{6}})_[0-9]+\.txt\z"
+    stamp = F.regexp_replace(F.regexp_extract(PATH, pattern, 1), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    return [
+        F.col(PATH).alias(c.FILE_NAME),
+        stamp.try_cast("timestamp_ntz").alias(c.FILE_TIME),
+        F.substring_index(F.substring_index(PATH, "/", 2), "/", -1).alias(c.ENVIRONMENT),
+        F.lit(form.source_system).alias(c.SOURCE_SYSTEM),
+        F.lit(form.spec.table).alias(c.SOURCE_TABLE),
+        F.lit(form.extract_job).alias(c.EXTRACT_JOB),
+        F.lit(extract_run).alias(c.EXTRACT_RUN),
+    ]

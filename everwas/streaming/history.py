@@ -28,10 +28,11 @@ class BatchLoader:
 
     load: Load
     new_run: Callable[[int], Run]
+    fresh_deletes: Callable[[], DataFrame] | None = None
     _last_done: int | None = field(default=None, init=False)
 
     def __call__(self, batch: DataFrame, number: int) -> None:
-        load = self.load
+        load = replace(self.load, deletes=self.fresh_deletes()) if self.fresh_deletes else self.load
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         run = replace(self.new_run(number), batch_id=str(uuid5(UUID(query_id), str(number))))
         load.start()
@@ -52,14 +53,19 @@ class BatchLoader:
 
 
 def stream_history(
-    arrivals: DataFrame, load: Load, checkpoint: str, new_run: Callable[[int], Run] = lambda _: Run()
+    arrivals: DataFrame,
+    load: Load,
+    checkpoint: str,
+    new_run: Callable[[int], Run] = lambda _: Run(),
+    fresh_deletes: Callable[[], DataFrame] | None = None,
 ) -> StreamingJob:
     """Fold a stream of landed rows into the history. `new_run` gives the run for the n-th batch, from 0.
 
     Unlike a landing table, the stream's folder can take new files during a load. A batch that fails a
-    check is logged and stops the stream, with the history as the batch before left it.
+    check is logged and stops the stream, with the history as the batch before left it. Where the delete
+    logs grow while the stream runs, `fresh_deletes` reads the deleted keys anew for every batch.
     """
-    return StreamingJob.per_batch(arrivals, BatchLoader(load, new_run), checkpoint)
+    return StreamingJob.per_batch(arrivals, BatchLoader(load, new_run, fresh_deletes), checkpoint)
 
 
 def stream_deletes(

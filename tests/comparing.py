@@ -45,3 +45,7 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
 
     if inexact:
         assert floats(found) == pytest.approx(floats(expected), rel=1e-12, nan_ok=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
