@@ -77,13 +77,13 @@ def _load(loads: Sequence[Load], run: Run) -> Iterator[dict]:
 def _backlog(loads: Sequence[Load], run: Run) -> Iterator[dict]:
     """Load what has landed one extract run at a time."""
     for load in loads:
-        yield from map(_described, load_backlog(load, lambda _: Run(run_id=run.run_id, parent_run_id=run.parent_run_id)))
+        yield from map(_described, load_backlog(load, lambda _: run.sibling()))
 
 
 def _quarantine(loads: Sequence[Load], run: Run) -> Iterator[dict]:
     """Load what can be loaded and set the rest aside."""
     for load in loads:
-        yield _described(load_with_quarantine(load, Run(run.time, run.run_id, run.parent_run_id)))
+        yield _described(load_with_quarantine(load, run.sibling()))
 
 
 def _deletes(loads: Sequence[Load], run: Run) -> Iterator[dict]:
@@ -133,8 +133,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     loads = configured_loads(build_session(), config)
     chosen = [loads[table] for table in dict.fromkeys(arguments.tables or loads)]
+    run = Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)
     outcomes = set()
-    for line in COMMANDS[arguments.command](chosen, Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)):
+    for line in COMMANDS[arguments.command](chosen, run):
         print(json.dumps(line, default=str))
         outcomes.add(line["outcome"])
     return 0 if outcomes <= _GOOD_OUTCOMES else 1

@@ -21,13 +21,16 @@ def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) ->
     `new_run` gives the run for the n-th extract, from 0. The first failed check ends the job and is
     its last result; the landing table is emptied only when every extract is in.
 
-    Each published history notes the extracts it holds and their sizes, so a restart skips exactly those.
+    Each published history notes the extracts it holds, with a digest of their rows, so a restart skips
+    exactly those and not one that has been landed anew.
     """
     warehouse, spec = load.warehouse, load.spec
     load.start()
     landing = read_landing(warehouse, spec)
     files = landing.inputFiles()
-    extracts = [list(row) for row in landing.groupBy(c.EXTRACT_RUN).count().orderBy(c.EXTRACT_RUN).collect()]
+    digest = F.sum(F.xxhash64(*spec.key, spec.token, c.FILE_TIME).cast("decimal(28,0)")).cast("string")
+    per_extract = landing.groupBy(c.EXTRACT_RUN).agg(F.count("*"), digest).orderBy(c.EXTRACT_RUN)
+    extracts = [list(row) for row in per_extract.collect()]
     noted = json.loads(warehouse.note(spec.history_table, PUBLISHED_EXTRACTS) or "[]")
     published = [extract for extract in extracts if extract in noted]
 
@@ -35,7 +38,7 @@ def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) ->
     for number, extract in enumerate(extracts):
         if extract in published:
             continue
-        extract_run, landed_rows = extract
+        extract_run, landed_rows, _ = extract
         run = new_run(number)
         published.append(extract)
         batch = landing.where(F.col(c.EXTRACT_RUN).eqNullSafe(extract_run))

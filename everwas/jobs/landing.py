@@ -54,7 +54,7 @@ def store_routed_deletes(warehouse: Warehouse, logs: DeleteLogs) -> DataFrame:
     Entries that name no record go to `unresolved_deletes`.
     """
     routed, unresolved = route_deletes(logs)
-    by_folder = routed.withColumn("table_folder", _table_folder(F.col("table_name")))
+    by_folder = routed.withColumn("table_folder", _table_folder(F.col("table_name"))).hint("rebalance", "table_folder")
     stored, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.replace(DELETED_KEYS, by_folder, Layout(partition_by=["table_folder"])),

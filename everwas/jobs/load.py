@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from everwas.jobs.preflight import require_loadable
 from everwas.operators.audit import count_load, duplicate_current_keys, not_yet_logged, reconcile_counts
 from everwas.operators.collation import fold_keys, restore_keys
 from everwas.operators.merge import merge_history
-from everwas.operators.schema import conform_history, empty_history
-from everwas.plans.scratch import checkpoint, park
+from everwas.operators.schema import added_columns, empty_history
+from everwas.plans.scratch import checkpoint, park_if_large, work_area
 from everwas.session import concurrently, described
 from everwas.sources.tables import read_history, read_landing
 from everwas.sources.warehouse import Notes, Warehouse
@@ -48,7 +48,7 @@ class Load:
     Attributes:
         warehouse: Holds the landing table, the history and the audit log.
         spec: The table.
-        deletes: Its deleted keys, as from `deleted_keys`; None if it has none. They are read on first use.
+        deletes: Its deleted keys, as from `deleted_keys`; None if it has none.
         preflight: Refuse a history that is unfit for the run. Turn this off only where
             `load_preflight` is run beforehand; it saves a scan of two columns.
         add_columns: Widen the history when the landing table has gained columns.
@@ -65,7 +65,7 @@ class Load:
     log_table: str = c.LOAD_LOG
 
     def run(self, run: Run) -> LoadResult:
-        """Load everything that has landed. On any error, history and landing table stay as they were.
+        """Load everything that has landed. On any error, history and landing table keep their rows.
 
         With nothing landed it does nothing, even if deletes are waiting; see `apply_pending_deletes`.
         """
@@ -74,6 +74,7 @@ class Load:
         files = batch.inputFiles()
         landed_rows = batch.count()
         if not landed_rows:
+            self.history_for(batch)
             return LoadResult(self.spec, run, EMPTY, 0)
         self.prepare(batch, run)
         publish_history(self.warehouse, self.spec)
@@ -96,6 +97,20 @@ class Load:
         self.warehouse.recover(self.spec.landing_table)
         return recovered_history(self.warehouse, self.spec)
 
+    def history_for(self, batch: DataFrame) -> DataFrame:
+        """The stored history, checked against the batch's columns and with `add_columns` widened by new ones."""
+        warehouse, spec = self.warehouse, self.spec
+        history = warehouse.read(spec.history_table)
+        if added := added_columns(batch, history, spec, self.add_columns):
+            warehouse.add_columns(spec.history_table, added)
+            history = warehouse.read(spec.history_table)
+        return history.select(*empty_history(batch, spec).columns) if self.add_columns else history
+
+    def archive(self) -> DataFrame | None:
+        """The versions that `archive_closed_versions` has moved out of the history, if any."""
+        table = self.spec.archive_table
+        return self.warehouse.read(table) if self.warehouse.exists(table) else None
+
     def prepare(self, batch: DataFrame, run: Run, notes: Notes | None = None, repeated: bool = False) -> None:
         """Stage the merged history, log the counts, then check both. Nothing is published yet.
 
@@ -103,25 +118,21 @@ class Load:
         `repeated`, the batch id may have logged some or all of its counts before and adds only the rest.
         """
         warehouse, spec = self.warehouse, self.spec
-        history = conform_history(warehouse.read(spec.history_table), batch, spec, self.add_columns)
+        history = self.history_for(batch)
         if self.preflight:
             require_loadable(history, spec, run)
-        history, batch, deletes = map(self.matched, (history, batch, self._deleted_keys))
-
-        with described(warehouse.spark, f"merge into {spec.history_table}"):
-            merged = restore_keys(merge_history(history, batch, deletes, spec, run))
-            candidate = self.matched(warehouse.stage(spec.history_table, merged, spec.layout, notes))
-
-        def log_and_reconcile() -> None:
-            counts = count_load(batch, candidate, deletes, spec, run)
-            if repeated:
-                counts = checkpoint(counts)
-            warehouse.append(self.log_table, not_yet_logged(counts, self.logged(run)) if repeated else counts)
-            if miscounted := reconcile_counts(batch, counts if repeated else self.logged(run), run).take(1):
-                raise CountMismatchError(f"rows of {spec.landing_table} are not accounted for, as in {miscounted[0]}")
-
-        with described(warehouse.spark, f"audit {spec.history_table}"):
-            concurrently(warehouse.spark, partial(require_unique_keys, candidate, spec), log_and_reconcile)
+        with work_area(warehouse.spark):
+            deletes = None if self.deletes is None else park_if_large(self.deletes.select(*spec.key))
+            history, batch, deletes, archive = map(self.matched, (history, batch, deletes, self.archive()))
+            with described(warehouse.spark, f"merge into {spec.history_table}"):
+                merged = restore_keys(merge_history(history, batch, deletes, spec, run, archive))
+                candidate = self.matched(warehouse.stage(spec.history_table, merged, spec.layout, notes))
+            with described(warehouse.spark, f"audit {spec.history_table}"):
+                concurrently(
+                    warehouse.spark,
+                    lambda: require_unique_keys(candidate, spec),
+                    lambda: self._account_for(batch, count_load(batch, candidate, deletes, spec, run), run, repeated),
+                )
 
     def logged(self, run: Run) -> DataFrame:
         """The run's rows in the audit log."""
@@ -131,10 +142,17 @@ class Load:
         """The rows with their keys in the form in which this load compares them."""
         return fold_keys(rows, self.spec) if self.ignore_case and rows is not None else rows
 
-    @cached_property
-    def _deleted_keys(self) -> DataFrame | None:
-        """Worked out once from the logs, since merge and audit of every batch read them."""
-        return None if self.deletes is None else park(self.deletes.select(*self.spec.key).distinct())
+    def _account_for(self, batch: DataFrame, counts: DataFrame, run: Run, repeated: bool) -> None:
+        # Counted first, so that other loads wait for the shared log only while a few rows are written.
+        counts = checkpoint(counts)
+        new_counts = not_yet_logged(counts, self.logged(run)) if repeated else counts
+        _, miscounted = concurrently(
+            self.warehouse.spark,
+            lambda: self.warehouse.append(self.log_table, new_counts),
+            lambda: reconcile_counts(batch, counts, run).take(1),
+        )
+        if miscounted:
+            raise CountMismatchError(f"rows of {self.spec.landing_table} are not accounted for, as in {miscounted[0]}")
 
 
 def run_load(
@@ -156,7 +174,7 @@ def load_tables(loads: Sequence[Load], run: Run, at_once: int = 4) -> list[LoadR
     """
 
     def isolated(load: Load) -> LoadResult:
-        own = Run(run.time, run.run_id, run.parent_run_id)
+        own = run.sibling(run.time)
         try:
             return load.attempt(own)
         except Exception as error:
@@ -196,6 +214,7 @@ def create_history(warehouse: Warehouse, spec: HistorySpec) -> None:
 
 def recovered_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
     """The last published history, after discarding what a stopped job left behind."""
+    warehouse.recover(spec.archive_table)
     warehouse.recover(spec.history_table)
     return read_history(warehouse, spec)
 

@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame
 from everwas import columns as c
 from everwas.errors import CountMismatchError
 from everwas.jobs.load import publish_history, recovered_history, require_unique_keys
+from everwas.jobs.quarantine import quarantine_table
 from everwas.operators import integrity, rewrites
 from everwas.operators.collation import fold_keys, restore_keys
 from everwas.operators.merge import apply_deletes, close_deleted
-from everwas.plans.scratch import checkpoint, park
+from everwas.plans.scratch import checkpoint, park, work_area
 from everwas.session import concurrently
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout, Run
 
 
-def archive_table(spec: HistorySpec) -> str:
-    return f"{spec.history_table}_archive"
-
-
 def dropped_table(spec: HistorySpec) -> str:
     return f"{spec.history_table}_dropped"
 
@@ -37,17 +34,18 @@ def apply_pending_deletes(
     stored = history = recovered_history(warehouse, spec)
     if ignore_case:
         history, deletes = fold_keys(history, spec), fold_keys(deletes, spec)
-    # Logs are mostly old entries. The few keys that are still open can usually be broadcast.
-    closing = park(close_deleted(history, deletes, spec, run).select(*spec.key))
-    if closing.isEmpty():
-        return stored
-    return materialize_history(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
+    with work_area(warehouse.spark):
+        # Logs are mostly old entries. The few keys that are still open can usually be broadcast.
+        closing = park(close_deleted(history, deletes, spec, run).select(*spec.key))
+        if closing.isEmpty():
+            return stored
+        return materialize_history(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
 
 
 def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) -> DataFrame:
     """Undo all loads after `time`. Refused if that would reopen a version which has been archived."""
     history = recovered_history(warehouse, spec)
-    archive = archive_table(spec)
+    archive = spec.archive_table
     if warehouse.exists(archive) and not warehouse.read(archive).where(rewrites.touched_after(time)).isEmpty():
         raise ValueError(f"versions that closed after {time} have been moved to {archive}")
     return materialize_history(warehouse, spec, rewrites.roll_back(history, time))
@@ -63,25 +61,32 @@ def compact_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
 def erase_deleted(
     warehouse: Warehouse, spec: HistorySpec, deletes: DataFrame | None, personal: Sequence[str]
 ) -> DataFrame:
-    """Null the personal columns of deleted records in the history and its archive, keeping no old copy."""
+    """Null the personal columns of deleted records, keeping no old copy.
+
+    This covers the history and the tables that its versions or quarantined rows were moved to. It
+    does not cover rows that still wait in the landing table, nor anything built from the history.
+    """
     history = recovered_history(warehouse, spec)
     gone = rewrites.deleted_records(history, deletes, spec)
-    archive = archive_table(spec)
-    warehouse.recover(archive)
-    if warehouse.exists(archive):
-        erased = rewrites.erase(warehouse.read(archive), gone, spec, personal)
-        warehouse.replace(archive, erased, warehouse.layout(archive))
-    return materialize_history(warehouse, spec, rewrites.erase(history, gone, spec, personal))
+    erased = rewrites.erase(history, gone, spec, personal)
+    for table in (spec.archive_table, dropped_table(spec), quarantine_table(spec)):
+        warehouse.recover(table)
+        if warehouse.exists(table):
+            rows = warehouse.read(table)
+            present = [name for name in personal if name in rows.columns]
+            warehouse.replace(table, rewrites.erase(rows, gone, spec, present), warehouse.layout(table))
+    return materialize_history(warehouse, spec, erased)
 
 
 def repair_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
     """Rebuild intervals and flags. Rows that had to go are added to `<history>_dropped` first."""
-    repaired, dropped = integrity.repair(recovered_history(warehouse, spec), spec)
-    concurrently(
-        warehouse.spark,
-        lambda: require_unique_keys(warehouse.stage(spec.history_table, repaired, spec.layout), spec),
-        lambda: warehouse.append(dropped_table(spec), dropped),
-    )
+    with work_area(warehouse.spark):
+        repaired, dropped = integrity.repair(recovered_history(warehouse, spec), spec)
+        concurrently(
+            warehouse.spark,
+            lambda: require_unique_keys(warehouse.stage(spec.history_table, repaired, spec.layout), spec),
+            lambda: warehouse.append(dropped_table(spec), dropped, widen=True),
+        )
     publish_history(warehouse, spec)
     return warehouse.read(spec.history_table)
 
@@ -89,20 +94,19 @@ def repair_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
 def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: datetime) -> DataFrame:
     """Move versions that closed before a time to `<history>_archive`, which is kept by month.
 
-    Every load rewrites the history, so this is what keeps loads from growing with its age. Versions
-    that a stopped run has already archived are not archived again, and none leaves the history
-    before it has been counted in the archive.
+    A load rewrites the history but only reads the archive's keys and tokens, so this makes loads
+    cheaper without changing what they decide. Versions that a stopped run has already archived are
+    not archived again, and none leaves the history before it has been counted in the archive.
     """
     history = recovered_history(warehouse, spec)
     staying, leaving = rewrites.split_off_archive(history, spec, before)
-    archive = archive_table(spec)
+    archive = spec.archive_table
     version = [rewrites.ARCHIVE_MONTH, *spec.key, c.VALID_FROM]
-    warehouse.recover(archive)
 
     def archive_and_count() -> int:
         new = leaving.join(warehouse.read(archive), version, "left_anti") if warehouse.exists(archive) else leaving
         warehouse.ensure(archive, leaving.schema, Layout(partition_by=[rewrites.ARCHIVE_MONTH]))
-        warehouse.append(archive, new)
+        warehouse.append(archive, new, widen=True)
         return leaving.join(warehouse.read(archive), version, "left_semi").count()
 
     stored, live, archived = concurrently(

@@ -8,8 +8,7 @@ from everwas.operators.arrivals import is_incomplete
 from everwas.operators.audit import diagnose_blocked_keys
 from everwas.operators.collation import restore_keys
 from everwas.operators.merge import merge_history
-from everwas.operators.schema import conform_history
-from everwas.plans.scratch import park
+from everwas.plans.scratch import park, work_area
 from everwas.plans.skew import split_join
 from everwas.sources.tables import read_landing
 from everwas.sources.warehouse import Warehouse
@@ -32,15 +31,15 @@ def load_with_quarantine(load: Load, run: Run) -> LoadResult:
     and all their rows go too, with the cause from `diagnose_blocked_keys`. Deletes still apply to them.
     """
     warehouse, spec = load.warehouse, load.spec
-    history = load.start()
+    load.start()
     landing = read_landing(warehouse, spec)
     files = landing.inputFiles()
-    judged = _with_reasons(load, landing, conform_history(history, landing, spec, load.add_columns), run)
-    accepted = judged.where(F.isnull(REASON)).drop(REASON)
-    loaded_rows = accepted.count()
-    if loaded_rows:
-        load.prepare(accepted, run)
-    _set_aside(warehouse, spec, judged.dropna(subset=REASON), run)
+    with work_area(warehouse.spark):
+        judged = _with_reasons(load, landing, load.history_for(landing), run)
+        accepted = judged.where(F.isnull(REASON)).drop(REASON)
+        if loaded_rows := accepted.count():
+            load.prepare(accepted, run)
+        _set_aside(warehouse, spec, judged.dropna(subset=REASON), run)
     if loaded_rows:
         publish_history(warehouse, spec)
     consume_batch(warehouse, spec, files)
@@ -57,14 +56,14 @@ def quarantine_incomplete_rows(warehouse: Warehouse, spec: HistorySpec, run: Run
 
 def _with_reasons(load: Load, landing: DataFrame, history: DataFrame, run: Run) -> DataFrame:
     spec = load.spec
-    landing, history, deletes = map(load.matched, (landing, history, load.deletes))
+    landing, history, deletes, archive = map(load.matched, (landing, history, load.deletes, load.archive()))
     complete = landing.where(~is_incomplete(spec))
-    trial = merge_history(history, complete, deletes, spec, run)
+    trial = merge_history(history, complete, deletes, spec, run, archive)
     causes = park(diagnose_blocked_keys(complete, history, trial, deletes, spec).select(*spec.key, "cause"))
     reason = F.when(is_incomplete(spec), INCOMPLETE).otherwise(F.col(REASON))
     judged = split_join(landing, causes.withColumnRenamed("cause", REASON), spec.key).withColumn(REASON, reason)
-    return restore_keys(judged)
+    return park(restore_keys(judged))
 
 
 def _set_aside(warehouse: Warehouse, spec: HistorySpec, rows: DataFrame, run: Run) -> None:
-    warehouse.append(quarantine_table(spec), rows.withColumn(BATCH, F.lit(run.batch_id)))
+    warehouse.append(quarantine_table(spec), rows.withColumn(BATCH, F.lit(run.batch_id)), widen=True)

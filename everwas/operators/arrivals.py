@@ -8,6 +8,8 @@ from everwas.functions.values import comparable
 from everwas.operators.changes import mark_seen
 from everwas.plans.ordered import Ordered, first_per_key, latest, position
 from everwas.plans.scratch import park_if_large
+from everwas.plans.sizes import worth_filtering
+from everwas.plans.skew import join_null_safe
 from everwas.spec import HistorySpec
 
 RANK = "key_sequence_num"
@@ -35,6 +37,18 @@ def latest_per_key(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     return first_per_key(batch, spec.key, newest_first(batch, spec))
 
 
+def upsert_latest(stored: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
+    """A table of winners after another batch. The stored row competes with the arrivals like one of them.
+
+    Where the batch's keys can be broadcast, the stored rows of all other keys pass by without a shuffle.
+    """
+    if not worth_filtering(stored, batch, spec.key):
+        return latest_per_key(stored.unionByName(batch), spec)
+    landed = batch.select(*spec.key).distinct()
+    challenged = join_null_safe(stored, landed, spec.key, "left_semi").unionByName(batch)
+    return join_null_safe(stored, landed, spec.key, "left_anti").unionByName(latest_per_key(challenged, spec))
+
+
 def superseded_rows(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The landed rows that lose to a newer one, with the winner's token and their `fate`.
 

@@ -8,6 +8,8 @@ deleted  The key is in a delete log.
 Every test first reduces the other side to one row per join key, so no row is ever multiplied.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from everwas import columns as c
 from everwas.functions.values import holds
 from everwas.functions.versions import is_current
 from everwas.plans.ordered import top_per_key
-from everwas.plans.skew import HotKeys, split_join
+from everwas.plans.skew import HotKeys, relevant_to, split_join
 from everwas.spec import HistorySpec
 
 NEWEST_KNOWN = "newest_known_dt"
@@ -25,31 +27,39 @@ NEWEST_KNOWN = "newest_known_dt"
 _PLACES = (1, 2, 3)
 
 
-def newest_tokens(batch: DataFrame, spec: HistorySpec) -> DataFrame:
-    """One narrow row per landed key that stands in for all its arrivals, however many there are.
+def keys_like(others: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns of `others` in the types that `rows` has. A shared log has one type for all tables' keys."""
+    own, wanted = others.schema, rows.schema
+    retyped = [name for name in keys if own[name].dataType != wanted[name].dataType]
+    return others.select(*[F.col(name).try_cast(wanted[name].dataType) if name in retyped else name for name in keys])
+
+
+def key_news(batch: DataFrame, deletes: DataFrame | None, spec: HistorySpec) -> DataFrame:
+    """One narrow row per landed or deleted key, with all that its stored versions need to be judged by.
 
-    It holds the key's three newest distinct tokens with their last file times. The first is the winner's.
+    It holds `_deleted` and, in place of any number of arrivals, the key's three newest distinct tokens
+    with their last file times. The first is the winner's. The tokens of a deleted key mean nothing.
     """
-    sightings = batch.groupBy(*spec.key, F.col(spec.token).alias("_token")).agg(F.max(c.FILE_TIME).alias("_time"))
-    newest = top_per_key(sightings, spec.key, [F.desc("_time"), F.desc("_token")], len(_PLACES), "_place")
-    return newest.groupBy(*spec.key).agg(
-        *[
-            F.expr(f"max(IF(_place = {place}, {name}, NULL)) AS {name}_{place}")
-            for place in _PLACES
-            for name in ("_token", "_time")
-        ]
-    )
+    names = [*spec.key, "_token", "_time", "_deleted"]
+    sightings = batch.select(*spec.key, spec.token, c.FILE_TIME, F.lit(False)).toDF(*names)
+    if deletes is not None:
+        sightings = sightings.union(keys_like(deletes, batch, spec.key).selectExpr("*", "NULL", "NULL", "true"))
+    deleted = F.expr("bool_or(_deleted) AS _deleted")
+    tokens = sightings.groupBy(*spec.key, "_token").agg(F.expr("max(_time) AS _time"), deleted)
+    order = [F.desc("_deleted"), F.desc("_time"), F.desc("_token")]
+    places = [f"max(IF(_place = {n}, {name}, NULL)) AS {name}_{n}" for n in _PLACES for name in ("_token", "_time")]
+    newest = top_per_key(tokens, spec.key, order, len(_PLACES), "_place")
+    return newest.groupBy(*spec.key).agg(deleted, *map(F.expr, places))
 
 
 def is_changed(spec: HistorySpec) -> Column:
-    """For a version joined to `newest_tokens`: some arrival, winner or not, makes it out of date."""
-    token, time = F.col(spec.token), F.col(c.FILE_TIME)
-    return holds(F.greatest(*[(F.col(f"_token_{n}") != token) & (F.col(f"_time_{n}") > time) for n in _PLACES]))
+    """For a version joined to `key_news`: some arrival, winner or not, makes it out of date."""
+    return F.expr(" OR ".join(f"_token_{n} <> `{spec.token}` AND _time_{n} > {c.FILE_TIME}" for n in _PLACES))
 
 
 def bars_winner(spec: HistorySpec) -> Column:
-    """For a version joined to `newest_tokens`: it makes the key's winner seen or stale."""
-    return (F.col("_token_1") == F.col(spec.token)) | (F.col("_time_1") <= F.col(c.FILE_TIME))
+    """For a version joined to `key_news`: it makes the key's winner seen or stale."""
+    return F.expr(f"_token_1 = `{spec.token}` OR _time_1 <= {c.FILE_TIME}")
 
 
 def newest_file_times(rows: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -59,19 +69,19 @@ def newest_file_times(rows: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def detect_changes(history: DataFrame, batch: DataFrame, spec: HistorySpec) -> DataFrame:
     """The current versions that the batch makes out of date."""
-    joined = split_join(history.where(is_current()), newest_tokens(batch, spec), spec.key, "inner")
+    joined = split_join(history.where(is_current()), key_news(batch, None, spec), spec.key, "inner")
     return joined.where(is_changed(spec)).select(*history.columns)
 
 
 def mark_seen(rows: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add `is_seen`."""
     version = [*spec.key, spec.token]
-    return _mark_present(rows, history, HotKeys.find(rows, version), "is_seen")
+    return _mark_present(rows, relevant_to(rows, history, version), HotKeys.find(rows, version), "is_seen")
 
 
 def mark_stale(rows: DataFrame, history: DataFrame, spec: HistorySpec, hot: HotKeys) -> DataFrame:
     """Add `is_stale` and the `newest_known_dt` that it was judged by."""
-    joined = hot.join(rows, newest_file_times(history, spec))
+    joined = hot.join(rows, newest_file_times(relevant_to(rows, history, spec.key), spec))
     return joined.withColumn("is_stale", holds(F.col(c.FILE_TIME) <= F.col(NEWEST_KNOWN)))
 
 
@@ -92,16 +102,17 @@ def drop_stale_arrivals(rows: DataFrame, history: DataFrame, spec: HistorySpec)
 
 def drop_deleted_keys(rows: DataFrame, deletes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows whose key is in no delete log."""
-    return split_join(rows, deletes.select(*spec.key).distinct(), spec.key, "left_anti")
+    return split_join(rows, keys_like(deletes, rows, spec.key).distinct(), spec.key, "left_anti")
 
 
 def screen_arrivals(batch: DataFrame, history: DataFrame, deletes: DataFrame | None, spec: HistorySpec) -> DataFrame:
     """Every landed row with `is_seen`, `is_stale`, `is_deleted`, and `passes` if none of them holds."""
     hot = HotKeys.find(batch, spec.key)
-    marked = mark_deleted(mark_stale(mark_seen(batch, history, spec), history, spec, hot), deletes, hot)
+    seen = mark_seen(batch, history, spec)
+    marked = mark_deleted(mark_stale(seen, relevant_to(batch, history, spec.key), spec, hot), deletes, hot)
     return marked.drop(NEWEST_KNOWN).withColumn("passes", F.expr("NOT (is_seen OR is_stale OR is_deleted)"))
 
 
 def _mark_present(rows: DataFrame, others: DataFrame, hot: HotKeys, flag: str) -> DataFrame:
-    present = others.select(*hot.keys).distinct().withColumn(flag, F.lit(True))
+    present = keys_like(others, rows, hot.keys).distinct().withColumn(flag, F.lit(True))
     return hot.join(rows, present).withColumn(flag, holds(flag))

@@ -4,15 +4,13 @@ Operators compare keys exactly. `fold_keys` swaps each text key column for its f
 the spelling ride along as payload; `restore_keys` swaps it back in the result.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from everwas import columns as c
 from everwas.functions.text import fold_case
-from everwas.operators.deletes import SYNC_TABLE, TABLE_NAME, DeleteLogs, collect_deletes
+from everwas.operators.deletes import SYNC_TABLE, TABLE_NAME, DeleteLogs, deleted_keys
 from everwas.operators.merge import merge_history
 from everwas.spec import HistorySpec, Run
 
@@ -40,15 +38,8 @@ def collect_collated_deletes(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
         names = {name: F.when(fold_case(name) == wanted, spec.table) for name in table_columns}
         return log.withColumns({c.ENVIRONMENT: fold_case(c.ENVIRONMENT), **names})
 
-    return collect_deletes(
-        replace(
-            logs,
-            id_log=folded(logs.id_log),
-            table_ids=folded(logs.table_ids, TABLE_NAME),
-            sync_log=folded(logs.sync_log, SYNC_TABLE),
-        ),
-        spec,
-    )
+    respelt = DeleteLogs(folded(logs.id_log), folded(logs.table_ids, TABLE_NAME), folded(logs.sync_log, SYNC_TABLE))
+    return deleted_keys(respelt, spec)
 
 
 def merge_collated(

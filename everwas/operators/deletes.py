@@ -10,7 +10,7 @@ from everwas.functions.values import holds, total
 from everwas.functions.versions import is_current
 from everwas.operators.changes import NEWEST_KNOWN, newest_file_times
 from everwas.plans.scratch import park_if_large
-from everwas.plans.skew import split_join
+from everwas.plans.skew import relevant_to, split_join
 from everwas.spec import HistorySpec
 
 FEED = "feed"
@@ -60,13 +60,13 @@ def collect_deletes(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
 
 
 def deleted_keys(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
-    """The distinct keys of `collect_deletes`, which is all that a merge needs.
+    """Like `collect_deletes`, but a repeated row of `table_ids` doesn't repeat its entries. Use this for loads.
 
-    Ids are resolved by a semi join here, so the optimizer knows that the result is no larger than the logs.
+    The keys are the same, and the optimizer can tell that the result is no larger than the logs.
     """
     ids = logs.table_ids.where(F.col(TABLE_NAME) == spec.table).withColumnRenamed(TABLE_ID, ID_LOG_TABLE)
-    by_id = logs.id_log.join(ids, [ID_LOG_TABLE, c.ENVIRONMENT], "left_semi").select(ID_LOG_RECORD, c.ENVIRONMENT)
-    return deletes_from_sync_log(logs.sync_log, spec).select(*spec.key).union(by_id).distinct()
+    own = logs.id_log.join(ids, [ID_LOG_TABLE, c.ENVIRONMENT], "left_semi").withColumn(TABLE_NAME, F.lit(spec.table))
+    return _of_table(_entries(own, TABLE_NAME, ID_LOG_RECORD, ID_FEED).union(_sync_entries(logs.sync_log)), spec)
 
 
 def route_deletes(logs: DeleteLogs) -> tuple[DataFrame, DataFrame]:
@@ -100,12 +100,11 @@ def standing_deletes(deletes: DataFrame, history: DataFrame, batch: DataFrame, s
     A load honours a delete for as long as it is in a log. Passing these keys instead lets a record
     that was made again return. An entry without a time always stands.
     """
-    entries = deletes.groupBy(*spec.key).agg(
-        F.max(c.FILE_TIME).alias("_deleted_at"), F.bool_or(F.isnull(c.FILE_TIME)).alias("_undated")
-    )
+    times = F.max(c.FILE_TIME).alias("_deleted_at"), F.bool_or(F.isnull(c.FILE_TIME)).alias("_undated")
+    entries = deletes.groupBy(*spec.key).agg(*times)
     sightings = history.select(*spec.key, c.FILE_TIME).unionByName(batch.select(*spec.key, c.FILE_TIME))
     return (
-        entries.join(newest_file_times(sightings, spec), spec.key, "left")
+        entries.join(newest_file_times(relevant_to(entries, sightings, spec.key), spec), spec.key, "left")
         .where(F.col("_undated") | ~holds(F.col(NEWEST_KNOWN) > F.col("_deleted_at")))
         .select(*spec.key)
     )
@@ -139,9 +138,8 @@ def delete_feed_audit(deletes: DataFrame, history: DataFrame, batch: DataFrame,
             F.max(c.FILE_TIME).alias("last_delete_dt"),
         )
     )
-    states = history.groupBy(*spec.key).agg(
-        F.when(F.bool_or(is_current()), "pending").otherwise("applied").alias("delete_state")
-    )
+    state = F.when(F.bool_or(is_current()), "pending").otherwise("applied")
+    states = relevant_to(deleted, history, spec.key).groupBy(*spec.key).agg(state.alias("delete_state"))
     blocked = (
         split_join(batch.select(*spec.key, c.FILE_TIME), deleted, spec.key, "inner")
         .groupBy(*spec.key)

@@ -109,7 +109,9 @@ def hierarchy_bridge(history: DataFrame, spec: HistorySpec, parent: str) -> Data
     )
 
 
-def roll_up_facts(facts: DataFrame, time: str, measures: Sequence[str], bridge: DataFrame, spec: HistorySpec) -> DataFrame:
+def roll_up_facts(
+    facts: DataFrame, time: str, measures: Sequence[str], bridge: DataFrame, spec: HistorySpec
+) -> DataFrame:
     """Per ancestor and month: the number and summed measures of its own facts and of those below it.
 
     Each fact counts for the ancestors that its record had at the fact's `time`, going by `hierarchy_bridge`.

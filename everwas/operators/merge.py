@@ -21,16 +21,24 @@ from everwas import columns as c
 from everwas.functions.times import instant
 from everwas.functions.versions import is_closed, is_current
 from everwas.operators.arrivals import latest_per_key
-from everwas.operators.changes import bars_winner, is_changed, mark_deleted, newest_tokens
+from everwas.operators.changes import bars_winner, is_changed, key_news, keys_like, mark_deleted
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec, Run
 
 
 def merge_history(
-    history: DataFrame, batch: DataFrame, deletes: DataFrame | None, spec: HistorySpec, run: Run
+    history: DataFrame,
+    batch: DataFrame,
+    deletes: DataFrame | None,
+    spec: HistorySpec,
+    run: Run,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole next history, in the stored history's columns."""
-    merge = _Merge(history, batch, deletes, spec)
+    """The whole next history, in the stored history's columns.
+
+    Closed versions in an `archive` are not part of the result, but still make arrivals seen or stale.
+    """
+    merge = _Merge(history, batch, deletes, spec, archive)
     return carry_closed(history).unionByName(_close(merge.judged, spec, run)).unionByName(merge.opened(run))
 
 
@@ -69,7 +77,8 @@ def close_updated(
 
 def close_deleted(history: DataFrame, deletes: DataFrame, spec: HistorySpec, run: Run) -> DataFrame:
     """The versions that close because their record was deleted. A delete adds no row of its own."""
-    doomed = split_join(history.where(is_current()), deletes.select(*spec.key).distinct(), spec.key, "left_semi")
+    keys = keys_like(deletes, history, spec.key).distinct()
+    doomed = split_join(history.where(is_current()), keys, spec.key, "left_semi")
     return _close(doomed.withColumn("_closed_by", F.lit(c.BY_DELETE)), spec, run)
 
 
@@ -100,30 +109,36 @@ class _Merge:
     batch: DataFrame
     deletes: DataFrame | None
     spec: HistorySpec
+    archive: DataFrame | None = None
+
+    @cached_property
+    def tokens(self) -> DataFrame:
+        """Key, token and file time of every version there has been."""
+        names = [*self.spec.key, self.spec.token, c.FILE_TIME]
+        live = self.history.select(*names)
+        return live if self.archive is None else live.union(self.archive.select(*names))
 
     @cached_property
     def hot(self) -> HotKeys:
-        return HotKeys.find(self.history, self.spec.key)
+        return HotKeys.find(self.tokens, self.spec.key)
 
     @cached_property
-    def tokens(self) -> DataFrame:
-        return newest_tokens(self.batch, self.spec)
+    def news(self) -> DataFrame:
+        return key_news(self.batch, self.deletes, self.spec)
 
     @property
     def judged(self) -> DataFrame:
         """The current versions with `_closed_by`, which is null for those that stay open."""
-        joined = self.hot.join(self.history.where(is_current()), self.tokens)
-        marked = mark_deleted(joined, self.deletes, self.hot, "_deleted")
+        joined = self.hot.join(self.history.where(is_current()), self.news)
         closed_by = F.when(F.col("_deleted"), c.BY_DELETE).when(is_changed(self.spec), c.BY_UPDATE)
-        return marked.select(*self.history.columns, closed_by.alias("_closed_by"))
+        return joined.withColumn("_closed_by", closed_by).drop(*joined.columns[len(self.history.columns) :])
 
     def opened(self, run: Run) -> DataFrame:
         key = self.spec.key
-        stored = self.history.select(*key, self.spec.token, c.FILE_TIME)
-        barred = self.hot.join(stored, self.tokens, "inner").where(bars_winner(self.spec))
-        winners = latest_per_key(self.batch, self.spec).join(barred.select(*key).distinct(), key, "left_anti")
+        barred = self.hot.join(self.tokens, self.news, "left_semi", bars_winner(self.spec)).select(*key)
+        winners = latest_per_key(self.batch, self.spec).join(barred.distinct(), key, "left_anti")
         if self.deletes is not None:
-            winners = winners.join(self.deletes.select(*key).distinct(), key, "left_anti")
+            winners = winners.join(keys_like(self.deletes, winners, key).distinct(), key, "left_anti")
         now = instant(run.time)
         control = {c.VALID_FROM: now, c.INSERTED_AT: now, c.INSERTED_BY: F.col(c.EXTRACT_RUN).cast("string")}
         return winners.withColumns(control | open_state(now)).select(*self.history.columns)

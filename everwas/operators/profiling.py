@@ -32,13 +32,16 @@ def profile_landing(batch: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def tied_winners(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     """The keys with several tokens at their newest file time, whose winner rests on the tie-break alone."""
-    moments = batch.groupBy(*spec.key, c.FILE_TIME).agg(
+    moment = [*spec.key, c.FILE_TIME]
+    moments = batch.groupBy(*moment).agg((F.min(spec.token) != F.max(spec.token)).alias("_tied"))
+    ties = first_per_key(moments, spec.key, [F.desc(c.FILE_TIME)]).where("_tied")
+    tied = split_join(batch.select(*moment, spec.token, c.FILE_NAME), park_if_large(ties), moment, "left_semi")
+    return tied.groupBy(*moment).agg(
         F.count("*").alias("tied_rows"),
         F.countDistinct(spec.token).alias("tied_tokens"),
         F.countDistinct(c.FILE_NAME).alias("tied_files"),
         F.max(spec.token).alias(f"chosen_{spec.token}"),
     )
-    return first_per_key(moments, spec.key, [F.desc(c.FILE_TIME)]).where("tied_tokens > 1")
 
 
 def silent_payload_changes(batch: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:

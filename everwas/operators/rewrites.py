@@ -10,7 +10,7 @@ from everwas import columns as c
 from everwas.functions.times import instant, month_of
 from everwas.functions.values import holds
 from everwas.functions.versions import ended_by_delete, is_closed
-from everwas.operators.changes import mark_deleted
+from everwas.operators.changes import keys_like, mark_deleted
 from everwas.operators.merge import open_state
 from everwas.plans.ordered import collapse_runs
 from everwas.plans.skew import HotKeys, split_join
@@ -64,7 +64,7 @@ def deleted_records(history: DataFrame, deletes: DataFrame | None, spec: History
     """The keys that are in a delete log or, since logs get purged, whose last version a delete closed."""
     last_was_deleted = F.max(c.VALID_FROM) == F.max(F.when(ended_by_delete(), F.col(c.VALID_FROM)))
     closed = history.groupBy(*spec.key).agg(last_was_deleted.alias("_gone")).where("_gone").select(*spec.key)
-    return closed if deletes is None else closed.unionByName(deletes.select(*spec.key))
+    return closed if deletes is None else closed.union(keys_like(deletes, history, spec.key))
 
 
 def erase(versions: DataFrame, keys: DataFrame, spec: HistorySpec, personal: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from everwas import columns as c
 from everwas.errors import SchemaMismatchError
@@ -43,16 +44,12 @@ def empty_history(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     return batch.select(*spec.payload(batch.columns), *c.LINEAGE, *control).limit(0)
 
 
-def conform_history(history: DataFrame, batch: DataFrame, spec: HistorySpec, add_columns: bool = False) -> DataFrame:
-    """The history, checked against the batch and with `add_columns` widened by the batch's new columns.
+def added_columns(batch: DataFrame, history: DataFrame, spec: HistorySpec, allowed: bool) -> StructType:
+    """The batch's columns that the history lacks, which are an error unless `allowed`.
 
-    A new column takes its place in the batch's order and is null in all stored versions. A missing
-    column or a changed type is always refused, since loading on would lose or alter values.
+    A missing column or a changed type is always refused, since loading on would lose or alter values.
     """
     drift = schema_drift(batch, history, spec)
-    if not drift:
-        return history
-    if drift.missing or drift.retyped or not add_columns:
+    if drift.missing or drift.retyped or (drift.added and not allowed):
         raise SchemaMismatchError(f"{spec.landing_table} does not fit {spec.history_table}: {drift}")
-    nulls = {name: F.lit(None).cast(batch.schema.toNullable()[name].dataType) for name in drift.added}
-    return history.withColumns(nulls).select(*spec.payload(batch.columns), *c.LINEAGE, *c.CONTROL)
+    return StructType([batch.schema[name] for name in drift.added])

@@ -55,11 +55,14 @@ def approx_hot_keys(batch: DataFrame, spec: HistorySpec, share: float = 0.01) ->
     eighth of the share.
     """
     counters = math.ceil(32 / share)
+    summary = F.expr(f"approx_top_k_accumulate(_key, {counters}) AS _sketch"), F.count("*").alias("_rows")
+    keys = batch.select(F.to_json(F.struct(*spec.key), _EXACT_TIMES), F.spark_partition_id() % _MERGE_GROUPS)
+    keys = keys.toDF("_key", "_group")
+    # Spark cannot combine no sketches at all, so an empty one stands by for an empty batch.
+    sketches = keys.groupBy("_group").agg(*summary).drop("_group").union(keys.limit(0).agg(*summary))
+    combined = F.expr(f"approx_top_k_combine(_sketch, {counters}) AS _sketch")
     return (
-        batch.select(F.to_json(F.struct(*spec.key), _EXACT_TIMES).alias("_key"), F.spark_partition_id().alias("_task"))
-        .groupBy(F.col("_task") % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(_key, {counters}) AS _sketch"), F.count("*").alias("_rows"))
-        .agg(F.expr(f"approx_top_k_combine(_sketch, {counters}) AS _sketch"), F.sum("_rows").alias("total_rows"))
+        sketches.agg(combined, F.sum("_rows").alias("total_rows"))
         .where("total_rows > 0")
         .selectExpr(f"inline(approx_top_k_estimate(_sketch, {math.ceil(2 / share)}))", "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everwas.functions.times import TICK, instant, micros_between
-from everwas.plans.ordered import Ordered, following, latest, position, running_max
+from everwas.plans.ordered import Ordered, following, latest, running_max
 from everwas.plans.scratch import park, park_if_large
-from everwas.plans.skew import HotKeys, split_join
+from everwas.plans.skew import split_join
 
 Interval = tuple[str, str]
 
 PAGE_ROWS = "spark.everwas.intervalPageRows"
-DEFAULT_PAGE_ROWS = 256
+DEFAULT_PAGE_ROWS = 128
+_PAGES_PER_CUT = 32
 
 VISIBLE_FROM = "_visible_from"
 
@@ -106,62 +107,43 @@ def overlap_join(
 ) -> DataFrame:
     """All pairs of rows with equal keys that share an instant. Only the keys may be named alike.
 
-    A key with few right rows is joined directly. For any other, time is cut into pages that each hold
-    a fixed number of right starts, and rows meet only on the pages that both touch.
+    A key with few right starts is joined directly. For any other, time is cut into pages with equally
+    many starts, and those into smaller pages if need be, and rows meet only on pages that both touch.
     """
-    left, right = _never_empty(left, keys, left_interval), _never_empty(right, keys, right_interval)
+    keys, pages = list(keys), []
+    left = _never_empty(left, keys, left_interval).withColumn("_left_begins", F.lit(True))
+    right = _never_empty(right, keys, right_interval).withColumn("_right_begins", F.lit(True))
+    while (cuts := _page_cuts(right.where("_right_begins"), keys + pages, right_interval[0])) is not None:
+        page = f"_page_{len(pages)}"
+        left = _on_pages(split_join(left, cuts, keys + pages), left_interval, page, "_left_begins")
+        right = _on_pages(split_join(right, cuts, keys + pages), right_interval, page, "_right_begins")
+        pages.append(page)
     overlap = F.greatest(left_interval[0], right_interval[0]) <= F.least(left_interval[1], right_interval[1])
-    page_rows = int(left.sparkSession.conf.get(PAGE_ROWS, str(DEFAULT_PAGE_ROWS)))
-    left_hot = HotKeys.find(left, keys)
-    busy = right.groupBy(*keys).count().where(F.col("count") > page_rows).select(*keys)
-    if busy.isEmpty():
-        return left_hot.join(left, right, "inner").where(overlap)
-
-    busy = park(busy)
-    right_hot = HotKeys.find(right, keys)
-    direct = left_hot.join(left, right_hot.join(right, busy, "left_anti"), "inner")
-    paged = _join_by_page(
-        park_if_large(left_hot.join(left, busy, "left_semi")),
-        park_if_large(right_hot.join(right, busy, "left_semi")),
-        keys,
-        left_interval,
-        right_interval,
-        page_rows,
-    )
-    return direct.unionByName(paged).where(overlap)
+    # Two rows may share many pages. The pair is kept on the one where the later of them begins.
+    pairs = split_join(left, right, keys + pages, "inner").where(overlap).where("_left_begins OR _right_begins")
+    return pairs.drop(*pages, "_left_begins", "_right_begins")
 
 
-def _join_by_page(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_interval: Interval,
-    right_interval: Interval,
-    page_rows: int,
-) -> DataFrame:
-    starts = right.select(*keys, F.col(right_interval[0]).alias("_page_start"))
-    pages = park(
-        Ordered.of(starts, keys, ["_page_start"])
-        .add(_position=position())
-        .rows.where(F.col("_position") % page_rows == 0)
-        .groupBy(*keys, "_page_start")
-        .agg((F.max("_position") / page_rows).cast("long").alias("_page"))
-    )
+def _page_cuts(rows: DataFrame, keys: Sequence[str], start: str) -> DataFrame | None:
+    """For each group with too many different starts, times that divide them evenly. None if there is none."""
+    page_rows = max(2, int(rows.sparkSession.conf.get(PAGE_ROWS, str(DEFAULT_PAGE_ROWS))))
+    starts = rows.select(*keys, start).distinct()
+    crowded = starts.groupBy(*keys).count().where(F.col("count") > page_rows).select(*keys)
+    if crowded.isEmpty():
+        return None
+    cuts = F.percentile_approx(start, [cut / _PAGES_PER_CUT for cut in range(1, _PAGES_PER_CUT)], accuracy=1000)
+    of_crowded = split_join(starts, park(crowded), keys, "left_semi")
+    return park(of_crowded.groupBy(*keys).agg(F.array_distinct(cuts).alias("_cuts")))
 
-    def on_each_page(rows: DataFrame, interval: Interval, first_page: str) -> DataFrame:
-        for time, name in zip(interval, (first_page, "_last_page")):
-            found = as_of_join(rows, pages, keys, time, "_page_start")
-            rows = park_if_large(found.withColumn(name, F.coalesce("_page", F.lit(0))).drop("_page"))
-        return rows.withColumn("_page", F.explode(F.sequence(first_page, "_last_page"))).drop("_last_page")
-
-    pairs = split_join(
-        on_each_page(left, left_interval, "_left_page"),
-        on_each_page(right, right_interval, "_right_page"),
-        [*keys, "_page"],
-        "inner",
-    )
-    # Two rows may share many pages; the pair is kept on the first of them.
-    return pairs.where("_page = greatest(_left_page, _right_page)").drop("_page", "_left_page", "_right_page")
+
+def _on_pages(rows: DataFrame, interval: Interval, page: str, begins: str) -> DataFrame:
+    """Each row once for every page that it touches. Rows without `_cuts` are on page 0."""
+
+    def page_of(time: str) -> Column:
+        return F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= F.col(time))), F.lit(0))
+
+    touched = rows.select("*", F.posexplode(F.sequence(*map(page_of, interval))).alias("_step", page))
+    return touched.withColumn(begins, F.col(begins) & (F.col("_step") == 0)).drop("_cuts", "_step")
 
 
 def _never_empty(rows: DataFrame, keys: Sequence[str], interval: Interval) -> DataFrame:

@@ -16,9 +16,6 @@ from everwas.functions.values import as_column, comparable, holds
 from everwas.plans.scratch import checkpoint
 from everwas.plans.skew import HotKeys, join_null_safe
 
-# With the number of hot keys, this bounds the hand-over rows that are broadcast.
-MAX_SLICES = 50_000
-
 
 @dataclass(frozen=True)
 class Neighbour:
@@ -101,7 +98,8 @@ class Ordered:
     keys: Sequence[str]
     order: Sequence[Column | str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
@@ -109,15 +107,15 @@ class Ordered:
     ) -> Self:
         hot = HotKeys.find(rows, keys) if hot is None else hot
         if not hot:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, rows)
         ordinary, heavy = hot.split(rows)
         # Rows that tie in the order, such as copies, are told apart by the partition they came from.
         sliced = (
             heavy.withColumn("_slice", F.spark_partition_id())
-            .repartitionByRange(min(hot.pieces, MAX_SLICES), *keys, *order, "_slice")
+            .repartitionByRange(hot.pieces, *keys, *order, "_slice")
             .withColumn("_slice", F.spark_partition_id())
         )
-        return cls(keys, order, ordinary, sliced)
+        return cls(keys, order, ordinary, sliced, hot.pieces)
 
     @property
     def rows(self) -> DataFrame:
@@ -136,7 +134,7 @@ class Ordered:
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         # Range bounds come from a sample. The checkpoint makes both readers below see the same slices.
         local = checkpoint(
-            self.sliced.withColumns(
+            self.sliced.repartitionById(self.slices, "_slice").withColumns(
                 {name: step.within(inside) for name, step in steps.items()}
                 | {
                     "_starts_slice": F.lag("_slice").over(inside).isNull(),
@@ -152,6 +150,7 @@ class Ordered:
         received = handed.select(
             *slice_key, *[step.received(F.col(name), across).alias(f"_in_{name}") for name, step in steps.items()]
         )
+        # One row per slice of a hot key, so no more than twice the pieces that `HotKeys` allows.
         return join_null_safe(local, F.broadcast(received), slice_key, "left").select(
             *self.sliced.columns,
             *[step.corrected(F.col(name), F.col(f"_in_{name}")).alias(name) for name, step in steps.items()],

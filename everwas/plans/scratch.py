@@ -1,16 +1,19 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from everwas.plans.sizes import is_small
+from everwas.sources.files import resolve
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-SMALL_INPUT_BYTES = "spark.everwas.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 2**20
 
-_BYTES_WORTH_A_TASK = 2**19
-_SMALLEST_SPLIT = 4 * 2**20
+_work_area: ContextVar[str | None] = ContextVar("work_area", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="everwas-"))
     return context.getCheckpointDir()
@@ -30,6 +33,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/everwas-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def work_area(spark: SparkSession) -> Iterator[None]:
+    """Keep what is parked inside the block in a new folder, and remove that folder when the block ends.
+
+    This is for jobs that write their results to tables. No DataFrame built on parked rows may leave the block.
+    """
+    own_folder = scratch_path(spark, "work")
+    outer = _work_area.set(own_folder)
+    try:
+        yield
+    finally:
+        _work_area.reset(outer)
+        system, path = resolve(spark, own_folder)
+        system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and go on from a reliable checkpoint, which Spark's cleaner can remove later."""
     context = rows.sparkSession.sparkContext
@@ -43,32 +62,12 @@ def park(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read by column and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark, area = rows.sparkSession, _work_area.get()
+    path = f"{area}/{uuid4().hex}" if area else scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def park_if_large(rows: DataFrame) -> DataFrame:
     """Park derived rows that are about to be read several times, unless recomputing them is cheap."""
     return rows if is_small(rows) else park(rows)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to split over all cores. Larger ones are not shuffled."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if 2 * len(rows.inputFiles()) < tasks and size < cores * _SMALLEST_SPLIT else rows
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is so low that one task could take all rows. Runs no job."""
-    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
-
-
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimate is within Spark's own threshold for broadcasting a side of a join. Runs no job."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -4,23 +4,22 @@ Adaptive execution splits a skewed join only when both sides come straight from
 here have a per-key aggregate on one side, so they are salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everwas.functions.values import comparable
-from everwas.plans.scratch import is_small, will_broadcast
+from everwas.plans.sizes import is_small, shuffle_partitions, will_broadcast, worth_filtering
 
 HOT_KEY_ROWS = "spark.everwas.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
-
-# The list of hot keys is broadcast, so only this many are split, heaviest first. Any other key then
-# holds under a hundred-thousandth of the rows and is processed whole.
-MAX_HOT_KEYS = 100_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
+# A piece is this fraction of an average shuffle partition, so that hashing spreads the pieces evenly.
+_PIECES_PER_PARTITION = 8
 _SAMPLES_PER_PIECE = 100
 
 
@@ -34,25 +33,35 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count a thin sample of the key columns. Small inputs are not looked at."""
+        """Find the keys that fill more than one piece, from a thin sample. Small inputs are not looked at.
+
+        There cannot be more such keys than pieces, so their list, which is broadcast, is bounded by the
+        number of shuffle partitions however large the data is.
+        """
         if is_small(rows):
             return cls(keys)
         spark = rows.sparkSession
-        piece_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        piece_samples = min(_SAMPLES_PER_PIECE, piece_rows)
+        most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+        fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        fewest_samples = min(_SAMPLES_PER_PIECE, fewest_rows)
+        # The first row counts the whole sample.
         heaviest = (
             rows.select(*keys)
-            .sample(piece_samples / piece_rows, seed=0)
-            .groupBy(*keys)
-            .agg(F.ceil(F.count("*") / piece_samples).alias("_pieces"))
-            .where("_pieces > 1")
-            .orderBy(F.desc("_pieces"))
-            .limit(MAX_HOT_KEYS)
+            .sample(fewest_samples / fewest_rows, seed=0)
+            .groupingSets([list(keys), []], *keys)
+            .agg(F.count("*").alias("_samples"), F.grouping_id().alias("_is_total"))
+            .where(F.col("_samples") > fewest_samples)
+            .orderBy(F.desc("_samples"), F.desc("_is_total"))
+            .limit(most_pieces + 1)
         )
         found = heaviest.toArrow()
-        if not found.num_rows:
+        sampled, *counts = found["_samples"].to_pylist() or [0]
+        piece = max(fewest_samples, sampled / most_pieces)
+        pieces = [math.ceil(count / piece) for count in counts if count > piece]
+        if not pieces:
             return cls(keys)
-        return cls(keys, spark.createDataFrame(found, heaviest.schema), sum(found["_pieces"].to_pylist()))
+        hot = spark.createDataFrame(found.slice(1, len(pieces)), heaviest.schema)
+        return cls(keys, hot.select(*keys, F.ceil(F.col("_samples") / piece).alias("_pieces")), sum(pieces))
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -61,21 +70,21 @@ class HotKeys:
         """The rows of ordinary keys and the rows of hot keys."""
         return self._match(rows, "left_anti"), self._match(rows, "left_semi")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to a `lookup` that has few rows per key; `how` is left, inner, semi or anti.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", also: Column | None = None) -> DataFrame:
+        """Left, inner, semi or anti join to a `lookup` with few rows per key, on the keys and `also` a condition.
 
         A hot key's rows are dealt over its pieces and its lookup rows are copied to each. The salt
         depends on a row's values and input partition but not on its position, so a task that is run
         again deals the same way.
         """
         if not self:
-            return _join(rows, lookup, self.keys, "=", how)
+            return _join(rows, lookup, self.keys, "=", how, also)
         pieces = F.coalesce("_pieces", F.lit(1))
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *comparable(rows, rows.columns)), pieces)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
         dealt = self._match(rows, "left").withColumn("_salt", salt).drop("_pieces")
         copied = self._match(lookup, "left").withColumn("_salt", every_salt).drop("_pieces")
-        return _join(dealt, copied, [*self.keys, "_salt"], "=", how).drop("_salt")
+        return _join(dealt, copied, [*self.keys, "_salt"], "=", how, also).drop("_salt")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
@@ -87,13 +96,23 @@ def split_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return hot.join(rows, lookup, how)
 
 
+def relevant_to(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lookup, less the keys that `rows` lacks if a broadcast can tell. It then needs next to no shuffle."""
+    if not worth_filtering(lookup, rows, keys):
+        return lookup
+    return _join(lookup, rows.select(*keys).distinct(), keys, "=", "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns as grouping would compare them: a null matches a null."""
     return _join(left, right, keys, "<=>", how)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], equals: str, how: str) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], equals: str, how: str, also: Column | None = None
+) -> DataFrame:
     """Unlike a join by column names, this leaves the left side's columns in their order."""
     twins = {name: f"_twin_{name}" for name in keys}
-    condition = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
+    same_key = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
+    condition = same_key if also is None else same_key & also
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())

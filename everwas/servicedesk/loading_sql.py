@@ -5,7 +5,8 @@ from everwas.servicedesk.tables_sql import KEYS, after_series, load, published,
 
 _COMPLETE_ACCOUNTS = """(
     FROM account_incr
-    WHERE account_key IS NOT NULL AND sys_environment_name IS NOT NULL AND ts IS NOT NULL AND sys_file_dt IS NOT NULL)"""
+    WHERE account_key IS NOT NULL AND sys_environment_name IS NOT NULL
+      AND ts IS NOT NULL AND sys_file_dt IS NOT NULL)"""
 
 
 def _report(name: str, label: str) -> str:
@@ -37,7 +38,8 @@ CONSUME_BATCH = f"""
 
 LOAD_TABLES = f"""
     WITH {load("t", "ticket")}, {load("a", "account")}, {load("c", "charge")}
-    {_report("t", "'ticket' AS table_name")} UNION ALL {_report("a", "'account'")} UNION ALL {_report("c", "'charge'")}"""
+    {_report("t", "'ticket' AS table_name")}
+    UNION ALL {_report("a", "'account'")} UNION ALL {_report("c", "'charge'")}"""
 
 LOAD_BACKLOG = after_series("charge")
 

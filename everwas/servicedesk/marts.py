@@ -10,7 +10,7 @@ from everwas.jobs.marts import refresh_summary, store_dimension, store_fact
 from everwas.operators import facts, hierarchy
 from everwas.operators.dimensions import dimension_rows
 from everwas.operators.lookups import nearest_version
-from everwas.plans.scratch import park_if_large
+from everwas.plans.scratch import park_if_large, work_area
 from everwas.servicedesk.tables import ACCOUNT, TICKET, ServiceDesk, with_text_end
 from everwas.sources.warehouse import Warehouse
 
@@ -78,5 +78,6 @@ def charges_by_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_bridge(desk: ServiceDesk, warehouse: Warehouse) -> DataFrame:
-    rows = hierarchy.hierarchy_bridge(desk.history(ACCOUNT), ACCOUNT, "parent_account_key")
-    return warehouse.replace("bridge_account_owner", rows)
+    with work_area(desk.spark):
+        rows = hierarchy.hierarchy_bridge(desk.history(ACCOUNT), ACCOUNT, "parent_account_key")
+        return warehouse.replace("bridge_account_owner", rows)

@@ -39,7 +39,7 @@ def deletes_from_sync_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket deletes of both logs, each with the log that it came from."""
-    return ServiceDesk(spark, folder).delete_entries(TICKET).drop(c.FILE_TIME)
+    return deletes.collect_deletes(read_delete_logs(ServiceDesk(spark, folder)), TICKET).drop(c.FILE_TIME)
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +120,8 @@ def merge_collated_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_timed_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket merge in which a file newer than a delete brings the ticket back."""
-    desk = ServiceDesk(spark, folder)
-    history, batch = desk.history(TICKET), desk.landing(TICKET)
-    standing = park_if_large(deletes.standing_deletes(desk.delete_entries(TICKET), history, batch, TICKET))
+    history, batch, deleted = ServiceDesk(spark, folder).merge_inputs(TICKET)
+    standing = park_if_large(deletes.standing_deletes(deleted, history, batch, TICKET))
     return with_text_end(merge.merge_history(history, batch, standing, TICKET, TRIAL_RUN))
 
 

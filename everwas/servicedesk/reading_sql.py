@@ -91,7 +91,8 @@ ORPHAN_REFERENCES = f"""
           FROM ticket_hist t
           WHERE account_key IS NOT NULL AND NOT EXISTS (
               FROM account_hist a
-              WHERE {_OWN_ACCOUNT} AND t.sys_effective_from_dt BETWEEN a.sys_effective_from_dt AND a.sys_effective_to_dt))
+              WHERE {_OWN_ACCOUNT}
+                AND t.sys_effective_from_dt BETWEEN a.sys_effective_from_dt AND a.sys_effective_to_dt))
     GROUP BY ALL"""
 
 ACCOUNT_HIERARCHY = f"""

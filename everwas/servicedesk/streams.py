@@ -13,7 +13,7 @@ from everwas.jobs.landing import rejected_lines_table
 from everwas.jobs.load import Load
 from everwas.operators.deletes import DeleteLogs
 from everwas.operators.lookups import VersionLookup
-from everwas.plans.scratch import scratch_path
+from everwas.plans.scratch import park
 from everwas.servicedesk.loading import stored_history, unless_checks_fail
 from everwas.servicedesk.tables import CHARGE, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk, hourly_run
 from everwas.session import concurrently
@@ -94,11 +94,10 @@ def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def stream_unseen_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The feed in which a stream has announced each new ticket version once."""
     desk = ServiceDesk(spark, folder)
-    landed, feed = _dealt(desk.landing(TICKET)), scratch_path(spark, "feed")
-    versions = landed.stream().select(*TICKET.key, TICKET.token)
-    job = arrivals.stream_unseen_versions(versions, desk.history(TICKET), TICKET, feed, landed.checkpoint)
+    landed, feed = _dealt(desk.landing(TICKET)), BatchTable(Warehouse.scratch(spark), "ticket_unseen")
+    job = arrivals.stream_unseen_versions(landed.stream(), desk, TICKET, feed, landed.checkpoint)
     replay(job, landed)
-    return spark.read.schema(versions.schema).parquet(feed)
+    return feed.read()
 
 
 def stream_stale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +106,7 @@ def stream_stale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     landed = Deliveries.of_rows(desk.landing(TICKET), F.col(c.EXTRACT_RUN))
     rows = landed.stream().select(*TICKET.key, TICKET.token, c.FILE_NAME, c.FILE_TIME, c.EXTRACT_RUN)
     report = BatchTable(warehouse, "ticket_stale")
-    replay(arrivals.stream_stale_arrivals(rows, desk.history(TICKET), TICKET, report, landed.checkpoint), landed)
+    replay(arrivals.stream_stale_arrivals(rows, desk, TICKET, report, landed.checkpoint), landed)
     return report.read()
 
 
@@ -143,12 +142,13 @@ class _StoppingLoader(history.BatchLoader):
 
 
 def _ticket_stream(desk: ServiceDesk) -> tuple[Load, Deliveries]:
-    load, landed = concurrently(
+    load, deleted, landed = concurrently(
         desk.spark,
         lambda: desk.load(TICKET, with_landing=False),
+        lambda: park(desk.deletes(TICKET).distinct()),
         lambda: Deliveries.of_rows(desk.landing(TICKET), F.col(c.EXTRACT_RUN)),
     )
-    return load, landed
+    return replace(load, deletes=deleted), landed
 
 
 def _dealt(rows: DataFrame) -> Deliveries:

@@ -10,8 +10,9 @@ from everwas import columns as c
 from everwas.functions.times import time_text
 from everwas.jobs.load import Load, create_history
 from everwas.operators.arrivals import latest_per_key
-from everwas.operators.deletes import collect_deletes, deleted_keys
-from everwas.plans.scratch import park_if_large, spread
+from everwas.operators.deletes import deleted_keys
+from everwas.plans.scratch import park_if_large
+from everwas.plans.sizes import shuffle_partitions, spread
 from everwas.servicedesk.schemas import PAYLOADS, SCHEMAS
 from everwas.session import concurrently
 from everwas.sources.extracts import ExtractFormat
@@ -42,7 +43,7 @@ def hourly_run(number: int = 0) -> Run:
 
 def bucketed(spark: SparkSession, spec: HistorySpec) -> HistorySpec:
     """The spec with as many buckets as the session has shuffle partitions, which are sized to the cluster."""
-    return replace(spec, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return replace(spec, buckets=shuffle_partitions(spark))
 
 
 def with_text_end(rows: DataFrame, end: str = c.VALID_TO) -> DataFrame:
@@ -69,10 +70,6 @@ class ServiceDesk(TableFolder):
         """The table's deleted keys. The logs cannot name charges."""
         return None if spec == CHARGE else deleted_keys(read_delete_logs(self), spec)
 
-    def delete_entries(self, spec: HistorySpec) -> DataFrame:
-        """The table's entries in both logs, with their times."""
-        return collect_deletes(read_delete_logs(self), spec)
-
     def merge_inputs(self, spec: HistorySpec) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """History, landed batch and deletes."""
         return self.history(spec), self.landing(spec), self.deletes(spec)

@@ -55,7 +55,8 @@ REPAIR_HISTORY = f"""
         QUALIFY row_number() OVER (PARTITION BY {_ASSET}, sys_effective_from_dt ORDER BY {_NEWEST_ASSET_ROW}) = 1),
     judged AS (
         SELECT *, lead(sys_effective_from_dt) OVER (PARTITION BY {_ASSET} ORDER BY sys_effective_from_dt) AS next,
-               if(next IS NULL, {OPEN_END}, greatest(next - INTERVAL 4320 MICROSECONDS, sys_effective_from_dt)) AS bound,
+               if(next IS NULL, {OPEN_END},
+                  greatest(next - INTERVAL 4320 MICROSECONDS, sys_effective_from_dt)) AS bound,
                coalesce(sys_source_deleted_ind = 1 AND sys_effective_to_dt >= sys_effective_from_dt
                         AND sys_effective_to_dt < {OPEN_END}, false) AS gone
         FROM kept),

@@ -4,35 +4,36 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     return system.exists(resolved)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports the files that it reads."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     return system.makeQualified(resolved).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     system.mkdirs(resolved)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside `path`, sorted."""
-    system, resolved = _resolve(spark, path)
+    system, resolved = resolve(spark, path)
     return sorted(entry.getPath().getName() for entry in system.listStatus(resolved) if entry.isDirectory())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name, which must be free."""
-    system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    system, origin = resolve(spark, source)
+    _, destination = resolve(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -97,6 +97,10 @@ class Warehouse:
         if not self.exists(table):
             self.create(table, schema, layout)
 
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Widen the table without rewriting it. Stored rows read as null in the new columns."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({columns.toNullable().toDDL()})")
+
     def materialize(
         self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None
     ) -> DataFrame:
@@ -111,10 +115,16 @@ class Warehouse:
         self._in_table_order(table, rows).write.insertInto(self.name(table))
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be. Appends take turns, as they share a staging folder."""
+    def append(self, table: str, rows: DataFrame, widen: bool = False) -> None:
+        """Add rows, creating the table if need be and with `widen` adding columns that it lacks.
+
+        Appends take turns, since all writers of a table share one staging folder.
+        """
         with self._appending:
             self.ensure(table, rows.schema)
+            stored = self.spark.table(self.name(table)).columns
+            if widen and (added := [column for column in rows.schema if column.name not in stored]):
+                self.add_columns(table, StructType(added))
             self._in_table_order(table, rows).write.insertInto(self.name(table))
 
     def write_partition(self, table: str, column: str, value: str | int, rows: DataFrame) -> None:

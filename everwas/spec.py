@@ -64,6 +64,10 @@ class HistorySpec:
     def history_table(self) -> str:
         return f"{self.table}_hist"
 
+    @property
+    def archive_table(self) -> str:
+        return f"{self.table}_hist_archive"
+
     @property
     def layout(self) -> Layout:
         """The storage layout of the history."""
@@ -101,3 +105,7 @@ class Run:
     run_id: str | None = None
     parent_run_id: str | None = None
     batch_id: str = field(default_factory=lambda: str(uuid4()))
+
+    def sibling(self, time: datetime | None = None) -> "Run":
+        """Another attempt for the same caller, with a batch id of its own, now or at `time`."""
+        return Run(time or utc_now(), self.run_id, self.parent_run_id)

@@ -6,12 +6,14 @@ from pyspark.sql.types import StructType
 
 from everwas import columns as c
 from everwas.jobs.landing import create_landing, land_lines
-from everwas.operators.arrivals import latest_per_key
-from everwas.operators.changes import NEWEST_KNOWN, mark_stale, newest_file_times
+from everwas.operators.arrivals import upsert_latest
+from everwas.operators.changes import NEWEST_KNOWN, drop_seen_versions, mark_stale, newest_file_times
 from everwas.operators.lookups import VersionLookup
+from everwas.plans.scratch import park, work_area
 from everwas.plans.skew import HotKeys
 from everwas.session import concurrently
 from everwas.sources.extracts import ExtractFormat, read_lines
+from everwas.sources.tables import Tables, read_history
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout
 from everwas.streaming.job import BatchTable, StreamingJob
@@ -32,35 +34,38 @@ def stream_extract_files(
 def stream_latest_per_key(
     arrivals: DataFrame, spec: HistorySpec, warehouse: Warehouse, table: str, checkpoint: str, layout: Layout = Layout()
 ) -> StreamingJob:
-    """Keep each key's newest row in a table.
-
-    The stored row competes with the arrivals like one of them, so neither the order of the batches
-    nor a repeated one matters.
-    """
+    """Keep each key's newest row in a table. Neither the order of the batches nor a repeated one matters."""
     warehouse.recover(table)
     warehouse.ensure(table, arrivals.schema, layout)
 
     def upsert(batch: DataFrame, _: int) -> None:
         warehouse.recover(table)
-        warehouse.replace(table, latest_per_key(warehouse.read(table).unionByName(batch), spec), layout)
+        warehouse.replace(table, upsert_latest(warehouse.read(table), batch, spec), layout)
 
     return StreamingJob.per_batch(arrivals, upsert, checkpoint)
 
 
 def stream_unseen_versions(
-    arrivals: DataFrame, history: DataFrame, spec: HistorySpec, folder: str, checkpoint: str
+    arrivals: DataFrame, tables: Tables, spec: HistorySpec, feed: BatchTable, checkpoint: str
 ) -> StreamingJob:
-    """Append each key and token to a Parquet folder when it first arrives, unless the history has it.
+    """Append each key and token to a feed when it first arrives, unless the history has it.
 
-    The state store keeps what has arrived and grows with it, so give large feeds the RocksDB provider.
+    The feed is its own memory. A state store would have to hold all of it for ever, and would be sent
+    every copy of a resent row. A row without key or token names no version and is passed over.
     """
     version = [*spec.key, spec.token]
-    unseen = arrivals.select(*version).dropDuplicates().join(history.select(*version), version, "left_anti")
-    return StreamingJob(unseen.writeStream.format("parquet").option("path", folder), checkpoint)
+    feed.ensure(arrivals.select(*version).schema)
+
+    def announce(batch: DataFrame, number: int) -> None:
+        known = read_history(tables, spec).select(*version).unionByName(feed.read(before=number))
+        with work_area(tables.spark):
+            feed.write(park(drop_seen_versions(batch.distinct(), known, spec)), number)
+
+    return StreamingJob.per_batch(arrivals.select(*version).dropna(), announce, checkpoint)
 
 
 def stream_stale_arrivals(
-    arrivals: DataFrame, history: DataFrame, spec: HistorySpec, report: BatchTable, checkpoint: str
+    arrivals: DataFrame, tables: Tables, spec: HistorySpec, report: BatchTable, checkpoint: str
 ) -> StreamingJob:
     """Report the rows whose file is no newer than what the history or an earlier batch had for their key.
 
@@ -76,7 +81,7 @@ def stream_stale_arrivals(
 
     def screen(batch: DataFrame, number: int) -> None:
         if number == 0:
-            remember(history, -1)
+            remember(read_history(tables, spec), -1)
         marked = mark_stale(batch, known.read(before=number), spec, HotKeys.find(batch, spec.key))
         concurrently(
             batch.sparkSession,

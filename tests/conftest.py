@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from everwas import Warehouse, build_session
 from everwas.plans.intervals import PAGE_ROWS
-from everwas.plans.scratch import SMALL_INPUT_BYTES
+from everwas.plans.sizes import SMALL_INPUT_BYTES
 from everwas.plans.skew import HOT_KEY_ROWS
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -32,7 +32,7 @@ def strained(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES, -1)
     session.conf.set(HOT_KEY_ROWS, 10)
-    session.conf.set(PAGE_ROWS, 8)
+    session.conf.set(PAGE_ROWS, 2)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

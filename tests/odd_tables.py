@@ -145,7 +145,7 @@ class _Draw(random.Random):
         texts = ["ticket_key|ts|the rest", "ticket_key", "", "|" * 8, "\N{BYTE ORDER MARK}1|2|||||||"]
         rows = [(_PATHS[0], text) for text in texts]
         for _ in range(300):
-            fields = [str(self.key()), str(self.randint(200, 203)), "3", "new", "2", " t", "-5", "2024-03-10 02:30:00", '"']
+            fields = f'{self.key()}|{self.randint(200, 203)}|3|new|2| t|-5|2024-03-10 02:30:00|"'.split("|")
             if self.random() < 0.7:
                 fields[self.randrange(9)] = self.choice(_BAD_FIELDS)
             rows.append((self.choice(_PATHS[:1] * 9 + _PATHS), "|".join(fields)))

@@ -22,7 +22,7 @@ def logs(spark) -> DeleteLogs:
 
 def test_ids_are_resolved_per_environment_and_repeats_are_kept(logs):
     assert bag(collect_deletes(logs, ITEM).select(*ITEM.key)) == {(1, "east"): 3, (3, "west"): 1}
-    assert bag(deleted_keys(logs, ITEM)) == {(1, "east"): 1, (3, "west"): 1}
+    assert bag(deleted_keys(logs, ITEM).select(*ITEM.key)) == {(1, "east"): 2, (3, "west"): 1}
 
 
 def test_logs_need_no_time_column(logs):
@@ -37,14 +37,15 @@ def test_the_logs_cannot_name_a_record_by_two_columns(logs):
 
 def test_routed_deletes_give_each_table_its_own_keys(logs, warehouse):
     assert store_routed_deletes(warehouse, logs).count() == 4
-    assert bag(read_routed_deletes(warehouse, ITEM)) == bag(deleted_keys(logs, ITEM))
+    assert bag(read_routed_deletes(warehouse, ITEM)) == bag(deleted_keys(logs, ITEM).select(*ITEM.key).distinct())
     unresolved = warehouse.read(UNRESOLVED_DELETES).select("record_key", "reason")
     assert set(bag(unresolved)) == {(4, "unknown_table"), (None, "null_key"), (7, "null_environment")}
 
 
 def test_only_a_strictly_later_file_outdates_a_dated_delete(spark):
     entries = [(1, day(3)), (2, day(4)), (3, day(3)), (3, None), (4, day(2)), (5, day(1))]
-    deletes = frame(spark, entries, "id bigint, sys_file_dt timestamp_ntz").selectExpr("*", "'east' sys_environment_name")
+    deletes = frame(spark, entries, "id bigint, sys_file_dt timestamp_ntz")
+    deletes = deletes.selectExpr("*", "'east' AS sys_environment_name")
     landed = batch(spark, dict.fromkeys((1, 2, 3), "2@4"))
     standing = standing_deletes(deletes, history(spark, {4: "1@3"}), landed, ITEM)
     assert {row.id for row in standing.collect()} == {2, 3, 5}

@@ -164,7 +164,8 @@ def test_planted_anomalies_are_flagged_and_weekends_and_first_loads_are_not(spar
             landed = size * (1 + number / 100) * volume_factor * draw.uniform(0.9, 1.1)
             duplicates = 0.6 if number == 45 else draw.uniform(0.08, 0.12)
             for label, share in ((c.NEW_ROW, 1 - duplicates), (c.DUPLICATE, duplicates)):
-                rows.append((f"b{number}", "file", "east", table, "shop", label, int(landed * share), day(number), "", ""))
+                count = int(landed * share)
+                rows.append((f"b{number}", "file", "east", table, "shop", label, count, day(number), "", ""))
     flagged = volume.flag_unusual_loads(frame(spark, rows, SCHEMAS[c.LOAD_LOG]))
     planted = {"b20": "volume_spike", "b33": "volume_drop", "b45": "many_duplicate_rows"}
     assert flagged.count() == 140

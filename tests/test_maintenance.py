@@ -3,13 +3,14 @@ from pyspark.sql import functions as F
 
 from everwas import columns as c
 from everwas.jobs import maintenance
+from everwas.jobs.quarantine import load_with_quarantine
 from everwas.operators import integrity, rewrites
 from everwas.servicedesk.tables import ASSET, ServiceDesk
-from tests.building import ITEM, day, deleted, history, run_at, shorthand, stored, table_names
+from tests.building import ITEM, day, deleted, history, prepared_load, run_at, shorthand, stored, table_names
 from tests.comparing import bag
 from tests.odd_tables import write_odd_tables
 
-ARCHIVE = maintenance.archive_table(ITEM)
+ARCHIVE = ITEM.archive_table
 
 
 def test_applying_deletes_again_rewrites_nothing(spark, warehouse):
@@ -53,6 +54,16 @@ def test_an_archive_run_that_was_stopped_archives_nothing_twice(spark, warehouse
     assert shorthand(maintenance.rollback_history(warehouse, ITEM, day(4))) == {1: "3@3", 2: "[1@1]x"}
 
 
+def test_a_load_still_knows_archived_tokens_and_the_archive_follows_new_columns(warehouse):
+    load = prepared_load(warehouse, {1: "[1@1] 2@2", 2: "1@1"}, {1: "1@9", 2: "2@9"}, add_columns=True)
+    warehouse.replace("item_incr", warehouse.read("item_incr").withColumn("colour", F.lit("red")))
+    maintenance.archive_closed_versions(warehouse, ITEM, day(5))
+    load_with_quarantine(load, run_at())
+    assert stored(warehouse) == {1: "2@2", 2: "[1@1] 2@9"}
+    maintenance.archive_closed_versions(warehouse, ITEM, run_at(1).time)
+    assert bag(warehouse.read(ARCHIVE).select("id", "colour")) == {(1, None): 1, (2, None): 1}
+
+
 def test_erasure_reaches_the_archive_and_leaves_no_copy(spark, warehouse):
     warehouse.materialize("item_hist", history(spark, {1: "[1@1] 2@2", 2: "[1@1] [2@2]x", 3: "[1@1]x 2@3"}))
     maintenance.archive_closed_versions(warehouse, ITEM, day(5))

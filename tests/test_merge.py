@@ -146,6 +146,17 @@ def test_keys_of_two_columns_that_share_one_are_separate_records(spark):
     assert merge.merge_history(history(spark, {}), batch(spark, {1: "1@4 2@5"}), None, spec, RUN).count() == 2
 
 
+def test_numeric_log_keys_delete_records_with_text_keys(spark):
+    def coded(rows):
+        return rows.withColumn("id", F.expr("IF(id = 1, '1', 'EQ-2')"))
+
+    stored, landed = coded(history(spark, {1: "1@1", 2: "1@1"})), coded(batch(spark, {1: "2@4", 2: "2@4"}))
+    merged = merge.merge_history(stored, landed, deleted(spark, 1), ITEM, RUN)
+    assert shorthand(merged) == {"1": "[1@1]x", "EQ-2": "[1@1] 2@4"}
+    counts = audit.count_load(landed, merged, deleted(spark, 1), ITEM, RUN)
+    assert bag(counts.select(c.LABEL)) == {(c.NEW_ROW,): 1, (c.DELETED_ROW,): 1}
+
+
 def test_nested_payloads_pass_through_and_break_ties(session):
     def nested(rows, size):
         return rows.withColumn("name", F.expr(f"struct(map('size', {size}) AS tags, array(0.5F, NULL) AS weights)"))

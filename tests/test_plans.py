@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from everwas import Warehouse, merge_history
 from everwas import columns as c
+from everwas.functions.times import TICK
+from everwas.operators.arrivals import upsert_latest
+from everwas.operators.changes import screen_arrivals
 from everwas.plans import ordered
 from everwas.plans.intervals import VISIBLE_FROM, as_of_join, overlap_join, timeline
+from everwas.plans.sizes import SMALL_INPUT_BYTES
 from everwas.plans.skew import HOT_KEY_ROWS, HotKeys, split_join
 from everwas.servicedesk import merging, reading
 from tests.building import ITEM, batch, day, deleted, frame, history, run_at
@@ -43,7 +47,7 @@ def steps_above(plan: str, line: str) -> list[str]:
 
 def test_a_key_with_a_third_of_the_rows_is_found_by_sampling_and_cut_into_even_slices(strained):
     session = strained.newSession()
-    session.conf.set("spark.everwas.smallInputBytes", 0)
+    session.conf.set(SMALL_INPUT_BYTES, 0)
     session.conf.set(HOT_KEY_ROWS, 2000)
     rows = session.range(90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS tie")
     hot = HotKeys.find(rows, ["key"])
@@ -84,8 +88,8 @@ def test_sliced_windows_equal_plain_ones(strained):
 
 def test_the_latest_start_wins_among_nested_versions(session):
     draw = random.Random(3)
-    starts = {(hot_key(draw), moment(draw)) for _ in range(150)}
-    spans = [(key, start, start + timedelta(microseconds=draw.choice([-1, 0, 0, 1, 3, 9, 40]))) for key, start in sorted(starts, key=str)]
+    starts = dict.fromkeys((hot_key(draw), moment(draw)) for _ in range(150))
+    spans = [(key, start, start + TICK * draw.choice([-1, 0, 0, 1, 3, 9, 40])) for key, start in starts]
     points = [(key, day(1) + timedelta(microseconds=at)) for key in (None, 1, 2, 3, 4) for at in range(-1, 200)]
     marks = timeline(frame(session, spans, "key int, s timestamp_ntz, e timestamp_ntz"), ["key"], ("s", "e"))
     found = as_of_join(frame(session, points, "key int, at timestamp_ntz"), marks, ["key"], "at", VISIBLE_FROM)
@@ -111,7 +115,10 @@ def test_an_overlap_join_finds_each_overlapping_pair_once(session):
         ("x", "y"),
     )
     assert bag(pairs) == Counter(
-        (key, a, b, x, y) for key, a, b in left for other, x, y in right if key and key == other and max(a, x) <= min(b, y)
+        (key, a, b, x, y)
+        for key, a, b in left
+        for other, x, y in right
+        if key and key == other and max(a, x) <= min(b, y)
     )
 
 
@@ -121,7 +128,8 @@ def test_winners_are_cut_down_before_the_shuffle(spark, small_tables):
 
 
 def test_a_snapshot_pushes_its_time_into_the_scan(spark, small_tables):
-    assert re.search(r"PushedFilters: \[[^\n]*sys_effective", physical_plan(reading.snapshot_as_of(spark, small_tables)))
+    plan = physical_plan(reading.snapshot_as_of(spark, small_tables))
+    assert re.search(r"PushedFilters: \[[^\n]*sys_effective", plan)
 
 
 def test_a_merge_does_not_shuffle_a_bucketed_history(strained):
@@ -137,3 +145,17 @@ def test_a_merge_does_not_shuffle_a_bucketed_history(strained):
     assert "REPARTITION_BY_NUM" not in plan
     assert not any("Exchange" in step for scan in scans for step in steps_above(plan, scan))
     assert len(warehouse.replace("item_hist", merged, spec.layout).inputFiles()) == 1
+
+
+def test_a_small_batch_filters_a_large_table_instead_of_shuffling_it(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, -1)
+    landed = batch(session, {1: "1@4", 2: "3@1", None: "2@5"})
+    others = dict.fromkeys(range(3, 100), "1@1")
+    screened = screen_arrivals(landed, history(session, {1: "1@1", 2: "2@2", **others}), None, ITEM)
+    assert "LeftSemi" in physical_plan(screened)
+    flags = screened.select("id", "is_seen", "is_stale")
+    assert set(bag(flags)) == {(1, True, False), (2, False, True), (None, False, False)}
+    upserted = upsert_latest(batch(session, {1: "0@1", 2: "2@2", None: "1@1", **others}), landed, ITEM)
+    assert "LeftAnti" in physical_plan(upserted)
+    assert bag(upserted.select("id", "ts")) == {(1, 1): 1, (2, 2): 1, (None, 2): 1, **{(key, 1): 1 for key in others}}

@@ -134,16 +134,18 @@ def test_a_late_row_never_replaces_a_newer_one(warehouse, inbox):
     assert bag(warehouse.read("latest").select("id", "ts")) == {(1, 2): 1, (2, 2): 1, (3, 1): 1}
 
 
-def test_each_unseen_version_is_passed_on_once(spark, inbox):
-    feed = str(inbox.root / "feed")
-    job = arrivals.stream_unseen_versions(inbox.stream(), history(spark, {1: "[1@1] 2@2"}), ITEM, feed, inbox.checkpoint)
+def test_each_unseen_version_is_passed_on_once(spark, warehouse, inbox):
+    warehouse.materialize("item_hist", history(spark, {1: "[1@1] 2@2"}))
+    feed = BatchTable(warehouse, "feed")
+    job = arrivals.stream_unseen_versions(inbox.stream(), warehouse, ITEM, feed, inbox.checkpoint)
     inbox.play(job, {1: "1@4 3@5 3@6"}, {1: "3@9 4@1"})
-    assert bag(spark.read.parquet(feed).select("ts")) == {(3,): 1, (4,): 1}
+    assert bag(feed.read().select("ts")) == {(3,): 1, (4,): 1}
 
 
 def test_rows_are_stale_against_earlier_batches_but_not_their_own(spark, warehouse, inbox):
+    warehouse.materialize("item_hist", history(spark, {1: "1@3"}))
     report = BatchTable(warehouse, "stale")
-    job = arrivals.stream_stale_arrivals(inbox.stream(), history(spark, {1: "1@3"}), ITEM, report, inbox.checkpoint)
+    job = arrivals.stream_stale_arrivals(inbox.stream(), warehouse, ITEM, report, inbox.checkpoint)
     inbox.play(job, {1: "2@3 3@5 4@7", 2: "5@4"}, {1: "6@6 7@8", 2: "8@4"})
     assert bag(report.read().select("ts", "newest_known_dt")) == {(2, day(3)): 1, (6, day(7)): 1, (8, day(4)): 1}
 

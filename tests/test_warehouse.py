@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from everwas import Layout
-from everwas.plans.scratch import CHECKPOINT_DIR, shared_folder
+from everwas.plans.scratch import CHECKPOINT_DIR, park, shared_folder, work_area
+from everwas.session import concurrently
+from everwas.sources import files
 from tests.building import frame, table_names
 from tests.comparing import bag
 
@@ -35,9 +37,9 @@ def test_publishing_without_a_staged_state_keeps_the_table(spark, warehouse):
 def test_each_key_lies_in_one_file_in_order(spark, warehouse):
     rows = spark.range(200).selectExpr("id % 7 AS key", "-id AS position")
     table = warehouse.materialize("rows", rows, Layout(buckets=3, distribute_by=["key"], order_by=["key", "position"]))
-    files = [[tuple(row) for row in spark.read.parquet(path).collect()] for path in table.inputFiles()]
-    assert all(rows == sorted(rows) for rows in files)
-    assert sum(len({key for key, _ in rows}) for rows in files) == 7
+    buckets = [[tuple(row) for row in spark.read.parquet(path).collect()] for path in table.inputFiles()]
+    assert all(rows == sorted(rows) for rows in buckets)
+    assert sum(len({key for key, _ in rows}) for rows in buckets) == 7
 
 
 def test_appends_go_by_column_name_and_refuse_unknown_columns(spark, warehouse):
@@ -48,6 +50,15 @@ def test_appends_go_by_column_name_and_refuse_unknown_columns(spark, warehouse):
         warehouse.append("pairs", warehouse.read("pairs").withColumn("middle", F.lit(0)))
 
 
+def test_a_work_area_removes_what_was_parked_in_it_and_nothing_else(spark):
+    kept = park(spark.range(3))
+    with work_area(spark):
+        (passing,) = concurrently(spark, lambda: park(spark.range(3)).inputFiles()[0])
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={CHECKPOINT_DIR: "/shared"}, sparkContext=context)) == "/shared"
