@@ -60,7 +60,7 @@ def archive_closed_versions(spark: SparkSession, folder: str, before: datetime =
     """All ticket versions after those closed before a time were archived, each with the `store` it is in."""
     warehouse = ServiceDesk(spark, folder).working_copy(TICKET.history_table)
     live = maintenance.archive_closed_versions(warehouse, TICKET, before).withColumn("store", F.lit("live"))
-    archived = warehouse.read(maintenance.archive_table(TICKET)).withColumn("store", F.lit("archive"))
+    archived = warehouse.read(TICKET.archive_table).withColumn("store", F.lit("archive"))
     return with_text_end(live.unionByName(archived, allowMissingColumns=True))
 
 
