@@ -99,23 +99,24 @@ def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: dat
     not archived again, and none leaves the history before it has been counted in the archive.
     """
     history = recovered_history(warehouse, spec)
-    staying, leaving = rewrites.split_off_archive(history, spec, before)
-    archive = spec.archive_table
-    version = [rewrites.ARCHIVE_MONTH, *spec.key, c.VALID_FROM]
-
-    def archive_and_count() -> int:
-        new = leaving.join(warehouse.read(archive), version, "left_anti") if warehouse.exists(archive) else leaving
-        warehouse.ensure(archive, leaving.schema, Layout(partition_by=[rewrites.ARCHIVE_MONTH]))
-        warehouse.append(archive, new, widen=True)
-        return leaving.join(warehouse.read(archive), version, "left_semi").count()
-
-    stored, live, archived = concurrently(
-        warehouse.spark,
-        history.count,
-        lambda: warehouse.stage(spec.history_table, staying, spec.layout).count(),
-        archive_and_count,
-    )
+    with work_area(warehouse.spark):
+        staying, leaving = rewrites.split_off_archive(history, spec, before)
+        stored, live, archived = concurrently(
+            warehouse.spark,
+            history.count,
+            lambda: warehouse.stage(spec.history_table, staying, spec.layout).count(),
+            lambda: _archive(warehouse, spec, leaving),
+        )
     if live + archived != stored:
         raise CountMismatchError(f"{live} live and {archived} archived versions don't add up to {stored}")
     publish_history(warehouse, spec)
     return warehouse.read(spec.history_table)
+
+
+def _archive(warehouse: Warehouse, spec: HistorySpec, leaving: DataFrame) -> int:
+    """Add the versions that the archive lacks, and count how many of all given ones it then holds."""
+    archive, version = spec.archive_table, [rewrites.ARCHIVE_MONTH, *spec.key, c.VALID_FROM]
+    if not warehouse.exists(archive):
+        return warehouse.replace(archive, leaving, Layout(partition_by=[rewrites.ARCHIVE_MONTH])).count()
+    warehouse.append(archive, leaving.join(warehouse.read(archive), version, "left_anti"), widen=True)
+    return leaving.join(warehouse.read(archive), version, "left_semi").count()

@@ -8,7 +8,7 @@ from everwas.functions.times import instant
 from everwas.functions.values import comparable, holds, row_hash
 from everwas.functions.versions import ended_by_delete, has_bad_flag, is_closed, is_current
 from everwas.plans.ordered import Ordered, following, position, previous, running_max
-from everwas.plans.scratch import park, park_if_large
+from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec
 
@@ -120,7 +120,7 @@ def compare_histories(left: DataFrame, right: DataFrame) -> DataFrame:
     both = hashed(left, 1).union(hashed(right, -1))
     unbalanced = both.groupBy(*digest).agg(F.sum("_side").alias("_balance")).where("_balance <> 0")
     return (
-        split_join(both, park_if_large(unbalanced), digest, "left_semi")
+        split_join(both, park(unbalanced), digest, "left_semi")
         .groupBy(*left.columns)
         .agg(F.count_if(F.col("_side") > 0).alias("left_copies"), F.count_if(F.col("_side") < 0).alias("right_copies"))
     )

@@ -16,6 +16,7 @@ from everwas.functions.values import holds
 from everwas.plans.intervals import VISIBLE_FROM, as_of_join, overlap_join, timeline
 from everwas.plans.ordered import Ordered, running_max
 from everwas.plans.scratch import park
+from everwas.plans.skew import HotKeys
 from everwas.spec import HistorySpec
 
 
@@ -79,7 +80,8 @@ def nearest_version(facts: DataFrame, time: str, history: DataFrame, spec: Histo
     starts = history.select(*spec.key, c.VALID_FROM, c.VALID_FROM, F.lit("as_of"))
     firsts = history.groupBy(*spec.key).agg(dawn_of_time, F.min(c.VALID_FROM), F.lit("early"))
     marks = starts.union(firsts).toDF(*spec.key, "_applies_from", start, match)
-    return as_of_join(facts, marks, spec.key, time, "_applies_from").fillna({match: "unknown"})
+    hot = HotKeys.find(facts.select(*spec.key).union(history.select(*spec.key)), spec.key)
+    return as_of_join(facts, marks, spec.key, time, "_applies_from", hot).fillna({match: "unknown"})
 
 
 def temporal_join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.functions.values import comparable, row_hash, total
 from everwas.plans.ordered import first_per_key
-from everwas.plans.scratch import park_if_large
+from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import split_join
 from everwas.spec import HistorySpec
 
@@ -55,7 +55,7 @@ def silent_payload_changes(batch: DataFrame, history: DataFrame, spec: HistorySp
     pooled = batch.select(*version, *attributes).unionByName(history.select(*version, *attributes))
     hashes = [row_hash(pooled, seed) for seed in (1, 2)]
     varies = F.greatest(*[F.min(digest) != F.max(digest) for digest in hashes])
-    suspects = park_if_large(pooled.groupBy(*version).agg(varies.alias("_varies")).where("_varies").select(*version))
+    suspects = park(pooled.groupBy(*version).agg(varies.alias("_varies")).where("_varies").select(*version))
     # Inside a struct a null is a value like any other.
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in attributes]
     return (

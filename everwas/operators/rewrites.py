@@ -13,6 +13,7 @@ from everwas.functions.versions import ended_by_delete, is_closed
 from everwas.operators.changes import keys_like, mark_deleted
 from everwas.operators.merge import open_state
 from everwas.plans.ordered import collapse_runs
+from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys, split_join
 from everwas.spec import HistorySpec
 
@@ -48,15 +49,18 @@ def compact(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def split_off_archive(history: DataFrame, spec: HistorySpec, before: datetime) -> tuple[DataFrame, DataFrame]:
     """The versions that stay, and those that closed before a time, with their `archive_month`.
 
-    A key's last version always stays, so that loads still know its newest file.
+    A key's last version always stays, so the history still tells how every record ended. Only long
+    deleted records have an old last version, so those few are found first and little is shuffled.
     """
     is_old = is_closed() & (F.col(c.VALID_TO) < instant(before))
-    last_starts = history.groupBy(*spec.key).agg(F.max(c.VALID_FROM).alias("_last_start"))
-    old = split_join(history.where(is_old), last_starts, spec.key)
-    moves = F.col(c.VALID_FROM) < F.col("_last_start")
+    last_starts = history.groupBy(*spec.key).agg(
+        F.max(c.VALID_FROM).alias(c.VALID_FROM), F.max(F.when(is_old, F.col(c.VALID_FROM))).alias("_last_old")
+    )
+    version = [*spec.key, c.VALID_FROM]
+    old, spared = history.where(is_old), park(last_starts.where(f"_last_old = {c.VALID_FROM}").select(*version))
     return (
-        history.where(~holds(is_old)).unionByName(old.where(~holds(moves)).drop("_last_start")),
-        old.where(moves).select(*history.columns, month_of(c.VALID_TO).alias(ARCHIVE_MONTH)),
+        history.where(~holds(is_old)).unionByName(split_join(old, spared, version, "left_semi")),
+        split_join(old, spared, version, "left_anti").withColumn(ARCHIVE_MONTH, month_of(c.VALID_TO)),
     )
 
 

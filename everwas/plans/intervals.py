@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from everwas.functions.times import TICK, instant, micros_between
 from everwas.plans.ordered import Ordered, following, latest, running_max
 from everwas.plans.scratch import park, park_if_large
-from everwas.plans.skew import split_join
+from everwas.plans.skew import HotKeys, relevant_to, split_join
 
 Interval = tuple[str, str]
 
@@ -26,19 +26,25 @@ VISIBLE_FROM = "_visible_from"
 _LEVELS = 59
 
 
-def as_of_join(events: DataFrame, marks: DataFrame, keys: Sequence[str], event_time: str, mark_time: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    mark_time: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Add to each event the other columns of its key's latest mark at or before its time, or nulls.
 
     Events and marks are sorted together and each mark is carried forward, so no event is paired with
     more than one mark. Null keys and times match nothing.
     """
     carried = [name for name in marks.columns if name not in (*keys, mark_time)]
-    marks = marks.dropna(subset=[*keys, mark_time]).select(
-        *keys, F.col(mark_time).alias(event_time), F.struct(*carried).alias("_mark")
-    )
+    usable = relevant_to(events, marks, keys).dropna(subset=[*keys, mark_time])
+    marks = usable.select(*keys, F.col(mark_time).alias(event_time), F.struct(*carried).alias("_mark"))
     is_event = F.isnull("_mark")
     both = events.unionByName(marks, allowMissingColumns=True)
-    filled = Ordered.of(both, keys, [event_time, is_event]).add(_found=latest("_mark")).rows
+    filled = Ordered.of(both, keys, [event_time, is_event], hot).add(_found=latest("_mark")).rows
     return filled.where(is_event).select(*events.columns, "_found.*")
 
 
