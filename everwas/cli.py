@@ -13,32 +13,37 @@ The file describes a warehouse whose tables are in the session's catalog:
     primary_key = ["ticket_key"]
     buckets = 512               # Optional, like token, add_columns and ignore_case.
 
-Each command prints one JSON line per table and exits with 1 if any table needs attention.
+A table that fails doesn't hold up the others. Each command prints its outcomes as JSON lines and exits
+with 1 if any table needs attention.
 """
 
-import argparse
 import json
 import logging
 import tomllib
-from collections.abc import Iterator, Mapping, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from everwas.errors import HistoryError
 from everwas.jobs import maintenance
 from everwas.jobs.backlog import load_backlog
-from everwas.jobs.load import EMPTY, PUBLISHED, Load, LoadResult, create_history, load_tables
+from everwas.jobs.load import EMPTY, PUBLISHED, Load, LoadResult, create_history
 from everwas.jobs.preflight import load_preflight
 from everwas.jobs.quarantine import load_with_quarantine
 from everwas.operators.collation import collect_collated_deletes
 from everwas.operators.deletes import deleted_keys
 from everwas.operators.integrity import validate_history
-from everwas.session import build_session
+from everwas.session import build_session, concurrently
 from everwas.sources.tables import read_delete_logs, read_history
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 
-_GOOD_OUTCOMES = {PUBLISHED, EMPTY, "ready", "created", "applied", "sound"}
+DONE = "done"
+_GOOD_OUTCOMES = {PUBLISHED, EMPTY, DONE, "ready", "sound"}
 
 
 def configured_loads(spark: SparkSession, config: Mapping) -> dict[str, Load]:
@@ -55,51 +60,51 @@ def configured_loads(spark: SparkSession, config: Mapping) -> dict[str, Load]:
     return loads
 
 
-def _create(loads: Sequence[Load], run: Run) -> Iterator[dict]:
-    """Create the empty history of newly connected tables."""
-    for load in loads:
-        create_history(load.warehouse, load.spec)
-        yield {"table": load.spec.table, "outcome": "created"}
+def _create(load: Load, run: Run, _: Namespace) -> list[dict]:
+    """Create the empty history of a newly connected table."""
+    create_history(load.warehouse, load.spec)
+    return [{"outcome": DONE}]
 
 
-def _preflight(loads: Sequence[Load], run: Run) -> Iterator[dict]:
-    """Tell which tables are ready to load."""
-    for load in loads:
-        found = load_preflight(load.warehouse, [load.spec], run.time).first().asDict()
-        yield {"table": found.pop("table_name"), "outcome": found.pop("verdict"), **found}
+def _preflight(load: Load, run: Run, _: Namespace) -> list[dict]:
+    """Tell whether a table is ready to load."""
+    found = load_preflight(load.warehouse, [load.spec], run.time).withColumnRenamed("verdict", "outcome")
+    return [found.drop("table_name").first().asDict()]
 
 
-def _load(loads: Sequence[Load], run: Run) -> Iterator[dict]:
-    """Load what has landed, several tables side by side."""
-    return map(_described, load_tables(loads, run))
+def _load(load: Load, run: Run, _: Namespace) -> list[dict]:
+    """Load what has landed."""
+    return [_described(load.attempt(run))]
 
 
-def _backlog(loads: Sequence[Load], run: Run) -> Iterator[dict]:
+def _backlog(load: Load, run: Run, _: Namespace) -> list[dict]:
     """Load what has landed one extract run at a time."""
-    for load in loads:
-        yield from map(_described, load_backlog(load, lambda _: run.sibling()))
+    return [_described(result) for result in load_backlog(load, lambda _: run.sibling())] or [{"outcome": EMPTY}]
 
 
-def _quarantine(loads: Sequence[Load], run: Run) -> Iterator[dict]:
+def _quarantine(load: Load, run: Run, _: Namespace) -> list[dict]:
     """Load what can be loaded and set the rest aside."""
-    for load in loads:
-        yield _described(load_with_quarantine(load, run.sibling()))
+    return [_described(load_with_quarantine(load, run))]
 
 
-def _deletes(loads: Sequence[Load], run: Run) -> Iterator[dict]:
+def _deletes(load: Load, run: Run, _: Namespace) -> list[dict]:
     """Close deleted records without waiting for a batch."""
-    for load in loads:
-        if load.deletes is not None:
-            maintenance.apply_pending_deletes(load.warehouse, load.spec, load.deletes, run, load.ignore_case)
-            yield {"table": load.spec.table, "outcome": "applied"}
+    if load.deletes is not None:
+        maintenance.apply_pending_deletes(load.warehouse, load.spec, load.deletes, run, load.ignore_case)
+    return [{"outcome": DONE}]
 
 
-def _validate(loads: Sequence[Load], run: Run) -> Iterator[dict]:
-    """Count the rows of each history that break a rule."""
-    for load in loads:
-        findings = validate_history(read_history(load.warehouse, load.spec), load.spec)
-        broken = dict(findings.groupBy("rule").sum("bad_rows").collect())
-        yield {"table": load.spec.table, "outcome": "damaged" if broken else "sound", **broken}
+def _archive(load: Load, run: Run, arguments: Namespace) -> list[dict]:
+    """Move versions that closed more than --keep-days ago to the archive."""
+    maintenance.archive_closed_versions(load.warehouse, load.spec, run.time - timedelta(days=arguments.keep_days))
+    return [{"outcome": DONE}]
+
+
+def _validate(load: Load, run: Run, _: Namespace) -> list[dict]:
+    """Count the rows of a history that break each rule."""
+    findings = validate_history(read_history(load.warehouse, load.spec), load.spec)
+    broken = dict(findings.groupBy("rule").sum("bad_rows").collect())
+    return [{"outcome": "damaged" if broken else "sound", **broken}]
 
 
 COMMANDS = {
@@ -109,41 +114,57 @@ COMMANDS = {
     "backlog": _backlog,
     "quarantine": _quarantine,
     "deletes": _deletes,
+    "archive": _archive,
     "validate": _validate,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    config = tomllib.loads(arguments.warehouse.read_text())
+    if unknown := [table for table in arguments.tables if table not in config["tables"]]:
+        parser.error(f"{arguments.warehouse} does not describe {', '.join(unknown)}")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    spark = build_session()
+    loads = configured_loads(spark, config)
+
+    def attend(table: str) -> list[dict]:
+        run = Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)
+        try:
+            reports = COMMANDS[arguments.command](loads[table], run, arguments)
+        except Exception as error:
+            logging.exception("%s: %s failed", table, arguments.command)
+            reports = [{"outcome": getattr(error, "outcome", HistoryError.outcome), "error": str(error)}]
+        return [{"table": table, **report} for report in reports]
+
+    steps = [partial(attend, table) for table in dict.fromkeys(arguments.tables or loads)]
+    reports = [report for part in concurrently(spark, *steps, at_once=arguments.at_once) for report in part]
+    for report in reports:
+        print(json.dumps(report, default=str))
+    return 0 if all(report["outcome"] in _GOOD_OUTCOMES for report in reports) else 1
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(
         "everwas",
         description=__doc__,
         epilog="\n".join(f"{name:12}{command.__doc__}" for name, command in COMMANDS.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
+        formatter_class=RawDescriptionHelpFormatter,
     )
     parser.add_argument("warehouse", type=Path, help="the TOML description of the warehouse")
     parser.add_argument("command", choices=COMMANDS)
     parser.add_argument("tables", nargs="*", help="all tables if none is named")
     parser.add_argument("--run-id", help="the scheduler's id for this run, for the audit log")
     parser.add_argument("--parent-run-id", help="the id of the run that started this one")
-    arguments = parser.parse_args(argv)
-    config = tomllib.loads(arguments.warehouse.read_text())
-    if unknown := [table for table in arguments.tables if table not in config["tables"]]:
-        parser.error(f"{arguments.warehouse} does not describe {', '.join(unknown)}")
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    loads = configured_loads(build_session(), config)
-    chosen = [loads[table] for table in dict.fromkeys(arguments.tables or loads)]
-    run = Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)
-    outcomes = set()
-    for line in COMMANDS[arguments.command](chosen, run):
-        print(json.dumps(line, default=str))
-        outcomes.add(line["outcome"])
-    return 0 if outcomes <= _GOOD_OUTCOMES else 1
+    parser.add_argument("--at-once", type=int, default=4, help="how many tables to work on side by side")
+    parser.add_argument("--keep-days", type=float, default=30, help="how long closed versions stay in the history")
+    return parser
 
 
 def _described(result: LoadResult) -> dict:
     return {
-        "table": result.spec.table,
         "outcome": result.outcome,
         "batch_id": result.run.batch_id,
         "landed_rows": result.landed_rows,

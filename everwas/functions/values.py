@@ -1,6 +1,8 @@
 """Comparing, counting and hashing values of any type."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ def holds(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_null(names: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnull, names))
+
+
 def total(value: Column | str, where: Column | None = None) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.operators.deletes import DeleteLogs, route_deletes
 from everwas.session import concurrently
-from everwas.sources.extracts import LINE, PATH, ExtractFormat, parse_lines, read_lines
+from everwas.sources.extracts import ExtractFormat, read_extracts, to_landing
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout
 
@@ -22,13 +22,13 @@ def rejected_lines_table(spec: HistorySpec) -> str:
 
 
 def land_extract_files(warehouse: Warehouse, form: ExtractFormat, root: str, extract_run: str) -> None:
-    """Copy the text extracts under `root` into the landing table and quarantine their bad lines."""
-    land_lines(warehouse, form, read_lines(warehouse.spark, root), extract_run)
+    """Copy the extracts under `root` into the landing table and quarantine their bad lines."""
+    land_extracts(warehouse, form, read_extracts(warehouse.spark, root, form), extract_run)
 
 
-def land_lines(warehouse: Warehouse, form: ExtractFormat, lines: DataFrame, extract_run: str) -> None:
-    """Land lines as one extract run. Each run has its own partition, so landing it again doubles nothing."""
-    accepted, rejected = parse_lines(lines, form, extract_run)
+def land_extracts(warehouse: Warehouse, form: ExtractFormat, content: DataFrame, extract_run: str) -> None:
+    """Land content as one extract run. Each run has its own partition, so landing it again doubles nothing."""
+    accepted, rejected = to_landing(content, form, extract_run)
 
     def write(table: str, rows: DataFrame) -> None:
         warehouse.ensure(table, rows.schema, _BY_EXTRACT_RUN)
@@ -41,9 +41,9 @@ def land_lines(warehouse: Warehouse, form: ExtractFormat, lines: DataFrame, extr
     )
 
 
-def create_landing(warehouse: Warehouse, form: ExtractFormat) -> None:
+def create_landing(warehouse: Warehouse, form: ExtractFormat, content: DataFrame) -> None:
     """Create the landing table and its quarantine unless they exist, so they can be read before any file comes."""
-    accepted, rejected = parse_lines(warehouse.spark.sql(f"SELECT '' AS {PATH}, '' AS {LINE}"), form, "")
+    accepted, rejected = to_landing(content, form, "")
     warehouse.ensure(form.spec.landing_table, accepted.schema, _BY_EXTRACT_RUN)
     warehouse.ensure(rejected_lines_table(form.spec), rejected.schema, _BY_EXTRACT_RUN)
 
@@ -72,4 +72,4 @@ def read_routed_deletes(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
 
 def _table_folder(name: Column) -> Column:
     """A folder name that is safe whatever the logs hold. Misspellings of a name may share its folder."""
-    return F.concat(F.lit("_"), F.regexp_replace(F.lower(name), "[^a-z0-9_]", ""))
+    return F.concat(F.lit("_"), F.regexp_replace(F.lower(name), "[^a-z0-9_]", "").substr(1, 100))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everwas import columns as c
-from everwas.functions.values import comparable
+from everwas.functions.values import any_null, comparable
 from everwas.operators.changes import mark_seen
 from everwas.plans.ordered import Ordered, first_per_key, latest, position
 from everwas.plans.scratch import park_if_large
@@ -76,4 +76,4 @@ def superseded_rows(batch: DataFrame, history: DataFrame, spec: HistorySpec) ->
 
 def is_incomplete(spec: HistorySpec) -> Column:
     """The landed row lacks part of its key, its token or its file time, so it cannot be compared."""
-    return F.greatest(*[F.isnull(name) for name in (*spec.key, spec.token, c.FILE_TIME)])
+    return any_null([*spec.key, spec.token, c.FILE_TIME])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from everwas import columns as c
 from everwas.functions.times import instant
-from everwas.functions.values import holds, names_where, total
+from everwas.functions.values import any_null, holds, names_where, total
 from everwas.functions.versions import is_current
 from everwas.operators.arrivals import RANK, latest_per_key, rank_arrivals
 from everwas.operators.changes import mark_deleted
@@ -120,7 +120,7 @@ def diagnose_blocked_keys(
         .join(before.select(*key, spec.token, F.lit(True).alias("_was_current")).distinct(), [*key, spec.token], "left")
     )
     cause = (
-        F.when(F.greatest(*[F.isnull(name) for name in key]), "null_key")
+        F.when(any_null(key), "null_key")
         .when(F.col("_current_after") > 1, "several_current")
         .when(~holds("_had_current"), "only_closed_versions")
         .when(F.col("_was_current"), "closed_by_loser")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas import columns as c
-from everwas.functions.values import comparable, row_hash, total
+from everwas.functions.values import any_null, comparable, row_hash, total
 from everwas.plans.ordered import first_per_key
 from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import split_join
@@ -21,7 +21,7 @@ def profile_landing(batch: DataFrame, spec: HistorySpec) -> DataFrame:
     content = [name for name in batch.columns if name not in (c.FILE_NAME, c.EXTRACT_RUN)]
     return batch.groupBy(c.FILE_NAME).agg(
         F.count("*").alias("landed_rows"),
-        F.count_if(F.greatest(*[F.isnull(name) for name in spec.key])).alias("null_key_rows"),
+        F.count_if(any_null(spec.key)).alias("null_key_rows"),
         F.count_if(F.isnull(spec.token)).alias("null_token_rows"),
         F.count_if(F.isnull(c.FILE_TIME)).alias("null_time_rows"),
         F.countDistinct(*spec.key).alias("distinct_keys"),

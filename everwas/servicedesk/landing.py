@@ -9,7 +9,7 @@ from everwas.operators import changelog, deletes, profiling, sketches
 from everwas.plans.scratch import scratch_path
 from everwas.servicedesk.tables import ACCOUNT, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk
 from everwas.sources import tables
-from everwas.sources.extracts import parse_lines, write_lines
+from everwas.sources.extracts import to_landing, write_lines
 from everwas.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def land_extract_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored quarantine of the extract lines that cannot be landed, each with its reason."""
-    _, rejected = parse_lines(ServiceDesk(spark, folder).read("ticket_files"), TICKET_EXTRACTS, EXTRACT_RUN)
+    _, rejected = to_landing(ServiceDesk(spark, folder).read("ticket_files"), TICKET_EXTRACTS, EXTRACT_RUN)
     return Warehouse.scratch(spark).materialize(landing.rejected_lines_table(TICKET), rejected).drop(c.EXTRACT_RUN)
 
 

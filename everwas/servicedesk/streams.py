@@ -46,7 +46,7 @@ def stream_history_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     with unless_checks_fail():
         with suppress(_Stopped):
-            replay(StreamingJob.per_batch(landed.stream(), _StoppingLoader(load, new_run), landed.checkpoint), landed)
+            replay(StreamingJob(landed.stream(), _StoppingLoader(load, new_run), landed.checkpoint), landed)
         replay(history.stream_history(landed.stream(), load, landed.checkpoint, new_run), landed)
     return (
         load.warehouse.read(c.LOAD_LOG)

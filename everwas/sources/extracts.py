@@ -1,8 +1,8 @@
-"""Delimited text extracts, the files in which a source system hands over its changes.
+"""Extracts, the files in which a source system hands over its changes: delimited text, Parquet or ORC.
 
-An extract is named `<table>/<environment>/<yyyyMMddTHHmmss>_<number>.txt` under a root folder, and
-its lineage comes from that name. It is either a file at that path or, if a Spark job wrote it in
-parts, a folder `extract=_<name>` of text files, with the name URL-encoded and `~` in place of `%`.
+An extract is named `<table>/<environment>/<yyyyMMddTHHmmss>_<number>.<suffix>` under a root folder,
+and its lineage comes from that name. It is either a file at that path or, if a Spark job wrote it in
+parts, a folder `extract=_<name>` of files, with the name URL-encoded and `~` in place of `%`.
 """
 
 import re
@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from everwas import columns as c
 from everwas.functions.text import spelling_of
+from everwas.functions.values import any_null
+from everwas.plans.sizes import is_small
 from everwas.sources import files
 from everwas.spec import HistorySpec
 
@@ -27,7 +29,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 @dataclass(frozen=True)
 class ExtractFormat:
-    """What one table's extracts look like. Fields are not quoted, escaped or trimmed; empty means null.
+    """What one table's extracts look like. In text, fields are not quoted, escaped or trimmed; empty means null.
 
     Attributes:
         spec: The table. Every line must have its primary key and token.
@@ -35,6 +37,7 @@ class ExtractFormat:
         source_system: Stamped on every landed row.
         extract_job: Stamped on every landed row.
         delimiter: The character between fields. A line that starts with the first field's name and this is a header.
+        suffix: The ending of the file names, which tells their format: `txt`, `parquet` or `orc`.
     """
 
     spec: HistorySpec
@@ -42,47 +45,71 @@ class ExtractFormat:
     source_system: str
     extract_job: str
     delimiter: str = "|"
+    suffix: str = "txt"
 
     def __post_init__(self):
         if len(self.delimiter) != 1:
             raise ValueError("the delimiter must be one character")
-
-
-def read_lines(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """The lines of all files under `root`, as `file_path` (the extract's name) and `line_text`."""
-    reader = spark.readStream if streaming else spark.read
-    text = reader.schema(f"{LINE} string").option("recursiveFileLookup", True).text(root)
+        if self.suffix not in ("txt", "parquet", "orc"):
+            raise ValueError(f"extracts cannot be read from .{self.suffix} files")
+
+    @property
+    def is_text(self) -> bool:
+        return self.suffix == "txt"
+
+    @property
+    def required(self) -> list[str]:
+        return [*self.spec.primary_key, self.spec.token]
+
+
+def read_extracts(spark: SparkSession, root: str, form: ExtractFormat, streaming: bool = False) -> DataFrame:
+    """All extracts under `root`: `file_path`, the extract's name, and its `line_text` or its typed fields."""
+    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
+    if form.is_text:
+        content = reader.schema(f"{LINE} string").text(root)
+    else:
+        # Half of a binary file cannot be read at all, so unfinished ones are left until they have their name.
+        content = reader.schema(form.fields).option("pathGlobFilter", f"*.{form.suffix}").load(root, form.suffix)
     location = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(location, "/", -2), "/", 1)
     of_parts = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%")))
     of_file = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     prefix = files.qualified(spark, root).rstrip("/") + "/"
     name = F.when(location.contains(f"/{_PARTS}"), F.substr(of_parts, F.lit(len(_PARTS) + 1)))
-    return text.select(name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1))).alias(PATH), LINE)
+    return content.select(name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1))).alias(PATH), "*")
 
 
 def write_lines(lines: DataFrame, root: str) -> None:
     """Write archived lines back out as text extracts in a new folder, each in as many parts as it takes."""
     broken = F.concat(F.lit("a line holds a line break in "), F.col(PATH))
-    (
-        lines.select(
-            F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~"))).alias("extract"),
-            F.when(F.col(LINE).rlike(r"[\r\n]"), F.raise_error(broken)).otherwise(F.col(LINE)).alias(LINE),
-        )
-        # Readers drop a byte order mark from the start of a file, so such a line should not open a part.
-        .sortWithinPartitions("extract", F.col(LINE).startswith(_BYTE_ORDER_MARK))
-        .write.partitionBy("extract")
-        .text(root)
+    named = lines.select(
+        F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~"))).alias("extract"),
+        F.when(F.col(LINE).rlike(r"[\r\n]"), F.raise_error(broken)).otherwise(F.col(LINE)).alias(LINE),
     )
+    gathered = named if is_small(named) else named.hint("rebalance", "extract")
+    # Readers drop a byte order mark from the start of a file, so such a line should not open a part.
+    ordered = gathered.sortWithinPartitions("extract", F.col(LINE).startswith(_BYTE_ORDER_MARK))
+    ordered.write.partitionBy("extract").text(root)
 
 
-def parse_lines(lines: DataFrame, form: ExtractFormat, extract_run: str) -> tuple[DataFrame, DataFrame]:
-    """Split the lines other than headers into typed landing rows and rejected lines.
+def to_landing(content: DataFrame, form: ExtractFormat, extract_run: str) -> tuple[DataFrame, DataFrame]:
+    """Split what `read_extracts` gives into landing rows and rejects. Headers are neither.
 
-    A rejected line has the first `reason` that applies: `bad_path` (as for an unfinished `.tmp` file),
-    `field_count`, `missing_value` (no key or token) or `bad_value`.
+    A reject has its `line_text`, which for a typed row is JSON, and the first `reason` that applies:
+    `bad_path` (as for an unfinished `.tmp` file), `field_count`, `missing_value` (no key or token) or
+    `bad_value`.
     """
-    spec, fields = form.spec, T.StructType.fromDDL(form.fields)
+    fields, lineage = T.StructType.fromDDL(form.fields), _lineage(form, extract_run)
+    checked = (_parsed_lines if form.is_text else _checked_rows)(content, form, fields, lineage)
+    reason = F.when(F.isnull(c.FILE_TIME), "bad_path").otherwise(F.col("_fault"))
+    # A filter cannot be pushed through a generator. If it were, each of its terms would parse the line anew.
+    judged = checked.withColumn("_reason", F.explode_outer(F.array(reason)))
+    accepted = judged.where("_reason IS NULL").select(*fields.names, *c.LINEAGE, c.EXTRACT_RUN)
+    rejected = judged.where("_reason IS NOT NULL").select(c.FILE_NAME, "_line", "_reason", c.EXTRACT_RUN)
+    return accepted, rejected.toDF(PATH, LINE, REASON, c.EXTRACT_RUN)
+
+
+def _parsed_lines(lines: DataFrame, form: ExtractFormat, fields: T.StructType, lineage: list[Column]) -> DataFrame:
     texts = {name: f"_text_{index}" for index, name in enumerate(fields.names)}
     delimiter = re.escape(form.delimiter)
     spellings = [
@@ -91,28 +118,28 @@ def parse_lines(lines: DataFrame, form: ExtractFormat, extract_run: str) -> tupl
     ]
     misspelt = ~F.col("_line").rlike(rf"\A{delimiter.join(spellings)}\z")
     out_of_range = F.expr(" OR ".join(f"{text} IS NOT NULL AND `{name}` IS NULL" for name, text in texts.items()))
-    reason = (
-        F.when(F.isnull(c.FILE_TIME), "bad_path")
-        .when(F.size("_fields") != len(fields), "field_count")
-        .when(F.greatest(*[F.isnull(texts[name]) for name in (*spec.primary_key, spec.token)]), "missing_value")
+    fault = (
+        F.when(F.size("_fields") != len(fields), "field_count")
+        .when(any_null(texts[name] for name in form.required), "missing_value")
         .when(misspelt | out_of_range, "bad_value")
     )
-    judged = (
+    return (
         lines.where(~F.col(LINE).startswith(fields[0].name + form.delimiter))
-        .select(*_lineage(form, extract_run), F.col(LINE).alias("_line"), F.split(LINE, delimiter).alias("_fields"))
+        .select(*lineage, F.col(LINE).alias("_line"), F.split(LINE, delimiter).alias("_fields"))
         .selectExpr("*", *[f"nullif(get(_fields, {index}), '') AS {text}" for index, text in enumerate(texts.values())])
         .withColumns({field.name: F.col(texts[field.name]).try_cast(field.dataType) for field in fields})
-        # A filter cannot be pushed through a generator. If it were, each of its terms would parse the line anew.
-        .withColumn("_reason", F.explode_outer(F.array(reason)))
+        .withColumn("_fault", fault)
     )
-    accepted = judged.where("_reason IS NULL").select(*fields.names, *c.LINEAGE, c.EXTRACT_RUN)
-    rejected = judged.where("_reason IS NOT NULL").select(c.FILE_NAME, "_line", "_reason", c.EXTRACT_RUN)
-    return accepted, rejected.toDF(PATH, LINE, REASON, c.EXTRACT_RUN)
+
+
+def _checked_rows(rows: DataFrame, form: ExtractFormat, fields: T.StructType, lineage: list[Column]) -> DataFrame:
+    line, fault = F.to_json(F.struct(*fields.names)), F.when(any_null(form.required), "missing_value")
+    return rows.select(*fields.names, *lineage, line.alias("_line"), fault.alias("_fault"))
 
 
 def _lineage(form: ExtractFormat, extract_run: str) -> list[Column]:
     """The lineage that an extract's name gives. The file time is null unless the name is well formed."""
-    pattern = rf"\A{re.escape(form.spec.table)}/[^/]+/((?!0000)[0-9]{{8}}T[0-9]{{6}})_[0-9]+\.txt\z"
+    pattern = rf"\A{re.escape(form.spec.table)}/[^/]+/((?!0000)[0-9]{{8}}T[0-9]{{6}})_[0-9]+\.{form.suffix}\z"
     stamp = F.regexp_replace(F.regexp_extract(PATH, pattern, 1), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
     return [
         F.col(PATH).alias(c.FILE_NAME),

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from everwas import columns as c
-from everwas.jobs.landing import create_landing, land_lines
+from everwas.jobs.landing import create_landing, land_extracts
 from everwas.operators.arrivals import upsert_latest
 from everwas.operators.changes import NEWEST_KNOWN, drop_seen_versions, mark_stale, newest_file_times
 from everwas.operators.lookups import VersionLookup
-from everwas.plans.scratch import park, work_area
+from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys
 from everwas.session import concurrently
-from everwas.sources.extracts import ExtractFormat, read_lines
+from everwas.sources.extracts import ExtractFormat, read_extracts
 from everwas.sources.tables import Tables, read_history
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout
@@ -22,13 +22,14 @@ from everwas.streaming.job import BatchTable, StreamingJob
 def stream_extract_files(
     root: str, warehouse: Warehouse, form: ExtractFormat, run_prefix: str, checkpoint: str
 ) -> StreamingJob:
-    """Land text extracts as they appear under `root`. Batch n is the extract run `<run_prefix>-<n>`."""
-    create_landing(warehouse, form)
+    """Land extracts as they appear under `root`. Batch n is the extract run `<run_prefix>-<n>`."""
+    content = read_extracts(warehouse.spark, root, form, streaming=True)
+    create_landing(warehouse, form, content)
 
-    def land(lines: DataFrame, number: int) -> None:
-        land_lines(warehouse, form, lines, f"{run_prefix}-{number:08d}")
+    def land(batch: DataFrame, number: int) -> None:
+        land_extracts(warehouse, form, batch, f"{run_prefix}-{number:08d}")
 
-    return StreamingJob.per_batch(read_lines(warehouse.spark, root, streaming=True), land, checkpoint)
+    return StreamingJob(content, land, checkpoint)
 
 
 def stream_latest_per_key(
@@ -42,7 +43,7 @@ def stream_latest_per_key(
         warehouse.recover(table)
         warehouse.replace(table, upsert_latest(warehouse.read(table), batch, spec), layout)
 
-    return StreamingJob.per_batch(arrivals, upsert, checkpoint)
+    return StreamingJob(arrivals, upsert, checkpoint)
 
 
 def stream_unseen_versions(
@@ -58,10 +59,10 @@ def stream_unseen_versions(
 
     def announce(batch: DataFrame, number: int) -> None:
         known = read_history(tables, spec).select(*version).unionByName(feed.read(before=number))
-        with work_area(tables.spark):
-            feed.write(park(drop_seen_versions(batch.distinct(), known, spec)), number)
+        # Parked, because Spark refuses to overwrite a partition of a table that the same query reads.
+        feed.write(park(drop_seen_versions(batch.distinct(), known, spec)), number)
 
-    return StreamingJob.per_batch(arrivals.select(*version).dropna(), announce, checkpoint)
+    return StreamingJob(arrivals.select(*version).dropna(), announce, checkpoint)
 
 
 def stream_stale_arrivals(
@@ -89,7 +90,7 @@ def stream_stale_arrivals(
             lambda: remember(batch, number),
         )
 
-    return StreamingJob.per_batch(arrivals, screen, checkpoint)
+    return StreamingJob(arrivals, screen, checkpoint)
 
 
 def stream_landing_counts(
@@ -111,7 +112,11 @@ def stream_landing_counts(
     )
     warehouse.recover(table)
     warehouse.ensure(table, counts.schema)
-    return StreamingJob.per_batch(counts, lambda rows, _: warehouse.replace(table, rows), checkpoint, "complete")
+
+    def publish(rows: DataFrame, _: int) -> None:
+        warehouse.replace(table, rows)
+
+    return StreamingJob(counts, publish, checkpoint, mode="complete", state_partitions=4)
 
 
 def stream_point_in_time(
@@ -127,4 +132,4 @@ def stream_point_in_time(
     def enrich(batch: DataFrame, number: int) -> None:
         enriched.write(frozen.attach(batch, time), number)
 
-    return StreamingJob.per_batch(facts, enrich, checkpoint)
+    return StreamingJob(facts, enrich, checkpoint)

@@ -65,7 +65,7 @@ def stream_history(
     check is logged and stops the stream, with the history as the batch before left it. Where the delete
     logs grow while the stream runs, `fresh_deletes` reads the deleted keys anew for every batch.
     """
-    return StreamingJob.per_batch(arrivals, BatchLoader(load, new_run, fresh_deletes), checkpoint)
+    return StreamingJob(arrivals, BatchLoader(load, new_run, fresh_deletes), checkpoint)
 
 
 def stream_deletes(
@@ -83,4 +83,4 @@ def stream_deletes(
     def close(deletes: DataFrame, number: int) -> None:
         apply_pending_deletes(warehouse, spec, deletes, new_run(number))
 
-    return StreamingJob.per_batch(collect_deletes(logs, spec), close, checkpoint)
+    return StreamingJob(collect_deletes(logs, spec), close, checkpoint)

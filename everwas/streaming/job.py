@@ -2,19 +2,21 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from everwas.plans.scratch import work_area
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import Layout
 
 STREAM_BATCH = "sys_stream_batch"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landed_stream(
     spark: SparkSession, folder: str, schema: StructType | str, format: str = "parquet"
@@ -23,42 +25,59 @@ def read_landed_stream(
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).load(folder, format)
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamingJob:
-    """A streaming query that is ready to start, any number of times, from its checkpoint."""
+    """A streaming query that is ready to start, any number of times, from its checkpoint.
+
+    Attributes:
+        stream: The rows.
+        handle: Called with each batch and its number. After a stop, a batch may come again.
+        checkpoint: A folder on shared storage that belongs to this job.
+        mode: Spark's output mode.
+        state_partitions: For a small state, fewer stores than Spark's one per shuffle partition, each
+            of which it would commit in every batch.
+    """
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], object]
     checkpoint: str
-    _errors: list[Exception] = field(default_factory=list, repr=False)
-
-    @classmethod
-    def per_batch(
-        cls, stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, mode: str = "append"
-    ) -> Self:
-        """A job that calls `handle` with each batch and its number. After a stop, a batch may come again."""
-        errors = []
-
-        def remembering(batch: DataFrame, number: int) -> None:
-            try:
-                handle(batch, number)
-            except Exception as error:
-                errors.append(error)
-                raise
-
-        return cls(stream.writeStream.outputMode(mode).foreachBatch(remembering), checkpoint, errors)
+    mode: str = "append"
+    state_partitions: int | None = None
+    _error: Exception | None = field(default=None, init=False, repr=False)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background, looking for new files at this interval."""
-        return self.writer.trigger(processingTime=every).start(checkpointLocation=self.checkpoint)
+        return self._start(processingTime=every)
 
     def catch_up(self) -> None:
         """Process what has arrived, then stop. An error in a batch is raised as itself."""
-        self._errors.clear()
+        self._error = None
         try:
-            self.writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint).awaitTermination()
+            self._start(availableNow=True).awaitTermination()
         except StreamingQueryException:
-            if self._errors:
-                raise self._errors[-1] from None
+            if self._error:
+                raise self._error from None
+            raise
+
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.stream.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self._handle)
+        if self.state_partitions is None:
+            return writer.start(checkpointLocation=self.checkpoint)
+        # A query takes a copy of the session's settings as it starts.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start(checkpointLocation=self.checkpoint)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        try:
+            with work_area(batch.sparkSession):
+                self.handle(batch, number)
+        except Exception as error:
+            self._error = error
             raise
 
 

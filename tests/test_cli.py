@@ -24,15 +24,18 @@ def command(spark, warehouse, tmp_path, capsys):
 def test_the_life_of_a_table(spark, warehouse, command):
     warehouse.materialize("item_incr", batch(spark, {1: "1@4", 2: "1@4", None: "1@4"}))
     assert command("preflight") == (1, ["missing_history"])
-    assert command("create", "item") == (0, ["created"])
+    assert command("validate") == (1, ["missing_history"])
+    assert command("create", "item") == (0, ["done"])
     assert command("load", "--run-id", "night") == (1, ["count_mismatch"])
     assert command("quarantine") == (0, ["published"])
     warehouse.append("item_incr", batch(spark, {1: "2@5"}))
     assert command("backlog") == (0, ["published"])
     warehouse.append("sync_log", frame(spark, [(2, "item", 0, "east", None)], SCHEMAS["sync_log"]))
-    assert command("deletes") == (0, ["applied"])
+    assert command("deletes") == (0, ["done"])
     assert command("validate") == (0, ["sound"])
     assert stored(warehouse) == {1: "[1@4] 2@5", 2: "[1@4]x"}
+    assert command("archive", "--keep-days", "0") == (0, ["done"])
+    assert stored(warehouse) == {1: "2@5", 2: "[1@4]x"}
 
 
 def test_an_unknown_table_is_refused(command):

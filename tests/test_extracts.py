@@ -1,13 +1,16 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import orc, parquet
 
 from everwas import columns as c
 from everwas import create_history, run_load
 from everwas.jobs.landing import land_extract_files, rejected_lines_table
-from everwas.sources.extracts import ExtractFormat, parse_lines, read_lines, write_lines
+from everwas.sources.extracts import ExtractFormat, read_extracts, to_landing, write_lines
 from everwas.streaming.arrivals import stream_extract_files
 from tests.building import ITEM, forget_last_commit, frame, stored
 from tests.comparing import bag
@@ -47,11 +50,27 @@ def test_a_folder_of_extracts_is_landed_once_and_can_be_loaded(warehouse, tmp_pa
     assert warehouse.read("item_incr").isEmpty()
 
 
+@pytest.mark.parametrize(("suffix", "writer"), [("parquet", parquet), ("orc", orc)])
+def test_typed_extracts_get_their_lineage_from_their_names_too(warehouse, tmp_path, suffix, writer):
+    name = GOOD_PATH.replace("txt", suffix)
+    drop(tmp_path, f"{name}.tmp", "half a file")
+    rows = pa.table({"id": [1, None], "ts": [1, 2], "name": ["a|b", "c"]})
+    writer.write_table(rows, tmp_path / name)
+    writer.write_table(rows.slice(0, 1), tmp_path / f"stray.{suffix}")
+    land_extract_files(warehouse, replace(FORM, suffix=suffix), str(tmp_path), "run")
+    landed = warehouse.read("item_incr").select("name", c.FILE_NAME, c.FILE_TIME, c.ENVIRONMENT)
+    assert bag(landed) == {("a|b", name, datetime(2024, 1, 4), "east"): 1}
+    assert bag(warehouse.read(rejected_lines_table(ITEM)).select("line_text", "reason")) == {
+        ('{"ts":2,"name":"c"}', "missing_value"): 1,
+        ('{"id":1,"ts":1,"name":"a|b"}', "bad_path"): 1,
+    }
+
+
 def test_other_types_and_delimiters(spark):
     fields = "id int, ts string, price decimal(5,2), weight double, sold boolean, since date"
     texts = ["1;a;-1.25;1e3;true;2024-02-29", "1;a;1000;;;", "1;a;;NaN;;", "1;a;;;yes;", "1;a;;;;2023-02-29"]
     lines = frame(spark, [(GOOD_PATH, text) for text in texts], LINES)
-    accepted, rejected = parse_lines(lines, ExtractFormat(ITEM, fields, "shop", "job", ";"), "run")
+    accepted, rejected = to_landing(lines, ExtractFormat(ITEM, fields, "shop", "job", ";"), "run")
     assert [row[:6] for row in accepted.collect()] == [(1, "a", Decimal("-1.25"), 1000.0, True, date(2024, 2, 29))]
     assert bag(rejected.select("reason")) == {("bad_value",): 4}
 
@@ -60,7 +79,7 @@ def test_lines_come_back_from_files_as_they_were_written(spark, tmp_path):
     paths = [GOOD_PATH, "", "../_up ~%7E+/\N{SNOWMAN}"]
     lines = frame(spark, [(path, text) for path in paths for text in ("", " a|b ", "a", "a")], LINES)
     write_lines(lines, str(tmp_path / "out"))
-    assert bag(read_lines(spark, str(tmp_path / "out"))) == bag(lines)
+    assert bag(read_extracts(spark, str(tmp_path / "out"), FORM)) == bag(lines)
     with pytest.raises(Exception, match="line break"):
         write_lines(frame(spark, [(GOOD_PATH, "a\nb")], LINES), str(tmp_path / "broken"))
 

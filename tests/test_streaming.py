@@ -76,7 +76,7 @@ def test_a_batch_stopped_while_publishing_keeps_its_time_and_completes_its_count
     load = prepared_load(warehouse, {1: "1@1"}, {})
     inbox.land({1: "2@4 3@5"})
     with pytest.raises(InterruptedError):
-        StreamingJob.per_batch(inbox.stream(), Stopping(load, lambda _: Run()), inbox.checkpoint).catch_up()
+        StreamingJob(inbox.stream(), Stopping(load, lambda _: Run()), inbox.checkpoint).catch_up()
     half_logged = warehouse.replace(c.LOAD_LOG, warehouse.read(c.LOAD_LOG).where("dest_file_name = 'file-4'"))
     first_time = half_logged.first()[c.INSERTED_AT]
 
