@@ -1,6 +1,7 @@
 """Upkeep of a stored history. Each job rewrites it, publishes the result and returns it as stored."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ def dropped_table(spec: HistorySpec) -> str:
 
 def materialize_history(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
     """Store the versions as the table's history in the spec's layout, in place of any earlier one."""
-    return warehouse.replace(spec.history_table, versions, spec.layout)
+    return warehouse.replace(spec.history_table, versions, replace(spec.layout, split_hot_keys=True))
 
 
 def apply_pending_deletes(
@@ -39,7 +40,7 @@ def apply_pending_deletes(
         closing = park(close_deleted(history, deletes, spec, run).select(*spec.key))
         if closing.isEmpty():
             return stored
-        return materialize_history(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
+        return _rewrite(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
 
 
 def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) -> DataFrame:
@@ -48,13 +49,13 @@ def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) ->
     archive = spec.archive_table
     if warehouse.exists(archive) and not warehouse.read(archive).where(rewrites.touched_after(time)).isEmpty():
         raise ValueError(f"versions that closed after {time} have been moved to {archive}")
-    return materialize_history(warehouse, spec, rewrites.roll_back(history, time))
+    return _rewrite(warehouse, spec, rewrites.roll_back(history, time))
 
 
 def compact_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
     """Fold versions in which only the token moved. The returned rows also have `merged_versions`."""
     compacted = checkpoint(rewrites.compact(recovered_history(warehouse, spec), spec))
-    materialize_history(warehouse, spec, compacted.drop("merged_versions"))
+    _rewrite(warehouse, spec, compacted.drop("merged_versions"))
     return compacted
 
 
@@ -75,7 +76,7 @@ def erase_deleted(
             rows = warehouse.read(table)
             present = [name for name in personal if name in rows.columns]
             warehouse.replace(table, rewrites.erase(rows, gone, spec, present), warehouse.layout(table))
-    return materialize_history(warehouse, spec, erased)
+    return _rewrite(warehouse, spec, erased)
 
 
 def repair_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
@@ -113,6 +114,10 @@ def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: dat
     return warehouse.read(spec.history_table)
 
 
+def _rewrite(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
+    return warehouse.replace(spec.history_table, versions, spec.layout)
+
+
 def _archive(warehouse: Warehouse, spec: HistorySpec, leaving: DataFrame) -> int:
     """Add the versions that the archive lacks, and count how many of all given ones it then holds."""
     archive, version = spec.archive_table, [rewrites.ARCHIVE_MONTH, *spec.key, c.VALID_FROM]

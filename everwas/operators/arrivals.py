@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.functions.values import any_null, comparable
 from everwas.operators.changes import mark_seen
-from everwas.plans.ordered import Ordered, first_per_key, latest, position
+from everwas.plans.ordered import Ordered, earliest, first_per_key, position
 from everwas.plans.scratch import park_if_large
 from everwas.plans.sizes import worth_filtering
 from everwas.plans.skew import join_null_safe
@@ -60,9 +60,9 @@ def superseded_rows(batch: DataFrame, history: DataFrame, spec: HistorySpec) ->
     arrivals = batch.select(*spec.key, *shown)
     losers = (
         Ordered.of(arrivals, spec.key, newest_first(arrivals, spec))
-        .add(**{RANK: position()})
-        .add(**{winner: latest(F.when(F.col(RANK) == 1, F.col(spec.token)))})
+        .add(**{RANK: position(), winner: earliest(F.struct(spec.token))})
         .rows.where(F.col(RANK) > 1)
+        .withColumn(winner, F.col(winner)[spec.token])
     )
     fate = (
         F.when(F.col(spec.token) == F.col(winner), "same_as_winner")

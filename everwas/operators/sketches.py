@@ -48,24 +48,23 @@ def approx_version_lifetimes(
 
 
 def approx_hot_keys(batch: DataFrame, spec: HistorySpec, share: float = 0.01) -> DataFrame:
-    """The keys that flood a batch, with `approx_rows` and the exact `total_rows`. One scan, no key shuffled.
+    """The keys that flood a batch, with `approx_rows` and the exact `total_rows`. Only sketches are shuffled.
 
-    Every key with `share` of the rows is reported and none with less than half of that. A
-    frequent-items sketch of n counters errs by less than 4/n of the rows, which is kept under an
-    eighth of the share.
+    Every key with `share` of the rows is reported and none with less than half of that. A count is off
+    by less than a quarter of the share: an eighth from the frequent-items sketches, whose n counters err
+    by under 4/n of their rows, and a sixteenth from adding up only the top of each.
     """
     counters = math.ceil(32 / share)
-    summary = F.expr(f"approx_top_k_accumulate(_key, {counters}) AS _sketch"), F.count("*").alias("_rows")
-    keys = batch.select(F.to_json(F.struct(*spec.key), _EXACT_TIMES), F.spark_partition_id() % _MERGE_GROUPS)
-    keys = keys.toDF("_key", "_group")
-    # Spark cannot combine no sketches at all, so an empty one stands by for an empty batch.
-    sketches = keys.groupBy("_group").agg(*summary).drop("_group").union(keys.limit(0).agg(*summary))
-    combined = F.expr(f"approx_top_k_combine(_sketch, {counters}) AS _sketch")
+    key = F.to_json(F.struct(*spec.key), _EXACT_TIMES)
     return (
-        sketches.agg(combined, F.sum("_rows").alias("total_rows"))
-        .where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(_sketch, {math.ceil(2 / share)}))", "total_rows")
-        .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
+        batch.select(key.alias("_key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(F.expr(f"approx_top_k(_key, {counters // 2}, {counters}) AS _top"))
+        .select(F.inline("_top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_rows"))
+        .withColumn("total_rows", batch.agg(F.count("*")).scalar())
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
         .withColumn("_key", F.from_json("item", batch.select(*spec.key).schema, _EXACT_TIMES))
-        .select("_key.*", F.col("count").alias("approx_rows"), "total_rows")
+        .select("_key.*", "approx_rows", "total_rows")
     )

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from everwas.functions.values import as_column, comparable, holds
+from everwas.functions.values import as_column, comparable, holds, row_hash
 from everwas.plans.scratch import checkpoint
 from everwas.plans.skew import HotKeys, join_null_safe
 
@@ -77,6 +77,11 @@ def running_max(value: Column | str) -> Step:
     return Running(as_column(value), F.max, F.greatest)
 
 
+def earliest(value: Column | str) -> Step:
+    """The key's first value that is not null."""
+    return Running(as_column(value), lambda part: F.first(part, ignorenulls=True), lambda earlier, _: earlier)
+
+
 def latest(value: Column | str) -> Step:
     """The last value so far that is not null."""
     return Running(as_column(value), lambda part: F.last(part, ignorenulls=True), lambda _, later: later)
@@ -109,9 +114,12 @@ class Ordered:
         if not hot:
             return cls(keys, order, rows)
         ordinary, heavy = hot.split(rows)
-        # Rows that tie in the order, such as copies, are told apart by the partition they came from.
+        # Rows that tie in the order, such as copies, are told apart by a serial number. Sorting first
+        # makes a task that is run again number them alike, in whatever order it receives them.
         sliced = (
-            heavy.withColumn("_slice", F.spark_partition_id())
+            heavy.withColumn("_slice", row_hash(heavy, seed=0))
+            .sortWithinPartitions("_slice")
+            .withColumn("_slice", F.monotonically_increasing_id())
             .repartitionByRange(hot.pieces, *keys, *order, "_slice")
             .withColumn("_slice", F.spark_partition_id())
         )

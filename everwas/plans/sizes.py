@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_BYTES = "spark.everwas.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
 
-_BYTES_WORTH_A_TASK = 2**19
+# Spark splits files no finer than the first size, though rewriting the second already keeps a core busy.
 _SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**19
+# A filter by broadcast keys must be able to drop all but one in this many rows.
 _FILTER_GAIN = 8
+# A whole row is taken to be this many times the size of its key.
+_ROW_PER_KEY = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,8 +29,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is so low that one task could take all rows. Runs no job."""
-    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))
+    """Whether the optimizer's size estimate is so low that computing the rows again is cheap. Runs no job."""
+    return _estimated_bytes(rows) <= _small_input_bytes(rows.sparkSession)
+
+
+def fits_one_task(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether there are so few rows, going by the size of their keys, that skew cannot matter. Runs no job."""
+    return _estimated_bytes(rows.select(*keys)) * _ROW_PER_KEY <= _small_input_bytes(rows.sparkSession)
 
 
 def will_broadcast(rows: DataFrame) -> bool:
@@ -43,3 +52,7 @@ def worth_filtering(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> b
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _small_input_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(DEFAULT_SMALL_INPUT_BYTES)))

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everwas.functions.values import comparable
-from everwas.plans.sizes import is_small, shuffle_partitions, will_broadcast, worth_filtering
+from everwas.plans.sizes import fits_one_task, shuffle_partitions, will_broadcast, worth_filtering
 
 HOT_KEY_ROWS = "spark.everwas.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A piece is this fraction of an average shuffle partition, so that hashing spreads the pieces evenly.
-_PIECES_PER_PARTITION = 8
-_SAMPLES_PER_PIECE = 100
+# The sample is just thick enough to hold this many rows of the lightest key that can be hot.
+_SAMPLES_PER_HOT_KEY = 200
+# Such a key is cut into this many pieces, small enough for hashing to spread them evenly.
+_PIECES_PER_HOT_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -33,17 +34,17 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Find the keys that fill more than one piece, from a thin sample. Small inputs are not looked at.
+        """Find, from a thin sample, the keys that have many rows and would fill half a shuffle partition.
 
-        There cannot be more such keys than pieces, so their list, which is broadcast, is bounded by the
-        number of shuffle partitions however large the data is.
+        There can be at most two such keys per partition, so their list, which is broadcast, is bounded
+        however large the data is. Small inputs are not looked at.
         """
-        if is_small(rows):
+        if fits_one_task(rows, keys):
             return cls(keys)
         spark = rows.sparkSession
-        most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+        most_keys = 2 * shuffle_partitions(spark)
         fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-        fewest_samples = min(_SAMPLES_PER_PIECE, fewest_rows)
+        fewest_samples = min(_SAMPLES_PER_HOT_KEY, fewest_rows)
         # The first row counts the whole sample.
         heaviest = (
             rows.select(*keys)
@@ -52,12 +53,13 @@ class HotKeys:
             .agg(F.count("*").alias("_samples"), F.grouping_id().alias("_is_total"))
             .where(F.col("_samples") > fewest_samples)
             .orderBy(F.desc("_samples"), F.desc("_is_total"))
-            .limit(most_pieces + 1)
+            .limit(most_keys + 1)
         )
         found = heaviest.toArrow()
         sampled, *counts = found["_samples"].to_pylist() or [0]
-        piece = max(fewest_samples, sampled / most_pieces)
-        pieces = [math.ceil(count / piece) for count in counts if count > piece]
+        threshold = max(fewest_samples, sampled / most_keys)
+        piece = threshold / _PIECES_PER_HOT_KEY
+        pieces = [math.ceil(count / piece) for count in counts if count > threshold]
         if not pieces:
             return cls(keys)
         hot = spark.createDataFrame(found.slice(1, len(pieces)), heaviest.schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import scratch_path
+from everwas.plans.skew import HotKeys
 from everwas.spec import Layout
 
 Notes = Mapping[str, str]
@@ -110,8 +111,7 @@ class Warehouse:
         """
         self.create(table, rows.schema, layout, notes)
         if layout.buckets:
-            # One task per bucket. Spark drops this shuffle if the rows are distributed like that already.
-            rows = rows.repartition(layout.buckets, *layout.distribute_by)
+            rows = _by_bucket(rows, layout)
         self._in_table_order(table, rows).write.insertInto(self.name(table))
         return self.read(table)
 
@@ -182,6 +182,16 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.name(table)}")
 
 
+def _by_bucket(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows as the tasks that write buckets need them. Spark drops the shuffle if they lie that way already."""
+    keys = layout.distribute_by
+    if layout.split_hot_keys and (hot := HotKeys.find(rows, keys)):
+        ordinary, heavy = hot.split(rows)
+        in_ranges = heavy.repartitionByRange(hot.pieces, *keys, *layout.order_by)
+        return ordinary.repartition(layout.buckets, *keys).union(in_ranges)
+    return rows.repartition(layout.buckets, *keys)
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

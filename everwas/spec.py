@@ -10,12 +10,17 @@ from everwas import columns as c
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored: folders by `partition_by`, hash buckets by `distribute_by`."""
+    """How a table is stored: folders by `partition_by`, hash buckets by `distribute_by`.
+
+    One task writes each bucket. With `split_hot_keys` the rows are sampled first, and those of a hot
+    key are written by many tasks, as many files of their bucket.
+    """
 
     partition_by: Sequence[str] = ()
     buckets: int | None = None
     distribute_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    split_hot_keys: bool = False
 
     def __post_init__(self):
         if bool(self.buckets) != bool(self.distribute_by):
@@ -35,6 +40,7 @@ class HistorySpec:
             to an earlier value, so a content hash will not do.
         close_gap: How long before a load's time the versions that it closes end.
         buckets: If set, the history is stored in this many buckets by key, and merges don't shuffle it.
+            A merge reads each bucket in one task, so leave it unset if one key has a large share of the versions.
     """
 
     table: str

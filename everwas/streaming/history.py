@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from everwas import columns as c
 from everwas.jobs.load import Load, publish_history
 from everwas.jobs.maintenance import apply_pending_deletes
-from everwas.operators.deletes import DeleteLogs, collect_deletes
+from everwas.operators.deletes import DeleteLogs, deleted_keys
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 from everwas.streaming.job import StreamingJob
@@ -83,4 +83,4 @@ def stream_deletes(
     def close(deletes: DataFrame, number: int) -> None:
         apply_pending_deletes(warehouse, spec, deletes, new_run(number))
 
-    return StreamingJob(collect_deletes(logs, spec), close, checkpoint)
+    return StreamingJob(deleted_keys(logs, spec), close, checkpoint)

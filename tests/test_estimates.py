@@ -71,6 +71,7 @@ def test_hot_keys_among_far_more_keys_than_the_sketch_has_counters(spark):
     rows = spark.range(500_000, numPartitions=20).selectExpr(key, "'east' AS sys_environment_name")
     (found,) = sketches.approx_hot_keys(rows, ITEM).collect()
     assert (found.id, found.approx_rows) == (-1, pytest.approx(5000, abs=625))
+    assert sketches.approx_hot_keys(rows.where("id < -9"), ITEM).isEmpty()
 
 
 def test_the_audit_sample_fills_every_stratum_from_its_own_rows(spark, folder):

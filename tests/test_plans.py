@@ -49,7 +49,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_by_sampling_and_cut_into_even_s
     session = strained.newSession()
     session.conf.set(SMALL_INPUT_BYTES, 0)
     session.conf.set(HOT_KEY_ROWS, 2000)
-    rows = session.range(90_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS tie")
+    rows = session.range(90_000, numPartitions=2).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS tie")
     hot = HotKeys.find(rows, ["key"])
     assert [row.key for row in hot.table.collect()] == [0]
     sizes = ordered.Ordered.of(rows, ["key"], ["tie"], hot).sliced.groupBy("_slice").count().collect()
@@ -76,10 +76,12 @@ def test_sliced_windows_equal_plain_ones(strained):
         after=ordered.following("at"),
         total=ordered.running_sum("value"),
         peak=ordered.running_max("value"),
+        first=ordered.earliest("value"),
         last=ordered.latest("value"),
     )
     window = Window.partitionBy("key").orderBy(F.desc("at"))
-    plain = [F.row_number(), F.lag("value"), F.lead("at"), F.sum("value"), F.max("value"), F.last("value", True)]
+    plain = [F.row_number(), F.lag("value"), F.lead("at"), F.sum("value"), F.max("value")]
+    plain += [F.first("value", ignorenulls=True), F.last("value", ignorenulls=True)]
     expected = rows.select("*", *[function.over(window) for function in plain]).toDF(*sliced.rows.columns)
     assert sliced.sliced is not None
     chained = sliced.add(earlier_total=ordered.previous("total")).rows

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from everwas import Layout
+from everwas import Layout, Warehouse
 from everwas.plans.scratch import CHECKPOINT_DIR, park, shared_folder, work_area
 from everwas.session import concurrently
 from everwas.sources import files
@@ -42,6 +42,14 @@ def test_each_key_lies_in_one_file_in_order(spark, warehouse):
     assert sum(len({key for key, _ in rows}) for rows in buckets) == 7
 
 
+def test_a_hot_key_is_written_as_several_files_of_one_bucket(strained):
+    rows = strained.range(300).selectExpr("IF(id < 100, 0, id) AS key", "id")
+    layout = Layout(buckets=3, distribute_by=["key"], order_by=["key", "id"], split_hot_keys=True)
+    table = Warehouse.scratch(strained).materialize("rows", rows, layout)
+    assert table.where("key = 0").select("_metadata.file_name").distinct().count() > 5
+    assert bag(table.groupBy("key").count()) == bag(rows.groupBy("key").count())
+
+
 def test_appends_go_by_column_name_and_refuse_unknown_columns(spark, warehouse):
     warehouse.append("pairs", frame(spark, [("a", "b")], "left string, right string"))
     warehouse.append("pairs", frame(spark, [("b", "a")], "right string, left string"))
