@@ -95,5 +95,5 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 def land_ticket_extracts(desk: ServiceDesk, warehouse: Warehouse) -> None:
     """Restore the text files that the table `ticket_files` archives line by line, and land them."""
     root = scratch_path(desk.spark, "extracts")
-    write_lines(desk.read("ticket_files"), root)
+    write_lines(desk.read("ticket_files"), root, TICKET_EXTRACTS)
     landing.land_extract_files(warehouse, TICKET_EXTRACTS, root, EXTRACT_RUN)

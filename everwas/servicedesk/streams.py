@@ -73,7 +73,7 @@ def stream_deletes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket extract with the number of its lines that a stream has landed and rejected."""
-    extracts = Deliveries.of_lines(ServiceDesk(spark, folder).read("ticket_files"), _BATCHES)
+    extracts = Deliveries.of_lines(ServiceDesk(spark, folder).read("ticket_files"), TICKET_EXTRACTS, _BATCHES)
     warehouse = Warehouse.scratch(spark)
     job = arrivals.stream_extract_files(extracts.inbox, warehouse, TICKET_EXTRACTS, EXTRACT_RUN, extracts.checkpoint)
     replay(job, extracts)

@@ -25,7 +25,10 @@ ACCOUNT = HistorySpec("account", "account_key")
 CHARGE = HistorySpec("charge", ("ticket_key", "line_no"))
 ASSET = HistorySpec("asset", "asset_code")
 
-TICKET_EXTRACTS = ExtractFormat(TICKET, PAYLOADS["ticket"], source_system="servicedesk", extract_job="extract_ticket")
+# Ticket notes may hold line breaks, so a record separator marks the break that really ends a line.
+TICKET_EXTRACTS = ExtractFormat(
+    TICKET, PAYLOADS["ticket"], source_system="servicedesk", extract_job="extract_ticket", line_end="\x1e\n"
+)
 EXTRACT_RUN = "extract-20240406"
 
 LOAD_TIME = datetime(2024, 4, 7)

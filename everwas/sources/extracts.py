@@ -38,6 +38,7 @@ class ExtractFormat:
         extract_job: Stamped on every landed row.
         delimiter: The character between fields. A line that starts with the first field's name and this is a header.
         suffix: The ending of the file names, which tells their format: `txt`, `parquet` or `orc`.
+        line_end: What ends a line. If unset, any of LF, CR and CR LF does.
     """
 
     spec: HistorySpec
@@ -46,6 +47,7 @@ class ExtractFormat:
     extract_job: str
     delimiter: str = "|"
     suffix: str = "txt"
+    line_end: str | None = None
 
     def __post_init__(self):
         if len(self.delimiter) != 1:
@@ -66,7 +68,7 @@ def read_extracts(spark: SparkSession, root: str, form: ExtractFormat, streaming
     """All extracts under `root`: `file_path`, the extract's name, and its `line_text` or its typed fields."""
     reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
     if form.is_text:
-        content = reader.schema(f"{LINE} string").text(root)
+        content = reader.schema(f"{LINE} string").text(root, lineSep=form.line_end)
     else:
         # Half of a binary file cannot be read at all, so unfinished ones are left until they have their name.
         content = reader.schema(form.fields).option("pathGlobFilter", f"*.{form.suffix}").load(root, form.suffix)
@@ -79,17 +81,18 @@ def read_extracts(spark: SparkSession, root: str, form: ExtractFormat, streaming
     return content.select(name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1))).alias(PATH), "*")
 
 
-def write_lines(lines: DataFrame, root: str) -> None:
+def write_lines(lines: DataFrame, root: str, form: ExtractFormat) -> None:
     """Write archived lines back out as text extracts in a new folder, each in as many parts as it takes."""
-    broken = F.concat(F.lit("a line holds a line break in "), F.col(PATH))
+    would_split = F.col(LINE).contains(form.line_end) if form.line_end else F.col(LINE).rlike(r"[\r\n]")
+    complaint = F.concat(F.lit("a line holds a line break in "), F.col(PATH))
     named = lines.select(
         F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~"))).alias("extract"),
-        F.when(F.col(LINE).rlike(r"[\r\n]"), F.raise_error(broken)).otherwise(F.col(LINE)).alias(LINE),
+        F.when(would_split, F.raise_error(complaint)).otherwise(F.col(LINE)).alias(LINE),
     )
     gathered = named if is_small(named) else named.hint("rebalance", "extract")
     # Readers drop a byte order mark from the start of a file, so such a line should not open a part.
     ordered = gathered.sortWithinPartitions("extract", F.col(LINE).startswith(_BYTE_ORDER_MARK))
-    ordered.write.partitionBy("extract").text(root)
+    ordered.write.partitionBy("extract").text(root, lineSep=form.line_end)
 
 
 def to_landing(content: DataFrame, form: ExtractFormat, extract_run: str) -> tuple[DataFrame, DataFrame]:

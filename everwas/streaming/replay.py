@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import scratch_path
 from everwas.sources import files
-from everwas.sources.extracts import write_lines
+from everwas.sources.extracts import ExtractFormat, write_lines
 from everwas.streaming.job import StreamingJob, read_landed_stream
 
 
@@ -36,10 +36,10 @@ class Deliveries:
         return cls(spark, root, rows.schema, [[folder] for folder in files.subfolders(spark, f"{root}/waiting")])
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, count: int) -> Self:
+    def of_lines(cls, lines: DataFrame, form: ExtractFormat, count: int) -> Self:
         """The text extracts that the archived lines make up, dealt into at most `count` deliveries."""
         spark, root = lines.sparkSession, scratch_path(lines.sparkSession, "replay")
-        write_lines(lines, f"{root}/waiting")
+        write_lines(lines, f"{root}/waiting", form)
         extracts = files.subfolders(spark, f"{root}/waiting")
         return cls(spark, root, lines.schema, [extracts[first::count] for first in range(min(count, len(extracts)))])
 

@@ -37,13 +37,14 @@ _PATHS = [
     "ticket//20240406T041500_1.txt",
     "ticket/a/b/20240406T041500_1.txt",
     "../Ticket/east/20240406T041500_1.txt",
+    "ticket/east/20240406T041500_1.txt\n",
     "",
 ]
 _BAD_FIELDS = [
     *["", " 7", "+7", "7.0", "-", "-0", "007", "2147483648", "9223372036854775808", "-9223372036854775808"],
     *["\N{ARABIC-INDIC DIGIT ONE}", "2024-02-30 00:00:00", "2024-1-1 00:00:00", "2024-01-01 24:00:00"],
     *["2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01 00:00:00.5", "0000-01-01 00:00:00", "a|b"],
-    *["1582-10-10 00:00:00", "7\N{LINE SEPARATOR}"],
+    *["1582-10-10 00:00:00", "7\N{LINE SEPARATOR}", "7\r", "7\n", "a\r\nb", "\x1e"],
 ]
 
 

@@ -78,10 +78,10 @@ def test_other_types_and_delimiters(spark):
 def test_lines_come_back_from_files_as_they_were_written(spark, tmp_path):
     paths = [GOOD_PATH, "", "../_up ~%7E+/\N{SNOWMAN}"]
     lines = frame(spark, [(path, text) for path in paths for text in ("", " a|b ", "a", "a")], LINES)
-    write_lines(lines, str(tmp_path / "out"))
+    write_lines(lines, str(tmp_path / "out"), FORM)
     assert bag(read_extracts(spark, str(tmp_path / "out"), FORM)) == bag(lines)
     with pytest.raises(Exception, match="line break"):
-        write_lines(frame(spark, [(GOOD_PATH, "a\nb")], LINES), str(tmp_path / "broken"))
+        write_lines(frame(spark, [(GOOD_PATH, "a\nb")], LINES), str(tmp_path / "broken"), FORM)
 
 
 def test_a_stream_lands_each_line_once_even_if_a_batch_comes_again(warehouse, tmp_path):
