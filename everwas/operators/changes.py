@@ -5,7 +5,7 @@ seen     An arrival's token is on some stored version, current or closed.
 stale    An arrival's file is no newer than that of some stored version.
 deleted  The key is in a delete log.
 
-Every test first reduces the other side to one row per join key, so no row is ever multiplied.
+No test pairs a key's arrivals with its versions: one side is always down to one row per join key.
 """
 
 from collections.abc import Sequence
@@ -22,9 +22,9 @@ from everwas.spec import HistorySpec
 
 NEWEST_KNOWN = "newest_known_dt"
 
-# Of a key's landed tokens one may be null and one may be the stored token. So if any token in a later
-# file differs from the stored one, one of the newest three does.
-_PLACES = (1, 2, 3)
+# At most one of a key's landed tokens is the stored one. So if any token in a later file differs from
+# it, one of the newest two does.
+_PLACES = (1, 2)
 
 
 def keys_like(others: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,11 +37,11 @@ def keys_like(others: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
 def key_news(batch: DataFrame, deletes: DataFrame | None, spec: HistorySpec) -> DataFrame:
     """One narrow row per landed or deleted key, with all that its stored versions need to be judged by.
 
-    It holds `_deleted` and, in place of any number of arrivals, the key's three newest distinct tokens
-    with their last file times. The first is the winner's. The tokens of a deleted key mean nothing.
+    It holds `_deleted` and, in place of any number of arrivals, the key's two newest distinct tokens
+    with their last file times. The tokens of a deleted key mean nothing.
     """
     names = [*spec.key, "_token", "_time", "_deleted"]
-    sightings = batch.select(*spec.key, spec.token, c.FILE_TIME, F.lit(False)).toDF(*names)
+    sightings = batch.select(*spec.key, spec.token, c.FILE_TIME, F.lit(False)).toDF(*names).where("_token IS NOT NULL")
     if deletes is not None:
         sightings = sightings.union(keys_like(deletes, batch, spec.key).selectExpr("*", "NULL", "NULL", "true"))
     deleted = F.expr("bool_or(_deleted) AS _deleted")
@@ -57,11 +57,6 @@ def is_changed(spec: HistorySpec) -> Column:
     return F.expr(" OR ".join(f"_token_{n} <> `{spec.token}` AND _time_{n} > {c.FILE_TIME}" for n in _PLACES))
 
 
-def bars_winner(spec: HistorySpec) -> Column:
-    """For a version joined to `key_news`: it makes the key's winner seen or stale."""
-    return F.expr(f"_token_1 = `{spec.token}` OR _time_1 <= {c.FILE_TIME}")
-
-
 def newest_file_times(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each key's greatest file time, as `newest_known_dt`."""
     return rows.groupBy(*spec.key).agg(F.max(c.FILE_TIME).alias(NEWEST_KNOWN))
@@ -100,6 +95,16 @@ def drop_stale_arrivals(rows: DataFrame, history: DataFrame, spec: HistorySpec)
     return mark_stale(rows, history, spec, HotKeys.find(rows, spec.key)).where("NOT is_stale").select(*rows.columns)
 
 
+def drop_seen_or_stale(winners: DataFrame, history: DataFrame, spec: HistorySpec, hot: HotKeys) -> DataFrame:
+    """Both tests for one row per key. They share a join unless the history has `hot` keys to aggregate first."""
+    ordinary, version = HotKeys(spec.key), [*spec.key, spec.token]
+    if hot:
+        fresh = mark_stale(winners, history, spec, ordinary).where("NOT is_stale").drop("is_stale", NEWEST_KNOWN)
+        return HotKeys(version).join(fresh, history.select(*version).distinct(), "left_anti")
+    stored = history.select(*version, c.FILE_TIME).toDF(*spec.key, "_token", "_time")
+    return ordinary.join(winners, stored, "left_anti", F.expr(f"_token = `{spec.token}` OR _time >= {c.FILE_TIME}"))
+
+
 def drop_deleted_keys(rows: DataFrame, deletes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows whose key is in no delete log."""
     return split_join(rows, keys_like(deletes, rows, spec.key).distinct(), spec.key, "left_anti")

@@ -21,8 +21,8 @@ from everwas import columns as c
 from everwas.functions.times import instant
 from everwas.functions.versions import is_closed, is_current
 from everwas.operators.arrivals import latest_per_key
-from everwas.operators.changes import bars_winner, is_changed, key_news, keys_like, mark_deleted
-from everwas.plans.skew import HotKeys, split_join
+from everwas.operators.changes import drop_seen_or_stale, is_changed, key_news, keys_like, mark_deleted
+from everwas.plans.skew import HotKeys, relevant_to, split_join
 from everwas.spec import HistorySpec, Run
 
 
@@ -135,8 +135,8 @@ class _Merge:
 
     def opened(self, run: Run) -> DataFrame:
         key = self.spec.key
-        barred = self.hot.join(self.tokens, self.news, "left_semi", bars_winner(self.spec)).select(*key)
-        winners = latest_per_key(self.batch, self.spec).join(barred.distinct(), key, "left_anti")
+        stored = relevant_to(self.batch, self.tokens, key)
+        winners = drop_seen_or_stale(latest_per_key(self.batch, self.spec), stored, self.spec, self.hot)
         if self.deletes is not None:
             winners = winners.join(keys_like(self.deletes, winners, key).distinct(), key, "left_anti")
         now = instant(run.time)

@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import reduce
 from itertools import combinations_with_replacement, product
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from everwas import columns as c
 from everwas.operators import audit, merge
 from everwas.operators.arrivals import latest_per_key, rank_arrivals
 from everwas.operators.collation import merge_collated
+from everwas.plans.skew import HotKeys
 from tests.building import ITEM, NOW, batch, deleted, history, run_at, shorthand
 from tests.comparing import bag
 
@@ -128,6 +130,13 @@ def test_every_small_combination_matches_a_merge_by_hand(spark):
     assert bag(reduce(DataFrame.union, branches)) == bag(merged)
 
 
+@pytest.mark.parametrize(("landed", "opens"), [("7@31", False), ("99@30", False), ("99@31", True)])
+def test_a_key_with_most_of_the_versions_follows_the_same_rules(strained, landed, opens):
+    stored = history(strained, {1: " ".join(f"[{n}@{n}]" for n in range(1, 31))})
+    assert HotKeys.find(stored, ITEM.key)
+    assert merge.open_versions(stored, batch(strained, {1: landed}), None, ITEM, RUN).count() == opens
+
+
 def test_a_version_that_is_neither_current_nor_closed_is_left_out_of_a_merge_but_not_of_a_delete(spark):
     stored = history(spark, {1: "1@1"}).withColumn(c.CURRENT, F.lit(None).cast("int"))
     assert shorthand(merge.merge_history(stored, batch(spark, {2: "1@4"}), None, ITEM, RUN)) == {2: "1@4"}
