@@ -22,11 +22,12 @@ import logging
 import tomllib
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from everwas.errors import HistoryError
 from everwas.jobs import maintenance
@@ -35,8 +36,9 @@ from everwas.jobs.load import EMPTY, PUBLISHED, Load, LoadResult, create_history
 from everwas.jobs.preflight import load_preflight
 from everwas.jobs.quarantine import load_with_quarantine
 from everwas.operators.collation import collect_collated_deletes
-from everwas.operators.deletes import deleted_keys
+from everwas.operators.deletes import DeleteLogs, deletes_by_table
 from everwas.operators.integrity import validate_history
+from everwas.plans.scratch import work_area
 from everwas.session import build_session, concurrently
 from everwas.sources.tables import read_delete_logs, read_history
 from everwas.sources.warehouse import Warehouse
@@ -44,20 +46,25 @@ from everwas.spec import HistorySpec, Run
 
 DONE = "done"
 _GOOD_OUTCOMES = {PUBLISHED, EMPTY, DONE, "ready", "sound"}
+_APPLY_DELETES = {"load", "backlog", "quarantine", "deletes"}
 
 
-def configured_loads(spark: SparkSession, config: Mapping) -> dict[str, Load]:
-    """The load of every table in a warehouse description. Only single-column keys can have deletes."""
-    warehouse = Warehouse.open(spark, config["database"], config.get("location"))
-    logs = read_delete_logs(warehouse, **config["delete_logs"]) if "delete_logs" in config else None
-    loads = {}
-    for table, settings in config["tables"].items():
-        options = {name: settings[name] for name in ("add_columns", "ignore_case") if name in settings}
-        spec = HistorySpec(table, **{name: value for name, value in settings.items() if name not in options})
-        resolve = collect_collated_deletes if options.get("ignore_case") else deleted_keys
-        deletes = resolve(logs, spec) if logs and len(spec.primary_key) == 1 else None
-        loads[table] = Load(warehouse, spec, deletes, **options)
-    return loads
+def configured_load(warehouse: Warehouse, table: str, settings: Mapping) -> Load:
+    """The load that one `[tables.<name>]` section describes, as yet without deletes."""
+    options = {name: settings[name] for name in ("add_columns", "ignore_case") if name in settings}
+    spec = HistorySpec(table, **{name: value for name, value in settings.items() if name not in options})
+    return Load(warehouse, spec, **options)
+
+
+def with_deletes(loads: Sequence[Load], logs: DeleteLogs) -> list[Load]:
+    """The loads with their tables' deleted keys. Those that compare exactly share one pass over the logs."""
+    shared = deletes_by_table(logs, [load.spec for load in loads])
+
+    def deletes(load: Load) -> DataFrame | None:
+        exact = shared.get(load.spec.table)
+        return collect_collated_deletes(logs, load.spec) if load.ignore_case and exact is not None else exact
+
+    return [replace(load, deletes=deletes(load)) for load in loads]
 
 
 def _create(load: Load, run: Run, _: Namespace) -> list[dict]:
@@ -128,24 +135,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
-    loads = configured_loads(spark, config)
-
-    def attend(table: str) -> list[dict]:
-        run = Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)
-        try:
-            reports = COMMANDS[arguments.command](loads[table], run, arguments)
-        except Exception as error:
-            logging.exception("%s: %s failed", table, arguments.command)
-            reports = [{"outcome": getattr(error, "outcome", HistoryError.outcome), "error": str(error)}]
-        return [{"table": table, **report} for report in reports]
-
-    steps = [partial(attend, table) for table in dict.fromkeys(arguments.tables or loads)]
-    reports = [report for part in concurrently(spark, *steps, at_once=arguments.at_once) for report in part]
+    warehouse = Warehouse.open(spark, config["database"], config.get("location"))
+    tables = dict.fromkeys(arguments.tables or config["tables"])
+    loads = [configured_load(warehouse, table, config["tables"][table]) for table in tables]
+    with work_area(spark):
+        if "delete_logs" in config and arguments.command in _APPLY_DELETES:
+            loads = with_deletes(loads, read_delete_logs(warehouse, **config["delete_logs"]))
+        steps = [partial(_attend, load, arguments) for load in loads]
+        reports = [report for part in concurrently(spark, *steps, at_once=arguments.at_once) for report in part]
     for report in reports:
         print(json.dumps(report, default=str))
     return 0 if all(report["outcome"] in _GOOD_OUTCOMES for report in reports) else 1
 
 
+def _attend(load: Load, arguments: Namespace) -> list[dict]:
+    run = Run(run_id=arguments.run_id, parent_run_id=arguments.parent_run_id)
+    try:
+        reports = COMMANDS[arguments.command](load, run, arguments)
+    except Exception as error:
+        logging.exception("%s: %s failed", load.spec.table, arguments.command)
+        reports = [{"outcome": getattr(error, "outcome", HistoryError.outcome), "error": str(error)}]
+    return [{"table": load.spec.table, **report} for report in reports]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "everwas",

@@ -21,7 +21,7 @@ from everwas.operators.schema import added_columns, empty_history
 from everwas.plans.scratch import checkpoint, park_if_large, work_area
 from everwas.session import concurrently, described
 from everwas.sources.tables import read_history, read_landing
-from everwas.sources.warehouse import Notes, Warehouse
+from everwas.sources.warehouse import Notes, Warehouse, partitions_of
 from everwas.spec import HistorySpec, Run, utc_now
 
 logger = logging.getLogger(__name__)
@@ -145,10 +145,9 @@ class Load:
     def _account_for(self, batch: DataFrame, counts: DataFrame, run: Run, repeated: bool) -> None:
         # Counted first, so that other loads wait for the shared log only while a few rows are written.
         counts = checkpoint(counts)
-        new_counts = not_yet_logged(counts, self.logged(run)) if repeated else counts
         _, miscounted = concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.append(self.log_table, new_counts),
+            lambda: append_load_log(self.warehouse, counts, self.log_table, run.batch_id if repeated else None),
             lambda: reconcile_counts(batch, counts, run).take(1),
         )
         if miscounted:
@@ -225,19 +224,33 @@ def require_unique_keys(candidate: DataFrame, spec: HistorySpec) -> None:
         raise DuplicateKeyError(f"{spec.history_table} would have duplicate current keys, such as {duplicated[0]}")
 
 
+def append_load_log(
+    warehouse: Warehouse, counts: DataFrame, log_table: str = c.LOAD_LOG, resumed_batch: str | None = None
+) -> None:
+    """Add the rows of `count_load` to the shared audit log; for a `resumed_batch`, those that it lacks."""
+    if resumed_batch is not None:
+        counts = not_yet_logged(counts, warehouse.read(log_table).where(F.col("batch_id") == resumed_batch))
+    warehouse.append(log_table, counts)
+
+
 def publish_history(warehouse: Warehouse, spec: HistorySpec) -> None:
     """Replace the history with the staged candidate."""
     warehouse.publish(spec.history_table)
 
 
 def consume_batch(warehouse: Warehouse, spec: HistorySpec, loaded_files: Sequence[str]) -> bool:
-    """Empty the landing table after its rows were published, and say whether that was done.
+    """Empty the landing table after its rows were published, and say whether it is empty.
 
-    If it has gained files since `loaded_files` were listed, it is left for the next load: loading a
-    row twice changes no version, whereas emptying the table would lose the newcomers.
+    Files that it has gained since `loaded_files` were listed must not be lost. A partitioned table
+    then keeps the partitions they are in, and any other keeps all its rows: loading a row twice
+    changes no version.
     """
-    if not set(warehouse.read(spec.landing_table).inputFiles()) <= set(loaded_files):
-        logger.warning("%s: rows landed during the load, so the landing table is kept", spec.table)
-        return False
-    warehouse.truncate(spec.landing_table)
-    return True
+    newcomers = set(warehouse.read(spec.landing_table).inputFiles()) - set(loaded_files)
+    if not newcomers:
+        warehouse.truncate(spec.landing_table)
+        return True
+    logger.warning("%s: rows landed during the load and are kept for the next one", spec.table)
+    depth = len(warehouse.layout(spec.landing_table).partition_by)
+    for partition in partitions_of(loaded_files, depth) - partitions_of(newcomers, depth):
+        warehouse.truncate(spec.landing_table, partition)
+    return False

@@ -1,5 +1,6 @@
 """Deleted keys. Extracts carry no deletes; the source reports them in two logs shared by all tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from everwas import columns as c
 from everwas.functions.values import holds, total
 from everwas.functions.versions import is_current
 from everwas.operators.changes import NEWEST_KNOWN, newest_file_times
-from everwas.plans.scratch import park_if_large
+from everwas.plans.scratch import park, park_if_large
 from everwas.plans.skew import relevant_to, split_join
 from everwas.spec import HistorySpec
 
@@ -69,6 +70,18 @@ def deleted_keys(logs: DeleteLogs, spec: HistorySpec) -> DataFrame:
     return _of_table(_entries(own, TABLE_NAME, ID_LOG_RECORD, ID_FEED).union(_sync_entries(logs.sync_log)), spec)
 
 
+def deletes_by_table(logs: DeleteLogs, specs: Sequence[HistorySpec]) -> dict[str, DataFrame]:
+    """The deleted keys of several tables from one pass over the logs, by table name.
+
+    Tables with a key of several columns are left out, as the logs cannot name their records.
+    """
+    named = [spec for spec in specs if len(spec.primary_key) == 1]
+    entries = _id_entries(logs.id_log, logs.table_ids).unionByName(_sync_entries(logs.sync_log))
+    wanted = entries.where(F.col("table_name").isin([spec.table for spec in named]))
+    shared = park(wanted.sortWithinPartitions("table_name"))
+    return {spec.table: _of_table(shared, spec) for spec in named}
+
+
 def route_deletes(logs: DeleteLogs) -> tuple[DataFrame, DataFrame]:
     """Resolve both logs for all tables at once.
 

@@ -17,7 +17,8 @@ from everwas.errors import CheckFailedError, MissingHistoryError
 from everwas.jobs import backlog, quarantine
 from everwas.jobs import load as loads
 from everwas.operators.arrivals import latest_per_key
-from everwas.plans.scratch import checkpoint
+from everwas.operators.deletes import deletes_by_table
+from everwas.plans.scratch import checkpoint, work_area
 from everwas.servicedesk.landing import land_ticket_extracts
 from everwas.servicedesk.tables import (
     ACCOUNT,
@@ -31,7 +32,7 @@ from everwas.servicedesk.tables import (
     hourly_run,
     with_text_end,
 )
-from everwas.sources.tables import read_landing
+from everwas.sources.tables import read_delete_logs, read_landing
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 
@@ -95,8 +96,10 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     stored = [TICKET.history_table, ACCOUNT.history_table, *[spec.landing_table for spec in specs]]
     warehouse = desk.working_copy(c.LOAD_LOG, *stored)
     loads.create_history(warehouse, CHARGE)
-    nightly = [loads.Load(warehouse, spec, desk.deletes(spec), preflight=False) for spec in specs]
-    results = loads.load_tables(nightly, hourly_run())
+    with work_area(spark):
+        deleted = deletes_by_table(read_delete_logs(desk), specs)
+        nightly = [loads.Load(warehouse, spec, deleted.get(spec.table), preflight=False) for spec in specs]
+        results = loads.load_tables(nightly, hourly_run())
     return _stacked([loads.load_report(load, result) for load, result in zip(nightly, results)])
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from everwas import columns as c
+from everwas.jobs import load
 from everwas.operators import arrivals, audit, changes, collation, deletes, merge
 from everwas.plans.scratch import park_if_large
 from everwas.servicedesk.tables import ACCOUNT, TICKET, TRIAL_RUN, ServiceDesk, hourly_run, with_text_end
@@ -140,7 +141,7 @@ def append_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The whole audit log after the counts of the night's ticket load have been appended."""
     desk = ServiceDesk(spark, folder)
     warehouse = desk.working_copy(c.LOAD_LOG)
-    warehouse.append(c.LOAD_LOG, audit.count_load(*_audit_inputs(desk, TICKET), TICKET, TRIAL_RUN))
+    load.append_load_log(warehouse, audit.count_load(*_audit_inputs(desk, TICKET), TICKET, TRIAL_RUN))
     return warehouse.read(c.LOAD_LOG)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from threading import Lock
 from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,13 @@ from everwas.plans.skew import HotKeys
 from everwas.spec import Layout
 
 Notes = Mapping[str, str]
+Partition = tuple[tuple[str, str], ...]
+
+
+def partitions_of(files: Iterable[str], depth: int) -> set[Partition]:
+    """The partitions that a table's files lie in, as pairs of column and value, given its number of such columns."""
+    folders = {tuple(unquote(uri).split("/")[-1 - depth : -1]) for uri in files}
+    return {tuple(tuple(map(unquote, name.split("=", 1))) for name in path) for path in folders}
 
 
 def work_table(table: str) -> str:
@@ -133,8 +141,10 @@ class Warehouse:
         target = f"{self.name(table)} PARTITION ({_identifier(column)} = {{value}})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rest}}", value=value, rest=rest)
 
-    def truncate(self, table: str) -> None:
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+    def truncate(self, table: str, partition: Partition = ()) -> None:
+        """Empty the table, or one partition of it."""
+        values = ", ".join(f"{_identifier(column)} = {_literal(value)}" for column, value in partition)
+        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}" + (f" PARTITION ({values})" if partition else ""))
 
     def stage(self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> DataFrame:
         """Write the table's next state beside it and return that as stored. Call `recover` first."""

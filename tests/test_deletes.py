@@ -2,7 +2,7 @@ import pytest
 
 from everwas import DeleteLogs, HistorySpec, collect_deletes, deleted_keys
 from everwas.jobs.landing import UNRESOLVED_DELETES, read_routed_deletes, store_routed_deletes
-from everwas.operators.deletes import missing_from_full_extract, standing_deletes
+from everwas.operators.deletes import deletes_by_table, missing_from_full_extract, standing_deletes
 from everwas.servicedesk.schemas import SCHEMAS
 from tests.building import ITEM, batch, day, frame, history
 from tests.comparing import bag
@@ -35,6 +35,13 @@ def test_the_logs_cannot_name_a_record_by_two_columns(logs):
         deleted_keys(logs, HistorySpec("item", ["id", "line"]))
 
 
+def test_one_pass_serves_all_tables_that_the_logs_can_name(logs):
+    shared = deletes_by_table(logs, [ITEM, HistorySpec("order", "number"), HistorySpec("line", ["number", "line"])])
+    assert set(shared) == {"item", "order"}
+    assert bag(shared["item"]) == bag(collect_deletes(logs, ITEM))
+    assert [row.number for row in shared["order"].dropna().collect()] == [2]
+
+
 def test_routed_deletes_give_each_table_its_own_keys(logs, warehouse):
     assert store_routed_deletes(warehouse, logs).count() == 4
     assert bag(read_routed_deletes(warehouse, ITEM)) == bag(deleted_keys(logs, ITEM).select(*ITEM.key).distinct())

@@ -114,6 +114,17 @@ def test_rows_that_land_during_a_load_are_not_lost(spark, warehouse):
     assert warehouse.read("item_incr").count() == 2
 
 
+def test_finished_extract_runs_are_emptied_while_others_land(spark, warehouse):
+    def extract(key, name):
+        return batch(spark, {key: "1@4"}).withColumn(c.EXTRACT_RUN, F.lit(name))
+
+    rows = extract(1, "done: 100% a=b").union(extract(2, "still landing"))
+    files = warehouse.materialize("item_incr", rows, Layout(partition_by=[c.EXTRACT_RUN])).inputFiles()
+    warehouse.append("item_incr", extract(3, "still landing").union(extract(4, "new")))
+    assert not consume_batch(warehouse, ITEM, files)
+    assert {row.id for row in warehouse.read("item_incr").collect()} == {2, 3, 4}
+
+
 def test_an_old_run_time_and_bad_flags_are_refused(warehouse):
     load = prepared_load(warehouse, {1: "1@3"}, {2: "1@4"})
     with pytest.raises(OldRunTimeError):

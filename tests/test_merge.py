@@ -190,3 +190,12 @@ def test_spellings_of_a_key_are_one_record_only_in_a_collated_merge(spark):
     collated = merge_collated(stored, landed, deletes, ITEM, RUN)
     assert shorthand(collated) == {1: "[1@1]", 2: "[1@1]x", **others}
     assert collated.dtypes == stored.dtypes
+
+
+def test_key_columns_with_a_spark_collation_are_compared_by_it(session):
+    def collated(rows):
+        return rows.withColumn(c.ENVIRONMENT, F.col(c.ENVIRONMENT).cast("string collate UTF8_LCASE_RTRIM"))
+
+    stored, landed = history(session, {1: "1@1", 2: "1@1"}), batch(session, {(1, "East "): "2@4"})
+    merged = merge.merge_history(collated(stored), collated(landed), deleted(session, (2, "EAST")), ITEM, RUN)
+    assert shorthand(merged) == {1: "[1@1]", 2: "[1@1]x", (1, "East "): "2@4"}
