@@ -31,7 +31,7 @@ def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) ->
     digest = F.sum(F.xxhash64(*spec.key, spec.token, c.FILE_TIME).cast("decimal(28,0)")).cast("string")
     per_extract = landing.groupBy(c.EXTRACT_RUN).agg(F.count("*"), digest).orderBy(c.EXTRACT_RUN)
     extracts = [list(row) for row in per_extract.collect()]
-    noted = json.loads(warehouse.note(spec.history_table, PUBLISHED_EXTRACTS) or "[]")
+    noted = json.loads(warehouse.notes(spec.history_table).get(PUBLISHED_EXTRACTS, "[]"))
     published = [extract for extract in extracts if extract in noted]
 
     results = []

@@ -49,7 +49,7 @@ def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) ->
     archive = spec.archive_table
     if warehouse.exists(archive) and not warehouse.read(archive).where(rewrites.touched_after(time)).isEmpty():
         raise ValueError(f"versions that closed after {time} have been moved to {archive}")
-    return _rewrite(warehouse, spec, rewrites.roll_back(history, time))
+    return warehouse.replace(spec.history_table, rewrites.roll_back(history, time), spec.layout)
 
 
 def compact_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
@@ -85,11 +85,10 @@ def repair_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
         repaired, dropped = integrity.repair(recovered_history(warehouse, spec), spec)
         concurrently(
             warehouse.spark,
-            lambda: require_unique_keys(warehouse.stage(spec.history_table, repaired, spec.layout), spec),
+            lambda: require_unique_keys(_stage(warehouse, spec, repaired), spec),
             lambda: warehouse.append(dropped_table(spec), dropped, widen=True),
         )
-    publish_history(warehouse, spec)
-    return warehouse.read(spec.history_table)
+    return _publish(warehouse, spec)
 
 
 def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: datetime) -> DataFrame:
@@ -105,17 +104,27 @@ def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: dat
         stored, live, archived = concurrently(
             warehouse.spark,
             history.count,
-            lambda: warehouse.stage(spec.history_table, staying, spec.layout).count(),
+            lambda: _stage(warehouse, spec, staying).count(),
             lambda: _archive(warehouse, spec, leaving),
         )
     if live + archived != stored:
         raise CountMismatchError(f"{live} live and {archived} archived versions don't add up to {stored}")
-    publish_history(warehouse, spec)
-    return warehouse.read(spec.history_table)
+    return _publish(warehouse, spec)
 
 
 def _rewrite(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
-    return warehouse.replace(spec.history_table, versions, spec.layout)
+    _stage(warehouse, spec, versions)
+    return _publish(warehouse, spec)
+
+
+def _stage(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
+    """The notes stay, as a stopped backlog or stream tells by them which batches the history holds."""
+    return warehouse.stage(spec.history_table, versions, spec.layout, warehouse.notes(spec.history_table))
+
+
+def _publish(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
+    publish_history(warehouse, spec)
+    return warehouse.read(spec.history_table)
 
 
 def _archive(warehouse: Warehouse, spec: HistorySpec, leaving: DataFrame) -> int:

@@ -28,7 +28,8 @@ def store_dimension(warehouse: Warehouse, table: str, rows: DataFrame, spec: His
     given, highest = None, 0
     if warehouse.exists(table):
         given = warehouse.read(table)
-        highest = max(given.agg(F.max(surrogate)).first()[0] or 0, int(warehouse.note(table, NUMBERED_ABOVE) or 0))
+        in_use = given.agg(F.max(surrogate)).first()[0] or 0
+        highest = max(in_use, int(warehouse.notes(table).get(NUMBERED_ABOVE, 0)))
     numbered = assign_surrogate_keys(rows, [*spec.key, "valid_from_dt"], surrogate, given, highest)
     return warehouse.replace(table, numbered, notes={NUMBERED_ABOVE: str(highest)})
 
@@ -57,7 +58,7 @@ def refresh_summary(
     warehouse.recover(table)
     if not warehouse.exists(table):
         rows = summary_at(history, by, measures, time)
-    elif (built := datetime.fromisoformat(warehouse.note(table, STANDS_FOR))) != time:
+    elif (built := datetime.fromisoformat(warehouse.notes(table)[STANDS_FOR])) != time:
         rows = advance_summary(warehouse.read(table), history, by, measures, built, time)
     else:
         return warehouse.read(table)

@@ -1,24 +1,11 @@
 """Run one of the service desk's jobs: `python -m everwas.servicedesk JOB FOLDER [--output PATH]`."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from everwas.servicedesk import landing, loading, marts, merging, monitoring, reading, streams, upkeep
+from everwas.servicedesk.catalogue import jobs
 from everwas.session import build_session
 
-TOPICS = (landing, merging, loading, streams, reading, marts, upkeep, monitoring)
-
-
-def jobs() -> dict[str, Callable]:
-    """Every job by name."""
-    return {
-        name: function
-        for topic in TOPICS
-        for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__ and "folder" in inspect.signature(function).parameters
-    }
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     known = jobs()

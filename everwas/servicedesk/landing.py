@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from everwas import columns as c
 from everwas.jobs import landing
 from everwas.operators import changelog, deletes, profiling, sketches
-from everwas.plans.scratch import scratch_path
 from everwas.servicedesk.tables import ACCOUNT, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk
 from everwas.sources import tables
-from everwas.sources.extracts import to_landing, write_lines
+from everwas.sources.extracts import to_landing
 from everwas.sources.warehouse import Warehouse
 
 
@@ -21,7 +20,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def land_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket landing table after the archived extracts were restored as text files and landed."""
     warehouse = Warehouse.scratch(spark)
-    land_ticket_extracts(ServiceDesk(spark, folder), warehouse)
+    ServiceDesk(spark, folder).land_ticket_extracts(warehouse)
     return tables.read_landing(warehouse, TICKET)
 
 
@@ -90,10 +89,3 @@ def distribution_skew(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets that hold a hundredth or more of the landed rows."""
     return sketches.approx_hot_keys(ServiceDesk(spark, folder).landing(TICKET), TICKET, share=0.01)
-
-
-def land_ticket_extracts(desk: ServiceDesk, warehouse: Warehouse) -> None:
-    """Restore the text files that the table `ticket_files` archives line by line, and land them."""
-    root = scratch_path(desk.spark, "extracts")
-    write_lines(desk.read("ticket_files"), root, TICKET_EXTRACTS)
-    landing.land_extract_files(warehouse, TICKET_EXTRACTS, root, EXTRACT_RUN)

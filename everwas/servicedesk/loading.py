@@ -3,9 +3,7 @@
 A load that fails its checks is an outcome here, not an error: the job returns the tables as they stayed.
 """
 
-import logging
 from collections.abc import Sequence
-from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
@@ -13,30 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from everwas import columns as c
-from everwas.errors import CheckFailedError, MissingHistoryError
-from everwas.jobs import backlog, quarantine
+from everwas.errors import MissingHistoryError
+from everwas.jobs import backlog, maintenance, quarantine
 from everwas.jobs import load as loads
 from everwas.operators.arrivals import latest_per_key
 from everwas.operators.deletes import deletes_by_table
 from everwas.plans.scratch import checkpoint, work_area
-from everwas.servicedesk.landing import land_ticket_extracts
 from everwas.servicedesk.tables import (
     ACCOUNT,
     CHARGE,
     LOAD_TIME,
-    PARENT_RUN_ID,
-    RUN_ID,
     TICKET,
     ServiceDesk,
     bucketed,
     hourly_run,
+    stored_history,
+    unless_checks_fail,
     with_text_end,
 )
 from everwas.sources.tables import read_delete_logs, read_landing
 from everwas.sources.warehouse import Warehouse
-from everwas.spec import HistorySpec, Run
-
-logger = logging.getLogger(__name__)
+from everwas.spec import Run
 
 
 def materialize(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,15 +44,32 @@ def materialize(spark: SparkSession, folder: str) -> DataFrame:
 def run_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket history after the night's audited load."""
     desk = ServiceDesk(spark, folder)
-    return load_tickets(desk, desk.working_copy(TICKET.history_table, TICKET.landing_table, c.LOAD_LOG))
+    return desk.load_tickets(desk.working_copy(TICKET.history_table, TICKET.landing_table, c.LOAD_LOG))
+
+
+def load_bucketed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket history after the night's load into its bucketed form, which the merge need not shuffle."""
+    desk, spec = ServiceDesk(spark, folder), bucketed(spark, TICKET)
+    warehouse = desk.working_copy(TICKET.landing_table, c.LOAD_LOG)
+    maintenance.materialize_history(warehouse, spec, desk.history(TICKET))
+    return desk.load_tickets(warehouse, spec)
+
+
+def load_after_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All ticket versions after a load that rewrote only the live ones, the closed ones having been archived."""
+    desk = ServiceDesk(spark, folder)
+    warehouse = desk.working_copy(TICKET.history_table, TICKET.landing_table, c.LOAD_LOG)
+    maintenance.archive_closed_versions(warehouse, TICKET, LOAD_TIME)
+    live = desk.load_tickets(warehouse)
+    return live.union(with_text_end(warehouse.read(TICKET.archive_table)).select(*live.columns))
 
 
 def load_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket history after the text extracts were landed and loaded."""
     desk = ServiceDesk(spark, folder)
     warehouse = desk.working_copy(TICKET.history_table, c.LOAD_LOG)
-    land_ticket_extracts(desk, warehouse)
-    return load_tickets(desk, warehouse)
+    desk.land_ticket_extracts(warehouse)
+    return desk.load_tickets(warehouse)
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,27 +166,6 @@ def load_replay(spark: SparkSession, folder: str) -> DataFrame:
     return logged.groupBy("run_no", "dest_file_name", c.LABEL).agg(F.sum("total_rows").alias("total_rows"))
 
 
-def load_tickets(desk: ServiceDesk, warehouse: Warehouse, **options) -> DataFrame:
-    """Run the night's ticket load in a prepared warehouse and return the history."""
-    deleted = desk.deletes(TICKET)
-    with unless_checks_fail():
-        loads.run_load(warehouse, TICKET, RUN_ID, PARENT_RUN_ID, LOAD_TIME, deletes=deleted, preflight=False, **options)
-    return stored_history(warehouse, TICKET)
-
-
-def stored_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
-    return with_text_end(warehouse.read(spec.history_table))
-
-
-@contextmanager
-def unless_checks_fail():
-    """Leave the block with a warning if a load in it fails a check."""
-    try:
-        yield
-    except CheckFailedError as error:
-        logger.warning("not published: %s", error)
-
-
 def _prepared(load: loads.Load, run: Run) -> bool:
     """Take a load as far as its checked candidate, and say whether it got there."""
     load.start()

@@ -24,6 +24,10 @@ RUN_LOAD = f"WITH {load('m', 'ticket')} {shown('m_after')}"
 
 PUBLISH_HISTORY = RUN_LOAD
 
+LOAD_BUCKETED_HISTORY = RUN_LOAD
+
+LOAD_AFTER_ARCHIVE = RUN_LOAD
+
 LOAD_FROM_FILES = f"WITH {load('m', 'ticket', batch=f'({LAND_EXTRACT_FILES})')} {shown('m_after')}"
 
 INITIAL_LOAD = f"WITH {load('m', 'charge')} {shown('m_after')}"

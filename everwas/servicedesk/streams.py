@@ -14,8 +14,16 @@ from everwas.jobs.load import Load
 from everwas.operators.deletes import DeleteLogs
 from everwas.operators.lookups import VersionLookup
 from everwas.plans.scratch import park
-from everwas.servicedesk.loading import stored_history, unless_checks_fail
-from everwas.servicedesk.tables import CHARGE, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk, hourly_run
+from everwas.servicedesk.tables import (
+    CHARGE,
+    EXTRACT_RUN,
+    TICKET,
+    TICKET_EXTRACTS,
+    ServiceDesk,
+    hourly_run,
+    stored_history,
+    unless_checks_fail,
+)
 from everwas.session import concurrently
 from everwas.sources.extracts import PATH
 from everwas.sources.warehouse import Warehouse

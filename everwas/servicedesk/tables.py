@@ -1,5 +1,8 @@
 """The service desk's tables, and the night of loads that the jobs work on."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -7,19 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from everwas import columns as c
+from everwas.errors import CheckFailedError
 from everwas.functions.times import time_text
-from everwas.jobs.load import Load, create_history
+from everwas.jobs.landing import land_extract_files
+from everwas.jobs.load import Load, create_history, run_load
 from everwas.operators.arrivals import latest_per_key
 from everwas.operators.deletes import deleted_keys
-from everwas.plans.scratch import park_if_large
+from everwas.plans.scratch import park_if_large, scratch_path
 from everwas.plans.sizes import shuffle_partitions, spread
 from everwas.servicedesk.schemas import PAYLOADS, SCHEMAS
 from everwas.session import concurrently
-from everwas.sources.extracts import ExtractFormat
+from everwas.sources.extracts import ExtractFormat, write_lines
 from everwas.sources.tables import TableFolder, read_delete_logs
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 
+logger = logging.getLogger(__name__)
+
 TICKET = HistorySpec("ticket", "ticket_key")
 ACCOUNT = HistorySpec("account", "account_key")
 CHARGE = HistorySpec("charge", ("ticket_key", "line_no"))
@@ -54,6 +61,19 @@ def with_text_end(rows: DataFrame, end: str = c.VALID_TO) -> DataFrame:
     return rows.withColumn(end, time_text(end))
 
 
+def stored_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
+    return with_text_end(warehouse.read(spec.history_table))
+
+
+@contextmanager
+def unless_checks_fail() -> Iterator[None]:
+    """Leave the block with a warning if a load in it fails a check."""
+    try:
+        yield
+    except CheckFailedError as error:
+        logger.warning("not published: %s", error)
+
+
 class ServiceDesk(TableFolder):
     """A folder with the service desk's tables."""
 
@@ -103,3 +123,16 @@ class ServiceDesk(TableFolder):
         if not warehouse.exists(spec.history_table):
             create_history(warehouse, spec)
         return Load(warehouse, spec, self.deletes(spec), preflight=False)
+
+    def land_ticket_extracts(self, warehouse: Warehouse) -> None:
+        """Restore the text files that the table `ticket_files` archives line by line, and land them."""
+        root = scratch_path(self.spark, "extracts")
+        write_lines(self.read("ticket_files"), root, TICKET_EXTRACTS)
+        land_extract_files(warehouse, TICKET_EXTRACTS, root, EXTRACT_RUN)
+
+    def load_tickets(self, warehouse: Warehouse, spec: HistorySpec = TICKET, **options) -> DataFrame:
+        """Run the night's ticket load in a prepared warehouse and return the history."""
+        deletes = self.deletes(spec)
+        with unless_checks_fail():
+            run_load(warehouse, spec, RUN_ID, PARENT_RUN_ID, LOAD_TIME, deletes=deletes, preflight=False, **options)
+        return stored_history(warehouse, spec)

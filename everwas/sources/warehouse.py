@@ -72,9 +72,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def note(self, table: str, name: str) -> str | None:
-        """One of the `notes` given with the table. They are published together with the rows they describe."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()).get(name)
+    def notes(self, table: str) -> Notes:
+        """The table's properties named `everwas.*`. They are published together with the rows they describe."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return {name: value for name, value in properties if name.startswith("everwas.")}
 
     def layout(self, table: str) -> Layout:
         """How the table is stored, so that a rewrite can keep it that way."""

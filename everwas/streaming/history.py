@@ -10,6 +10,7 @@ from everwas import columns as c
 from everwas.jobs.load import Load, publish_history
 from everwas.jobs.maintenance import apply_pending_deletes
 from everwas.operators.deletes import DeleteLogs, deleted_keys
+from everwas.operators.rewrites import touched_after
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 from everwas.streaming.job import StreamingJob
@@ -23,7 +24,8 @@ class BatchLoader:
 
     A batch's id follows from the checkpoint and the batch's number, so it is the same when the batch
     comes again after a stop. If the history notes that id, the batch is done. Otherwise it is merged
-    again at the time that it has logged, if any, and logs only the counts that are missing.
+    again and logs only the counts that are missing. It keeps the time that it has logged, unless
+    something else has updated the history since.
     """
 
     load: Load
@@ -35,14 +37,15 @@ class BatchLoader:
         load = replace(self.load, deletes=self.fresh_deletes()) if self.fresh_deletes else self.load
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         run = replace(self.new_run(number), batch_id=str(uuid5(UUID(query_id), str(number))))
-        load.start()
-        logged = None
-        if self._last_done != number - 1:
-            if load.warehouse.note(load.spec.history_table, PUBLISHED_BATCH) == run.batch_id:
-                return
-            logged = load.logged(run).first() if load.warehouse.exists(load.log_table) else None
+        history = load.start()
+        # Only the first batch after a start can be one that was begun before.
+        may_repeat = self._last_done != number - 1
+        if may_repeat and load.warehouse.notes(load.spec.history_table).get(PUBLISHED_BATCH) == run.batch_id:
+            return
         if not batch.isEmpty():
-            run = replace(run, time=logged[c.INSERTED_AT]) if logged else run
+            logged = load.logged(run).first() if may_repeat and load.warehouse.exists(load.log_table) else None
+            if logged and history.where(touched_after(logged[c.INSERTED_AT])).isEmpty():
+                run = replace(run, time=logged[c.INSERTED_AT])
             load.prepare(batch, run, notes={PUBLISHED_BATCH: run.batch_id}, repeated=logged is not None)
             self.publish(number)
         self._last_done = number

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from everwas.servicedesk.__main__ import jobs, main
+from everwas.servicedesk.__main__ import main
+from everwas.servicedesk.catalogue import jobs
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.odd_tables import write_odd_tables
 

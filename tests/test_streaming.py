@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from everwas import DeleteLogs, DuplicateKeyError, Run
 from everwas import columns as c
+from everwas.jobs.maintenance import apply_pending_deletes
 from everwas.operators.lookups import VersionLookup
 from everwas.servicedesk.schemas import SCHEMAS
 from everwas.streaming import arrivals
@@ -86,6 +87,25 @@ def test_a_batch_stopped_while_publishing_keeps_its_time_and_completes_its_count
     assert logged(warehouse) == {("file-4", c.DUPLICATE, 1): 1, ("file-5", c.NEW_ROW, 1): 1}
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_upkeep_while_a_stream_is_down_neither_blocks_nor_doubles_its_batch(spark, warehouse, inbox, published):
+    class Stopping(BatchLoader):
+        def publish(self, number):
+            if published:
+                super().publish(number)
+            raise InterruptedError
+
+    load = prepared_load(warehouse, {1: "1@1", 2: "1@1"}, {})
+    inbox.land({1: "2@4"})
+    with pytest.raises(InterruptedError):
+        StreamingJob(inbox.stream(), Stopping(load, lambda _: Run()), inbox.checkpoint).catch_up()
+    apply_pending_deletes(warehouse, ITEM, deleted(spark, 2), Run())
+
+    stream_history(inbox.stream(), load, inbox.checkpoint).catch_up()
+    assert stored(warehouse) == {1: "[1@1] 2@4", 2: "[1@1]x"}
+    assert logged(warehouse) == {("file-4", c.NEW_ROW, 1): 1}
+
+
 def test_a_failing_batch_stops_the_stream_and_is_logged_once(warehouse, inbox):
     job = stream_history(inbox.stream(), prepared_load(warehouse, {1: "1@1"}, {}), inbox.checkpoint)
     inbox.land({1: "-@4"})

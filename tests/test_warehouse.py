@@ -13,9 +13,9 @@ from tests.comparing import bag
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, warehouse):
     numbers = warehouse.materialize("numbers", spark.range(4))
-    doubled = warehouse.replace("numbers", numbers.selectExpr("id * 2 AS id"), notes={"why": r"it's a \ test"})
+    doubled = warehouse.replace("numbers", numbers.selectExpr("id * 2 AS id"), notes={"everwas.why": r"it's a \ test"})
     assert set(bag(doubled)) == {(0,), (2,), (4,), (6,)}
-    assert warehouse.note("numbers", "why") == r"it's a \ test"
+    assert warehouse.notes("numbers") == {"everwas.why": r"it's a \ test"}
     assert table_names(warehouse) == {"numbers"}
 
 
