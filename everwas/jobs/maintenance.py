@@ -44,7 +44,10 @@ def apply_pending_deletes(
 
 
 def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) -> DataFrame:
-    """Undo all loads after `time`. Refused if that would reopen a version which has been archived."""
+    """Undo all loads after `time`. Refused if that would reopen a version which has been archived.
+
+    Other rewrites are not undone: a compacted version keeps its later token, and an erased value stays erased.
+    """
     history = recovered_history(warehouse, spec)
     archive = spec.archive_table
     if warehouse.exists(archive) and not warehouse.read(archive).where(rewrites.touched_after(time)).isEmpty():

@@ -122,14 +122,13 @@ class _Merge:
     def hot(self) -> HotKeys:
         return HotKeys.find(self.tokens, self.spec.key)
 
-    @cached_property
-    def news(self) -> DataFrame:
-        return key_news(self.batch, self.deletes, self.spec)
-
     @property
     def judged(self) -> DataFrame:
         """The current versions with `_closed_by`, which is null for those that stay open."""
-        joined = self.hot.join(self.history.where(is_current()), self.news)
+        current = self.history.where(is_current())
+        # Even a key with most of the versions has one current version, unless the history is damaged.
+        hot = HotKeys.find(current, self.spec.key) if self.hot else self.hot
+        joined = hot.join(current, key_news(self.batch, self.deletes, self.spec))
         closed_by = F.when(F.col("_deleted"), c.BY_DELETE).when(is_changed(self.spec), c.BY_UPDATE)
         return joined.withColumn("_closed_by", closed_by).drop(*joined.columns[len(self.history.columns) :])
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from everwas import columns as c
 from everwas.jobs import load
 from everwas.operators import arrivals, audit, changes, collation, deletes, merge
-from everwas.plans.scratch import park_if_large
+from everwas.plans.scratch import checkpoint, park_if_large
 from everwas.servicedesk.tables import ACCOUNT, TICKET, TRIAL_RUN, ServiceDesk, hourly_run, with_text_end
+from everwas.session import concurrently
 from everwas.sources.tables import read_delete_logs
 from everwas.spec import HistorySpec
 
@@ -140,8 +141,12 @@ def count_load(spark: SparkSession, folder: str) -> DataFrame:
 def append_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """The whole audit log after the counts of the night's ticket load have been appended."""
     desk = ServiceDesk(spark, folder)
-    warehouse = desk.working_copy(c.LOAD_LOG)
-    load.append_load_log(warehouse, audit.count_load(*_audit_inputs(desk, TICKET), TICKET, TRIAL_RUN))
+    warehouse, counts = concurrently(
+        spark,
+        lambda: desk.working_copy(c.LOAD_LOG),
+        lambda: checkpoint(audit.count_load(*_audit_inputs(desk, TICKET), TICKET, TRIAL_RUN)),
+    )
+    load.append_load_log(warehouse, counts)
     return warehouse.read(c.LOAD_LOG)
 
 

@@ -26,7 +26,7 @@ from everwas.jobs.preflight import load_preflight
 from everwas.jobs.quarantine import REASON, load_with_quarantine, quarantine_incomplete_rows, quarantine_table
 from everwas.operators.integrity import validate_history
 from everwas.operators.rewrites import roll_back
-from tests.building import ITEM, batch, day, deleted, history, prepared_load, run_at, stored, table_names
+from tests.building import ITEM, batch, day, deleted, history, prepared_load, run_at, shorthand, stored, table_names
 from tests.comparing import bag
 
 TIDY = {"item_hist", "item_incr", c.LOAD_LOG}
@@ -168,6 +168,19 @@ def test_a_load_that_ignores_case_keeps_and_logs_the_spellings(warehouse):
     assert set(bag(counts)) == {("east", c.DUPLICATE), ("East", c.NEW_ROW)}
 
 
+def test_names_with_spaces_and_binary_tokens(spark, warehouse):
+    def as_in_the_source(rows):
+        named = rows.withColumn("ts", F.unhex(F.lpad(F.hex("ts"), 16, "0")))
+        return named.withColumnsRenamed({"id": "Item No", "ts": "Row Version", "name": "select"})
+
+    spec = replace(ITEM, primary_key="Item No", token="Row Version", buckets=2)
+    warehouse.materialize("item_hist", as_in_the_source(history(spark, {1: "1@1", 2: "1@1"})), spec.layout)
+    warehouse.materialize("item_incr", as_in_the_source(batch(spark, {1: "127@4 128@4", 2: "1@4"})))
+    run_load(warehouse, spec)
+    back = warehouse.read("item_hist").selectExpr("*", "`Item No` AS id", "conv(hex(`Row Version`), 16, 10) AS ts")
+    assert shorthand(back) == {1: "[1@1] 128@4", 2: "1@1"}
+
+
 def test_a_bucketed_history_stays_bucketed(warehouse):
     prepared_load(warehouse, {1: "1@1"}, {1: "2@4", 2: "1@4"}, replace(ITEM, buckets=3)).run(run_at())
     assert stored(warehouse) == {1: "[1@1] 2@4", 2: "1@4"}
