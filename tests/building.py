@@ -47,14 +47,15 @@ def batch(spark: SparkSession, keys: Mapping) -> DataFrame:
 
 
 def history(spark: SparkSession, keys: Mapping) -> DataFrame:
-    """Each version starts on the day of its file. A closed one ends before the next, or a day later."""
+    """Each version starts on the day of its file. It is closed by the next, or else a day later."""
     rows = []
     for key, text in keys.items():
         versions = [(word, _row(key, word)) for word in text.split()]
         starts = [row[4] or day(0) for _, row in versions]
         for (word, row), start, following in zip(versions, starts, [*starts[1:], None]):
             if word.startswith("["):
-                deleted, closed = word.endswith("x"), following or start + timedelta(days=1)
+                deleted = word.endswith("x")
+                closed = following if following and not deleted else start + timedelta(days=1)
                 stamp = (closed, c.BY_DELETE if deleted else c.BY_UPDATE)
                 rows.append((*row, start, closed - c.CLOSE_GAP, 0, int(deleted), start, "earlier", *stamp))
             else:
