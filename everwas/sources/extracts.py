@@ -66,7 +66,7 @@ class ExtractFormat:
 
 def read_extracts(spark: SparkSession, root: str, form: ExtractFormat, streaming: bool = False) -> DataFrame:
     """All extracts under `root`: `file_path`, the extract's name, and its `line_text` or its typed fields."""
-    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True)
+    reader = files.folder_reader(spark, streaming)
     if form.is_text:
         content = reader.schema(f"{LINE} string").text(root, lineSep=form.line_end)
     else:

@@ -1,6 +1,14 @@
-"""The few folder operations that DataFrames don't offer, on any file system that Spark can reach."""
+"""Reading, listing and moving folders, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def folder_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    """A reader of all files under a folder, except those below a name that starts with a dot or underscore."""
+    # By default a stream passes over files last modified a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+    return reader.option("recursiveFileLookup", True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import work_area
+from everwas.sources.files import folder_reader
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import Layout
 
@@ -22,7 +23,7 @@ def read_landed_stream(
     spark: SparkSession, folder: str, schema: StructType | str, format: str = "parquet"
 ) -> DataFrame:
     """The rows of the files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).load(folder, format)
+    return folder_reader(spark, streaming=True).schema(schema).load(folder, format)
 
 
 @dataclass

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -84,12 +85,22 @@ def test_lines_come_back_from_files_as_they_were_written(spark, tmp_path):
         write_lines(frame(spark, [(GOOD_PATH, "a\nb")], LINES), str(tmp_path / "broken"), FORM)
 
 
-def test_a_stream_lands_each_line_once_even_if_a_batch_comes_again(warehouse, tmp_path):
+def test_a_long_line_end_survives_files_being_split_anywhere(spark, tmp_path):
+    session, form = spark.newSession(), replace(FORM, line_end="\x1e\n")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 7)
+    texts = [f"{number}{tail}" for number in range(12) for tail in ("", "\n", "\x1e", "\r\nmore")] + [""] * 5
+    lines = frame(session, [(GOOD_PATH, text) for text in texts], LINES).coalesce(1)
+    write_lines(lines, str(tmp_path / "out"), form)
+    assert bag(read_extracts(session, str(tmp_path / "out"), form)) == bag(lines)
+
+
+def test_a_stream_lands_each_line_once_even_from_old_files_and_repeated_batches(warehouse, tmp_path):
     root, checkpoint = tmp_path / "in", tmp_path / "checkpoint"
     drop(root, GOOD_PATH, "1|1|a\nbad\n")
     stream_extract_files(str(root), warehouse, FORM, "night", str(checkpoint)).catch_up()
     forget_last_commit(checkpoint)
     drop(root, "item/east/20240105T000000_1.txt", "2|1|b\n")
+    os.utime(root / "item/east/20240105T000000_1.txt", (86400, 86400))
     stream_extract_files(str(root), warehouse, FORM, "night", str(checkpoint)).catch_up()
     landed = warehouse.read("item_incr").select("id", c.EXTRACT_RUN)
     assert bag(landed) == {(1, "night-00000000"): 1, (2, "night-00000001"): 1}

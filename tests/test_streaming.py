@@ -1,3 +1,4 @@
+import os
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -176,6 +177,17 @@ def test_a_late_file_corrects_its_old_window(warehouse, inbox):
     assert bag(warehouse.read("counts").select("window_start", "landed_rows")) == {(day(1), 2): 1, (day(30), 1): 1}
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_still_read(warehouse, inbox):
+    job = arrivals.stream_latest_per_key(inbox.stream(), ITEM, warehouse, "latest", inbox.checkpoint)
+    inbox.land({1: "1@4"})
+    job.catch_up()
+    inbox.land({2: "1@1"})
+    for path in (inbox.root / "in").iterdir():
+        os.utime(path, (86400, 86400))
+    job.catch_up()
+    assert warehouse.read("latest").count() == 2
+
+
 def test_facts_are_enriched_once_while_the_history_is_republished(spark, warehouse, inbox):
     versions = warehouse.materialize("item_hist", history(spark, {1: "[1@2] 2@5"}))
     enriched, facts = BatchTable(warehouse, "enriched"), inbox.stream().select(*ITEM.key, c.FILE_TIME)
