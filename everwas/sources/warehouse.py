@@ -187,6 +187,10 @@ class Warehouse:
 
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(old)} RENAME TO {self.name(new)}")
+        # Spark's built-in catalog can leave partitions pointing at the old folder or a misspelt one. Their
+        # rows would go missing, and dropping this table would take files of the next one with the old name.
+        if self.layout(new).partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.name(new)} SYNC PARTITIONS")
 
     def _drop(self, table: str) -> None:
         if self.exists(table):

@@ -19,6 +19,19 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, warehouse):
     assert table_names(warehouse) == {"numbers"}
 
 
+@pytest.mark.parametrize("folder", ["warehouse", "ware house"])
+def test_partitions_with_awkward_values_survive_publishes_and_recovery(spark, tmp_path, folder):
+    warehouse = Warehouse.open(spark, folder.replace(" ", "_"), str(tmp_path / folder))
+    runs = ("plain", "2024-04-06T04:15+00:00", "a b", "a/b%2F")
+    rows = frame(spark, [(1, run) for run in runs], "id int, run string")
+    for _ in range(3):
+        assert bag(warehouse.replace("runs", rows, Layout(partition_by=["run"]))) == bag(rows)
+        warehouse.append("runs", rows)
+    warehouse.set_aside("runs")
+    warehouse.recover("runs")
+    assert bag(warehouse.read("runs")) == bag(rows.union(rows))
+
+
 def test_a_failed_write_leaves_the_table_and_does_not_block_the_next(spark, warehouse):
     warehouse.materialize("numbers", spark.range(4))
     with pytest.raises(Exception, match="broken on purpose"):
