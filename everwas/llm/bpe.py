@@ -9,9 +9,10 @@ a million bytes of short ones.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from everwas.llm.blocks import binaries_of, blockwise, bytes_of, lists_of, offsets_of
 from everwas.llm.rank_queue import RankQueue
@@ -50,11 +51,16 @@ def encode_block(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that no white space follows. A pre-token starts there whatever precedes it."""
+    """Cut texts where a pre-token is sure to start.
+
+    That is at a space that no white space follows, and at any other ASCII character after an ASCII letter.
+    """
     data, offsets = bytes_of(texts)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = np.isin(data[spaces + 1], list(_SPACE_STARTS), invert=True)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binaries_of(data, cuts).dictionary_encode(), cuts.searchsorted(offsets)
@@ -65,9 +71,10 @@ def _pre_tokens(stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data, offsets = bytes_of(stretches)
     stretches = stretches.cast(pa.large_string())
     compound = pc.indices_nonzero(pc.invert(pc.match_substring_regex(stretches, r"^ ?\pL+$"))).to_numpy()
-    split, inner_cuts = regex.compile(SPLIT_PATTERN).findall, []
+    # This engine knows the same version of Unicode as the usual tokenizers, and so agrees on what a letter is.
+    split, inner_cuts = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str, []
     for cut, stretch in zip(offsets[compound].tolist(), stretches.take(compound).to_numpy(zero_copy_only=False)):
-        for pre_token in split(stretch)[:-1]:
+        for pre_token, _ in split(stretch)[:-1]:
             cut += len(pre_token.encode())
             inner_cuts.append(cut)
     cuts = np.sort(np.concatenate([offsets, np.array(inner_cuts, np.int64)]))
