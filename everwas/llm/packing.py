@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         numbered = stored.join(slices.select("length", "slice", earlier.alias("earlier")), ["length", "slice"])
         numbered = numbered.select("row", "length", (F.col("earlier") + in_slice).alias("number"))
 
-        # Every filling but exhausts a length, so the number of slots depends on the capacity and not on the corpus.
+        # Each filling all but exhausts a length, so the number of slots depends on the capacity, not on the corpus.
         slots = F.broadcast(spark.createDataFrame(_slots(histogram)))
         placed = numbered.join(slots, "length").filter("number >= first AND number < first + count")
         place = F.struct(

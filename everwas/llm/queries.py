@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from everwas.llm import bpe, jaccard, packing, quality, substrings
+from everwas.llm import bpe, fingerprints, jaccard, language, main_text, packing, pii, quality, substrings
 from everwas.llm.frames import words_of
 from everwas.llm.vocabulary import Vocabulary
 from everwas.plans.sizes import spread
@@ -17,6 +17,7 @@ from everwas.sources.tables import TableFolder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+SURROGATE_SECRET = "spark.everwas.surrogateSecret"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,6 +35,25 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, so surrogates made with it can be reversed."""
+    return spark.conf.get(SURROGATE_SECRET, "for trials only")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's languages. A third of the documents is held out of training, to measure the model by."""
+    docs = read_texts(spark, sf_dir, "lang").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language.train_language_model(docs.filter("NOT held_out"))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "mixture")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    classifier = main_text.train_block_classifier(main_text.labelled_blocks(spark))
+    pages = main_text.extract_main_text(spread(read_table(spark, sf_dir, "pages")), classifier)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(MULTILINGUAL_RANKS))
@@ -61,6 +81,35 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well fingerprints tell a half-rewritten document from an unrelated one.
+
+    Each document is compared with the next, and with itself after the start of the next has replaced its second half.
+    """
+    half = F.floor(F.col("n_chars") / 2)
+    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
+    pairs = fingerprints.with_next_document(read_table(spark, sf_dir, "documents"))
+    pairs = pairs.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
+    pairs = pairs.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    own, of_edited, of_next = F.col("fingerprint"), F.col("edited_fingerprint"), F.col("next_fingerprint")
+    return pairs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(of_edited).alias("edited_fingerprint"),
+        fingerprints.resemblance(own, of_edited).alias("near_edited"),
+        fingerprints.resemblance(own, of_next).alias("near_next"),
+        fingerprints.containment(own, of_edited).alias("contained_in_edited"),
+        fingerprints.containment(of_next, of_edited).alias("next_contained_in_edited"),
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data and secrets."""
+    return pii.replace_personal_data(read_texts(spark, sf_dir), surrogate_key(spark))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of at least 0.75 on five-word shingles."""
     return jaccard.similarity_components(read_texts(spark, sf_dir))
