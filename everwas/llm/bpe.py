@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Larger blocks repeat more of their pre-tokens, each of which is merged once per block.
-ENCODING_BLOCK_BYTES = 16 * 2**20
+ENCODING_BLOCK_BYTES = 8 * 2**20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

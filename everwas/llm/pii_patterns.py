@@ -26,7 +26,7 @@ class NamePool(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = (
-    r"(?=[\w-]++[\"']? {0,3}[:=])(?i:[\w-]{0,30}(?:key|secret|token|password|passwd))[\"']? {0,3}[:=] {0,3}[\"']?|Bearer "
+    r"(?=[\w-]{3,40}+[\"']? {0,3}[:=])(?i:[\w-]{0,30}(?:key|secret|token|password|passwd))[\"']? {0,3}[:=] {0,3}[\"']?|Bearer "
 )
 
 # Where two match at the same place, the earlier one wins.
