@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # What a page's own markup says about a block.
@@ -35,6 +35,17 @@ _STATE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Whatever is left open runs to the end of the page, so that no broken markup is scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*+>|\Z)
+      | <(?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
+      | <[!?/][^>]*+(?:>|\Z)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}+;?")
+
 
 class Block(NamedTuple):
     """`container_words` counts the unlinked words of all blocks in the same division, section or cell."""
@@ -63,14 +74,24 @@ class _Context(NamedTuple):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.feed(html or "")
-    reader.close()
+    html, position = html or "", 0
+    for markup in _MARKUP.finditer(html):
+        reader.text(html[position : markup.start()])
+        position = markup.end()
+        if tag := (markup["tag"] or "").lower():
+            if not markup["end"]:
+                found = _ATTRIBUTE.findall(markup["attributes"])
+                reader.start(tag, {name.lower(): "".join(value) for name, *value in found})
+            if markup["end"] or markup["attributes"].endswith("/") and tag != "a":
+                reader.end(tag)
+    reader.text(html[position:])
     return reader.blocks()
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Keeps the stack of open elements and gathers the text between block boundaries."""
+
     def __init__(self):
-        super().__init__()
         self._open, self._open_tags = [_Context()], Counter()
         self._text, self._link_text, self._found = [], [], []
         self._container_words = [0]
@@ -83,21 +104,21 @@ class _BlockReader(HTMLParser):
             for text, words, link_words, context in self._found
         ]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br" and not self._after_break:
-            self.handle_data(" ")
+            self.text(" ")
             self._after_break = True
         elif tag not in _INLINE and tag not in _UNSHOWN and not self._open[-1].hidden:
             self._end_block()
             if self._open[-1].block == "p" and tag not in _VOID:
-                self.handle_endtag("p")
+                self.end("p")
         if self._open[-1].block in _SIBLINGS.get(tag, ()):
-            self.handle_endtag(self._open[-1].block)
+            self.end(self._open[-1].block)
         if tag not in _VOID:
-            self._open.append(self._enter(tag, dict(attrs)))
+            self._open.append(self._enter(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         while self._open_tags[tag]:
             closing = self._open[-1]
             if closing.tag == closing.block and not closing.hidden:
@@ -106,17 +127,18 @@ class _BlockReader(HTMLParser):
             if closing.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
+    def text(self, data: str) -> None:
+        if data and not self._open[-1].hidden:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
             self._text.append(data)
             self._after_break &= data.isspace()
             if self._open[-1].linked:
                 self._link_text.append(data)
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> _Context:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> _Context:
         outer, names = self._open[-1], _name_words(attributes)
         hidden = outer.hidden or tag in _UNSHOWN or "hidden" in attributes
-        hidden = hidden or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))
+        hidden = hidden or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
         if tag in _INLINE or hidden:
             linked = outer.linked or tag == "a" and "href" in attributes
             return outer._replace(tag=tag, block=outer.block if tag in _INLINE else tag, linked=linked, hidden=hidden)
@@ -136,10 +158,10 @@ class _BlockReader(HTMLParser):
         self._text, self._link_text, self._after_break = [], [], False
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     found = set()
     for attribute in ("class", "id", "role", "itemprop"):
-        for name in (attributes.get(attribute) or "").split():
+        for name in attributes.get(attribute, "").split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             if words.isdisjoint(_STATE_WORDS):
                 found |= words
