@@ -19,15 +19,11 @@ class Split:
 
 
 def learn_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int = 6, min_leaf: int = 2) -> Tree:
-    """Split by least Gini impurity. Ties go to the earlier feature, and an even or empty leaf says false."""
-    splits = [
-        (impurity, place, name, threshold)
-        for place, (name, values) in enumerate(features.items())
-        for impurity, threshold in _cuts(values, labels, min_leaf)
-    ]
-    if not depth or not splits or labels.all() or not labels.any():
+    """Split by gain ratio, as C4.5 does. Ties go to the earlier feature, and an even or empty leaf says false."""
+    cuts = [(*cut, name) for name, values in features.items() if (cut := _best_cut(values, labels, min_leaf))]
+    if not depth or not cuts:
         return bool(2 * labels.sum() > len(labels))
-    _, _, name, threshold = min(splits)
+    _, threshold, name = max(cuts, key=lambda cut: cut[0])
     low, high = (
         learn_tree({key: values[side] for key, values in features.items()}, labels[side], depth - 1, min_leaf)
         for side in (features[name] <= threshold, features[name] > threshold)
@@ -42,11 +38,21 @@ def classify(tree: Tree, features: Mapping[str, Column]) -> Column:
     return F.when(features[tree.feature] <= tree.threshold, low).otherwise(high)
 
 
-def _cuts(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> list[tuple[float, float]]:
-    """The impurity and threshold of each cut that leaves enough rows on both sides."""
+def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float] | None:
+    """The gain ratio and threshold of a feature's best cut, if it gains more bits than naming the threshold takes."""
     levels, level = np.unique(values, return_inverse=True)
     rows, hits = np.bincount(level).cumsum()[:-1], np.bincount(level, labels).cumsum()[:-1]
-    other_rows, other_hits = len(labels) - rows, labels.sum() - hits
-    impurities = hits * (1 - hits / rows) + other_hits * (1 - other_hits / other_rows)
-    allowed = np.minimum(rows, other_rows) >= min_leaf
-    return list(zip(impurities[allowed].round(9).tolist(), ((levels[:-1] + levels[1:]) / 2)[allowed].tolist()))
+    allowed = np.flatnonzero(np.minimum(rows, len(labels) - rows) >= min_leaf)
+    if not len(allowed):
+        return None
+    remaining = _bits(hits, rows) + _bits(labels.sum() - hits, len(labels) - rows)
+    best = allowed[remaining[allowed].argmin()]
+    gain = _bits(labels.sum(), len(labels)) - remaining[best] - np.log2(len(allowed))
+    if gain <= 1:
+        return None
+    return float(gain / _bits(rows[best], len(labels))), float(levels[best] + levels[best + 1]) / 2
+
+
+def _bits(hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The bits that it takes to say which of so many rows are hits."""
+    return -sum(count * np.log2(np.maximum(count, 1) / rows) for count in (hits, rows - hits))

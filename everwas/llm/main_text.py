@@ -18,7 +18,7 @@ from everwas.llm.decision_tree import Tree, classify, learn_tree
 from everwas.llm.frames import bind, ratio, unused_name
 from everwas.llm.html_blocks import ARTICLE, FURNITURE, Block, text_blocks
 
-_BLOCKS = "array<struct<text: string, words: int, link_words: int, container_words: int, heading: boolean, region: string>>"
+_FIELDS = "text string, words int, link_words int, container_words int, heading boolean, region string"
 _BLOCK = pa.struct(zip(Block._fields, (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.string())))
 
 
@@ -41,12 +41,13 @@ def train_block_classifier(labelled: DataFrame, max_labelled: int = 20_000) -> T
 
     examples = pages.select(F.inline(_for_each_block(F.col("blocks"), example)))
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_labelled).toArrow()
-    return learn_tree({name: sample[name].to_numpy() for name in sample.column_names[1:]}, np.array(sample["main"], bool))
+    features = {name: sample[name].to_numpy() for name in sample.column_names[1:]}
+    return learn_tree(features, np.array(sample["main"], bool))
 
 
 def with_blocks(pages: DataFrame, name: str = "blocks") -> DataFrame:
     """Add the array of each page's text blocks."""
-    return pages.withColumn(name, blockwise(_parse, F.col("html"), _BLOCKS))
+    return pages.withColumn(name, blockwise(_parse, F.col("html"), f"array<struct<{_FIELDS}>>"))
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
