@@ -35,7 +35,9 @@ def blocks_by_key(batches: Iterable[pa.RecordBatch], key: str, limit: int = BLOC
         yield pa.concat_batches(held)
 
 
-def blockwise(function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int = BLOCK_BYTES) -> Column:
+def blockwise(
+    function: Callable[[pa.Array], pa.Array], values: Column, result: str, limit: int = BLOCK_BYTES
+) -> Column:
     """Apply a function from an Arrow array to an equally long one of the type `result`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -130,7 +130,7 @@ def _drain(queue: RankQueue, vocabulary: Vocabulary, tokens: np.ndarray, fences:
             first = np.arange(len(left)) - _place_in_run(np.diff(fences.searchsorted(left)) == 0)
             earlier = urgent.cumsum() - urgent
             now = earlier == earlier[first]
-            left, right, beyond, leftward, rightward = (part[now] for part in (left, right, beyond, leftward, rightward))
+            left, right, beyond, leftward, rightward = left[now], right[now], beyond[now], leftward[now], rightward[now]
             queue.push(rank, waiting)
 
         tokens[left], tokens[right], after[left], before[beyond] = rank, NO_TOKEN, beyond, left

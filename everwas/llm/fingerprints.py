@@ -93,5 +93,8 @@ def _shared(one: Column, other: Column) -> Column:
 
 def _last_at_most(ascending: Column, size: int, value: Column) -> Column:
     """The place of the last element that is at most the value, by binary search."""
-    steps = F.array(*(F.lit(2**bit) for bit in reversed(range(size.bit_length()))))
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at))
+
+    def advanced(place: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, place + step) <= value, place + step).otherwise(place)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advanced)

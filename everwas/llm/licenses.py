@@ -65,7 +65,8 @@ def _passages(text: Column, scan: LicenseScan) -> Column:
 def _term_frequencies(passage: Column) -> Column:
     """Each distinct word and pair of words as `term`, with the damped number of its uses as `frequency`."""
     plain = F.regexp_replace(F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
-    words = F.regexp_extract_all(F.regexp_replace(plain, r"(\b|(?<=gpl))v\.? ?(?=\d)", " version "), F.lit(r"\p{L}+|\d+"), 0)
+    spelt_out = F.regexp_replace(plain, r"(\b|(?<=gpl))v\.? ?(?=\d)", " version ")
+    words = F.regexp_extract_all(spelt_out, F.lit(r"\p{L}+|\d+"), 0)
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
@@ -88,8 +89,8 @@ def _term_frequencies(passage: Column) -> Column:
 def _template_index(spark: SparkSession, scan: LicenseScan) -> DataFrame:
     """Per term: its inverse frequency among the licences, and its weight in the unit vector of each template."""
     licenses, wordings = zip(*scan.templates)
-    templates = spark.createDataFrame(pa.table({"template": range(len(licenses)), "license": licenses, "text": wordings}))
-    terms = templates.select("template", "license", F.inline(_term_frequencies(F.col("text"))))
+    templates = pa.table({"template": range(len(licenses)), "license": licenses, "text": wordings})
+    terms = spark.createDataFrame(templates).select("template", "license", F.inline(_term_frequencies(F.col("text"))))
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = terms.withColumn("idf", _idf(holders, scan)).withColumn("weight", F.col("frequency") * F.col("idf"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
@@ -109,7 +110,8 @@ def _best_matches(passages: DataFrame, scan: LicenseScan) -> DataFrame:
     # A posting without a template gives the passage's product with itself.
     itself = F.expr("array(struct(bigint(NULL) AS template, string(NULL) AS license, own AS weight))")
     postings = terms.select("digest", "own", F.inline(F.coalesce(F.concat("postings", itself), itself)))
-    products = postings.groupBy("digest", "template", "license").agg(F.round(F.expr("sum(own * weight)"), 9).alias("product"))
+    product = F.expr("round(sum(own * weight), 9) AS product")
+    products = postings.groupBy("digest", "template", "license").agg(product)
     best = products.groupBy("digest").agg(
         F.expr("min(struct(-product AS negated, license)) FILTER (WHERE template IS NOT NULL)").alias("best"),
         F.expr("sqrt(max(product) FILTER (WHERE template IS NULL))").alias("length"),

@@ -53,7 +53,8 @@ def _name_parts(text: Column) -> Column:
         def part(word: Column, place: Column) -> Column:
             known = gender(F.array(word), patterns.names_of("female"), patterns.names_of("male"))
             given = F.coalesce(gender(words, patterns.FEMALE_TITLES, patterns.MALE_TITLES), known, F.lit("given"))
-            return F.struct(word.alias("word"), F.when(place < F.size(names) - 1, given).otherwise("surname").alias("kind"))
+            kind = F.when(place < F.size(names) - 1, given).otherwise("surname")
+            return F.struct(word.alias("word"), kind.alias("kind"))
 
         return F.transform(names, part)
 
@@ -69,7 +70,8 @@ def _replace(text: Column, names: Column, key: str) -> Column:
     def rewritten(mentions: Column, entities: Column, surrogates: Column) -> Column:
         def spelt(mention: Column) -> Column:
             surrogate = F.get(surrogates, (F.array_position(entities, mention["entity"]) - 1).cast("int"))
-            return F.when(mention["kind"].isNull(), mention["body"]).otherwise(bind(surrogate, lambda s: _spelt(mention, s)))
+            replacement = bind(surrogate, lambda surrogate: _spelt(mention, surrogate))
+            return F.when(mention["kind"].isNull(), mention["body"]).otherwise(replacement)
 
         new_text = _interleaved(F.split(text, pattern), F.transform(mentions, spelt))
         return _result(new_text, F.size(entities), F.filter(mentions["kind"], lambda kind: kind.isNotNull()))
@@ -78,7 +80,8 @@ def _replace(text: Column, names: Column, key: str) -> Column:
         entities = F.array_distinct(F.filter(mentions["entity"], lambda entity: entity.isNotNull()))
         return bind(entities, lambda found: bind(_assign(found, key), lambda drawn: rewritten(mentions, found, drawn)))
 
-    return bind(F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: _mention(match, names)), with_mentions)
+    matches = F.regexp_extract_all(text, pattern, 0)
+    return bind(F.transform(matches, lambda match: _mention(match, names)), with_mentions)
 
 
 def _mention(match: Column, names: Column) -> Column:
@@ -113,13 +116,13 @@ def _assign(entities: Column, key: str) -> Column:
     def take_next(taken: Column, entity: Column) -> Column:
         kind, symbols = entity[0], F.slice(entity, 2, F.size(entity))
 
-        def if_free(attempt: Column) -> Column:
+        def first_free(found: Column, attempt: Column) -> Column:
             drawn = F.array_join(candidate(key, kind, symbols, attempt), " ")
-            return bind(drawn, lambda drawn: F.when(~F.array_contains(taken, drawn), drawn))
+            return F.coalesce(found, bind(drawn, lambda drawn: F.when(~F.array_contains(taken, drawn), drawn)))
 
-        attempts = F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1))
-        free = F.aggregate(attempts, F.lit(None).cast("string"), lambda found, attempt: F.coalesce(found, if_free(attempt)))
-        return F.array_append(taken, F.coalesce(free, F.format_string("[%s-%d]", kind, F.size(taken) - F.size(entities))))
+        free = F.aggregate(F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)), F.lit(None).cast("string"), first_free)
+        last_resort = F.format_string("[%s-%d]", kind, F.size(taken) - F.size(entities))
+        return F.array_append(taken, F.coalesce(free, last_resort))
 
     originals = F.transform(entities, lambda entity: F.regexp_replace(entity, r"^\S+ ", ""))
     taken = F.aggregate(F.transform(entities, lambda entity: F.split(entity, " ")), originals, take_next)
@@ -134,8 +137,9 @@ def _spelt(mention: Column, surrogate: Column) -> Column:
         return F.when(old == F.lower(old), new).otherwise(F.upper(new))
 
     symbols = F.zip_with(F.regexp_extract_all(body, _symbol(kind), 0), F.split(surrogate, " "), cased)
-    new_body = F.when(kind.isin(NAME_KINDS) | surrogate.startswith("["), surrogate)
-    return F.concat(mention["lead"], new_body.otherwise(_interleaved(F.split(body, _symbol(kind)), symbols)), mention["tail"])
+    is_whole = kind.isin(NAME_KINDS) | surrogate.startswith("[")
+    new_body = F.when(is_whole, surrogate).otherwise(_interleaved(F.split(body, _symbol(kind)), symbols))
+    return F.concat(mention["lead"], new_body, mention["tail"])
 
 
 def _interleaved(gaps: Column, parts: Column) -> Column:

@@ -26,12 +26,13 @@ class NamePool(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = (
-    r"(?=[\w-]{3,40}+[\"']? {0,3}[:=])(?i:[\w-]{0,30}(?:key|secret|token|password|passwd))[\"']? {0,3}[:=] {0,3}[\"']?|Bearer "
+    r"(?=[\w-]{3,40}+[\"']? {0,3}[:=])(?i:[\w-]{0,30}(?:key|secret|token|password|passwd))"
+    r"[\"']? {0,3}[:=] {0,3}[\"']?|Bearer "
 )
 
 # Where two match at the same place, the earlier one wins.
 IDENTIFIERS = (
-    Identifier("email", r"(?<![._%+-]{2})[\p{L}\p{N}._%+-]{1,256}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}", tail=r"\p{L}{2,24}"),
+    Identifier("email", r"[\p{L}\p{N}._%+-]{1,256}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}", tail=r"\p{L}{2,24}"),
     Identifier("hex_secret", r"\p{XDigit}{16,}+(?![\w/+-])", lead=_SECRET_LABEL),
     Identifier("secret", r"(?=[\w/+.-]{0,64}\d)[\w/+.-]{7,}\w|(?<=[\"'])[^\s\"']{6,}+(?![^\"'])", lead=_SECRET_LABEL),
     Identifier("secret", r"(?=[\w-]{0,64}[\dA-Z])[\w-]{16,}+", lead=r"AKIA|AIza|gh[opsru]_|[sp]k_live_|sk-|xox[abp]-"),

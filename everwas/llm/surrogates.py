@@ -37,13 +37,13 @@ def _draw(*parts: Column) -> Column:
 
 
 def _name(tweak: Column, kind: Column, name: Column, attempt: Column) -> Column:
-    pools = (F.when((kind == pool.kind) & name.rlike(pool.shape), F.split(F.lit(pool.names), " ")) for pool in NAME_POOLS)
+    pools = (F.when((kind == pool.kind) & name.rlike(pool.shape), pool.names) for pool in NAME_POOLS)
     parts = F.sequence(F.lit(0), (attempt / _ATTEMPTS_PER_PART).cast("int"))
 
     def from_pool(pool: Column) -> Column:
         return F.transform(parts, lambda part: F.get(pool, (_draw(tweak, name, part) % F.size(pool)).cast("int")))
 
-    return F.array_join(bind(F.coalesce(*pools), from_pool), "-")
+    return F.array_join(bind(F.split(F.coalesce(*pools), " "), from_pool), "-")
 
 
 def _permuted(tweak: Column, kind: Column, symbols: Column) -> Column:
