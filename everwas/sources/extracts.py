@@ -2,10 +2,12 @@
 
 An extract is named `<table>/<environment>/<yyyyMMddTHHmmss>_<number>.<suffix>` under a root folder,
 and its lineage comes from that name. It is either a file at that path or, if a Spark job wrote it in
-parts, a folder `extract=_<name>` of files, with the name URL-encoded and `~` in place of `%`.
+parts, a folder `extract=_<name>` of files, with the name URL-encoded and `~` in place of `%`. Archived
+lines that no such file could give back unchanged are restored as JSON in the folder `extract=escaped`.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,8 @@ LINE = "line_text"
 REASON = "reason"
 
 _PARTS = "extract=_"
+_ESCAPED = "extract=escaped"
+_LONGEST_FOLDER_NAME = 200
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -65,34 +69,54 @@ class ExtractFormat:
 
 
 def read_extracts(spark: SparkSession, root: str, form: ExtractFormat, streaming: bool = False) -> DataFrame:
-    """All extracts under `root`: `file_path`, the extract's name, and its `line_text` or its typed fields."""
+    """All extracts under `root`: `file_path`, the extract's name, and its `line_text` or its typed fields.
+
+    An environment may have any name. Other names that start with a dot or underscore are writers' own files.
+    """
     reader = files.folder_reader(spark, streaming)
+    folders = f"{files.literally(root.rstrip('/'))}{{,/{files.literally(form.spec.table)}/[._]*}}"
     if form.is_text:
-        content = reader.schema(f"{LINE} string").text(root, lineSep=form.line_end)
+        content = reader.schema(f"{LINE} string").text(folders, lineSep=form.line_end)
     else:
         # Half of a binary file cannot be read at all, so unfinished ones are left until they have their name.
-        content = reader.schema(form.fields).option("pathGlobFilter", f"*.{form.suffix}").load(root, form.suffix)
+        content = reader.schema(form.fields).option("pathGlobFilter", f"*.{form.suffix}").load(folders, form.suffix)
     location = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(location, "/", -2), "/", 1)
     of_parts = F.url_decode(F.replace(folder, F.lit("~"), F.lit("%")))
     of_file = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    name = F.when(location.contains(f"/{_PARTS}"), F.substr(of_parts, F.lit(len(_PARTS) + 1)))
-    return content.select(name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1))).alias(PATH), "*")
+    name = F.when(folder.startswith(_PARTS), F.substr(of_parts, F.lit(len(_PARTS) + 1)))
+    name = name.otherwise(F.substr(of_file, F.lit(len(prefix) + 1)))
+    if not form.is_text:
+        return content.select(name.alias(PATH), "*")
+
+    escaped = F.from_json(LINE, f"{PATH} string, {LINE} string")
+    # A file with other line ends than declared comes as one line. What follows its header must not go with it.
+    lines = (
+        F.when(folder == _ESCAPED, F.array(escaped[LINE]))
+        .when(_is_header(form), F.split(LINE, r"\r\n?+(?!\z)|\n", 2))
+        .otherwise(F.array(LINE))
+    )
+    path = F.when(folder == _ESCAPED, escaped[PATH]).otherwise(name)
+    return content.select(path.alias(PATH), lines.alias(LINE)).withColumn(LINE, F.explode_outer(LINE))
+
 
+def write_lines(lines: DataFrame, root: str, form: ExtractFormat, within: Sequence[str] = ()) -> None:
+    """Write archived lines back out as text extracts in a new folder, each in as many parts as it takes.
 
-def write_lines(lines: DataFrame, root: str, form: ExtractFormat) -> None:
-    """Write archived lines back out as text extracts in a new folder, each in as many parts as it takes."""
-    would_split = F.col(LINE).contains(form.line_end) if form.line_end else F.col(LINE).rlike(r"[\r\n]")
-    complaint = F.concat(F.lit("a line holds a line break in "), F.col(PATH))
+    The values of the columns `within` name folders above the extracts.
+    """
+    folder = F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~")))
+    # Readers drop a byte order mark from the start of a file, and any line may come to stand there.
+    fragile = rf"\A{_BYTE_ORDER_MARK}|[\r\n{re.escape(form.line_end or '')}]"
+    is_plain = (F.length(folder) <= _LONGEST_FOLDER_NAME) & ~F.col(LINE).rlike(fragile)
     named = lines.select(
-        F.concat(F.lit("_"), F.replace(F.url_encode(PATH), F.lit("%"), F.lit("~"))).alias("extract"),
-        F.when(would_split, F.raise_error(complaint)).otherwise(F.col(LINE)).alias(LINE),
+        *within,
+        F.when(is_plain, folder).otherwise(_ESCAPED.partition("=")[2]).alias("extract"),
+        F.when(is_plain, F.col(LINE)).otherwise(F.to_json(F.struct(PATH, LINE))).alias(LINE),
     )
     gathered = named if is_small(named) else named.hint("rebalance", "extract")
-    # Readers drop a byte order mark from the start of a file, so such a line should not open a part.
-    ordered = gathered.sortWithinPartitions("extract", F.col(LINE).startswith(_BYTE_ORDER_MARK))
-    ordered.write.partitionBy("extract").text(root, lineSep=form.line_end)
+    gathered.write.partitionBy(*within, "extract").text(root, lineSep=form.line_end)
 
 
 def to_landing(content: DataFrame, form: ExtractFormat, extract_run: str) -> tuple[DataFrame, DataFrame]:
@@ -112,6 +136,10 @@ def to_landing(content: DataFrame, form: ExtractFormat, extract_run: str) -> tup
     return accepted, rejected.toDF(PATH, LINE, REASON, c.EXTRACT_RUN)
 
 
+def _is_header(form: ExtractFormat) -> Column:
+    return F.col(LINE).startswith(T.StructType.fromDDL(form.fields)[0].name + form.delimiter)
+
+
 def _parsed_lines(lines: DataFrame, form: ExtractFormat, fields: T.StructType, lineage: list[Column]) -> DataFrame:
     texts = {name: f"_text_{index}" for index, name in enumerate(fields.names)}
     delimiter = re.escape(form.delimiter)
@@ -127,7 +155,7 @@ def _parsed_lines(lines: DataFrame, form: ExtractFormat, fields: T.StructType, l
         .when(misspelt | out_of_range, "bad_value")
     )
     return (
-        lines.where(~F.col(LINE).startswith(fields[0].name + form.delimiter))
+        lines.where(~_is_header(form))
         .select(*lineage, F.col(LINE).alias("_line"), F.split(LINE, delimiter).alias("_fields"))
         .selectExpr("*", *[f"nullif(get(_fields, {index}), '') AS {text}" for index, text in enumerate(texts.values())])
         .withColumns({field.name: F.col(texts[field.name]).try_cast(field.dataType) for field in fields})

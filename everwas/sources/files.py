@@ -1,5 +1,10 @@
 """Reading, listing and moving folders, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,6 +16,11 @@ def folder_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | Dat
     return reader.option("recursiveFileLookup", True)
 
 
+def literally(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, resolved = resolve(spark, path)
     return system.exists(resolved)
@@ -34,13 +44,27 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     system, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def adding_to(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new folder beside `target` to write to. When the block ends, its data files move over and it is removed."""
+    own_folder = f"{target}-adding-{uuid4().hex}"
+    system, path = resolve(spark, own_folder)
+    try:
+        yield own_folder
+        for entry in system.listStatus(path):
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                move(spark, f"{own_folder}/{name}", f"{target}/{name}")
+    finally:
+        system.delete(path, True)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

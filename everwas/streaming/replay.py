@@ -13,18 +13,18 @@ from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import scratch_path
 from everwas.sources import files
-from everwas.sources.extracts import ExtractFormat, write_lines
+from everwas.sources.extracts import PATH, ExtractFormat, write_lines
 from everwas.streaming.job import StreamingJob, read_landed_stream
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Folders that wait to be moved into an inbox, in groups that arrive together."""
+    """Folders that wait to be moved into an inbox, one by one."""
 
     spark: SparkSession
     root: str
     schema: StructType
-    waiting: list[list[str]]
+    waiting: list[str]
 
     @classmethod
     def of_rows(cls, rows: DataFrame, delivery: Column) -> Self:
@@ -33,15 +33,15 @@ class Deliveries:
         # Hexadecimal is safe in any path and sorts like the text it encodes.
         name = F.concat_ws("", F.lit("x"), F.hex(delivery.cast("string")))
         rows.withColumn("delivery", name).write.partitionBy("delivery").parquet(f"{root}/waiting")
-        return cls(spark, root, rows.schema, [[folder] for folder in files.subfolders(spark, f"{root}/waiting")])
+        return cls(spark, root, rows.schema, files.subfolders(spark, f"{root}/waiting"))
 
     @classmethod
     def of_lines(cls, lines: DataFrame, form: ExtractFormat, count: int) -> Self:
         """The text extracts that the archived lines make up, dealt into at most `count` deliveries."""
         spark, root = lines.sparkSession, scratch_path(lines.sparkSession, "replay")
-        write_lines(lines, f"{root}/waiting", form)
-        extracts = files.subfolders(spark, f"{root}/waiting")
-        return cls(spark, root, lines.schema, [extracts[first::count] for first in range(min(count, len(extracts)))])
+        dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(PATH), F.lit(count)))
+        write_lines(dealt, f"{root}/waiting", form, within=["delivery"])
+        return cls(spark, root, lines.schema, files.subfolders(spark, f"{root}/waiting"))
 
     def __post_init__(self):
         files.make_folder(self.spark, self.inbox)
@@ -63,8 +63,8 @@ class Deliveries:
         """Move the next delivery into the inbox, and say whether there was one."""
         if not self.waiting:
             return False
-        for folder in self.waiting.pop(0):
-            files.move(self.spark, f"{self.root}/waiting/{folder}", f"{self.inbox}/{folder}")
+        folder = self.waiting.pop(0)
+        files.move(self.spark, f"{self.root}/waiting/{folder}", f"{self.inbox}/{folder}")
         return True
 
 
