@@ -11,6 +11,7 @@ from everwas.errors import (
     SchemaMismatchError,
 )
 from everwas.jobs.load import Load, LoadResult, create_history, load_tables, run_load
+from everwas.jobs.storage import all_versions
 from everwas.operators.deletes import DeleteLogs, collect_deletes, deleted_keys
 from everwas.operators.merge import merge_history
 from everwas.session import build_session
@@ -35,6 +36,7 @@ __all__ = [
     "SchemaMismatchError",
     "TableFolder",
     "Warehouse",
+    "all_versions",
     "build_session",
     "collect_deletes",
     "create_history",

@@ -11,7 +11,7 @@ The file describes a warehouse whose tables are in the session's catalog:
 
     [tables.ticket]
     primary_key = ["ticket_key"]
-    buckets = 512               # Optional, like token, add_columns and ignore_case.
+    buckets = 512               # Optional, like token, archive_closed, add_columns and ignore_case.
 
 A table that fails doesn't hold up the others. Each command prints its outcomes as JSON lines and exits
 with 1 if any table needs attention.
@@ -32,21 +32,23 @@ from pyspark.sql import DataFrame
 from everwas.errors import HistoryError
 from everwas.jobs import maintenance
 from everwas.jobs.backlog import load_backlog
+from everwas.jobs.full_extract import FullExtractLoad
 from everwas.jobs.load import EMPTY, PUBLISHED, Load, LoadResult, create_history
 from everwas.jobs.preflight import load_preflight
 from everwas.jobs.quarantine import load_with_quarantine
+from everwas.jobs.storage import all_versions
 from everwas.operators.collation import collect_collated_deletes
 from everwas.operators.deletes import DeleteLogs, deletes_by_table
 from everwas.operators.integrity import validate_history
 from everwas.plans.scratch import work_area
 from everwas.session import build_session, concurrently
-from everwas.sources.tables import read_delete_logs, read_history
+from everwas.sources.tables import read_delete_logs
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 
 DONE = "done"
 _GOOD_OUTCOMES = {PUBLISHED, EMPTY, DONE, "ready", "sound"}
-_APPLY_DELETES = {"load", "backlog", "quarantine", "deletes"}
+_APPLY_DELETES = {"load", "full", "backlog", "quarantine", "deletes"}
 
 
 def configured_load(warehouse: Warehouse, table: str, settings: Mapping) -> Load:
@@ -84,6 +86,11 @@ def _load(load: Load, run: Run, _: Namespace) -> list[dict]:
     return [_described(load.attempt(run))]
 
 
+def _full(load: Load, run: Run, _: Namespace) -> list[dict]:
+    """Load a full extract that has landed, and close the records that it lacks."""
+    return [_described(FullExtractLoad(**vars(load)).attempt(run))]
+
+
 def _backlog(load: Load, run: Run, _: Namespace) -> list[dict]:
     """Load what has landed one extract run at a time."""
     return [_described(result) for result in load_backlog(load, lambda _: run.sibling())] or [{"outcome": EMPTY}]
@@ -109,7 +116,7 @@ def _archive(load: Load, run: Run, arguments: Namespace) -> list[dict]:
 
 def _validate(load: Load, run: Run, _: Namespace) -> list[dict]:
     """Count the rows of a history that break each rule."""
-    findings = validate_history(read_history(load.warehouse, load.spec), load.spec)
+    findings = validate_history(all_versions(load.warehouse, load.spec), load.spec)
     broken = dict(findings.groupBy("rule").sum("bad_rows").collect())
     return [{"outcome": "damaged" if broken else "sound", **broken}]
 
@@ -118,6 +125,7 @@ COMMANDS = {
     "create": _create,
     "preflight": _preflight,
     "load": _load,
+    "full": _full,
     "backlog": _backlog,
     "quarantine": _quarantine,
     "deletes": _deletes,

@@ -1,17 +1,44 @@
 """Catching up after an outage without losing the versions in between."""
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas import columns as c
 from everwas.errors import CheckFailedError
 from everwas.jobs.load import PUBLISHED, Load, LoadResult, consume_batch, publish_history
-from everwas.sources.tables import read_landing
-from everwas.spec import Run
+from everwas.plans.scratch import park, work_area
+from everwas.spec import HistorySpec, Layout, Run
 
-PUBLISHED_EXTRACTS = "everwas.backlog.published"
+# The number of loads that backlogs have published to a history. Progress rows up to it count as done.
+PUBLISHED_LOADS = "everwas.backlog.loads"
+_LOAD_NUMBER = "load_number"
+
+
+@dataclass(frozen=True)
+class ExtractRun:
+    """The landed rows of one extract run. The `digest` changes if the run is landed anew with other rows."""
+
+    rows: DataFrame
+    landed_rows: int
+    digest: str
+
+
+def extract_runs(batch: DataFrame, spec: HistorySpec) -> Iterator[ExtractRun]:
+    """The batch by extract run, ids ascending. It is stored once by run, so that each load reads only its own."""
+    by_run = park(batch.withColumn("_folder", F.xxhash64(c.EXTRACT_RUN)), partition_by="_folder")
+    content = F.sum(F.xxhash64(*spec.key, spec.token, c.FILE_TIME, c.EXTRACT_RUN).cast("decimal(38,0)"))
+    runs = by_run.groupBy(c.EXTRACT_RUN, "_folder").agg(F.count("*"), content.cast("string")).orderBy(c.EXTRACT_RUN)
+    for name, folder, landed_rows, digest in runs.toLocalIterator():
+        own = by_run.where((F.col("_folder") == folder) & F.col(c.EXTRACT_RUN).eqNullSafe(name))
+        yield ExtractRun(own.drop("_folder"), landed_rows, digest)
+
+
+def progress_table(spec: HistorySpec) -> str:
+    """The extract runs that an unfinished backlog has loaded."""
+    return f"{spec.table}_backlog"
 
 
 def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) -> list[LoadResult]:
@@ -21,32 +48,30 @@ def load_backlog(load: Load, new_run: Callable[[int], Run] = lambda _: Run()) ->
     `new_run` gives the run for the n-th extract, from 0. The first failed check ends the job and is
     its last result; the landing table is emptied only when every extract is in.
 
-    Each published history notes the extracts it holds, with a digest of their rows, so a restart skips
-    exactly those and not one that has been landed anew.
+    Each extract is entered in a progress table under the number of the load that publishes it, so a restart
+    skips exactly the published ones and not one that has been landed anew.
     """
-    warehouse, spec = load.warehouse, load.spec
+    warehouse, spec, progress = load.warehouse, load.spec, progress_table(load.spec)
     load.start()
-    landing = read_landing(warehouse, spec)
-    files = landing.inputFiles()
-    digest = F.sum(F.xxhash64(*spec.key, spec.token, c.FILE_TIME).cast("decimal(28,0)")).cast("string")
-    per_extract = landing.groupBy(c.EXTRACT_RUN).agg(F.count("*"), digest).orderBy(c.EXTRACT_RUN)
-    extracts = [list(row) for row in per_extract.collect()]
-    noted = json.loads(warehouse.notes(spec.history_table).get(PUBLISHED_EXTRACTS, "[]"))
-    published = [extract for extract in extracts if extract in noted]
-
+    landed = load.landed()
+    loads = int(warehouse.notes(spec.history_table).get(PUBLISHED_LOADS, 0))
     results = []
-    for number, extract in enumerate(extracts):
-        if extract in published:
-            continue
-        extract_run, landed_rows, _ = extract
-        run = new_run(number)
-        published.append(extract)
-        batch = landing.where(F.col(c.EXTRACT_RUN).eqNullSafe(extract_run))
-        try:
-            load.prepare(batch, run, notes={PUBLISHED_EXTRACTS: json.dumps(published)})
-        except CheckFailedError as error:
-            return [*results, LoadResult(spec, run, error.outcome, landed_rows, error)]
-        publish_history(warehouse, spec)
-        results.append(LoadResult(spec, run, PUBLISHED, landed_rows))
-    consume_batch(warehouse, spec, files)
+    with work_area(warehouse.spark):
+        resumed = warehouse.exists(progress)
+        done = park(warehouse.read(progress).where(F.col(_LOAD_NUMBER) <= loads)) if resumed else None
+        for number, extract in enumerate(extract_runs(landed.rows, spec)):
+            if resumed and not done.where(F.col("digest") == extract.digest).isEmpty():
+                continue
+            run, loads = new_run(number), loads + 1
+            try:
+                load.prepare(extract.rows, run, notes={PUBLISHED_LOADS: str(loads)})
+            except CheckFailedError as error:
+                return [*results, LoadResult(spec, run, error.outcome, extract.landed_rows, error)]
+            entry = warehouse.spark.sql(f"SELECT ? AS digest, {loads} AS {_LOAD_NUMBER}", args=[extract.digest])
+            warehouse.ensure(progress, entry.schema, Layout(partition_by=[_LOAD_NUMBER]))
+            warehouse.write_partition(progress, _LOAD_NUMBER, loads, entry)
+            publish_history(warehouse, spec)
+            results.append(LoadResult(spec, run, PUBLISHED, extract.landed_rows))
+    consume_batch(warehouse, landed)
+    warehouse.drop(progress)
     return results

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -14,15 +14,17 @@ from everwas.errors import CountMismatchError, DuplicateKeyError, HistoryError
 from everwas.functions.values import total
 from everwas.functions.versions import is_current
 from everwas.jobs.preflight import require_loadable
+from everwas.jobs.storage import StoredHistory
+from everwas.operators.arrivals import latest_per_key
 from everwas.operators.audit import count_load, duplicate_current_keys, not_yet_logged, reconcile_counts
 from everwas.operators.collation import fold_keys, restore_keys
-from everwas.operators.merge import merge_history
+from everwas.operators.merge import merge_live
 from everwas.operators.schema import added_columns, empty_history
-from everwas.plans.scratch import checkpoint, park_if_large, work_area
+from everwas.plans.scratch import park, work_area
 from everwas.session import concurrently, described
-from everwas.sources.tables import read_history, read_landing
-from everwas.sources.warehouse import Notes, Warehouse, partitions_of
-from everwas.spec import HistorySpec, Run, utc_now
+from everwas.sources.tables import as_batch, read_history, read_landing
+from everwas.sources.warehouse import Notes, Snapshot, Warehouse
+from everwas.spec import HistorySpec, Layout, Run, utc_now
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +43,16 @@ class LoadResult:
     error: Exception | None = None
 
 
+@dataclass(frozen=True)
+class Merged:
+    """A staged candidate history, and the fixed inputs that it was merged from and is audited against."""
+
+    batch: DataFrame
+    winners: DataFrame
+    deletes: DataFrame | None
+    candidate: DataFrame
+
+
 @dataclass(frozen=True)
 class Load:
     """How one table is loaded. `run` does a whole load; the other methods are its steps.
@@ -67,45 +79,58 @@ class Load:
     def run(self, run: Run) -> LoadResult:
         """Load everything that has landed. On any error, history and landing table keep their rows.
 
-        With nothing landed it does nothing, even if deletes are waiting; see `apply_pending_deletes`.
+        Rows and deletes that arrive meanwhile are left to the next load. With nothing landed it does
+        nothing, even if deletes are waiting; see `apply_pending_deletes`.
         """
-        self.start()
-        batch = read_landing(self.warehouse, self.spec)
-        files = batch.inputFiles()
-        landed_rows = batch.count()
-        if not landed_rows:
-            self.history_for(batch)
-            return LoadResult(self.spec, run, EMPTY, 0)
-        self.prepare(batch, run)
-        publish_history(self.warehouse, self.spec)
-        consume_batch(self.warehouse, self.spec, files)
-        logger.info("%s: published %d landed rows as batch %s", self.spec.table, landed_rows, run.batch_id)
-        return LoadResult(self.spec, run, PUBLISHED, landed_rows)
+        result = self.attempt(run)
+        if result.error:
+            raise result.error
+        return result
 
     def attempt(self, run: Run) -> LoadResult:
         """Like `run`, but a refusal or failed check is reported in the result instead of raised."""
+        landed = None
         try:
-            return self.run(run)
+            self.start()
+            landed = self.landed()
+            if not landed.count:
+                self.history_for(landed.rows)
+                return LoadResult(self.spec, run, EMPTY, 0)
+            self.prepare(landed.rows, run)
         except HistoryError as error:
             logger.warning("%s: batch %s was not published: %s", self.spec.table, run.batch_id, error)
-            landing = self.spec.landing_table
-            landed_rows = self.warehouse.read(landing).count() if self.warehouse.exists(landing) else None
-            return LoadResult(self.spec, run, error.outcome, landed_rows, error)
+            if not landed and self.warehouse.exists(self.spec.landing_table):
+                landed = self.warehouse.snapshot(self.spec.landing_table)
+            return LoadResult(self.spec, run, error.outcome, landed.count if landed else None, error)
+        publish_history(self.warehouse, self.spec)
+        consume_batch(self.warehouse, landed)
+        logger.info("%s: published %d landed rows as batch %s", self.spec.table, landed.count, run.batch_id)
+        return LoadResult(self.spec, run, PUBLISHED, landed.count)
 
     def start(self) -> DataFrame:
         """Clear up after any earlier run and return the last published history, which must exist."""
         self.warehouse.recover(self.spec.landing_table)
         return recovered_history(self.warehouse, self.spec)
 
-    def history_for(self, batch: DataFrame) -> DataFrame:
+    def landed(self) -> Snapshot:
+        """The rows that have landed so far."""
+        landed = self.warehouse.snapshot(self.spec.landing_table)
+        return replace(landed, rows=as_batch(landed.rows, self.spec))
+
+    def history_for(self, batch: DataFrame, stored: StoredHistory | None = None) -> DataFrame:
         """The stored history, checked against the batch's columns and with `add_columns` widened by new ones."""
         warehouse, spec = self.warehouse, self.spec
-        history = warehouse.read(spec.history_table)
+        stored = stored or StoredHistory(warehouse, spec)
+        history = stored.read()
         if added := added_columns(batch, history, spec, self.add_columns):
             warehouse.add_columns(spec.history_table, added)
-            history = warehouse.read(spec.history_table)
+            history = stored.read()
         return history.select(*empty_history(batch, spec).columns) if self.add_columns else history
 
+    def deleted_keys(self, history: DataFrame, batch: DataFrame) -> DataFrame | None:
+        """The keys to close as deleted when this batch is merged into this history, all in `matched` form."""
+        return None if self.deletes is None else self.matched(self.deletes).select(*self.spec.key)
+
     def archive(self) -> DataFrame | None:
         """The versions that `archive_closed_versions` has moved out of the history, if any."""
         table = self.spec.archive_table
@@ -114,45 +139,50 @@ class Load:
     def prepare(self, batch: DataFrame, run: Run, notes: Notes | None = None, repeated: bool = False) -> None:
         """Stage the merged history, log the counts, then check both. Nothing is published yet.
 
-        Counts are logged before any check fails, so the log also shows the attempts that failed. With
-        `repeated`, the batch id may have logged some or all of its counts before and adds only the rest.
+        The batch must not change meanwhile, as the rows of `landed` or of a stream don't. The deleted keys
+        and the winners are stored first, so merge and audit see the same ones.
         """
-        warehouse, spec = self.warehouse, self.spec
-        history = self.history_for(batch)
+        spark, spec, stored = self.warehouse.spark, self.spec, StoredHistory(self.warehouse, self.spec)
+        history = self.history_for(batch, stored)
         if self.preflight:
             require_loadable(history, spec, run)
-        with work_area(warehouse.spark):
-            deletes = None if self.deletes is None else park_if_large(self.deletes.select(*spec.key))
-            history, batch, deletes, archive = map(self.matched, (history, batch, deletes, self.archive()))
-            with described(warehouse.spark, f"merge into {spec.history_table}"):
-                merged = restore_keys(merge_history(history, batch, deletes, spec, run, archive))
-                candidate = self.matched(warehouse.stage(spec.history_table, merged, spec.layout, notes))
-            with described(warehouse.spark, f"audit {spec.history_table}"):
-                concurrently(
-                    warehouse.spark,
-                    lambda: require_unique_keys(candidate, spec),
-                    lambda: self._account_for(batch, count_load(batch, candidate, deletes, spec, run), run, repeated),
+        with work_area(spark):
+            history, batch, archive = map(self.matched, (history, batch, self.archive()))
+            with described(spark, f"merge into {spec.history_table}"):
+                keys = self.deleted_keys(history, batch)
+                winners, deletes = concurrently(
+                    spark, lambda: park(latest_per_key(batch, spec)), lambda: None if keys is None else park(keys)
                 )
+                live = restore_keys(merge_live(history, batch, deletes, spec, run, archive, winners))
+                candidate = self.matched(stored.stage_live(live, notes))
+            with described(spark, f"audit {spec.history_table}"):
+                self.audit(Merged(batch, winners, deletes, candidate), run, repeated)
+        stored.retire_closed()
+
+    def audit(self, merged: Merged, run: Run, repeated: bool = False) -> None:
+        """Log the counts, and refuse duplicate current keys or files whose rows the stored log doesn't account for.
+
+        Counts are logged before any check fails, so the log also shows the attempts that failed. With
+        `repeated`, the batch id may have logged some or all of its counts before and adds only the rest.
+        """
+
+        def account() -> None:
+            counts = count_load(merged.batch, merged.candidate, merged.deletes, self.spec, run, merged.winners)
+            append_load_log(self.warehouse, counts, self.log_table, run.batch_id if repeated else None)
+            if miscounted := reconcile_counts(merged.batch, self.logged(run), run).take(1):
+                table = self.spec.landing_table
+                raise CountMismatchError(f"rows of {table} are not accounted for, as in {miscounted[0]}")
+
+        concurrently(self.warehouse.spark, lambda: require_unique_keys(merged.candidate, self.spec), account)
 
     def logged(self, run: Run) -> DataFrame:
-        """The run's rows in the audit log."""
-        return self.warehouse.read(self.log_table).where(F.col("batch_id") == run.batch_id)
+        """The run's rows in the audit log, as it is stored now."""
+        return self.warehouse.scan(self.log_table).where(F.col("batch_id") == run.batch_id)
 
     def matched(self, rows: DataFrame | None) -> DataFrame | None:
         """The rows with their keys in the form in which this load compares them."""
         return fold_keys(rows, self.spec) if self.ignore_case and rows is not None else rows
 
-    def _account_for(self, batch: DataFrame, counts: DataFrame, run: Run, repeated: bool) -> None:
-        # Counted first, so that other loads wait for the shared log only while a few rows are written.
-        counts = checkpoint(counts)
-        _, miscounted = concurrently(
-            self.warehouse.spark,
-            lambda: append_load_log(self.warehouse, counts, self.log_table, run.batch_id if repeated else None),
-            lambda: reconcile_counts(batch, counts, run).take(1),
-        )
-        if miscounted:
-            raise CountMismatchError(f"rows of {self.spec.landing_table} are not accounted for, as in {miscounted[0]}")
-
 
 def run_load(
     warehouse: Warehouse,
@@ -205,10 +235,11 @@ def load_report(load: Load, result: LoadResult) -> DataFrame:
     return report
 
 
-def create_history(warehouse: Warehouse, spec: HistorySpec) -> None:
-    """Connect a new table: create its empty history from its landing table. Fails if it has one."""
+def create_history(warehouse: Warehouse, spec: HistorySpec, layout: Layout | None = None) -> None:
+    """Connect a new table: create its empty history, in the spec's layout or any other. Fails if it has one."""
     warehouse.recover(spec.history_table)
-    warehouse.create(spec.history_table, empty_history(read_landing(warehouse, spec), spec).schema, spec.layout)
+    schema = empty_history(read_landing(warehouse, spec), spec).schema
+    warehouse.create(spec.history_table, schema, layout or spec.layout)
 
 
 def recovered_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
@@ -229,7 +260,7 @@ def append_load_log(
 ) -> None:
     """Add the rows of `count_load` to the shared audit log; for a `resumed_batch`, those that it lacks."""
     if resumed_batch is not None:
-        counts = not_yet_logged(counts, warehouse.read(log_table).where(F.col("batch_id") == resumed_batch))
+        counts = not_yet_logged(counts, warehouse.scan(log_table).where(F.col("batch_id") == resumed_batch))
     warehouse.append(log_table, counts)
 
 
@@ -238,19 +269,6 @@ def publish_history(warehouse: Warehouse, spec: HistorySpec) -> None:
     warehouse.publish(spec.history_table)
 
 
-def consume_batch(warehouse: Warehouse, spec: HistorySpec, loaded_files: Sequence[str]) -> bool:
-    """Empty the landing table after its rows were published, and say whether it is empty.
-
-    Files that it has gained since `loaded_files` were listed must not be lost. A partitioned table
-    then keeps the partitions they are in, and any other keeps all its rows: loading a row twice
-    changes no version.
-    """
-    newcomers = set(warehouse.read(spec.landing_table).inputFiles()) - set(loaded_files)
-    if not newcomers:
-        warehouse.truncate(spec.landing_table)
-        return True
-    logger.warning("%s: rows landed during the load and are kept for the next one", spec.table)
-    depth = len(warehouse.layout(spec.landing_table).partition_by)
-    for partition in partitions_of(loaded_files, depth) - partitions_of(newcomers, depth):
-        warehouse.truncate(spec.landing_table, partition)
-    return False
+def consume_batch(warehouse: Warehouse, landed: Snapshot) -> None:
+    """Take a published batch out of the landing table. Rows that have landed since stay for the next load."""
+    warehouse.remove(landed)

@@ -1,15 +1,17 @@
 """Upkeep of a stored history. Each job rewrites it, publishes the result and returns it as stored."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from everwas import columns as c
 from everwas.errors import CountMismatchError
+from everwas.functions.values import holds
+from everwas.functions.versions import is_closed
 from everwas.jobs.load import publish_history, recovered_history, require_unique_keys
 from everwas.jobs.quarantine import quarantine_table
+from everwas.jobs.storage import ARCHIVE_LAYOUT, StoredHistory, all_versions, set_aside_once
 from everwas.operators import integrity, rewrites
 from everwas.operators.collation import fold_keys, restore_keys
 from everwas.operators.merge import apply_deletes, close_deleted
@@ -23,24 +25,29 @@ def dropped_table(spec: HistorySpec) -> str:
     return f"{spec.history_table}_dropped"
 
 
-def materialize_history(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
-    """Store the versions as the table's history in the spec's layout, in place of any earlier one."""
-    return warehouse.replace(spec.history_table, versions, replace(spec.layout, split_hot_keys=True))
+def materialize_history(
+    warehouse: Warehouse, spec: HistorySpec, versions: DataFrame, layout: Layout | None = None
+) -> DataFrame:
+    """Store the versions in place of any earlier history, in the spec's layout or any other. Later jobs keep it."""
+    return warehouse.replace(spec.history_table, versions, layout or spec.layout)
 
 
 def apply_pending_deletes(
     warehouse: Warehouse, spec: HistorySpec, deletes: DataFrame, run: Run, ignore_case: bool = False
 ) -> DataFrame:
     """Close deleted records without waiting for a batch. The history is not rewritten if none is open."""
-    stored = history = recovered_history(warehouse, spec)
+    stored = _recovered(warehouse, spec)
+    live = stored.read().where(~holds(is_closed()))
     if ignore_case:
-        history, deletes = fold_keys(history, spec), fold_keys(deletes, spec)
+        live, deletes = fold_keys(live, spec), fold_keys(deletes, spec)
     with work_area(warehouse.spark):
         # Logs are mostly old entries. The few keys that are still open can usually be broadcast.
-        closing = park(close_deleted(history, deletes, spec, run).select(*spec.key))
+        closing = park(close_deleted(live, deletes, spec, run).select(*spec.key))
         if closing.isEmpty():
-            return stored
-        return _rewrite(warehouse, spec, restore_keys(apply_deletes(history, closing, spec, run)))
+            return warehouse.read(spec.history_table)
+        stored.stage_live(restore_keys(apply_deletes(live, closing, spec, run)))
+    stored.retire_closed()
+    return _publish(stored)
 
 
 def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) -> DataFrame:
@@ -48,17 +55,17 @@ def rollback_history(warehouse: Warehouse, spec: HistorySpec, time: datetime) ->
 
     Other rewrites are not undone: a compacted version keeps its later token, and an erased value stays erased.
     """
-    history = recovered_history(warehouse, spec)
-    archive = spec.archive_table
+    stored, archive = _recovered(warehouse, spec), spec.archive_table
     if warehouse.exists(archive) and not warehouse.read(archive).where(rewrites.touched_after(time)).isEmpty():
         raise ValueError(f"versions that closed after {time} have been moved to {archive}")
-    return warehouse.replace(spec.history_table, rewrites.roll_back(history, time), spec.layout)
+    return warehouse.replace(spec.history_table, rewrites.roll_back(stored.read(), time), stored.layout)
 
 
 def compact_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
     """Fold versions in which only the token moved. The returned rows also have `merged_versions`."""
-    compacted = checkpoint(rewrites.compact(recovered_history(warehouse, spec), spec))
-    _rewrite(warehouse, spec, compacted.drop("merged_versions"))
+    stored = _recovered(warehouse, spec)
+    compacted = checkpoint(rewrites.compact(stored.read(), spec))
+    _rewrite(stored, compacted.drop("merged_versions"))
     return compacted
 
 
@@ -70,28 +77,30 @@ def erase_deleted(
     This covers the history and the tables that its versions or quarantined rows were moved to. It
     does not cover rows that still wait in the landing table, nor anything built from the history.
     """
-    history = recovered_history(warehouse, spec)
-    gone = rewrites.deleted_records(history, deletes, spec)
-    erased = rewrites.erase(history, gone, spec, personal)
-    for table in (spec.archive_table, dropped_table(spec), quarantine_table(spec)):
-        warehouse.recover(table)
-        if warehouse.exists(table):
-            rows = warehouse.read(table)
-            present = [name for name in personal if name in rows.columns]
-            warehouse.replace(table, rewrites.erase(rows, gone, spec, present), warehouse.layout(table))
-    return _rewrite(warehouse, spec, erased)
+    stored = _recovered(warehouse, spec)
+    with work_area(warehouse.spark):
+        gone = park(rewrites.deleted_records(all_versions(warehouse, spec), deletes, spec))
+        erased = rewrites.erase(stored.read(), gone, spec, personal)
+        for table in (spec.archive_table, dropped_table(spec), quarantine_table(spec)):
+            warehouse.recover(table)
+            if warehouse.exists(table):
+                rows = warehouse.read(table)
+                present = [name for name in personal if name in rows.columns]
+                warehouse.replace(table, rewrites.erase(rows, gone, spec, present), warehouse.layout(table))
+        return _rewrite(stored, erased)
 
 
 def repair_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
     """Rebuild intervals and flags. Rows that had to go are added to `<history>_dropped` first."""
+    stored = _recovered(warehouse, spec)
     with work_area(warehouse.spark):
-        repaired, dropped = integrity.repair(recovered_history(warehouse, spec), spec)
+        repaired, dropped = integrity.repair(stored.read(), spec)
         concurrently(
             warehouse.spark,
-            lambda: require_unique_keys(_stage(warehouse, spec, repaired), spec),
-            lambda: warehouse.append(dropped_table(spec), dropped, widen=True),
+            lambda: require_unique_keys(stored.stage(repaired), spec),
+            lambda: set_aside_once(warehouse, dropped_table(spec), dropped),
         )
-    return _publish(warehouse, spec)
+    return _publish(stored)
 
 
 def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: datetime) -> DataFrame:
@@ -101,39 +110,40 @@ def archive_closed_versions(warehouse: Warehouse, spec: HistorySpec, before: dat
     cheaper without changing what they decide. Versions that a stopped run has already archived are
     not archived again, and none leaves the history before it has been counted in the archive.
     """
-    history = recovered_history(warehouse, spec)
+    stored = _recovered(warehouse, spec)
+    history = stored.read()
     with work_area(warehouse.spark):
         staying, leaving = rewrites.split_off_archive(history, spec, before)
-        stored, live, archived = concurrently(
+        versions, live, archived = concurrently(
             warehouse.spark,
             history.count,
-            lambda: _stage(warehouse, spec, staying).count(),
+            lambda: stored.stage(staying).count(),
             lambda: _archive(warehouse, spec, leaving),
         )
-    if live + archived != stored:
-        raise CountMismatchError(f"{live} live and {archived} archived versions don't add up to {stored}")
-    return _publish(warehouse, spec)
+    if live + archived != versions:
+        raise CountMismatchError(f"{live} live and {archived} archived versions don't add up to {versions}")
+    return _publish(stored)
 
 
-def _rewrite(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
-    _stage(warehouse, spec, versions)
-    return _publish(warehouse, spec)
+def _recovered(warehouse: Warehouse, spec: HistorySpec) -> StoredHistory:
+    recovered_history(warehouse, spec)
+    return StoredHistory(warehouse, spec)
 
 
-def _stage(warehouse: Warehouse, spec: HistorySpec, versions: DataFrame) -> DataFrame:
-    """The notes stay, as a stopped backlog or stream tells by them which batches the history holds."""
-    return warehouse.stage(spec.history_table, versions, spec.layout, warehouse.notes(spec.history_table))
+def _rewrite(stored: StoredHistory, versions: DataFrame) -> DataFrame:
+    stored.stage(versions)
+    return _publish(stored)
 
 
-def _publish(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
-    publish_history(warehouse, spec)
-    return warehouse.read(spec.history_table)
+def _publish(stored: StoredHistory) -> DataFrame:
+    publish_history(stored.warehouse, stored.spec)
+    return stored.warehouse.read(stored.spec.history_table)
 
 
 def _archive(warehouse: Warehouse, spec: HistorySpec, leaving: DataFrame) -> int:
     """Add the versions that the archive lacks, and count how many of all given ones it then holds."""
     archive, version = spec.archive_table, [rewrites.ARCHIVE_MONTH, *spec.key, c.VALID_FROM]
     if not warehouse.exists(archive):
-        return warehouse.replace(archive, leaving, Layout(partition_by=[rewrites.ARCHIVE_MONTH])).count()
+        return warehouse.replace(archive, leaving, ARCHIVE_LAYOUT).count()
     warehouse.append(archive, leaving.join(warehouse.read(archive), version, "left_anti"), widen=True)
     return leaving.join(warehouse.read(archive), version, "left_semi").count()

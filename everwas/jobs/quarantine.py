@@ -1,9 +1,12 @@
 """Getting a batch past its bad rows. Left in the landing table, they would fail every retry."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from everwas.jobs.load import EMPTY, PUBLISHED, Load, LoadResult, consume_batch, publish_history
+from everwas.jobs.storage import set_aside_once
 from everwas.operators.arrivals import is_incomplete
 from everwas.operators.audit import diagnose_blocked_keys
 from everwas.operators.collation import restore_keys
@@ -32,17 +35,18 @@ def load_with_quarantine(load: Load, run: Run) -> LoadResult:
     """
     warehouse, spec = load.warehouse, load.spec
     load.start()
-    landing = read_landing(warehouse, spec)
-    files = landing.inputFiles()
+    landed = load.landed()
     with work_area(warehouse.spark):
-        judged = _with_reasons(load, landing, load.history_for(landing), run)
+        if load.deletes is not None:
+            load = replace(load, deletes=park(load.deletes))
+        judged = _with_reasons(load, landed.rows, load.history_for(landed.rows), run)
         accepted = judged.where(F.isnull(REASON)).drop(REASON)
         if loaded_rows := accepted.count():
             load.prepare(accepted, run)
         _set_aside(warehouse, spec, judged.dropna(subset=REASON), run)
     if loaded_rows:
         publish_history(warehouse, spec)
-    consume_batch(warehouse, spec, files)
+    consume_batch(warehouse, landed)
     return LoadResult(spec, run, PUBLISHED if loaded_rows else EMPTY, loaded_rows)
 
 
@@ -66,4 +70,4 @@ def _with_reasons(load: Load, landing: DataFrame, history: DataFrame, run: Run)
 
 
 def _set_aside(warehouse: Warehouse, spec: HistorySpec, rows: DataFrame, run: Run) -> None:
-    warehouse.append(quarantine_table(spec), rows.withColumn(BATCH, F.lit(run.batch_id)), widen=True)
+    set_aside_once(warehouse, quarantine_table(spec), rows.withColumn(BATCH, F.lit(run.batch_id)), [REASON, BATCH])

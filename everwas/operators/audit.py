@@ -44,14 +44,19 @@ def classify_arrivals(
 
 
 def count_load(
-    batch: DataFrame, candidate: DataFrame, deletes: DataFrame | None, spec: HistorySpec, run: Run
+    batch: DataFrame,
+    candidate: DataFrame,
+    deletes: DataFrame | None,
+    spec: HistorySpec,
+    run: Run,
+    winners: DataFrame | None = None,
 ) -> DataFrame:
     """The run's rows for the audit log: how many landed rows of each file got each label.
 
     This counts what `classify_arrivals` lists but ranks nothing: a file's duplicates are its rows less
-    its winners.
+    its winners. Pass the batch's `winners` if they are stored.
     """
-    winners = _with_labels(latest_per_key(batch, spec), candidate, deletes, spec, run)
+    winners = _with_labels(latest_per_key(batch, spec) if winners is None else winners, candidate, deletes, spec, run)
     of_winners = (
         restore_keys(winners)
         .select(*_LOGGED_AS, F.explode(F.array_append("_labels", c.DUPLICATE)).alias(c.LABEL))

@@ -38,8 +38,21 @@ def merge_history(
 
     Closed versions in an `archive` are not part of the result, but still make arrivals seen or stale.
     """
+    return carry_closed(history).unionByName(merge_live(history, batch, deletes, spec, run, archive))
+
+
+def merge_live(
+    history: DataFrame,
+    batch: DataFrame,
+    deletes: DataFrame | None,
+    spec: HistorySpec,
+    run: Run,
+    archive: DataFrame | None = None,
+    winners: DataFrame | None = None,
+) -> DataFrame:
+    """The next history without the versions that were closed already. Pass the batch's `winners` if they are stored."""
     merge = _Merge(history, batch, deletes, spec, archive)
-    return carry_closed(history).unionByName(_close(merge.judged, spec, run)).unionByName(merge.opened(run))
+    return _close(merge.judged, spec, run).unionByName(merge.opened(run, winners))
 
 
 def merge_change_set(
@@ -132,10 +145,10 @@ class _Merge:
         closed_by = F.when(F.col("_deleted"), c.BY_DELETE).when(is_changed(self.spec), c.BY_UPDATE)
         return joined.withColumn("_closed_by", closed_by).drop(*joined.columns[len(self.history.columns) :])
 
-    def opened(self, run: Run) -> DataFrame:
+    def opened(self, run: Run, winners: DataFrame | None = None) -> DataFrame:
         key = self.spec.key
-        stored = relevant_to(self.batch, self.tokens, key)
-        winners = drop_seen_or_stale(latest_per_key(self.batch, self.spec), stored, self.spec, self.hot)
+        winners = latest_per_key(self.batch, self.spec) if winners is None else winners
+        winners = drop_seen_or_stale(winners, relevant_to(self.batch, self.tokens, key), self.spec, self.hot)
         if self.deletes is not None:
             winners = winners.join(keys_like(self.deletes, winners, key).distinct(), key, "left_anti")
         now = instant(run.time)

@@ -57,14 +57,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def park(rows: DataFrame) -> DataFrame:
+def park(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now and go on from a Parquet copy in the shared folder.
 
     Unlike a checkpoint, the copy can be read by column and tells the optimizer its true size.
     """
     spark, area = rows.sparkSession, _work_area.get()
     path = f"{area}/{uuid4().hex}" if area else scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from everwas.functions.values import comparable
+from everwas.functions.values import comparable, row_hash
 from everwas.plans.sizes import fits_one_task, shuffle_partitions, will_broadcast, worth_filtering
 
 HOT_KEY_ROWS = "spark.everwas.hotKeyRows"
@@ -75,18 +75,23 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", also: Column | None = None) -> DataFrame:
         """Left, inner, semi or anti join to a `lookup` with few rows per key, on the keys and `also` a condition.
 
-        A hot key's rows are dealt over its pieces and its lookup rows are copied to each. The salt
-        depends on a row's values and input partition but not on its position, so a task that is run
-        again deals the same way.
+        A hot key's rows are dealt over its pieces and its lookup rows are copied to each.
         """
         if not self:
             return _join(rows, lookup, self.keys, "=", how, also)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *comparable(rows, rows.columns)), pieces)
-        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        dealt = self._match(rows, "left").withColumn("_salt", salt).drop("_pieces")
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
         copied = self._match(lookup, "left").withColumn("_salt", every_salt).drop("_pieces")
-        return _join(dealt, copied, [*self.keys, "_salt"], "=", how, also).drop("_salt")
+        return _join(self.salted(rows), copied, [*self.keys, "_salt"], "=", how, also).drop("_salt")
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`, which deals a hot key's rows over its pieces and is 0 for all others.
+
+        It depends on a row's values and input partition but not on its position, so a task that is run
+        again deals the same way.
+        """
+        lot = F.xxhash64(F.spark_partition_id(), *comparable(rows, rows.columns))
+        salt = F.pmod(lot, F.coalesce("_pieces", F.lit(1)))
+        return self._match(rows, "left").withColumn("_salt", salt).drop("_pieces")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
@@ -105,6 +110,13 @@ def relevant_to(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return _join(lookup, rows.select(*keys).distinct(), keys, "=", "left_semi")
 
 
+def without_rows_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored row in the columns of `stored`, going by 128 bits of their hashes."""
+    digest = {f"_hash_{seed}": row_hash(stored, seed) for seed in (1, 2)}
+    known = stored.select(*(value.alias(name) for name, value in digest.items()))
+    return _join(rows.withColumns(digest), known, list(digest), "=", "left_anti").drop(*digest)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns as grouping would compare them: a null matches a null."""
     return _join(left, right, keys, "<=>", how)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from everwas import columns as c
 from everwas.jobs import landing
-from everwas.operators import changelog, deletes, profiling, sketches
-from everwas.servicedesk.tables import ACCOUNT, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk
+from everwas.operators import changelog, deletes, full_extracts, profiling, sketches
+from everwas.servicedesk.tables import ACCOUNT, CHARGE, EXTRACT_RUN, TICKET, TICKET_EXTRACTS, ServiceDesk
 from everwas.sources import tables
 from everwas.sources.extracts import to_landing
 from everwas.sources.warehouse import Warehouse
@@ -41,6 +41,12 @@ def unresolved_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return unresolved
 
 
+def missing_from_full_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed charges that a later full extract lacks. No log can name them, so this is how their deletes show."""
+    desk = ServiceDesk(spark, folder)
+    return full_extracts.missing_from_full_extract(desk.landing(CHARGE), desk.read("charge_full"), CHARGE)
+
+
 def delete_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each deleted ticket: which log has it, whether it is closed yet, and the landed rows that it blocks."""
     history, batch, deleted = ServiceDesk(spark, folder).merge_inputs(TICKET)

@@ -126,3 +126,10 @@ RETURNING_TOKENS = f"""
            max(sys_file_dt) AS last_from_dt
     FROM (FROM tokens QUALIFY ts IS DISTINCT FROM lag(ts) OVER (PARTITION BY {KEYS["account"]} ORDER BY sys_file_dt))
     GROUP BY ALL HAVING appearances > 1"""
+
+MISSING_FROM_FULL_EXTRACT = """
+    SELECT ticket_key, line_no, sys_environment_name, max(sys_file_dt) AS last_seen_dt, extract_dt
+    FROM charge_incr ANTI JOIN charge_full USING (ticket_key, line_no, sys_environment_name)
+    JOIN (SELECT sys_environment_name, min(sys_file_dt) AS extract_dt FROM charge_full GROUP BY ALL)
+        USING (sys_environment_name)
+    GROUP BY ALL HAVING last_seen_dt < extract_dt"""

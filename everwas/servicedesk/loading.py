@@ -5,7 +5,7 @@ A load that fails its checks is an outcome here, not an error: the job returns t
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +14,30 @@ from everwas import columns as c
 from everwas.errors import MissingHistoryError
 from everwas.jobs import backlog, maintenance, quarantine
 from everwas.jobs import load as loads
+from everwas.jobs.full_extract import FullExtractLoad
 from everwas.operators.arrivals import latest_per_key
 from everwas.operators.deletes import deletes_by_table
 from everwas.plans.scratch import checkpoint, work_area
+from everwas.plans.sizes import shuffle_partitions
 from everwas.servicedesk.tables import (
     ACCOUNT,
     CHARGE,
     LOAD_TIME,
+    PARENT_RUN_ID,
     TICKET,
     ServiceDesk,
     bucketed,
     hourly_run,
+    often_loaded,
     stored_history,
     unless_checks_fail,
-    with_text_end,
 )
-from everwas.sources.tables import read_delete_logs, read_landing
+from everwas.session import concurrently, own_session
+from everwas.sources.tables import read_delete_logs
 from everwas.sources.warehouse import Warehouse
-from everwas.spec import Run
+from everwas.spec import HistorySpec, Layout, Run
+
+_NIGHTLY = (TICKET, ACCOUNT, CHARGE)
 
 
 def materialize(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +66,22 @@ def load_after_archive(spark: SparkSession, folder: str) -> DataFrame:
     desk = ServiceDesk(spark, folder)
     warehouse = desk.working_copy(TICKET.history_table, TICKET.landing_table, c.LOAD_LOG)
     maintenance.archive_closed_versions(warehouse, TICKET, LOAD_TIME)
-    live = desk.load_tickets(warehouse)
-    return live.union(with_text_end(warehouse.read(TICKET.archive_table)).select(*live.columns))
+    return desk.load_tickets(warehouse)
+
+
+def load_keeping_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticket history after a load that was not told how its readers had it stored, with the layout it then has."""
+    desk = ServiceDesk(spark, folder)
+    warehouse, history = desk.working_copy(TICKET.landing_table, c.LOAD_LOG), desk.history(TICKET)
+    chosen = Layout([c.CURRENT], shuffle_partitions(spark), TICKET.primary_key, [c.VALID_FROM, *TICKET.primary_key])
+    maintenance.materialize_history(warehouse, TICKET, history, chosen)
+    loaded, kept = desk.load_tickets(warehouse), warehouse.layout(TICKET.history_table)
+    return loaded.select(
+        *history.columns,
+        F.lit(",".join(kept.partition_by)).alias("partitioned_by"),
+        F.lit(",".join(kept.distribute_by)).alias("distributed_by"),
+        F.lit(",".join(kept.order_by)).alias("ordered_by"),
+    )
 
 
 def load_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +104,16 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored_history(load.warehouse, CHARGE)
 
 
+def load_full_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The charge history after its first load and, an hour later, that of a full extract which lacks some charges."""
+    desk = ServiceDesk(spark, folder)
+    first = desk.load(CHARGE)
+    first.attempt(hourly_run())
+    first.warehouse.replace(CHARGE.landing_table, desk.read("charge_full"))
+    FullExtractLoad(first.warehouse, CHARGE).attempt(hourly_run(1))
+    return stored_history(first.warehouse, CHARGE)
+
+
 def publish_history(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket history after the checked candidate has taken its place, with the landing table still full."""
     load = ServiceDesk(spark, folder).load(TICKET)
@@ -104,20 +134,33 @@ def consume_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of loading tickets, accounts and charges side by side, with each table's rows afterwards."""
-    desk, specs = ServiceDesk(spark, folder), (TICKET, ACCOUNT, CHARGE)
-    stored = [TICKET.history_table, ACCOUNT.history_table, *[spec.landing_table for spec in specs]]
-    warehouse = desk.working_copy(c.LOAD_LOG, *stored)
-    loads.create_history(warehouse, CHARGE)
+    desk = ServiceDesk(spark, folder)
+    warehouse = _nightly_tables(desk)
     with work_area(spark):
-        deleted = deletes_by_table(read_delete_logs(desk), specs)
-        nightly = [loads.Load(warehouse, spec, deleted.get(spec.table), preflight=False) for spec in specs]
+        deleted = deletes_by_table(read_delete_logs(desk), _NIGHTLY)
+        nightly = [loads.Load(warehouse, spec, deleted.get(spec.table), preflight=False) for spec in _NIGHTLY]
         results = loads.load_tables(nightly, hourly_run())
     return _stacked([loads.load_report(load, result) for load, result in zip(nightly, results)])
 
 
+def load_from_separate_callers(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit log after three callers that share only the stored tables have each loaded one, with their outcomes."""
+    warehouse = _nightly_tables(ServiceDesk(spark, folder))
+
+    def call(spec: HistorySpec) -> loads.LoadResult:
+        session = own_session(spark)
+        deletes = ServiceDesk(session, folder).deletes(spec)
+        run = Run(LOAD_TIME, f"run-{spec.table}", PARENT_RUN_ID, f"batch-{spec.table}")
+        return loads.Load(Warehouse(session, warehouse.database), spec, deletes, preflight=False).attempt(run)
+
+    results = concurrently(spark, *[partial(call, spec) for spec in _NIGHTLY])
+    outcomes = [F.when(F.col("batch_id") == result.run.batch_id, result.outcome) for result in results]
+    return warehouse.read(c.LOAD_LOG).withColumn("outcome", F.coalesce(*outcomes))
+
+
 def load_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The charge history after loading its extract runs one by one, an hour apart."""
-    load = ServiceDesk(spark, folder).load(CHARGE)
+    load = ServiceDesk(spark, folder).load(often_loaded(CHARGE))
     backlog.load_backlog(load, hourly_run)
     return stored_history(load.warehouse, CHARGE)
 
@@ -166,13 +209,20 @@ def load_replay(spark: SparkSession, folder: str) -> DataFrame:
     return logged.groupBy("run_no", "dest_file_name", c.LABEL).agg(F.sum("total_rows").alias("total_rows"))
 
 
+def _nightly_tables(desk: ServiceDesk) -> Warehouse:
+    stored = [TICKET.history_table, ACCOUNT.history_table, *[spec.landing_table for spec in _NIGHTLY]]
+    warehouse = desk.working_copy(c.LOAD_LOG, *stored)
+    loads.create_history(warehouse, CHARGE)
+    return warehouse
+
+
 def _prepared(load: loads.Load, run: Run) -> bool:
     """Take a load as far as its checked candidate, and say whether it got there."""
     load.start()
-    batch = read_landing(load.warehouse, load.spec)
-    if not batch.isEmpty():
+    landed = load.landed()
+    if landed.count:
         with unless_checks_fail():
-            load.prepare(batch, run)
+            load.prepare(landed.rows, run)
             return True
     return False
 

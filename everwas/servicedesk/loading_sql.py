@@ -1,7 +1,7 @@
 """The results of `everwas.servicedesk.loading` in DuckDB SQL."""
 
-from everwas.servicedesk.landing_sql import LAND_EXTRACT_FILES
-from everwas.servicedesk.tables_sql import KEYS, after_series, load, published, same, shown, winners
+from everwas.servicedesk.landing_sql import LAND_EXTRACT_FILES, MISSING_FROM_FULL_EXTRACT
+from everwas.servicedesk.tables_sql import KEYS, NOW, after_series, load, published, same, shown, winners
 
 _COMPLETE_ACCOUNTS = """(
     FROM account_incr
@@ -18,6 +18,13 @@ def _report(name: str, label: str) -> str:
         FROM {name}_verdict"""
 
 
+def _logged(name: str, table: str) -> str:
+    return f"""
+        SELECT 'batch-{table}', sys_file_name, sys_environment_name, sys_table_name, sys_source_system_name, count_desc,
+               count(*), {NOW}, 'run-{table}', 'parent-1', outcome
+        FROM {name}_labels, {name}_verdict GROUP BY ALL"""
+
+
 MATERIALIZE = winners("ticket")
 
 RUN_LOAD = f"WITH {load('m', 'ticket')} {shown('m_after')}"
@@ -28,10 +35,20 @@ LOAD_BUCKETED_HISTORY = RUN_LOAD
 
 LOAD_AFTER_ARCHIVE = RUN_LOAD
 
+LOAD_KEEPING_LAYOUT = f"""
+    SELECT *, 'sys_current_ind' AS partitioned_by, 'ticket_key' AS distributed_by,
+           'sys_effective_from_dt,ticket_key' AS ordered_by
+    FROM ({RUN_LOAD})"""
+
 LOAD_FROM_FILES = f"WITH {load('m', 'ticket', batch=f'({LAND_EXTRACT_FILES})')} {shown('m_after')}"
 
 INITIAL_LOAD = f"WITH {load('m', 'charge')} {shown('m_after')}"
 
+LOAD_FULL_EXTRACT = f"""
+    WITH {load("one", "charge")},
+         {load("two", "charge", "one_after", "charge_full", hour=1, deleted=MISSING_FROM_FULL_EXTRACT)}
+    {shown("two_after")}"""
+
 CONSUME_BATCH = f"""
     WITH {load("m", "charge")}
     SELECT 'charge_hist' AS table_name, count(*) AS "rows" FROM m_after
@@ -45,6 +62,11 @@ LOAD_TABLES = f"""
     {_report("t", "'ticket' AS table_name")}
     UNION ALL {_report("a", "'account'")} UNION ALL {_report("c", "'charge'")}"""
 
+LOAD_FROM_SEPARATE_CALLERS = f"""
+    WITH {load("t", "ticket")}, {load("a", "account")}, {load("c", "charge")}
+    SELECT *, NULL::VARCHAR AS outcome FROM load_counts_log
+    UNION ALL {_logged("t", "ticket")} UNION ALL {_logged("a", "account")} UNION ALL {_logged("c", "charge")}"""
+
 LOAD_BACKLOG = after_series("charge")
 
 _OF_KEY = same(KEYS["account"], "h", "i")

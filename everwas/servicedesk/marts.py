@@ -30,11 +30,12 @@ def build_account_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def build_charge_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The charge fact: each charge pointing at the ticket and account versions of its booking time."""
     desk = ServiceDesk(spark, folder)
-    charges = desk.charges("account_key", "charge_type", "amount_cents", "booked_dt")
-    with_ticket = park_if_large(nearest_version(charges, "booked_dt", desk.history(TICKET), TICKET))
-    with_both = nearest_version(with_ticket, "booked_dt", desk.history(ACCOUNT), ACCOUNT)
-    rows = with_both.withColumn("booked_dt", F.to_date("booked_dt")).withColumnRenamed("booked_dt", "booked_date")
-    return store_fact(Warehouse.scratch(spark), "fact_charge", rows, source=charges, amount="amount_cents")
+    with work_area(spark):
+        charges = desk.charges("account_key", "charge_type", "amount_cents", "booked_dt")
+        with_ticket = park_if_large(nearest_version(charges, "booked_dt", desk.history(TICKET), TICKET))
+        with_both = nearest_version(with_ticket, "booked_dt", desk.history(ACCOUNT), ACCOUNT)
+        rows = with_both.withColumn("booked_dt", F.to_date("booked_dt")).withColumnRenamed("booked_dt", "booked_date")
+        return store_fact(Warehouse.scratch(spark), "fact_charge", rows, source=charges, amount="amount_cents")
 
 
 def daily_snapshot_fact(
@@ -71,10 +72,12 @@ def hierarchy_bridge(spark: SparkSession, folder: str) -> DataFrame:
 def charges_by_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's monthly charges, including those of the accounts that it owned when they were booked."""
     desk, warehouse = ServiceDesk(spark, folder), Warehouse.scratch(spark)
-    charges = desk.charges("account_key", "amount_cents", "booked_dt")
-    rows = hierarchy.roll_up_facts(charges, "booked_dt", ["amount_cents"], _stored_bridge(desk, warehouse), ACCOUNT)
-    named = rows.withColumnsRenamed({"month": "booked_month", "facts": "charges", "own_facts": "own_charges"})
-    return warehouse.replace("fact_owner_charges", named)
+    bridge = _stored_bridge(desk, warehouse)
+    with work_area(spark):
+        charges = desk.charges("account_key", "amount_cents", "booked_dt")
+        rows = hierarchy.roll_up_facts(charges, "booked_dt", ["amount_cents"], bridge, ACCOUNT)
+        named = rows.withColumnsRenamed({"month": "booked_month", "facts": "charges", "own_facts": "own_charges"})
+        return warehouse.replace("fact_owner_charges", named)
 
 
 def _stored_bridge(desk: ServiceDesk, warehouse: Warehouse) -> DataFrame:

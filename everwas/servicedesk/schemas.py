@@ -19,6 +19,7 @@ _LOG_ENTRY = "sys_environment_name string, sys_file_dt timestamp_ntz"
 SCHEMAS = {
     **{f"{table}_incr": f"{payload}, {_LINEAGE}, {c.EXTRACT_RUN} string" for table, payload in PAYLOADS.items()},
     **{f"{table}_hist": f"{payload}, {_LINEAGE}, {_CONTROL}" for table, payload in PAYLOADS.items()},
+    "charge_full": f"{PAYLOADS['charge']}, {_LINEAGE}, {c.EXTRACT_RUN} string",
     "ticket_files": "file_path string, line_no bigint, line_text string",
     "id_log": f"cachedel_table_key bigint, cachedel_tblid_key bigint, {_LOG_ENTRY}",
     "table_ids": "tblid_key bigint, tblid_name string, sys_environment_name string",

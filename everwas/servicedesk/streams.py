@@ -13,7 +13,6 @@ from everwas.jobs.landing import rejected_lines_table
 from everwas.jobs.load import Load
 from everwas.operators.deletes import DeleteLogs
 from everwas.operators.lookups import VersionLookup
-from everwas.plans.scratch import park
 from everwas.servicedesk.tables import (
     CHARGE,
     EXTRACT_RUN,
@@ -21,6 +20,7 @@ from everwas.servicedesk.tables import (
     TICKET_EXTRACTS,
     ServiceDesk,
     hourly_run,
+    often_loaded,
     stored_history,
     unless_checks_fail,
 )
@@ -34,6 +34,8 @@ from everwas.streaming.replay import Deliveries, replay
 
 # Where the order of arrival doesn't matter, the input is dealt into this many batches.
 _BATCHES = 3
+# Tickets are numbered as they are opened, so runs of numbers settle together and their slices stay untouched.
+_TICKETS_PER_SLICE, _SLICES = 8192, 256
 
 
 def stream_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def stream_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_history_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts that the ticket stream logs when it is stopped just before publishing its second batch."""
+    """The counts that the ticket stream logs when it stops before its second publish and all later runs pile up."""
     load, landed = _ticket_stream(ServiceDesk(spark, folder))
     drill_id = f"drill-{uuid4()}"
 
@@ -55,7 +57,9 @@ def stream_history_restart(spark: SparkSession, folder: str) -> DataFrame:
     with unless_checks_fail():
         with suppress(_Stopped):
             replay(StreamingJob(landed.stream(), _StoppingLoader(load, new_run), landed.checkpoint), landed)
-        replay(history.stream_history(landed.stream(), load, landed.checkpoint, new_run), landed)
+        while landed.deliver_next():
+            pass
+        history.stream_history(landed.stream(), load, landed.checkpoint, new_run).catch_up()
     return (
         load.warehouse.read(c.LOAD_LOG)
         .where(F.col(c.INSERTED_BY) == drill_id)
@@ -74,7 +78,7 @@ def stream_deletes(spark: SparkSession, folder: str) -> DataFrame:
         lambda: _dealt(desk.read("sync_log")),
     )
     logs = DeleteLogs(by_id.stream(), desk.read("table_ids"), by_name.stream())
-    job = history.stream_deletes(logs, warehouse, TICKET, by_id.checkpoint, lambda _: hourly_run())
+    job = history.stream_deletes(logs, warehouse, often_loaded(TICKET), by_id.checkpoint, lambda _: hourly_run())
     replay(job, by_id, by_name)
     return stored_history(warehouse, TICKET)
 
@@ -94,9 +98,10 @@ def stream_extract_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The table of each ticket's newest row, as kept by a stream whose files came out of order."""
     landed, warehouse = _dealt(ServiceDesk(spark, folder).landing(TICKET)), Warehouse.scratch(spark)
-    job = arrivals.stream_latest_per_key(landed.stream(), TICKET, warehouse, "ticket_latest", landed.checkpoint)
+    by_age = F.pmod(F.expr(f"ticket_key DIV {_TICKETS_PER_SLICE}"), F.lit(_SLICES))
+    job = arrivals.stream_latest_per_key(landed.stream(), TICKET, warehouse, "ticket_latest", landed.checkpoint, by_age)
     replay(job, landed)
-    return warehouse.read("ticket_latest")
+    return warehouse.read("ticket_latest").drop(arrivals.KEY_SLICE)
 
 
 def stream_unseen_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,13 +155,12 @@ class _StoppingLoader(history.BatchLoader):
 
 
 def _ticket_stream(desk: ServiceDesk) -> tuple[Load, Deliveries]:
-    load, deleted, landed = concurrently(
+    load, landed = concurrently(
         desk.spark,
-        lambda: desk.load(TICKET, with_landing=False),
-        lambda: park(desk.deletes(TICKET).distinct()),
+        lambda: desk.load(often_loaded(TICKET), with_landing=False),
         lambda: Deliveries.of_rows(desk.landing(TICKET), F.col(c.EXTRACT_RUN)),
     )
-    return replace(load, deletes=deleted), landed
+    return replace(load, deletes=load.warehouse.materialize("ticket_deleted", load.deletes.distinct())), landed
 
 
 def _dealt(rows: DataFrame) -> Deliveries:

@@ -14,6 +14,7 @@ from everwas.errors import CheckFailedError
 from everwas.functions.times import time_text
 from everwas.jobs.landing import land_extract_files
 from everwas.jobs.load import Load, create_history, run_load
+from everwas.jobs.storage import all_versions
 from everwas.operators.arrivals import latest_per_key
 from everwas.operators.deletes import deleted_keys
 from everwas.plans.scratch import park_if_large, scratch_path
@@ -32,9 +33,8 @@ ACCOUNT = HistorySpec("account", "account_key")
 CHARGE = HistorySpec("charge", ("ticket_key", "line_no"))
 ASSET = HistorySpec("asset", "asset_code")
 
-# Ticket notes may hold line breaks, so a record separator marks the break that really ends a line.
 TICKET_EXTRACTS = ExtractFormat(
-    TICKET, PAYLOADS["ticket"], source_system="servicedesk", extract_job="extract_ticket", line_end="\x1e\n"
+    TICKET, PAYLOADS["ticket"], source_system="servicedesk", extract_job="extract_ticket", line_end="\n"
 )
 EXTRACT_RUN = "extract-20240406"
 
@@ -56,13 +56,18 @@ def bucketed(spark: SparkSession, spec: HistorySpec) -> HistorySpec:
     return replace(spec, buckets=shuffle_partitions(spark))
 
 
+def often_loaded(spec: HistorySpec) -> HistorySpec:
+    """The spec for streams and backlogs, whose many loads must not each rewrite the closed versions."""
+    return replace(spec, archive_closed=True)
+
+
 def with_text_end(rows: DataFrame, end: str = c.VALID_TO) -> DataFrame:
     """The rows with their end of validity as text, since pandas and others cannot hold the open end."""
     return rows.withColumn(end, time_text(end))
 
 
 def stored_history(warehouse: Warehouse, spec: HistorySpec) -> DataFrame:
-    return with_text_end(warehouse.read(spec.history_table))
+    return with_text_end(all_versions(warehouse, spec))
 
 
 @contextmanager
@@ -91,7 +96,7 @@ class ServiceDesk(TableFolder):
 
     def deletes(self, spec: HistorySpec) -> DataFrame | None:
         """The table's deleted keys. The logs cannot name charges."""
-        return None if spec == CHARGE else deleted_keys(read_delete_logs(self), spec)
+        return None if spec.table == CHARGE.table else deleted_keys(read_delete_logs(self), spec)
 
     def merge_inputs(self, spec: HistorySpec) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """History, landed batch and deletes."""

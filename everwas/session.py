@@ -29,6 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the given one's settings and these on top, which no other thread sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value and (name not in inherited or session.conf.isModifiable(name)):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def described(spark: SparkSession, description: str) -> Iterator[None]:
     """Name the Spark jobs started inside the block, so that the event log tells the steps apart."""

@@ -47,7 +47,11 @@ class TableFolder:
 
 def read_landing(tables: Tables, spec: HistorySpec) -> DataFrame:
     """All rows that wait for a load, from any number of files: payload, lineage, extract run."""
-    batch = tables.read(spec.landing_table)
+    return as_batch(tables.read(spec.landing_table), spec)
+
+
+def as_batch(batch: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Rows of a landing table in the order of columns that loads use. Key, token and lineage must be there."""
     needed = (*spec.primary_key, spec.token, *c.LINEAGE, c.EXTRACT_RUN)
     if missing := [name for name in needed if name not in batch.columns]:
         raise SchemaMismatchError(f"{spec.landing_table} lacks the columns {', '.join(missing)}")

@@ -2,34 +2,45 @@
 
 A table is never rewritten in place. Its next state is staged as `<table>_work`, where it can be
 checked, and takes the table's name by two renames. Between them the old state is `<table>_previous`.
-`recover` puts things right from any point of that sequence. Each table may have one writer at a time.
+`recover` puts things right from any point of that sequence. Each table may have one such writer at a
+time, while any number of callers may append to a table that has neither partitions nor buckets.
 
 Tables are created, emptied and dropped through the catalog alone; nothing here deletes a path.
 """
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
-from threading import Lock
+from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import scratch_path
 from everwas.plans.skew import HotKeys
+from everwas.session import own_session
+from everwas.sources import files
 from everwas.spec import Layout
 
 Notes = Mapping[str, str]
 Partition = tuple[tuple[str, str], ...]
 
 
-def partitions_of(files: Iterable[str], depth: int) -> set[Partition]:
-    """The partitions that a table's files lie in, as pairs of column and value, given its number of such columns."""
-    folders = {tuple(unquote(uri).split("/")[-1 - depth : -1]) for uri in files}
-    return {tuple(tuple(map(unquote, name.split("=", 1))) for name in path) for path in folders}
+@dataclass(frozen=True)
+class Snapshot:
+    """The `rows` that a table held at one moment, whatever it gains later, and how many lie in each of its `files`."""
+
+    table: str
+    rows: DataFrame
+    files: Mapping[str, int]
+
+    @property
+    def count(self) -> int:
+        return sum(self.files.values())
 
 
 def work_table(table: str) -> str:
@@ -46,7 +57,6 @@ class Warehouse:
 
     spark: SparkSession
     database: str
-    _appending: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> Self:
@@ -72,6 +82,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def scan(self, table: str) -> DataFrame:
+        """The table straight from its folder: listed at this very moment, and split by size rather than by bucket."""
+        return self.spark.read.schema(self._schema(table)).parquet(files.literally(self._details(table)["location"]))
+
+    def snapshot(self, table: str) -> Snapshot:
+        """Pin the table's present files. Nothing is copied, so the rows last until the table is emptied or replaced."""
+        rows, file = self.read(table), self._file_in_table(table)
+        counts = dict(rows.groupBy(F.expr(file)).count().collect())
+        return Snapshot(table, rows.where(_is_among(file, counts)), counts)
+
     def notes(self, table: str) -> Notes:
         """The table's properties named `everwas.*`. They are published together with the rows they describe."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
@@ -79,7 +99,7 @@ class Warehouse:
 
     def layout(self, table: str) -> Layout:
         """How the table is stored, so that a rewrite can keep it that way."""
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()[0])
+        details = self._details(table)
         return Layout(
             partition_by=details.get("partition_columns", ()),
             buckets=details.get("num_buckets"),
@@ -103,38 +123,66 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
     def ensure(self, table: str, schema: StructType, layout: Layout = Layout()) -> None:
-        """Create an empty table unless it exists."""
-        if not self.exists(table):
-            self.create(table, schema, layout)
+        """Create an empty table unless it exists or another caller is just creating it."""
+        try:
+            if not self.exists(table):
+                self.create(table, schema, layout)
+        except AnalysisException:
+            if not self.exists(table):
+                raise
 
     def add_columns(self, table: str, columns: StructType) -> None:
         """Widen the table without rewriting it. Stored rows read as null in the new columns."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({columns.toNullable().toDDL()})")
 
     def materialize(
-        self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None, arranged: bool = False
     ) -> DataFrame:
-        """Write the rows as a new table and return them as stored.
+        """Write the rows as a new table and return them as stored. `arranged` rows have been through `by_bucket`.
 
         The table is created before it is filled, so the catalog knows of whatever a failed write leaves.
         """
         self.create(table, rows.schema, layout, notes)
-        if layout.buckets:
-            rows = _by_bucket(rows, layout)
-        self._in_table_order(table, rows).write.insertInto(self.name(table))
+        self._insert(table, rows if arranged else by_bucket(rows, layout))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, widen: bool = False) -> None:
         """Add rows, creating the table if need be and with `widen` adding columns that it lacks.
 
-        Appends take turns, since all writers of a table share one staging folder.
+        Spark's own inserts into a table share one staging folder and can lose each other's rows. So for a
+        plain table the files are written in a folder of this call and then moved in.
         """
-        with self._appending:
-            self.ensure(table, rows.schema)
-            stored = self.spark.table(self.name(table)).columns
-            if widen and (added := [column for column in rows.schema if column.name not in stored]):
-                self.add_columns(table, StructType(added))
-            self._in_table_order(table, rows).write.insertInto(self.name(table))
+        self.ensure(table, rows.schema)
+        stored, layout = self._schema(table), self.layout(table)
+        if widen and (added := [column for column in rows.schema if column.name not in stored.names]):
+            self.add_columns(table, StructType(added))
+        if layout.partition_by or layout.buckets:
+            self._insert(table, rows)
+            return
+        with files.adding_to(self.spark, self._details(table)["location"]) as folder:
+            self._in_table_order(table, rows).to(self._schema(table)).write.parquet(folder)
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def remove(self, snapshot: Snapshot) -> None:
+        """Take the snapshot's rows out of their table and keep all that have been added since.
+
+        Partitions that have gained nothing are emptied. Otherwise an empty table takes over the name, and with
+        it all further appends, before the newer rows of the old one are carried across.
+        """
+        table, layout = snapshot.table, self.layout(snapshot.table)
+        is_newer = ~_is_among(self._file_in_table(table), snapshot.files)
+        if layout.partition_by:
+            emptied = _partitions_of(snapshot.files)
+            if emptied.isdisjoint(_partitions_of(self.snapshot(table).files.keys() - snapshot.files)):
+                for partition in emptied:
+                    self.truncate(table, partition)
+                return
+        self.create(work_table(table), self._schema(table), layout, self.notes(table))
+        self._rename(table, _drained_table(table))
+        self._rename(work_table(table), table)
+        if not (newer := self.read(_drained_table(table)).where(is_newer)).isEmpty():
+            self.append(table, newer)
+        self.drop(_drained_table(table))
 
     def write_partition(self, table: str, column: str, value: str | int, rows: DataFrame) -> None:
         """Make the rows the content of one partition, so that writing them twice is the same as once."""
@@ -147,9 +195,19 @@ class Warehouse:
         values = ", ".join(f"{_identifier(column)} = {_literal(value)}" for column, value in partition)
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}" + (f" PARTITION ({values})" if partition else ""))
 
-    def stage(self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> DataFrame:
-        """Write the table's next state beside it and return that as stored. Call `recover` first."""
-        return self.materialize(work_table(table), rows, layout, notes)
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Make the rows the content of the partitions that they fall into, and leave all other partitions alone.
+
+        The rows may be read from the table itself. They are stored first, so that `recover` can finish the job.
+        """
+        self.replace(_changes_table(table), rows)
+        self._apply_changes(table)
+
+    def stage(
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None, arranged: bool = False
+    ) -> DataFrame:
+        """Write the table's next state beside it, as `materialize` would. Call `recover` first."""
+        return self.materialize(work_table(table), rows, layout, notes, arranged)
 
     def set_aside(self, table: str) -> None:
         """The first half of `publish`: free the table's name while keeping its rows."""
@@ -162,7 +220,7 @@ class Warehouse:
             raise ValueError(f"nothing is staged for {table}")
         self.set_aside(table)
         self._rename(work_table(table), table)
-        self._drop(previous_table(table))
+        self.drop(previous_table(table))
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), notes: Notes | None = None) -> DataFrame:
         """Stage and publish in one go, and return the table. The rows may be read from the table itself."""
@@ -172,14 +230,43 @@ class Warehouse:
         return self.read(table)
 
     def recover(self, table: str) -> None:
-        """Go back to the table's last published state and discard what a stopped job left behind."""
-        if self.exists(previous_table(table)) and not self.exists(table):
-            self._rename(previous_table(table), table)
-        self._drop(previous_table(table))
-        self._drop(work_table(table))
+        """Go back to the table's last published state, and finish or discard what a stopped job left behind."""
+        for older in (previous_table(table), _drained_table(table)):
+            if self.exists(older) and not self.exists(table):
+                self._rename(older, table)
+        if self.exists(_drained_table(table)):
+            self.append(table, self.read(_drained_table(table)))
+            self.drop(_drained_table(table))
+        if self.exists(_changes_table(table)):
+            self._apply_changes(table)
+        self.drop(previous_table(table))
+        self.drop(work_table(table))
+
+    def drop(self, table: str) -> None:
+        if self.exists(table):
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+
+    def _details(self, table: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").first()[0])
+
+    def _schema(self, table: str) -> StructType:
+        return self.spark.table(self.name(table)).schema
+
+    def _file_in_table(self, table: str) -> str:
+        """SQL for the path of a row's file below the table's folder, which renaming the table doesn't change."""
+        return f"substring_index(_metadata.file_path, '/', -{1 + len(self.layout(table).partition_by)})"
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        self._in_table_order(table, rows).write.insertInto(self.name(table))
+
+    def _apply_changes(self, table: str) -> None:
+        session = own_session(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+        changes = session.table(self.name(_changes_table(table))).hint("rebalance", *self.layout(table).partition_by)
+        self._in_table_order(table, changes).write.insertInto(self.name(table), overwrite=True)
+        self.drop(_changes_table(table))
 
     def _in_table_order(self, table: str, rows: DataFrame, without: str | None = None) -> DataFrame:
-        stored = self.spark.table(self.name(table)).columns
+        stored = self._schema(table).names
         if unknown := [name for name in rows.columns if name not in stored]:
             raise ValueError(f"{table} has no place for the columns {', '.join(unknown)}")
         wanted = [name for name in stored if name != without]
@@ -192,19 +279,38 @@ class Warehouse:
         if self.layout(new).partition_by:
             self.spark.sql(f"REPAIR TABLE {self.name(new)} SYNC PARTITIONS")
 
-    def _drop(self, table: str) -> None:
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
 
+def by_bucket(rows: DataFrame, layout: Layout, hot: HotKeys | None = None) -> DataFrame:
+    """The rows as the tasks that write buckets need them. Spark drops the shuffle if they lie that way already.
 
-def _by_bucket(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The rows as the tasks that write buckets need them. Spark drops the shuffle if they lie that way already."""
+    Unless the `hot` values of the distribution columns are given, the rows are sampled for them.
+    """
+    if not layout.buckets:
+        return rows
     keys = layout.distribute_by
-    if layout.split_hot_keys and (hot := HotKeys.find(rows, keys)):
-        ordinary, heavy = hot.split(rows)
-        in_ranges = heavy.repartitionByRange(hot.pieces, *keys, *layout.order_by)
-        return ordinary.repartition(layout.buckets, *keys).union(in_ranges)
-    return rows.repartition(layout.buckets, *keys)
+    hot = HotKeys.find(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.repartition(layout.buckets, *keys)
+    bucket = F.pmod(F.hash(*keys), F.lit(layout.buckets))
+    return hot.salted(rows).repartition(layout.buckets + hot.pieces, bucket, "_salt").drop("_salt")
+
+
+def _drained_table(table: str) -> str:
+    return f"{table}_drained"
+
+
+def _changes_table(table: str) -> str:
+    return f"{table}_changed_partitions"
+
+
+def _is_among(file: str, names: Iterable[str]) -> Column:
+    return F.expr(f"{file} IN ({', '.join(map(_literal, ['', *names]))})")
+
+
+def _partitions_of(paths: Iterable[str]) -> set[Partition]:
+    """The partitions, as pairs of column and value, that files below a table's folder lie in."""
+    folders = {tuple(unquote(path).split("/")[:-1]) for path in paths}
+    return {tuple(tuple(map(unquote, name.split("=", 1))) for name in path) for path in folders}
 
 
 def _identifier(name: str) -> str:

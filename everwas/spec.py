@@ -12,15 +12,13 @@ from everwas import columns as c
 class Layout:
     """How a table is stored: folders by `partition_by`, hash buckets by `distribute_by`.
 
-    One task writes each bucket. With `split_hot_keys` the rows are sampled first, and those of a hot
-    key are written by many tasks, as many files of their bucket.
+    One task writes each bucket, except that the rows of a hot key are written by many, as many files of their bucket.
     """
 
     partition_by: Sequence[str] = ()
     buckets: int | None = None
     distribute_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
-    split_hot_keys: bool = False
 
     def __post_init__(self):
         if bool(self.buckets) != bool(self.distribute_by):
@@ -39,8 +37,10 @@ class HistorySpec:
         token: The column that the source changes whenever it changes a record. It must never return
             to an earlier value, so a content hash will not do.
         close_gap: How long before a load's time the versions that it closes end.
-        buckets: If set, the history is stored in this many buckets by key, and merges don't shuffle it.
-            A merge reads each bucket in one task, so leave it unset if one key has a large share of the versions.
+        buckets: If set, a history that has no buckets of its own is stored in this many by key, and merges
+            don't shuffle it.
+        archive_closed: Loads move closed versions to the append-only archive instead of rewriting them,
+            which frequent loads need. Readers then get the whole history from `all_versions`.
     """
 
     table: str
@@ -48,6 +48,7 @@ class HistorySpec:
     token: str = "ts"
     close_gap: timedelta = c.CLOSE_GAP
     buckets: int | None = None
+    archive_closed: bool = False
 
     def __post_init__(self):
         names = (self.primary_key,) if isinstance(self.primary_key, str) else tuple(self.primary_key)

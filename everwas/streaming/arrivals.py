@@ -1,22 +1,29 @@
 """Streams that land, filter, count and enrich arriving rows without changing a history."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from everwas import columns as c
 from everwas.jobs.landing import create_landing, land_extracts
+from everwas.jobs.storage import all_versions
 from everwas.operators.arrivals import upsert_latest
-from everwas.operators.changes import NEWEST_KNOWN, drop_seen_versions, mark_stale, newest_file_times
+from everwas.operators.changes import NEWEST_KNOWN, mark_stale, newest_file_times
 from everwas.operators.lookups import VersionLookup
 from everwas.plans.scratch import park
 from everwas.plans.skew import HotKeys
 from everwas.session import concurrently
 from everwas.sources.extracts import ExtractFormat, read_extracts
-from everwas.sources.tables import Tables, read_history
+from everwas.sources.tables import Tables
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Layout
 from everwas.streaming.job import BatchTable, StreamingJob
+from everwas.streaming.memory import KeyedMemory
+
+KEY_SLICE = "sys_key_slice"
+_HASH_SLICES = 64
 
 
 def stream_extract_files(
@@ -33,34 +40,49 @@ def stream_extract_files(
 
 
 def stream_latest_per_key(
-    arrivals: DataFrame, spec: HistorySpec, warehouse: Warehouse, table: str, checkpoint: str, layout: Layout = Layout()
+    arrivals: DataFrame,
+    spec: HistorySpec,
+    warehouse: Warehouse,
+    table: str,
+    checkpoint: str,
+    key_slice: Column | None = None,
 ) -> StreamingJob:
-    """Keep each key's newest row in a table. Neither the order of the batches nor a repeated one matters."""
+    """Keep each key's newest row in a table. Neither the order of the batches nor a repeated one matters.
+
+    The table is partitioned by `sys_key_slice`, and a batch reads and rewrites only the slices of its own keys.
+    `key_slice` computes that number from the key. The default is a hash; where records are numbered as they
+    are made and old ones rarely change, ranges of the key leave far more slices untouched.
+    """
+    key_slice = F.pmod(F.xxhash64(*spec.key), F.lit(_HASH_SLICES)) if key_slice is None else key_slice
+    sliced = arrivals.withColumn(KEY_SLICE, F.coalesce(key_slice.cast("long"), F.lit(0)))
     warehouse.recover(table)
-    warehouse.ensure(table, arrivals.schema, layout)
+    warehouse.ensure(table, sliced.schema, Layout(partition_by=[KEY_SLICE]))
 
     def upsert(batch: DataFrame, _: int) -> None:
         warehouse.recover(table)
-        warehouse.replace(table, upsert_latest(warehouse.read(table), batch, spec), layout)
+        touched = [number for (number,) in batch.select(KEY_SLICE).distinct().collect()]
+        stored = warehouse.read(table).where(F.col(KEY_SLICE).isin(touched))
+        warehouse.replace_partitions(table, upsert_latest(stored, batch, spec))
 
-    return StreamingJob(arrivals, upsert, checkpoint)
+    return StreamingJob(sliced, upsert, checkpoint)
 
 
 def stream_unseen_versions(
     arrivals: DataFrame, tables: Tables, spec: HistorySpec, feed: BatchTable, checkpoint: str
 ) -> StreamingJob:
-    """Append each key and token to a feed when it first arrives, unless the history has it.
+    """Append each key and token to a feed when it first arrives, unless the history had it when the stream began.
 
-    The feed is its own memory. A state store would have to hold all of it for ever, and would be sent
-    every copy of a resent row. A row without key or token names no version and is passed over.
+    All versions seen are kept in `<feed>_known`. A state store would have to hold them for ever too, and would
+    be sent every copy of a resent row. A row without key or token names no version and is passed over.
     """
     version = [*spec.key, spec.token]
+    known = KeyedMemory(feed.warehouse, f"{feed.table}_known", version)
     feed.ensure(arrivals.select(*version).schema)
 
     def announce(batch: DataFrame, number: int) -> None:
-        known = read_history(tables, spec).select(*version).unionByName(feed.read(before=number))
-        # Parked, because Spark refuses to overwrite a partition of a table that the same query reads.
-        feed.write(park(drop_seen_versions(batch.distinct(), known, spec)), number)
+        known.prepare(number, lambda: all_versions(tables, spec).select(*version))
+        unseen = park(batch.distinct().join(known.about(batch, number), version, "left_anti"))
+        concurrently(batch.sparkSession, lambda: feed.write(unseen, number), lambda: known.add(unseen, number))
 
     return StreamingJob(arrivals.select(*version).dropna(), announce, checkpoint)
 
@@ -70,24 +92,22 @@ def stream_stale_arrivals(
 ) -> StreamingJob:
     """Report the rows whose file is no newer than what the history or an earlier batch had for their key.
 
-    Each key's newest file time is kept in `<report>_known`. The history is read once, to start it off;
-    after that every batch adds one row per key, and nothing is rewritten.
+    Each key's newest file time is kept in `<report>_known`. The history is read once, to start it off.
     """
-    known = BatchTable(report.warehouse, f"{report.table}_known")
-    known.ensure(arrivals.select(*spec.key, c.FILE_TIME).schema)
-    report.ensure(arrivals.withColumn(NEWEST_KNOWN, F.col(c.FILE_TIME)).schema)
 
-    def remember(rows: DataFrame, number: int) -> None:
-        known.write(newest_file_times(rows, spec).withColumnRenamed(NEWEST_KNOWN, c.FILE_TIME), number)
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_file_times(rows, spec).withColumnRenamed(NEWEST_KNOWN, c.FILE_TIME)
+
+    known = KeyedMemory(report.warehouse, f"{report.table}_known", spec.key, fold=newest)
+    report.ensure(arrivals.withColumn(NEWEST_KNOWN, F.col(c.FILE_TIME)).schema)
 
     def screen(batch: DataFrame, number: int) -> None:
-        if number == 0:
-            remember(read_history(tables, spec), -1)
-        marked = mark_stale(batch, known.read(before=number), spec, HotKeys.find(batch, spec.key))
+        known.prepare(number, lambda: newest(all_versions(tables, spec)))
+        marked = mark_stale(batch, known.about(batch, number), spec, HotKeys.find(batch, spec.key))
         concurrently(
             batch.sparkSession,
             lambda: report.write(marked.where("is_stale").drop("is_stale"), number),
-            lambda: remember(batch, number),
+            lambda: known.add(newest(batch), number),
         )
 
     return StreamingJob(arrivals, screen, checkpoint)
@@ -124,12 +144,13 @@ def stream_point_in_time(
 ) -> StreamingJob:
     """Append each fact to a table together with the version of its record that was valid at its `time`.
 
-    The history is taken as it is when the job is built.
+    The history is taken as it is when the job is built, and kept by key in `<enriched>_versions`.
     """
-    frozen = lookup.frozen()
+    versions = KeyedMemory(enriched.warehouse, f"{enriched.table}_versions", lookup.spec.key)
+    versions.start_with(lookup.marks)
     enriched.ensure(StructType([*facts.schema, *lookup.added_fields]))
 
     def enrich(batch: DataFrame, number: int) -> None:
-        enriched.write(frozen.attach(batch, time), number)
+        enriched.write(replace(lookup, marks=park(versions.about(batch, number))).attach(batch, time), number)
 
     return StreamingJob(facts, enrich, checkpoint)

@@ -1,5 +1,6 @@
 """Streams that keep a history up to date. The stored history is their only state."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from uuid import UUID, uuid5
@@ -7,6 +8,7 @@ from uuid import UUID, uuid5
 from pyspark.sql import DataFrame
 
 from everwas import columns as c
+from everwas.jobs.backlog import extract_runs
 from everwas.jobs.load import Load, publish_history
 from everwas.jobs.maintenance import apply_pending_deletes
 from everwas.operators.deletes import DeleteLogs, deleted_keys
@@ -15,17 +17,18 @@ from everwas.sources.warehouse import Warehouse
 from everwas.spec import HistorySpec, Run
 from everwas.streaming.job import StreamingJob
 
-PUBLISHED_BATCH = "everwas.stream.publishedBatch"
+# The last load that a stream has published: query id, batch, extract run within the batch, and the load's number.
+POSITION = "everwas.stream.position"
 
 
 @dataclass
 class BatchLoader:
-    """Loads each batch of a stream as an audited load, exactly once.
+    """Makes one audited load of each extract run in a batch, exactly once and in the order of the runs' ids.
 
-    A batch's id follows from the checkpoint and the batch's number, so it is the same when the batch
-    comes again after a stop. If the history notes that id, the batch is done. Otherwise it is merged
-    again and logs only the counts that are missing. It keeps the time that it has logged, unless
-    something else has updated the history since.
+    However many runs have piled up during an outage, none loses its versions to the next. A load's id follows
+    from the checkpoint and its place in the stream, so it is the same when the batch comes again after a stop.
+    Loads up to the position that the history notes are done. The next is merged again and logs only the counts
+    that are missing. It keeps the time that it has logged, unless something else has updated the history since.
     """
 
     load: Load
@@ -33,25 +36,30 @@ class BatchLoader:
     fresh_deletes: Callable[[], DataFrame] | None = None
     _last_done: int | None = field(default=None, init=False)
 
-    def __call__(self, batch: DataFrame, number: int) -> None:
+    def __call__(self, batch: DataFrame, batch_number: int) -> None:
         load = replace(self.load, deletes=self.fresh_deletes()) if self.fresh_deletes else self.load
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run = replace(self.new_run(number), batch_id=str(uuid5(UUID(query_id), str(number))))
-        history = load.start()
-        # Only the first batch after a start can be one that was begun before.
-        may_repeat = self._last_done != number - 1
-        if may_repeat and load.warehouse.notes(load.spec.history_table).get(PUBLISHED_BATCH) == run.batch_id:
-            return
-        if not batch.isEmpty():
+        load.start()
+        noted = load.warehouse.notes(load.spec.history_table).get(POSITION)
+        noted_query, *published, number = json.loads(noted) if noted else (None, -1)
+        # Only the first load after a start can be one that was begun before.
+        may_repeat = self._last_done != batch_number - 1
+        for part, extract in enumerate(extract_runs(batch, load.spec)):
+            if noted_query == query_id and [batch_number, part] <= published:
+                continue
+            number += 1
+            run = replace(self.new_run(number), batch_id=str(uuid5(UUID(query_id), f"{batch_number}/{part}")))
             logged = load.logged(run).first() if may_repeat and load.warehouse.exists(load.log_table) else None
-            if logged and history.where(touched_after(logged[c.INSERTED_AT])).isEmpty():
+            if logged and load.start().where(touched_after(logged[c.INSERTED_AT])).isEmpty():
                 run = replace(run, time=logged[c.INSERTED_AT])
-            load.prepare(batch, run, notes={PUBLISHED_BATCH: run.batch_id}, repeated=logged is not None)
+            position = json.dumps([query_id, batch_number, part, number])
+            self._last_done, may_repeat = None, False
+            load.prepare(extract.rows, run, notes={POSITION: position}, repeated=logged is not None)
             self.publish(number)
-        self._last_done = number
+        self._last_done = batch_number
 
     def publish(self, number: int) -> None:
-        """Publish the checked candidate of the batch with this number."""
+        """Publish the checked candidate of the load with this number."""
         publish_history(self.load.warehouse, self.load.spec)
 
 
@@ -62,11 +70,11 @@ def stream_history(
     new_run: Callable[[int], Run] = lambda _: Run(),
     fresh_deletes: Callable[[], DataFrame] | None = None,
 ) -> StreamingJob:
-    """Fold a stream of landed rows into the history. `new_run` gives the run for the n-th batch, from 0.
+    """Fold a stream of landed rows into the history. `new_run` gives the run for the n-th load, from 0.
 
-    Unlike a landing table, the stream's folder can take new files during a load. A batch that fails a
-    check is logged and stops the stream, with the history as the batch before left it. Where the delete
-    logs grow while the stream runs, `fresh_deletes` reads the deleted keys anew for every batch.
+    A load that fails a check is logged and stops the stream, with the history as the one before left it.
+    Where the delete logs grow while the stream runs, `fresh_deletes` reads the deleted keys anew for every
+    batch. Set the spec's `archive_closed`, or every load rewrites all closed versions.
     """
     return StreamingJob(arrivals, BatchLoader(load, new_run, fresh_deletes), checkpoint)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from everwas.plans.scratch import work_area
+from everwas.session import own_session
 from everwas.sources.files import folder_reader
 from everwas.sources.warehouse import Warehouse
 from everwas.spec import Layout
 
 STREAM_BATCH = "sys_stream_batch"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_landed_stream(
     spark: SparkSession, folder: str, schema: StructType | str, format: str = "parquet"
@@ -37,6 +37,8 @@ class StreamingJob:
         mode: Spark's output mode.
         state_partitions: For a small state, fewer stores than Spark's one per shuffle partition, each
             of which it would commit in every batch.
+        first_number: The number of the first batch. A checkpoint remembers the name of every file, so a
+            long-lived job rolls over to a new folder and checkpoint, and numbers on above its last batch.
     """
 
     stream: DataFrame
@@ -44,6 +46,7 @@ class StreamingJob:
     checkpoint: str
     mode: str = "append"
     state_partitions: int | None = None
+    first_number: int = 0
     _error: Exception | None = field(default=None, init=False, repr=False)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
@@ -61,32 +64,35 @@ class StreamingJob:
             raise
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = self.stream.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self._handle)
-        if self.state_partitions is None:
-            return writer.start(checkpointLocation=self.checkpoint)
-        # A query takes a copy of the session's settings as it starts.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        stream = self.stream if self.state_partitions is None else _with_partitions(self.stream, self.state_partitions)
+        writer = stream.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self._handle)
+        return writer.start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         try:
             with work_area(batch.sparkSession):
-                self.handle(batch, number)
+                self.handle(batch, self.first_number + number)
         except Exception as error:
             self._error = error
             raise
 
 
+def _with_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own that shuffles into this many partitions."""
+    spark, view = stream.sparkSession, f"everwas_{uuid4().hex}"
+    session = own_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table that one stream appends to. Each batch has its own partition, so a repeat doubles nothing.
 
-    Batch numbers belong to a checkpoint, so a stream with a new checkpoint needs a new table.
+    Batch numbers belong to a checkpoint, so a stream with a new one needs a new table or a `first_number`.
     """
 
     warehouse: Warehouse

@@ -6,11 +6,14 @@ and `[2@4]x` was closed by a delete. A key is an id in the east, or a pair of id
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +94,13 @@ def table_names(warehouse: Warehouse) -> set[str]:
     return {row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
 
 
+@contextmanager
+def stopped_before_publishing() -> Iterator[None]:
+    """End the job in the block when it first comes to publish a table."""
+    with patch.object(Warehouse, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a test's checkpoint as if its stream had stopped just before committing its only batch."""
     for name in ("0", ".0.crc"):

@@ -49,3 +49,16 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def steps_above(plan: str, line: str) -> list[str]:
+    """The lines of a printed plan that the given one feeds into."""
+
+    def depth(text: str) -> int:
+        return len(text) - len(text.lstrip(" :+-"))
+
+    above = [line]
+    for earlier in reversed(plan[: plan.index(line)].splitlines()):
+        if depth(earlier) < depth(above[-1]):
+            above.append(earlier)
+    return above[1:]

@@ -62,6 +62,7 @@ def write_odd_tables(folder: Path, seed: int, loadable: bool = True) -> str:
         ],
         "ticket_files": draw.lines(),
         c.LOAD_LOG: draw.log(),
+        "charge_full": draw.full_extract(),
     }
     for table, rows in tables.items():
         _write(folder, table, rows)
@@ -142,6 +143,12 @@ class _Draw(random.Random):
         landed = list(rows.values())
         return landed + landed[:10] + landed[:1] * 30
 
+    def full_extract(self) -> list:
+        """Some charges as of the fourth of the five times at which `landing` has them change."""
+        time = datetime(2024, 4, 2, 16)
+        rows = [[*self.payload("charge", 120), *self.lineage("charge", time), "full"] for _ in range(40)]
+        return [row for row in rows + rows[:5] if "west" not in row]
+
     def lines(self) -> list:
         texts = ["ticket_key|ts|the rest", "ticket_key", "", "|" * 8, "\N{BYTE ORDER MARK}1|2|||||||"]
         rows = [(_PATHS[0], text) for text in texts]

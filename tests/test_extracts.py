@@ -11,6 +11,7 @@ from pyarrow import orc, parquet
 from everwas import columns as c
 from everwas import create_history, run_load
 from everwas.jobs.landing import land_extract_files, rejected_lines_table
+from everwas.servicedesk.tables import TICKET, TICKET_EXTRACTS
 from everwas.sources.extracts import ExtractFormat, read_extracts, to_landing, write_lines
 from everwas.streaming.arrivals import stream_extract_files
 from tests.building import ITEM, forget_last_commit, frame, stored
@@ -19,6 +20,7 @@ from tests.comparing import bag
 FORM = ExtractFormat(ITEM, "id bigint, ts bigint, name string", "shop", "job")
 LINES = "file_path string, line_text string"
 GOOD_PATH = "item/east/20240104T000000_1.txt"
+LONG_ENVIRONMENT = "\N{CJK UNIFIED IDEOGRAPH-6771}" * 60
 
 
 def drop(root: Path, name: str, text: str) -> None:
@@ -77,12 +79,35 @@ def test_other_types_and_delimiters(spark):
 
 
 def test_lines_come_back_from_files_as_they_were_written(spark, tmp_path):
-    paths = [GOOD_PATH, "", "../_up ~%7E+/\N{SNOWMAN}"]
-    lines = frame(spark, [(path, text) for path in paths for text in ("", " a|b ", "a", "a")], LINES)
+    paths = [GOOD_PATH, "", "../_up ~%7E+/\N{SNOWMAN}", f"item/{LONG_ENVIRONMENT}/20240104T000000_1.txt"]
+    rows = [(path, text) for path in paths for text in ("", " a|b ", "a", "a", "a\nb", "id|ts\r\nname")]
+    lines = frame(spark, [*rows, ("alone", "\N{BYTE ORDER MARK}1|2|")], LINES)
     write_lines(lines, str(tmp_path / "out"), FORM)
     assert bag(read_extracts(spark, str(tmp_path / "out"), FORM)) == bag(lines)
-    with pytest.raises(Exception, match="line break"):
-        write_lines(frame(spark, [(GOOD_PATH, "a\nb")], LINES), str(tmp_path / "broken"), FORM)
+
+
+@pytest.mark.parametrize("streaming", [False, True], ids=["batch", "stream"])
+def test_ordinary_ticket_files_are_landed_without_losing_a_line(warehouse, small_tables, tmp_path, streaming):
+    archived = parquet.read_table(f"{small_tables}/ticket_files.parquet").sort_by("line_no").to_pylist()
+    lines = [(line["file_path"], line["line_text"]) for line in archived]
+    lines += [(f"ticket/{name}/20240406T041500_1.txt", "1|2|||||||") for name in ("_test", ".old", LONG_ENVIRONMENT)]
+    root = tmp_path / "in [box]"
+    for path in dict(lines):
+        drop(root, path, "\N{BYTE ORDER MARK}" + "".join(f"{text}\n" for name, text in lines if name == path))
+    if streaming:
+        stream_extract_files(str(root), warehouse, TICKET_EXTRACTS, "run", str(tmp_path / "checkpoint")).catch_up()
+    else:
+        land_extract_files(warehouse, TICKET_EXTRACTS, str(root), "run-00000000")
+    landed, rejected = warehouse.read(TICKET.landing_table), warehouse.read(rejected_lines_table(TICKET))
+    assert landed.count() + rejected.count() == sum(not text.startswith("ticket_key|") for _, text in lines)
+    assert bag(landed) == bag(to_landing(frame(warehouse.spark, lines, LINES), TICKET_EXTRACTS, "run-00000000")[0])
+    assert {("_test",), (".old",), (LONG_ENVIRONMENT,)} < set(bag(landed.select(c.ENVIRONMENT)))
+
+
+def test_a_file_with_other_line_ends_is_not_taken_for_one_header(warehouse, tmp_path):
+    drop(tmp_path, GOOD_PATH, "id|ts|name\r1|1|a\r2|1|b")
+    land_extract_files(warehouse, replace(FORM, line_end="\n"), str(tmp_path), "run")
+    assert bag(warehouse.read(rejected_lines_table(ITEM)).select("line_text")) == {("1|1|a\r2|1|b",): 1}
 
 
 def test_a_long_line_end_survives_files_being_split_anywhere(spark, tmp_path):

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 
 import pytest
 from hypothesis import given, settings
@@ -21,12 +23,26 @@ from everwas import (
 )
 from everwas import columns as c
 from everwas.jobs.backlog import load_backlog
+from everwas.jobs.full_extract import FullExtractLoad
 from everwas.jobs.load import consume_batch, load_report
 from everwas.jobs.preflight import load_preflight
 from everwas.jobs.quarantine import REASON, load_with_quarantine, quarantine_incomplete_rows, quarantine_table
 from everwas.operators.integrity import validate_history
 from everwas.operators.rewrites import roll_back
-from tests.building import ITEM, batch, day, deleted, history, prepared_load, run_at, shorthand, stored, table_names
+from everwas.session import concurrently, own_session
+from tests.building import (
+    ITEM,
+    batch,
+    day,
+    deleted,
+    history,
+    prepared_load,
+    run_at,
+    shorthand,
+    stopped_before_publishing,
+    stored,
+    table_names,
+)
 from tests.comparing import bag
 
 TIDY = {"item_hist", "item_incr", c.LOAD_LOG}
@@ -107,22 +123,70 @@ def test_a_load_resumes_from_any_point_of_the_publish(spark, warehouse, renames)
     assert table_names(warehouse) == TIDY
 
 
-def test_rows_that_land_during_a_load_are_not_lost(spark, warehouse):
-    files = warehouse.materialize("item_incr", batch(spark, {1: "1@4"})).inputFiles()
-    warehouse.append("item_incr", batch(spark, {2: "1@5"}))
-    assert not consume_batch(warehouse, ITEM, files)
-    assert warehouse.read("item_incr").count() == 2
+@pytest.mark.parametrize("layout", [Layout(), Layout(partition_by=[c.EXTRACT_RUN])], ids=["plain", "partitioned"])
+def test_rows_and_deletes_that_arrive_during_a_load_are_left_to_the_next(session, layout):
+    warehouse = Warehouse.scratch(session)
+    warehouse.materialize("item_hist", history(session, {1: "1@1", 2: "1@1"}))
+    warehouse.materialize("item_incr", batch(session, {1: "2@4"}), layout)
+    warehouse.materialize("gone", deleted(session, 9), Layout(partition_by=[c.ENVIRONMENT]))
+    late = batch(session, {2: "2@4", 3: "1@5"})
+
+    class Overtaken(Load):
+        def audit(self, *arguments):
+            warehouse.append("item_incr", late)
+            warehouse.append("gone", deleted(session, 1))
+            super().audit(*arguments)
+
+    assert Overtaken(warehouse, ITEM, warehouse.read("gone")).run(run_at()).landed_rows == 1
+    assert (stored(warehouse), logged(warehouse)) == ({1: "[1@1] 2@4", 2: "1@1"}, {c.NEW_ROW: 1})
+    assert (bag(warehouse.read("item_incr")), warehouse.layout("item_incr")) == (bag(late), layout)
+    Load(warehouse, ITEM, warehouse.read("gone")).run(run_at(1))
+    assert stored(warehouse) == {1: "[1@1] [2@4]x", 2: "[1@1] 2@4", 3: "1@5"}
 
 
-def test_finished_extract_runs_are_emptied_while_others_land(spark, warehouse):
+@pytest.mark.parametrize("late_run", ["new", "done: 100% a=b"])
+def test_only_the_loaded_rows_leave_a_partitioned_landing_table(spark, warehouse, late_run):
     def extract(key, name):
-        return batch(spark, {key: "1@4"}).withColumn(c.EXTRACT_RUN, F.lit(name))
+        return batch(spark, {key: "1@4"}).withColumn(c.EXTRACT_RUN, F.lit(name).cast("string"))
+
+    rows = extract(1, "done: 100% a=b").union(extract(2, None))
+    warehouse.materialize("item_incr", rows, Layout(partition_by=[c.EXTRACT_RUN]))
+    landed = warehouse.snapshot("item_incr")
+    warehouse.append("item_incr", extract(3, late_run))
+    consume_batch(warehouse, landed)
+    assert bag(warehouse.read("item_incr")) == bag(extract(3, late_run))
+
+
+def test_a_load_whose_log_rows_are_lost_is_not_published(warehouse, monkeypatch):
+    append = Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda self, table, rows: append(self, table, rows.limit(0)))
+    with pytest.raises(CountMismatchError):
+        prepared_load(warehouse, {1: "1@1"}, {1: "2@4"}).run(run_at())
+    assert stored(warehouse) == {1: "1@1"}
+
+
+def test_separate_callers_log_at_the_same_moment_and_lose_nothing(spark, warehouse):
+    specs, together = [replace(ITEM, table=name) for name in "abc"], Barrier(3)
 
-    rows = extract(1, "done: 100% a=b").union(extract(2, "still landing"))
-    files = warehouse.materialize("item_incr", rows, Layout(partition_by=[c.EXTRACT_RUN])).inputFiles()
-    warehouse.append("item_incr", extract(3, "still landing").union(extract(4, "new")))
-    assert not consume_batch(warehouse, ITEM, files)
-    assert {row.id for row in warehouse.read("item_incr").collect()} == {2, 3, 4}
+    class InStep(Load):
+        def audit(self, *arguments):
+            together.wait(timeout=300)
+            super().audit(*arguments)
+
+    def call(spec):
+        own = Warehouse(own_session(spark), warehouse.database)
+        prepared_load(own, {}, {1: "1@4 2@5"}, spec)
+        return InStep(own, spec).run(run_at()).outcome
+
+    assert concurrently(spark, *[partial(call, spec) for spec in specs]) == ["published"] * 3
+    assert logged(warehouse) == {c.NEW_ROW: 3, c.DUPLICATE: 3}
+
+
+def test_a_full_extract_closes_what_it_lacks_unless_that_is_newer_or_elsewhere(spark, warehouse):
+    before = {1: "1@1", 2: "1@1", 3: "1@1", 4: "1@4", 5: "1@1", (1, "west"): "1@1"}
+    prepared_load(warehouse, before, {1: "1@4", 2: "2@5", 5: "1@4", 6: "1@4"})
+    FullExtractLoad(warehouse, ITEM, deleted(spark, 5)).run(run_at())
+    assert stored(warehouse) == {**before, 2: "[1@1] 2@5", 3: "[1@1]x", 5: "[1@1]x", 6: "1@4"}
 
 
 def test_an_old_run_time_and_bad_flags_are_refused(warehouse):
@@ -210,6 +274,23 @@ def test_a_backlog_keeps_versions_in_between_and_resumes_after_a_failure(warehou
     assert [result.run.time for result in load_backlog(load, run_at)] == [run_at(1).time, run_at(2).time]
     assert stored(warehouse) == {1: "[1@1] [2@4] [3@5] 4@6"}
     assert warehouse.read("item_incr").isEmpty()
+    assert table_names(warehouse) == TIDY | {quarantine_table(ITEM)}
+
+
+def test_a_backlog_stopped_before_a_publish_loads_that_extract_again(warehouse):
+    load = prepared_load(warehouse, {1: "1@1"}, {1: "2@4 3@5"})
+    with stopped_before_publishing():
+        load_backlog(load, run_at)
+    assert len(load_backlog(load, run_at)) == 2
+    assert stored(warehouse) == {1: "[1@1] [2@4] 3@5"}
+
+
+def test_a_rerun_sets_no_row_aside_twice(warehouse):
+    load = prepared_load(warehouse, {}, {1: "1@4", 2: "-@4 -@4"})
+    with stopped_before_publishing():
+        load_with_quarantine(load, run_at())
+    assert load_with_quarantine(load, run_at(1)).landed_rows == 1
+    assert bag(warehouse.read(quarantine_table(ITEM)).select("id")) == {(2,): 2}
 
 
 def test_quarantine_sets_aside_only_what_would_fail(spark, warehouse):

@@ -6,7 +6,18 @@ from everwas.jobs import maintenance
 from everwas.jobs.quarantine import load_with_quarantine
 from everwas.operators import integrity, rewrites
 from everwas.servicedesk.tables import ASSET, ServiceDesk
-from tests.building import ITEM, day, deleted, history, prepared_load, run_at, shorthand, stored, table_names
+from tests.building import (
+    ITEM,
+    day,
+    deleted,
+    history,
+    prepared_load,
+    run_at,
+    shorthand,
+    stopped_before_publishing,
+    stored,
+    table_names,
+)
 from tests.comparing import bag
 from tests.odd_tables import write_odd_tables
 
@@ -21,9 +32,11 @@ def test_applying_deletes_again_rewrites_nothing(spark, warehouse):
     assert maintenance.apply_pending_deletes(warehouse, ITEM, deleted(spark, 1), run_at(1)).inputFiles() == files
 
 
-def test_a_repair_loses_no_row_mends_the_flags_and_is_final(spark, warehouse, tmp_path):
+def test_a_rerun_repair_loses_and_doubles_no_row_mends_the_flags_and_is_final(spark, warehouse, tmp_path):
     damaged = ServiceDesk(spark, write_odd_tables(tmp_path, seed=5)).history(ASSET)
     warehouse.materialize(ASSET.history_table, damaged)
+    with stopped_before_publishing():
+        maintenance.repair_history(warehouse, ASSET)
     repaired = maintenance.repair_history(warehouse, ASSET)
     assert repaired.count() + warehouse.read(maintenance.dropped_table(ASSET)).count() == damaged.count()
     assert {row.rule for row in integrity.validate_history(repaired, ASSET).collect()} == {"repeated_token"}

@@ -21,7 +21,7 @@ from everwas.plans.sizes import SMALL_INPUT_BYTES
 from everwas.plans.skew import HOT_KEY_ROWS, HotKeys, split_join
 from everwas.servicedesk import merging, reading
 from tests.building import ITEM, batch, day, deleted, frame, history, run_at
-from tests.comparing import bag, physical_plan
+from tests.comparing import bag, physical_plan, steps_above
 
 
 def hot_key(draw: random.Random):
@@ -32,19 +32,6 @@ def moment(draw: random.Random):
     return day(1) + timedelta(microseconds=draw.randint(0, 150))
 
 
-def steps_above(plan: str, line: str) -> list[str]:
-    """The lines of a printed plan that the given one feeds into."""
-
-    def depth(text: str) -> int:
-        return len(text) - len(text.lstrip(" :+-"))
-
-    above = [line]
-    for earlier in reversed(plan[: plan.index(line)].splitlines()):
-        if depth(earlier) < depth(above[-1]):
-            above.append(earlier)
-    return above[1:]
-
-
 def test_a_key_with_a_third_of_the_rows_is_found_by_sampling_and_cut_into_even_slices(strained):
     session = strained.newSession()
     session.conf.set(SMALL_INPUT_BYTES, 0)

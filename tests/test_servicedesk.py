@@ -1,4 +1,4 @@
-"""Every job that has an exact result against its SQL: on the sample tables, and on odd ones under strain."""
+"""Every job that has an exact result against its SQL: on sample tables, odd ones under strain and empty ones."""
 
 import importlib
 import re
@@ -9,7 +9,7 @@ import pytest
 from everwas.servicedesk.__main__ import main
 from everwas.servicedesk.catalogue import jobs
 from tests.comparing import assert_matches_sql, physical_plan
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 JOBS = jobs()
 SQL = {
@@ -22,7 +22,11 @@ SQL = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark, strained, small_tables, tmp_path_factory):
     """The selected comparisons, started side by side: on tables this small a job mostly waits."""
-    setups = {"sample": (spark, small_tables), "odd": (strained, write_odd_tables(tmp_path_factory.mktemp("odd"), 1))}
+    setups = {
+        "sample": (spark, small_tables),
+        "odd": (strained, write_odd_tables(tmp_path_factory.mktemp("odd"), 1)),
+        "empty": (spark, write_empty_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
     def compare(name: str, tables: str) -> None:
         session, folder = setups[tables]
@@ -36,7 +40,7 @@ def comparisons(request, spark, strained, small_tables, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()

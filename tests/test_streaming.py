@@ -1,11 +1,12 @@
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from everwas import DeleteLogs, DuplicateKeyError, Run
+from everwas import DeleteLogs, DuplicateKeyError, Run, Warehouse
 from everwas import columns as c
 from everwas.jobs.maintenance import apply_pending_deletes
 from everwas.operators.lookups import VersionLookup
@@ -13,6 +14,7 @@ from everwas.servicedesk.schemas import SCHEMAS
 from everwas.streaming import arrivals
 from everwas.streaming.history import BatchLoader, stream_deletes, stream_history
 from everwas.streaming.job import BatchTable, StreamingJob, read_landed_stream
+from everwas.streaming.memory import KeyedMemory
 from tests.building import (
     ITEM,
     LANDING_SCHEMA,
@@ -23,9 +25,10 @@ from tests.building import (
     frame,
     history,
     prepared_load,
+    run_at,
     stored,
 )
-from tests.comparing import bag
+from tests.comparing import bag, physical_plan, steps_above
 
 
 @dataclass
@@ -41,8 +44,11 @@ class Inbox:
         (self.root / "in").mkdir(exist_ok=True)
         return read_landed_stream(self.spark, str(self.root / "in"), LANDING_SCHEMA)
 
-    def land(self, keys: dict) -> None:
-        batch(self.spark, keys).write.mode("append").parquet(str(self.root / "in"))
+    def land(self, keys: dict, extract_run: str | None = None) -> None:
+        rows = batch(self.spark, keys)
+        if extract_run:
+            rows = rows.withColumn(c.EXTRACT_RUN, F.lit(extract_run))
+        rows.write.mode("append").parquet(str(self.root / "in"))
 
     def play(self, job: StreamingJob, first: dict, second: dict) -> None:
         """Two batches, the first of which is processed twice."""
@@ -76,7 +82,7 @@ def test_a_batch_stopped_while_publishing_keeps_its_time_and_completes_its_count
             raise InterruptedError
 
     load = prepared_load(warehouse, {1: "1@1"}, {})
-    inbox.land({1: "2@4 3@5"})
+    inbox.land({1: "2@4 3@5"}, extract_run="both files")
     with pytest.raises(InterruptedError):
         StreamingJob(inbox.stream(), Stopping(load, lambda _: Run()), inbox.checkpoint).catch_up()
     half_logged = warehouse.replace(c.LOAD_LOG, warehouse.read(c.LOAD_LOG).where("dest_file_name = 'file-4'"))
@@ -107,6 +113,25 @@ def test_upkeep_while_a_stream_is_down_neither_blocks_nor_doubles_its_batch(spar
     assert logged(warehouse) == {("file-4", c.NEW_ROW, 1): 1}
 
 
+@pytest.mark.parametrize("published", [False, True])
+def test_extract_runs_that_pile_up_are_loaded_apart_even_across_a_stop_between_them(warehouse, inbox, published):
+    class Stopping(BatchLoader):
+        def publish(self, number):
+            if number == 0 or published:
+                super().publish(number)
+            if number == 1:
+                raise InterruptedError
+
+    load = prepared_load(warehouse, {1: "1@1"}, {})
+    inbox.land({1: "4@6 2@4 3@5"})
+    with pytest.raises(InterruptedError):
+        StreamingJob(inbox.stream(), Stopping(load, run_at), inbox.checkpoint).catch_up()
+    stream_history(inbox.stream(), load, inbox.checkpoint, run_at).catch_up()
+    assert stored(warehouse) == {1: "[1@1] [2@4] [3@5] 4@6"}
+    loads = warehouse.read(c.LOAD_LOG).select("dest_file_name", c.LABEL, c.INSERTED_AT)
+    assert bag(loads) == {(f"file-{4 + number}", c.NEW_ROW, run_at(number).time): 1 for number in range(3)}
+
+
 def test_a_failing_batch_stops_the_stream_and_is_logged_once(warehouse, inbox):
     job = stream_history(inbox.stream(), prepared_load(warehouse, {1: "1@1"}, {}), inbox.checkpoint)
     inbox.land({1: "-@4"})
@@ -155,6 +180,42 @@ def test_a_late_row_never_replaces_a_newer_one(warehouse, inbox):
     assert bag(warehouse.read("latest").select("id", "ts")) == {(1, 2): 1, (2, 2): 1, (3, 1): 1}
 
 
+def test_a_batch_leaves_the_files_of_other_key_slices_alone(warehouse, inbox):
+    job = arrivals.stream_latest_per_key(inbox.stream(), ITEM, warehouse, "latest", inbox.checkpoint, F.col("id") % 2)
+    inbox.land({1: "1@4", 2: "1@4", 3: "1@4"})
+    job.catch_up()
+    before = set(warehouse.read("latest").inputFiles())
+    inbox.land({1: "2@5"})
+    job.catch_up()
+    untouched = before & set(warehouse.read("latest").inputFiles())
+    assert [Path(path).parent.name for path in untouched] == [f"{arrivals.KEY_SLICE}=0"]
+    assert bag(warehouse.read("latest").select("id", "ts")) == {(1, 2): 1, (2, 1): 1, (3, 1): 1}
+
+
+def test_what_a_stream_knows_is_never_shuffled_and_is_folded_in_time(strained):
+    memory = KeyedMemory(Warehouse.scratch(strained), "known", ["id"], fold=lambda rows: rows.distinct(), fold_every=3)
+    for number in range(4):
+        memory.prepare(number, lambda: strained.range(5))
+        memory.add(strained.range(number, number + 6), number)
+    known = memory.about(strained.range(4, 20), 3)
+    plan = physical_plan(known)
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "Bucketed: true" in scan and not any("Exchange" in step for step in steps_above(plan, scan))
+    assert bag(known) == bag(strained.range(4, 8))
+    assert len({Path(path).parent for path in memory.warehouse.read("known").inputFiles()}) == 2
+
+
+def test_a_job_rolls_over_to_a_new_inbox_and_remembers_what_it_has_seen(spark, warehouse, tmp_path_factory):
+    warehouse.materialize("item_hist", history(spark, {}))
+    feed = BatchTable(warehouse, "feed")
+    for first_number, landed in [(0, {1: "1@4"}), (100, {1: "1@5 2@5"})]:
+        inbox = Inbox(spark, tmp_path_factory.mktemp("inbox"))
+        job = arrivals.stream_unseen_versions(inbox.stream(), warehouse, ITEM, feed, inbox.checkpoint)
+        inbox.land(landed)
+        replace(job, first_number=first_number).catch_up()
+    assert bag(feed.read().select("ts")) == {(1,): 1, (2,): 1}
+
+
 def test_each_unseen_version_is_passed_on_once(spark, warehouse, inbox):
     warehouse.materialize("item_hist", history(spark, {1: "[1@1] 2@2"}))
     feed = BatchTable(warehouse, "feed")
@@ -177,6 +238,17 @@ def test_a_late_file_corrects_its_old_window(warehouse, inbox):
     assert bag(warehouse.read("counts").select("window_start", "landed_rows")) == {(day(1), 2): 1, (day(30), 1): 1}
 
 
+def test_a_small_state_does_not_change_the_callers_session(spark, inbox):
+    setting, seen = "spark.sql.shuffle.partitions", []
+
+    def handle(rows, _):
+        seen.append((rows.sparkSession.conf.get(setting), spark.conf.get(setting), len(rows.collect())))
+
+    inbox.land({1: "1@4"})
+    StreamingJob(inbox.stream().groupBy("id").count(), handle, inbox.checkpoint, "complete", 2).catch_up()
+    assert seen == [("2", "8", 1)]
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_still_read(warehouse, inbox):
     job = arrivals.stream_latest_per_key(inbox.stream(), ITEM, warehouse, "latest", inbox.checkpoint)
     inbox.land({1: "1@4"})

@@ -1,3 +1,4 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -57,7 +58,7 @@ def test_each_key_lies_in_one_file_in_order(spark, warehouse):
 
 def test_a_hot_key_is_written_as_several_files_of_one_bucket(strained):
     rows = strained.range(300).selectExpr("IF(id < 100, 0, id) AS key", "id")
-    layout = Layout(buckets=3, distribute_by=["key"], order_by=["key", "id"], split_hot_keys=True)
+    layout = Layout(buckets=3, distribute_by=["key"], order_by=["key", "id"])
     table = Warehouse.scratch(strained).materialize("rows", rows, layout)
     assert table.where("key = 0").select("_metadata.file_name").distinct().count() > 5
     assert bag(table.groupBy("key").count()) == bag(rows.groupBy("key").count())
@@ -71,6 +72,33 @@ def test_appends_go_by_column_name_and_refuse_unknown_columns(spark, warehouse):
         warehouse.append("pairs", warehouse.read("pairs").withColumn("middle", F.lit(0)))
 
 
+def test_callers_that_share_nothing_can_append_at_once(spark, warehouse):
+    def append(number: int) -> None:
+        Warehouse(spark.newSession(), warehouse.database).append("numbers", spark.range(10 * number, 10 * number + 10))
+
+    concurrently(spark, *[partial(append, number) for number in range(8)])
+    assert bag(warehouse.read("numbers")) == bag(spark.range(80))
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_removal_that_is_stopped_loses_no_newer_row(spark, warehouse, monkeypatch, renames):
+    warehouse.materialize("numbers", spark.range(2))
+    snapshot, rename, done = warehouse.snapshot("numbers"), Warehouse._rename, []
+    warehouse.append("numbers", spark.range(5, 6))
+
+    def rename_and_stop(*arguments):
+        done.append(rename(*arguments))
+        if len(done) == renames:
+            raise InterruptedError
+
+    monkeypatch.setattr(Warehouse, "_rename", rename_and_stop)
+    with pytest.raises(InterruptedError):
+        warehouse.remove(snapshot)
+    warehouse.recover("numbers")
+    assert bag(warehouse.read("numbers")) == {(0,): 1, (1,): 1, (5,): 1}
+    assert table_names(warehouse) == {"numbers"}
+
+
 def test_a_work_area_removes_what_was_parked_in_it_and_nothing_else(spark):
     kept = park(spark.range(3))
     with work_area(spark):
