@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from everwas.llm.blocks import binaries_of, blockwise, bytes_of, lists_of, offsets_of
+from everwas.llm.blocks import binaries_of, blockwise, bytes_of, lists_of, offsets_of, struct_of
+from everwas.llm.frames import with_fields
 from everwas.llm.rank_queue import RankQueue
 from everwas.llm.vocabulary import NO_TOKEN, Vocabulary
 
@@ -42,6 +43,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", blockwise(lambda ids: _decode_block(shared.value, ids), F.col("ids"), "binary"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` followed by `decode`, in one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encode_block(shared.value, texts)
+        return struct_of(ids=ids, decoded=_decode_block(shared.value.tokens, ids))
+
+    result = "ids array<int>, decoded binary"
+    return with_fields(docs, blockwise(there_and_back, F.col("text"), result, ENCODING_BLOCK_BYTES))
+
+
 def encode_block(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The ids of each text. Each distinct stretch is split once, and each distinct pre-token merged once."""
     stretches, by_text = _stretches(texts)

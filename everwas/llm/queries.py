@@ -57,7 +57,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(MULTILINGUAL_RANKS))
-    return bpe.decode(bpe.encode(read_texts(spark, sf_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_texts(spark, sf_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
