@@ -7,21 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from everwas.llm.blocks import blocks, blocks_by_key
+from everwas.llm.blocks import blocks_by_key
 from everwas.llm.frames import totals_to_join
 from everwas.plans.scratch import park
 
+EDGES_PER_TASK = 500_000
+
 _EDGES = "node long, root long, unsettled boolean"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(`node`, `root`) for every linked node but the smallest of its component, which is the root.
 
-    `links` has two columns of nodes. Every pass is stored in the shared folder. Edges are only grouped by
-    their larger end, so the many edges into a large component's root never meet in one task.
+    `links` are stored rows of two nodes. They are counted and first contracted in shares of about
+    `edges_per_task`, which settles a graph of no more. Every pass is stored in the shared folder. Edges are
+    only grouped by their larger end, so the many edges into a large component's root never meet in one task.
     """
+    tasks = max(1, -(-links.count() // edges_per_task))
     edges = links.toDF("node", "root").withColumn("unsettled", F.lit(True))
-    edges = edges.mapInArrow(lambda batches: map(_contract, blocks(batches)), _EDGES)
+    edges = edges.repartition(tasks).mapInArrow(_contract_share, _EDGES)
+    if tasks == 1:
+        return park(edges.drop("unsettled"))
     while True:
         edges = park(edges.repartition("node").sortWithinPartitions("node").mapInArrow(_contract_sorted, _EDGES))
         if edges.filter("unsettled").isEmpty():
@@ -32,6 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        yield _contract(pa.concat_batches(share))
+
+
 def _contract_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(_contract, blocks_by_key(batches, "node"))
 

@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from everwas.llm.blocks import blockwise, enumerate_runs, lists_of, offsets_of, struct_of
-from everwas.llm.components import connected_components
+from everwas.llm.components import EDGES_PER_TASK, connected_components
 from everwas.llm.frames import BROADCAST_KEYS, bind, broadcast_if_few, keep, row_key, totals_to_join, with_fields
 from everwas.llm.words import Words
 from everwas.plans.scratch import park, work_area
 
 _SET = ["set_hash", "set_check"]
 _ROW = ["row_id", "row_hash"]
+_DESCRIPTION = "n_shingles long, least long, set_hash long, set_check long"
+_CLASSES = "size long, parts array<long>, shingles array<struct<shingle: long, part: long, holders: int>>"
 # The hash-order prefix is longer than needed by one in this many shingles, which must then be shared too.
 _PREFIX_SURPLUS = 16
 # Each pass takes this many times more pivots per token than the pass before.
@@ -42,13 +44,14 @@ class JaccardJoin:
     """Sets of `width`-word shingles link if they share `percent` of their union.
 
     `extra_orders` is the number of scrambled orders. Texts are picked by a broadcast of their keys if there
-    are at most `broadcast_keys`, and by a shuffle otherwise. Neither setting changes a result.
+    are at most `broadcast_keys`, and by a shuffle otherwise. Like `edges_per_task`, these change no result.
     """
 
     width: int = 5
     percent: int = 75
     extra_orders: int = 2
     broadcast_keys: int = BROADCAST_KEYS
+    edges_per_task: int = EDGES_PER_TASK
 
     def __post_init__(self):
         if self.width < 1 or not 10 <= self.percent <= 100:
@@ -92,15 +95,14 @@ def _pick(docs: DataFrame, keys: DataFrame, how: str, join: JaccardJoin) -> Data
 def _with_leaders(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each row's id, key and set size, and as `leader` the id and key of its component's first row."""
     texts = docs.select("doc_id", "text").withColumns(dict(zip(_ROW, row_key())))
-    described = blockwise(partial(_describe, join), F.col("text"), "n_shingles long, set_hash long, set_check long")
-    rows = park(with_fields(texts, described).drop("text"))
+    rows = park(with_fields(texts, blockwise(partial(_describe, join), F.col("text"), _DESCRIPTION)).drop("text"))
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *_ROW)
-    distinct = rows.filter("n_shingles > 0").groupBy(*_SET, "n_shingles").agg(F.min(itself).alias("first"))
+    distinct = rows.filter("n_shingles > 0").groupBy(*_SET, "n_shingles", "least").agg(F.min(itself).alias("first"))
     sets = park(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    suspects = park(_sharing_hash_prefix(texts, sets, join).select("node", "first.row_id", "first.row_hash"))
-    suspect_texts = texts.join(broadcast_if_few(suspects, join.broadcast_keys), _ROW).select("node", "text")
-    roots = _connect(park(_profiles(suspect_texts.dropDuplicates(["node"]), join)), join)
+    suspects = park(_sharing_hash_prefix(texts, sets, join).select("least", "node", "first.row_id", "first.row_hash"))
+    suspect_texts = texts.join(broadcast_if_few(suspects, join.broadcast_keys), _ROW).select("least", "node", "text")
+    roots = _connect(park(_profiles(_shared_tokens(suspect_texts, join), join)), join)
 
     rooted = park(_rooted(sets, roots))
     leaders = rooted.join(totals_to_join(rooted, "root", F.min("first").alias("leader")), "root")
@@ -125,33 +127,44 @@ def _sharing_hash_prefix(texts: DataFrame, sets: DataFrame, join: JaccardJoin) -
     return sets.join(private, "set_hash", "left").withColumn("suspect", suspect).filter("suspect")
 
 
-def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per set: its `size`, shared `tokens`, rarest-first prefix (`postings`) and the other orders' `prefixes`.
+def _shared_tokens(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each set's `size` and the tokens that it shares, with their `weight` and their `frequency` among the sets.
 
     Shingles that occur in exactly the same sets are one token, weighted by their number, so that a passage
-    costs one entry. Shingles of a single set come first in every order and need not be listed.
+    costs one entry. Each block of texts sends every shingle once, with a digest of its holders there (`part`).
+    Near copies mostly have the same least shingle, so ordering by it brings them into one block.
     """
-    sets = park(texts.select("node", blockwise(partial(_shingles, join), F.col("text"), "array<long>").alias("set")))
-    shingles = sets.select("node", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
-    holders = totals_to_join(
-        shingles, "shingle", F.count("*").alias("frequency"), F.bit_xor(F.xxhash64("node")).alias("token")
+    ordered = texts.repartitionByRange("least", "node").dropDuplicates(["least", "node"])
+    classes = blockwise(partial(_classes, join), F.struct("node", "text"), _CLASSES)
+    sets = park(with_fields(ordered.sortWithinPartitions("least", "node"), classes).drop("least", "text"))
+    all_blocks = Window.partitionBy("shingle")
+    shingles = sets.select(F.inline("shingles")).select(
+        "part", F.sum("holders").over(all_blocks).alias("frequency"), F.bit_xor("part").over(all_blocks).alias("token")
     )
-    shared = shingles.join(holders.filter("frequency > 1"), "shingle")
-    tokens = shared.groupBy("node", "size", "frequency", "token").agg(F.count("*").alias("weight"))
+    tokens = shingles.filter("frequency > 1").groupBy("part", "frequency", "token").agg(F.count("*").alias("weight"))
+    return sets.select("node", "size", F.explode("parts").alias("part")).join(tokens, "part")
+
 
+def _profiles(tokens: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per set: its `size`, shared `tokens`, rarest-first prefix (`postings`) and the other orders' `prefixes`.
+
+    Shingles of a single set come first in every order and need not be listed.
+    """
     orders = [F.col("frequency"), *(F.xxhash64("token", F.lit(seed)) for seed in range(join.extra_orders))]
-    from_here_on = Window.partitionBy("node", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rests = [F.sum("weight").over(from_here_on.orderBy(order.desc(), F.desc("token"))) for order in orders]
+    backwards = [Window.partitionBy("node", "size").orderBy(order.desc(), F.desc("token")) for order in orders]
+    rests = F.array(*(F.sum("weight").over(window) for window in backwards))
+    # A set's first token follows a stand-in that no other set has.
+    previous = F.coalesce(F.lead("token").over(backwards[0]), "node")
 
     def prefix(order: int, entry: Column) -> Column:
         return F.collect_list(F.when(100 * F.col("rests")[order] >= join.percent * F.col("size"), entry))
 
     # The size of the largest set that can link with this one if they share nothing before the token.
     reach = F.floor(F.col("rests")[0] * (100 + join.percent) / join.percent) - F.col("size")
-    ranked = tokens.withColumn("rests", F.array(*rests))
+    ranked = tokens.withColumns({"rests": rests, "previous": previous})
     profiles = ranked.groupBy("node", "size").agg(
         F.collect_list(F.struct("token", "weight")).alias("tokens"),
-        prefix(0, F.struct("token", reach.alias("reach"))).alias("postings"),
+        prefix(0, F.struct("token", "previous", reach.alias("reach"))).alias("postings"),
         F.array(*(prefix(order, F.col("token")) for order in range(1, len(orders))))
         .cast("array<array<long>>")
         .alias("prefixes"),
@@ -172,8 +185,8 @@ def _connect(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
             return roots
         links = park(_verified(_pivot_pairs(undecided), profiles, join))
         if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        postings = undecided.filter("more_passes AND NOT is_pivot").select("node", "size", "token", "reach")
+            roots = connected_components(roots.union(links), join.edges_per_task)
+        postings = undecided.filter("more_passes AND NOT is_pivot").select(*postings.columns)
 
 
 def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -183,44 +196,52 @@ def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _undecided(postings: DataFrame, number: int) -> DataFrame:
     """The postings that might still link two components, with the pivots of pass `number` marked.
 
-    Pivots come from outside a token's largest component. All tokens draw the same lots, so a group of near
-    copies has the same few pivots under all its tokens.
+    All tokens draw the same lots, so a group of near copies has the same few pivots under all its tokens.
+    In a token's last pass, every set outside its largest component is a pivot.
     """
-    postings = postings.withColumn("lot", F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2**52)) / 2**52)
-    parts = postings.groupBy("token", "root").agg(
-        F.count("*").alias("sets"), F.min("lot").alias("lot"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    drawing = postings.withColumn("lot", F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2**52)) / 2**52)
+    extremes = {
+        "first_lot": (F.min, "lot"),
+        "least_size": (F.min, "size"),
+        "most_reach": (F.max, "reach"),
+        "low_previous": (F.min, "previous"),
+        "high_previous": (F.max, "previous"),
+    }
+    parts = drawing.groupBy("token", "root").agg(
+        F.count("*").alias("sets"), *(extreme(column).alias(name) for name, (extreme, column) in extremes.items())
     )
     tokens = totals_to_join(
         parts,
         "token",
-        F.max(F.struct("sets", "lot", "root"))["root"].alias("largest"),
+        F.sum("sets").alias("members"),
         (F.sum("sets") - F.max("sets")).alias("outsiders"),
-        F.min("lot").alias("first_lot"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
+        F.max(F.struct("sets", "root"))["root"].alias("largest"),
+        *(extreme(name).alias(name) for name, (extreme, _) in extremes.items()),
     )
     quota = float(_PIVOT_GROWTH**number)
-    more_passes = F.col("outsiders") > quota
-    drawn = F.col("lot") <= (quota / F.col("outsiders") if number else F.col("first_lot"))
-    is_pivot = (F.col("root") != F.col("largest")) & (drawn | ~more_passes)
+    more_passes = (F.col("members") > quota + 1) & (F.col("outsiders") > quota / _PIVOT_GROWTH)
+    drawn = F.col("lot") <= (quota / F.col("members") if number else F.col("first_lot"))
+    is_pivot = F.when(more_passes, drawn).otherwise(F.col("root") != F.col("largest"))
     return (
-        postings.join(tokens.filter("outsiders > 0"), "token")
+        drawing.join(tokens.filter("outsiders > 0 AND low_previous < high_previous"), "token")
         .filter("reach >= least_size AND size <= most_reach")
-        .select("node", "size", "token", "reach", "root", is_pivot.alias("is_pivot"), more_passes.alias("more_passes"))
+        .select(*postings.columns, is_pivot.alias("is_pivot"), more_passes.alias("more_passes"))
     )
 
 
 def _pivot_pairs(postings: DataFrame) -> DataFrame:
-    may_link = F.expr("a.token = b.token AND a.root != b.root AND a.size <= b.reach AND b.size <= a.reach")
-    pairs = postings.filter("is_pivot").alias("a").join(postings.alias("b"), may_link)
-    once = pairs.filter("NOT b.is_pivot OR a.node < b.node")
+    """Pairs that share a token early enough for their sizes. If they share the one before too, it is left to that."""
+    meet = F.expr("a.token = b.token AND a.previous != b.previous AND a.root != b.root")
+    pairs = postings.filter("is_pivot").alias("a").join(postings.alias("b"), meet)
+    once = pairs.filter("a.size <= b.reach AND b.size <= a.reach AND (NOT b.is_pivot OR a.node < b.node)")
     return once.select(F.col("a.node").alias("pivot"), F.col("b.node").alias("member")).distinct()
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs that pass the prefix filter of every further order and are similar enough."""
-    both = pairs.join(profiles.alias("b"), F.col("member") == F.col("b.node"))
-    both = both.join(profiles.alias("a"), F.col("pivot") == F.col("a.node"))
+    # Pivots are few and hot, so they are joined first, while the pairs are still narrow.
+    both = pairs.join(profiles.alias("a"), F.col("pivot") == F.col("a.node"))
+    both = both.join(profiles.alias("b"), F.col("member") == F.col("b.node"))
     filters = (F.arrays_overlap(F.col("a.prefixes")[k], F.col("b.prefixes")[k]) for k in range(join.extra_orders))
     overlap = bind(F.sort_array(F.concat("a.tokens", "b.tokens")), _weight_of_doubles)
     similar = (100 + join.percent) * overlap >= join.percent * (F.col("a.size") + F.col("b.size"))
@@ -247,20 +268,33 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.frombuffer(b"".join(xxhash.xxh3_128_digest(own.tobytes()) for own in sets), "<i8").reshape(-1, 2).T
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    return lists_of(np.concatenate(arrays), offsets_of([len(own) for own in arrays]))
-
-
 def _describe(join: JaccardJoin, texts: pa.Array) -> pa.StructArray:
     sets = _sets(join, texts)
-    return struct_of(n_shingles=np.array([len(own) for own in sets]), **dict(zip(_SET, _digests(sets))))
+    sizes, least = np.array([(len(own), own[:1].sum()) for own in sets], np.int64).T
+    return struct_of(n_shingles=sizes, least=least, **dict(zip(_SET, _digests(sets))))
 
 
 def _hash_prefixes(join: JaccardJoin, texts: pa.Array) -> pa.StructArray:
     sets = _sets(join, texts)
     prefixes = [own[: len(own) * (100 - join.percent) // 100 + 1 + len(own) // _PREFIX_SURPLUS] for own in sets]
-    return struct_of(set_hash=_digests(sets)[0], shingles=_lists(prefixes))
-
-
-def _shingles(join: JaccardJoin, texts: pa.Array) -> pa.ListArray:
-    return _lists(_sets(join, texts))
+    offsets = offsets_of([len(prefix) for prefix in prefixes])
+    return struct_of(set_hash=_digests(sets)[0], shingles=lists_of(np.concatenate(prefixes), offsets))
+
+
+def _classes(join: JaccardJoin, rows: pa.StructArray) -> pa.StructArray:
+    """Per set: its size, the digests of the groups of holders that it is in, and the shingles it is first to hold."""
+    sets = _sets(join, rows.field("text"))
+    sizes = np.array([len(own) for own in sets])
+    bounds, nodes = offsets_of(sizes), rows.field("node").to_numpy()
+    marks = np.array([xxhash.xxh3_64_intdigest(node.tobytes()) for node in nodes], np.uint64).view(np.int64)
+    # The dictionary lists shingles in the order in which they first occur.
+    encoded = pa.array(np.concatenate(sets)).dictionary_encode()
+    numbers, parts = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+    np.bitwise_xor.at(parts, numbers, np.repeat(marks, sizes))
+    own_parts = [np.unique(own) for own in np.split(parts[numbers], bounds[1:-1])]
+    shingles = struct_of(shingle=encoded.dictionary, part=parts, holders=np.bincount(numbers).astype(np.int32))
+    return struct_of(
+        size=sizes,
+        parts=lists_of(np.concatenate(own_parts), offsets_of([len(own) for own in own_parts])),
+        shingles=lists_of(shingles, np.append(0, np.maximum.accumulate(numbers) + 1)[bounds]),
+    )
