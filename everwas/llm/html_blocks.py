@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Such names mislead, as in "main-logo", if there are over this many unmarked words for each that they mark.
+_UNMARKED_PER_NAMED_WORD = 10
 # A class name with one of these describes a state or a topic rather than the element, as in "has-sidebar".
 _STATE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -95,14 +97,18 @@ class _BlockReader:
         self._open, self._open_tags = [_Context()], Counter()
         self._text, self._link_text, self._found = [], [], []
         self._container_words = [0]
-        self._after_break = False
+        self._after_break = self._has_article_tag = False
 
     def blocks(self) -> list[Block]:
         self._end_block()
-        return [
-            Block(text, words, link_words, self._container_words[context.container], context.heading, context.region)
-            for text, words, link_words, context in self._found
-        ]
+        found, unlinked = [], Counter()
+        for text, words, link_words, context in self._found:
+            container_words = self._container_words[context.container]
+            found.append(Block(text, words, link_words, container_words, context.heading, context.region))
+            unlinked[context.region] += words - link_words
+        if self._has_article_tag or unlinked[ARTICLE] * _UNMARKED_PER_NAMED_WORD >= unlinked[UNMARKED]:
+            return found
+        return [block._replace(region=UNMARKED) if block.region == ARTICLE else block for block in found]
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br" and not self._after_break:
@@ -143,6 +149,7 @@ class _BlockReader:
             linked = outer.linked or tag == "a" and "href" in attributes
             return outer._replace(tag=tag, block=outer.block if tag in _INLINE else tag, linked=linked, hidden=hidden)
         container, region = outer.container, _region(tag, names, outer)
+        self._has_article_tag |= region == ARTICLE and tag in ("article", "main")
         if tag in _CONTAINERS:
             container = len(self._container_words)
             self._container_words.append(0)

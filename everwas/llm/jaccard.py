@@ -115,7 +115,7 @@ def _sharing_hash_prefix(texts: DataFrame, sets: DataFrame, join: JaccardJoin) -
     Counting the shingles that a set has to itself takes two aggregations and no join on common shingles.
     """
     prefix = blockwise(partial(_hash_prefixes, join), F.col("text"), "set_hash long, shingles array<long>")
-    owned = texts.select(prefix.alias("prefix")).select("prefix.set_hash", F.explode("prefix.shingles").alias("shingle"))
+    owned = with_fields(texts, prefix).select("set_hash", F.explode("shingles").alias("shingle"))
     owners = owned.groupBy("shingle").agg(F.min("set_hash").alias("first"), F.max("set_hash").alias("last"))
     private = owners.filter("first = last").groupBy(F.col("first").alias("set_hash")).count()
 

@@ -31,6 +31,7 @@ PAGES = {
         "One line",
     ],
     f"<form><div><ul>{MENU}</ul></div><div id='mainContent'><p>Wrapped.</p></div></form>": ["Wrapped."],
+    f'<div class="main-logo">Paper</div><div><p>{LONG}</p></div>': [LONG],
     "<main>" + "<div><p>Deep." * 5000: ["Deep."] * 5000,
     "</p></div>Plain words &amp;amp; nothing else": ["Plain words &amp; nothing else"],
     f"<ul>{MENU}</ul>": [],
