@@ -144,13 +144,22 @@ def stream_point_in_time(
 ) -> StreamingJob:
     """Append each fact to a table together with the version of its record that was valid at its `time`.
 
-    The history is taken as it is when the job is built, and kept by key in `<enriched>_versions`.
+    The history is taken as it is when the job is built, and kept by key in `<enriched>_versions`. The versions
+    of hot keys, which one task would have to scan, are kept without buckets in `<enriched>_hot_versions`.
     """
-    versions = KeyedMemory(enriched.warehouse, f"{enriched.table}_versions", lookup.spec.key)
-    versions.start_with(lookup.marks)
+    warehouse, key = enriched.warehouse, lookup.spec.key
+    hot = HotKeys.find(lookup.marks, key)
+    ordinary, heavy = hot.split(lookup.marks) if hot else (lookup.marks, None)
+    versions = KeyedMemory(warehouse, f"{enriched.table}_versions", key)
+    versions.start_with(ordinary)
+    hot_versions = warehouse.replace(f"{enriched.table}_hot_versions", heavy) if hot else None
     enriched.ensure(StructType([*facts.schema, *lookup.added_fields]))
 
     def enrich(batch: DataFrame, number: int) -> None:
-        enriched.write(replace(lookup, marks=park(versions.about(batch, number))).attach(batch, time), number)
+        marks = park(versions.about(batch, number))
+        if hot:
+            _, wanted = hot.split(batch.select(*key).distinct())
+            marks = marks.unionByName(hot_versions.join(F.broadcast(wanted), key, "left_semi"))
+        enriched.write(replace(lookup, marks=marks).attach(batch, time), number)
 
     return StreamingJob(facts, enrich, checkpoint)
