@@ -20,7 +20,7 @@ from everwas.llm.quality import filter_quality, learn_quality_rules
 from everwas.llm.queries import TRAINING_TOKENIZER, read_table, surrogate_key, tokenizer_path
 from everwas.llm.substrings import remove_repeated_windows
 from everwas.llm.vocabulary import Vocabulary
-from everwas.plans.scratch import park
+from everwas.plans.scratch import park, work_area
 from everwas.plans.sizes import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -63,12 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing what each keeps as Parquet in the shared folder for the next."""
+    """Apply all stages to `documents`, handing on what each keeps as Parquet in the shared folder.
+
+    Only the packed pieces, which the last stage stores itself, stay there afterwards.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in cleaning:
-        docs = park(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with work_area(spark):
+        for _, stage in cleaning:
+            docs = park(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
