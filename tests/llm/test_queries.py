@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import corpus_pipeline
 from everwas.llm import queries
 from everwas.plans.scratch import park
 from tests.building import frame
+from tests.comparing import bag
 from tests.llm.corpus import edited, prose, words
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_substrings import kept_by_counting
@@ -113,6 +115,25 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_gapless(pieces, 2048)
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 2, 3, 4]),
+        ("repeated_passages", [None, 1, 2, 4]),
+        ("personal_data", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_null_empty_repeated_and_long_rows(spark, tmp_path, stage, ids):
+    frame(spark, [(None, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(None, prose(1, 60)), (1, None), (2, ""), (3, prose(2, 60)), (3, prose(2, 60)), (4, prose(3, 100_000))]
+    docs = frame(spark, [(*row, None, None, None) for row in rows], DOCUMENTS).coalesce(1)
+    docs = docs.withColumns({name: F.lit("mine") for name in ("kept", "row_id", "n_removed", "kinds", "length")})
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert bag((result.filter("piece = 0") if stage == "packing" else result).select("doc_id")) == Counter(zip(ids))
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
