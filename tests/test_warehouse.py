@@ -30,7 +30,9 @@ def test_partitions_with_awkward_values_survive_publishes_and_recovery(spark, tm
         warehouse.append("runs", rows)
     warehouse.set_aside("runs")
     warehouse.recover("runs")
-    assert bag(warehouse.read("runs")) == bag(rows.union(rows))
+    assert bag(warehouse.read("runs")) == bag(warehouse.scan("runs")) == bag(rows.union(rows))
+    warehouse.append("plain", rows)
+    assert bag(warehouse.snapshot("plain").rows) == bag(warehouse.scan("plain")) == bag(rows)
 
 
 def test_a_failed_write_leaves_the_table_and_does_not_block_the_next(spark, warehouse):
