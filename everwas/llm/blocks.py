@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 
 def blocks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], limit: int = BLOCK_BYTES) -> Iterator[Rows]:
@@ -18,6 +18,8 @@ def blocks[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], limit: int
             yield from blocks([batch.slice(0, middle), batch.slice(middle)], limit)
         elif len(batch):
             yield batch
+            # Workers are reused, and Arrow would otherwise hold on to the most that any block has needed.
+            pa.default_memory_pool().release_unused()
 
 
 def blocks_by_key(batches: Iterable[pa.RecordBatch], key: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
