@@ -5,7 +5,8 @@ anchor is the smallest hash among its short runs of words, and neighbouring wind
 form a passage. Equal windows have equal anchors: each passage need only meet the shard of its anchor.
 
 1. Texts are cut into passages. One whose anchor occurs once in the corpus can match nothing and is let go.
-2. Equal passages are sent once. Anchors that very many different passages share are split up by window.
+2. Equal passages are sent once. Windows whose anchor very many different passages share are anchored anew
+   by longer runs, and in the end by all their words.
 3. Each shard indexes its passages and streams them through backward search. Matches of at least a window's
    length are reported and handed back to every document that holds the passage.
 """
@@ -13,7 +14,7 @@ form a passage. Equal windows have equal anchors: each passage need only meet th
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 
 from everwas.llm.blocks import blocks, blocks_by_key, blockwise, enumerate_runs
 from everwas.llm.fm_index import FMIndex
-from everwas.llm.frames import row_key, unused_name, with_fields
+from everwas.llm.frames import BROADCAST_KEYS, row_key, unused_name, with_fields
 from everwas.llm.words import Words
 from everwas.plans.scratch import park
 
 _ROW = ["row_id", "row_hash"]
 _PASSAGE = ["anchor", "digest"]
-_PLACES = "row_id long, row_hash long, start int, length int, anchor long, digest long"
+_PLACES = "row_id long, row_hash long, start int, length int, anchor long, digest long, known boolean, lane int"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(_SPAN))])
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
@@ -53,6 +54,11 @@ class Windows:
         if not 1 <= self.anchor_words <= self.width:
             raise ValueError("an anchor needs at least one word and no more than a window")
 
+    @property
+    def run_lengths(self) -> list[int]:
+        """The lengths of the runs that anchor a window, each used where the one before gave a crowded anchor."""
+        return sorted({self.anchor_words, (self.anchor_words + self.width) // 2, self.width})
+
 
 def remove_repeated_windows(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Cut from `text` each word in a window that also starts elsewhere, in any document including its own.
@@ -85,23 +91,29 @@ def remove_repeated_windows(docs: DataFrame, windows: Windows = Windows()) -> Da
 
 def _candidates(texts: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
     """All places of the passages that may hold a repeated window, and one place for each different passage."""
-    cut = texts.mapInArrow(partial(_passages, windows), f"{_PLACES}, known boolean, lane int")
+    spark, crowds = texts.sparkSession, []
+    places = [_places_with_shared_anchor(texts, windows, crowds)]
+    passages = [park(_distinct(places[-1]))]
+    for _ in windows.run_lengths[1:]:
+        sizes = passages[-1].groupBy("anchor").count().filter(F.col("count") > windows.crowd)
+        crowded = sizes.orderBy(F.desc("count"), "anchor").limit(windows.max_crowded).select("anchor").toArrow()
+        if not len(crowded):
+            break
+        crowds.append(np.sort(crowded["anchor"].to_numpy()))
+        anchors = F.broadcast(spark.createDataFrame(crowded))
+        passages[-1] = passages[-1].join(anchors, "anchor", "left_anti")
+        holders = places[-1].join(anchors, "anchor", "left_semi").select(*_ROW)
+        if holders.count() <= BROADCAST_KEYS:
+            texts = texts.join(F.broadcast(holders), _ROW, "left_semi")
+        places.append(_places_with_shared_anchor(texts, windows, crowds))
+        passages.append(park(_distinct(places[-1])))
+    return reduce(DataFrame.unionByName, places), reduce(DataFrame.unionByName, passages)
+
+
+def _places_with_shared_anchor(texts: DataFrame, windows: Windows, crowds: list[np.ndarray]) -> DataFrame:
+    cut = texts.mapInArrow(partial(_passages, windows, texts.sparkSession.sparkContext.broadcast(crowds)), _PLACES)
     met_another = F.count("*").over(Window.partitionBy("anchor", "lane")) > 1
-    places = park(cut.withColumn("known", F.col("known") | met_another).filter("known").drop("known", "lane"))
-    passages = park(_distinct(places))
-
-    sizes = passages.groupBy("anchor").count().filter(F.col("count") > windows.crowd)
-    crowded = sizes.orderBy(F.desc("count"), "anchor").limit(windows.max_crowded).select("anchor").toArrow()
-    if not len(crowded):
-        return places, passages
-    spark = texts.sparkSession
-    split = partial(_single_windows, windows, spark.sparkContext.broadcast(np.sort(crowded["anchor"].to_numpy())))
-    singles = park(texts.mapInArrow(split, _PLACES))
-    anchors = F.broadcast(spark.createDataFrame(crowded))
-    return (
-        places.join(anchors, "anchor", "left_anti").unionByName(singles),
-        passages.join(anchors, "anchor", "left_anti").unionByName(park(_distinct(singles))),
-    )
+    return park(cut.withColumn("known", F.col("known") | met_another).filter("known").drop("known", "lane"))
 
 
 def _distinct(places: DataFrame) -> DataFrame:
@@ -109,61 +121,58 @@ def _distinct(places: DataFrame) -> DataFrame:
     return places.groupBy(*_PASSAGE).agg((F.count("*") > 1).alias("copied"), *any_place)
 
 
-def _anchored_windows(words: Words, windows: Windows) -> tuple[np.ndarray, ...]:
-    """Each window's text, start and anchor, and whether it opens a passage.
-
-    A passage ends where the first place of its anchor leaves the window. Equal windows in a periodic text
-    therefore lie in different passages, and no passage is as long as two windows.
-    """
-    text, starts = words.windows(windows.width)
-    runs = words.hashes(np.arange(len(words.ids) - windows.anchor_words + 1), windows.anchor_words)
+def _anchors(words: Words, starts: np.ndarray, width: int, run_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, and whether it is the window's first run."""
+    runs = words.hashes(np.arange(len(words.ids) - run_length + 1), run_length)
     least, covered = runs, 1
-    while step := min(covered, windows.width - windows.anchor_words + 1 - covered):
+    while step := min(covered, width - run_length + 1 - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     anchors = least[starts]
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1]) | (runs[starts] == anchors)[:-1]
-    return text, starts, anchors, opens
+    return anchors, runs[starts] == anchors
 
 
-def _places(block: pa.RecordBatch, words: Words, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict:
-    return {
-        **{name: block[name].take(text) for name in _ROW},
-        "start": (starts - words.offsets[text]).astype(np.int32),
-        "length": lengths.astype(np.int32),
-    }
+def _cut_into_passages(words: Words, windows: Windows, crowds: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The passages among those windows whose shorter anchors are all crowded, each shorter than two windows.
 
-
-def _passages(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut texts into passages. Only an anchor's first passage in a block, in lane 0, has to meet other blocks'.
+    Gives their text, start, length and anchor, and whether the anchor recurs within them, as in periodic text.
+    """
+    text, starts = words.windows(windows.width)
+    for run_length, crowded in zip(windows.run_lengths, crowds):
+        anchors, _ = _anchors(words, starts, windows.width, run_length)
+        chosen = crowded.take(crowded.searchsorted(anchors), mode="clip") == anchors
+        text, starts = text[chosen], starts[chosen]
+    anchors, leaving = _anchors(words, starts, windows.width, windows.run_lengths[len(crowds)])
+    goes_on = np.zeros(len(starts), bool)
+    goes_on[1:] = (text[1:] == text[:-1]) & (np.diff(starts) == 1) & (anchors[1:] == anchors[:-1])
+    stretches = np.flatnonzero(~goes_on)
+    stretch, piece = enumerate_runs(-(-np.diff(stretches, append=len(starts)) // windows.width))
+    first = stretches[stretch] + piece * windows.width
+    recurs = np.logical_or.reduceat(goes_on & np.roll(leaving, 1), first)
+    return text[first], starts[first], np.diff(first, append=len(starts)) + windows.width - 1, anchors[first], recurs
+
+
+def _passages(windows: Windows, crowds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of passages. Only an anchor's first passage in a block, in lane 0, has to meet other blocks'.
 
     Anchors that repeat within the block are `known` to repeat, and their other passages are dealt over lanes.
     """
     for block in blocks(batches):
         words = Words(block["text"])
-        text, starts, anchors, opens = _anchored_windows(words, windows)
-        first = np.flatnonzero(opens)
-        lengths = np.diff(first, append=len(opens)) + windows.width - 1
-        _, earliest, number, counts = np.unique(
-            anchors[first], return_index=True, return_inverse=True, return_counts=True
-        )
-        lanes = np.arange(len(first), dtype=np.int32)
+        text, starts, lengths, anchors, recurs = _cut_into_passages(words, windows, crowds.value)
+        _, earliest, number, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+        lanes = np.arange(len(anchors), dtype=np.int32)
         lanes[earliest] = 0
-        identity = {"anchor": anchors[first], "digest": words.hashes(starts[first], lengths)}
-        places = _places(block, words, text[first], starts[first], lengths)
-        yield pa.record_batch({**places, **identity, "known": counts[number] > 1, "lane": lanes})
-
-
-def _single_windows(windows: Windows, crowded: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make each window with a crowded anchor a passage of its own, anchored by all its words."""
-    for block in blocks(batches):
-        words = Words(block["text"])
-        text, starts, anchors, _ = _anchored_windows(words, windows)
-        chosen = crowded.value.take(crowded.value.searchsorted(anchors), mode="clip") == anchors
-        lengths = np.full(chosen.sum(), windows.width)
-        digests = words.hashes(starts[chosen], lengths)
-        places = _places(block, words, text[chosen], starts[chosen], lengths)
-        yield pa.record_batch({**places, "anchor": digests, "digest": digests})
+        yield pa.record_batch(
+            {
+                **{name: block[name].take(text) for name in _ROW},
+                "start": (starts - words.offsets[text]).astype(np.int32),
+                "length": lengths.astype(np.int32),
+                "anchor": anchors,
+                "digest": words.hashes(starts, lengths),
+                "known": recurs | (counts[number] > 1),
+                "lane": lanes,
+            }
+        )
 
 
 def _quote(wanted: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
