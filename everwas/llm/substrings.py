@@ -32,7 +32,7 @@ _ROW = ["row_id", "row_hash"]
 _PASSAGE = ["anchor", "digest"]
 _PLACES = "row_id long, row_hash long, start int, length int, anchor long, digest long, known boolean, lane int"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-_CUT = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(_SPAN))])
+_CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)})
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -111,7 +111,9 @@ def _candidates(texts: DataFrame, windows: Windows) -> tuple[DataFrame, DataFram
 
 
 def _places_with_shared_anchor(texts: DataFrame, windows: Windows, crowds: list[np.ndarray]) -> DataFrame:
-    cut = texts.mapInArrow(partial(_passages, windows, texts.sparkSession.sparkContext.broadcast(crowds)), _PLACES)
+    passages = partial(_passages, windows, texts.sparkSession.sparkContext.broadcast(crowds))
+    # Lanes depend on which texts share a block. In a fixed order, a task that is run again deals the same way.
+    cut = texts.sortWithinPartitions(*_ROW).mapInArrow(passages, _PLACES)
     met_another = F.count("*").over(Window.partitionBy("anchor", "lane")) > 1
     return park(cut.withColumn("known", F.col("known") | met_another).filter("known").drop("known", "lane"))
 
