@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 * 2**20
@@ -49,6 +50,21 @@ def blockwise(
     return F.arrow_udf(apply, result).asNondeterministic()(values)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size along with its class, which a plain broadcast would only name."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
+class _WithCode:
+    """Unpickles as the value that it was given."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from everwas.llm.blocks import binaries_of, blockwise, bytes_of, lists_of, offsets_of, struct_of
+from everwas.llm.blocks import binaries_of, blockwise, bytes_of, lists_of, offsets_of, share, struct_of
 from everwas.llm.frames import with_fields
 from everwas.llm.rank_queue import RankQueue
 from everwas.llm.vocabulary import NO_TOKEN, Vocabulary
@@ -32,7 +32,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Rows are encoded one by one without a shuffle, so repeated rows get the same ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     ids = blockwise(lambda texts: encode_block(shared.value, texts), F.col("text"), "array<int>", ENCODING_BLOCK_BYTES)
     return docs.withColumn("ids", ids)
 
@@ -45,7 +45,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`encode` followed by `decode`, in one Python worker per task instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = encode_block(shared.value, texts)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from everwas.llm.blocks import blocks, blockwise, bytes_of, lists_of, offsets_of, struct_of
+from everwas.llm.blocks import blocks, blockwise, bytes_of, lists_of, offsets_of, share, struct_of
 from everwas.llm.frames import with_fields
 from everwas.llm.words import Words
 
@@ -75,7 +75,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, inference: Inferen
     languages get `und`, 0 and an empty mixture. Only `text` is read, row by row and without a shuffle.
     Ties go to the language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return with_fields(docs, blockwise(lambda texts: _identify(shared.value, inference, texts), F.col("text"), _RESULT))
 
 

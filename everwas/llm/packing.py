@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from everwas.llm.blocks import binaries_of, blockwise, enumerate_runs, lists_of, offsets_of, struct_of
+from everwas.llm.blocks import binaries_of, blockwise, enumerate_runs, lists_of, offsets_of, share, struct_of
 from everwas.llm.bpe import ENCODING_BLOCK_BYTES, encode_block
 from everwas.llm.frames import keep, unused_name
 from everwas.llm.vocabulary import Vocabulary
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, en
     A null or empty text is one piece with the end id alone. Repeated rows each give their pieces, ids may be
     null, and other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     pieces = blockwise(
         lambda texts: _cut(encode_block(shared.value, texts), capacity, end_id),
         F.col("text"),
