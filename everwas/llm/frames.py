@@ -21,6 +21,22 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def look_up(keys: Column, values: Column, wanted: Column) -> Column:
+    """The value beside the last of the ascending keys that equals `wanted`, or null. Bind the arrays first.
+
+    This is a binary search, whereas Spark reads a map from its start for every key.
+    """
+
+    def advanced(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(keys, further) <= wanted, further).otherwise(place)
+
+    def value_at(place: Column) -> Column:
+        return F.when(F.get(keys, place) == wanted, F.get(values, place))
+
+    return F.aggregate(F.sequence(F.log2(F.size(keys) + 1).cast("int"), F.lit(0)), F.lit(0), advanced, value_at)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """A quotient that is 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from everwas.llm import pii_patterns as patterns
-from everwas.llm.frames import bind, with_fields
+from everwas.llm.frames import bind, look_up, with_fields
 from everwas.llm.surrogates import NAME_KINDS, candidate
 
 _ATTEMPTS = 36
+# The place given to original values, which are reserved and become no entity's surrogate.
+_NOBODY = -1
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -23,7 +25,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     in every document. The key appears in query plans, so guard event logs as you guard the key.
 
     A text without entities, a null one included, is unchanged. Rows are handled one by one without a shuffle,
-    so repeated rows get the same text.
+    so repeated rows get the same text. A text with n mentions, such as a server log, takes n log n steps.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -39,7 +41,7 @@ def _result(text: Column, entities: Column, kinds: Column) -> Column:
 
 
 def _name_parts(text: Column) -> Column:
-    """The `words` of all full names in the text, and beside them their `kinds`."""
+    """The `words` of all full names in the text, ascending, and their `kinds`. A word's first use stands last."""
 
     def gender(words: Column, female: list[str], male: list[str]) -> Column:
         def any_of(names: list[str]) -> Column:
@@ -60,7 +62,8 @@ def _name_parts(text: Column) -> Column:
 
     people = F.array_distinct(F.regexp_extract_all(text, F.lit(patterns.whole_words(patterns.PERSON)), 0))
     found = F.flatten(F.transform(people, lambda person: bind(F.split(person, r"\.? "), parts)))
-    return bind(found, lambda found: F.struct(found["word"].alias("words"), found["kind"].alias("kinds")))
+    ordered = F.sort_array(F.transform(found, lambda part, place: F.struct(part["word"], -place, part.alias("part"))))
+    return bind(ordered["part"], lambda found: F.struct(found["word"].alias("words"), found["kind"].alias("kinds")))
 
 
 def _replace(text: Column, names: Column, key: str) -> Column:
@@ -69,7 +72,7 @@ def _replace(text: Column, names: Column, key: str) -> Column:
 
     def rewritten(mentions: Column, entities: Column, surrogates: Column) -> Column:
         def spelt(mention: Column) -> Column:
-            surrogate = F.get(surrogates, (F.array_position(entities, mention["entity"]) - 1).cast("int"))
+            surrogate = look_up(entities, surrogates, mention["entity"])
             replacement = bind(surrogate, lambda surrogate: _spelt(mention, surrogate))
             return F.when(mention["kind"].isNull(), mention["body"]).otherwise(replacement)
 
@@ -77,7 +80,7 @@ def _replace(text: Column, names: Column, key: str) -> Column:
         return _result(new_text, F.size(entities), F.filter(mentions["kind"], lambda kind: kind.isNotNull()))
 
     def with_mentions(mentions: Column) -> Column:
-        entities = F.array_distinct(F.filter(mentions["entity"], lambda entity: entity.isNotNull()))
+        entities = F.sort_array(F.array_distinct(F.filter(mentions["entity"], lambda entity: entity.isNotNull())))
         return bind(entities, lambda found: bind(_assign(found, key), lambda drawn: rewritten(mentions, found, drawn)))
 
     matches = F.regexp_extract_all(text, pattern, 0)
@@ -101,8 +104,7 @@ def _mention(match: Column, names: Column) -> Column:
         value = F.when(kind.isin(NAME_KINDS), value).otherwise(F.lower(value))
         return mention.withField("entity", F.concat(kind, F.lit(" "), value))
 
-    name_kind = F.get(names["kinds"], (F.array_position(names["words"], match) - 1).cast("int"))
-    as_name = parts(name_kind, F.lit(""), match, F.lit(""))
+    as_name = parts(look_up(names["words"], names["kinds"], match), F.lit(""), match, F.lit(""))
     return bind(F.coalesce(*map(as_identifier, patterns.IDENTIFIERS), as_name), with_entity)
 
 
@@ -111,22 +113,42 @@ def _symbol(kind: Column) -> Column:
 
 
 def _assign(entities: Column, key: str) -> Column:
-    """For each entity in turn, the first candidate that is neither an original nor an earlier surrogate."""
+    """A surrogate for each entity. All draw at once, and those whose candidate is taken draw again."""
+    originals = F.transform(entities, lambda entity: F.regexp_replace(entity, r"^\S+ ", ""))
 
-    def take_next(taken: Column, entity: Column) -> Column:
-        kind, symbols = entity[0], F.slice(entity, 2, F.size(entity))
+    def draw_missing(settled: Column, attempt: Column) -> Column:
+        def drawn(entity: Column) -> Column:
+            return F.array_join(candidate(key, entity[0], F.slice(entity, 2, F.size(entity)), attempt), " ")
 
-        def first_free(found: Column, attempt: Column) -> Column:
-            drawn = F.array_join(candidate(key, kind, symbols, attempt), " ")
-            return F.coalesce(found, bind(drawn, lambda drawn: F.when(~F.array_contains(taken, drawn), drawn)))
+        def claim(surrogate: Column, place: Column) -> Column:
+            value = F.coalesce(surrogate, bind(F.split(F.get(entities, place), " "), drawn))
+            return _claim(value, surrogate.isNull(), place)
 
-        free = F.aggregate(F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)), F.lit(None).cast("string"), first_free)
-        last_resort = F.format_string("[%s-%d]", kind, F.size(taken) - F.size(entities))
-        return F.array_append(taken, F.coalesce(free, last_resort))
+        reserved = F.transform(originals, lambda value: _claim(value, F.lit(False), F.lit(_NOBODY)))
+        granted = bind(F.sort_array(F.concat(reserved, F.transform(settled, claim))), _granted)
+        return F.when(F.exists(settled, lambda surrogate: surrogate.isNull()), granted).otherwise(settled)
 
-    originals = F.transform(entities, lambda entity: F.regexp_replace(entity, r"^\S+ ", ""))
-    taken = F.aggregate(F.transform(entities, lambda entity: F.split(entity, " ")), originals, take_next)
-    return F.slice(taken, F.size(entities) + 1, F.size(entities))
+    def or_last_resort(surrogate: Column, place: Column) -> Column:
+        kind = F.substring_index(F.get(entities, place), " ", 1)
+        return F.coalesce(surrogate, F.format_string("[%s-%d]", kind, place))
+
+    none_yet = F.transform(entities, lambda _: F.lit(None).cast("string"))
+    return F.transform(F.aggregate(F.sequence(F.lit(0), F.lit(_ATTEMPTS - 1)), none_yet, draw_missing), or_last_resort)
+
+
+def _claim(value: Column, is_new: Column, place: Column) -> Column:
+    """An entity's claim on a value. Among those on one value, older claims sort first."""
+    return F.struct(value.alias("value"), is_new.alias("is_new"), place.alias("place"))
+
+
+def _granted(claims: Column) -> Column:
+    """From sorted claims, each entity's value if its claim is the first on that value, else null."""
+
+    def outcome(claim: Column, rank: Column) -> Column:
+        is_first = ~claim["value"].eqNullSafe(F.get(claims, rank - 1)["value"])
+        return F.struct(claim["place"].alias("place"), F.when(is_first, claim["value"]).alias("value"))
+
+    return F.sort_array(F.filter(F.transform(claims, outcome), lambda each: each["place"] != _NOBODY))["value"]
 
 
 def _spelt(mention: Column, surrogate: Column) -> Column:
