@@ -24,6 +24,12 @@ class NamePool(NamedTuple):
     names: str
 
 
+# Thai, kana and Han are written without spaces, so a value may start or end right beside one of their letters.
+_UNSPACED = r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_MAILBOX = f"(?!@)[{_IN_WORD}._%+-]{{0,256}}+{_UNSPACED}{{0,64}}+"
+_TOP_DOMAIN = rf"[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|{_UNSPACED}{{2,8}}"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = (
     r"(?=[\w-]{3,40}+[\"']? {0,3}[:=])(?i:[\w-]{0,30}(?:key|secret|token|password|passwd))"
@@ -32,15 +38,18 @@ _SECRET_LABEL = (
 
 # Where two match at the same place, the earlier one wins.
 IDENTIFIERS = (
-    Identifier("email", r"[\p{L}\p{N}._%+-]{1,256}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}", tail=r"\p{L}{2,24}"),
+    Identifier("email", _MAILBOX + r"@(?:[\p{L}\p{N}-]{1,63}\.){1,8}", tail=_TOP_DOMAIN),
     Identifier("hex_secret", r"\p{XDigit}{16,}+(?![\w/+-])", lead=_SECRET_LABEL),
     Identifier("secret", r"(?=[\w/+.-]{0,64}\d)[\w/+.-]{7,}\w|(?<=[\"'])[^\s\"']{6,}+(?![^\"'])", lead=_SECRET_LABEL),
     Identifier("secret", r"(?=[\w-]{0,64}[\dA-Z])[\w-]{16,}+", lead=r"AKIA|AIza|gh[opsru]_|[sp]k_live_|sk-|xox[abp]-"),
+    Identifier("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
+    Identifier("private_key", r"[A-Za-z\d+/=\\\s]{16,}+", lead="PRIVATE KEY-----", tail="-----END"),
     Identifier("iban", r"\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?", lead="[A-Z]{2}"),
     Identifier("card", r"(?<!\d\.)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Identifier("social_security", r"\d{3}-\d{2}-\d{4}"),
     Identifier("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Identifier("hex_address", r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}|(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
+    Identifier("hex_address", f"{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}", lead=r"[23]\p{XDigit}{3}|f[cde]\d\p{XDigit}"),
     Identifier("phone", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}", lead=r"(?:\+?1[ .-]?)?"),
     Identifier("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,11}", lead=r"\+(?:\d{1,3}[ -]|[17]|\d{2})"),
 )
@@ -95,7 +104,7 @@ def names_of(kind: str) -> list[str]:
 
 def whole_words(*patterns: str) -> str:
     """Any of the patterns, where it neither starts nor ends inside a word."""
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(patterns)})(?![\p{{L}}\p{{N}}])"
+    return f"(?<!{_IN_WORD})(?:{'|'.join(patterns)})(?!{_IN_WORD})"
 
 
 TITLES = [*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES]
