@@ -27,6 +27,8 @@ class NamePool(NamedTuple):
 # Thai, kana and Han are written without spaces, so a value may start or end right beside one of their letters.
 _UNSPACED = r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]"
 _IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+# No entity starts inside a lower-case word, or with one that another word follows. That rules out most places cheaply.
+_NOT_PLAIN_PROSE = r"(?<![a-z])(?!\s|\p{Ll}++[,.]? \p{L})"
 _MAILBOX = f"(?!@)[{_IN_WORD}._%+-]{{0,256}}+{_UNSPACED}{{0,64}}+"
 _TOP_DOMAIN = rf"[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|{_UNSPACED}{{2,8}}"
 _HEX_GROUP = r"(?::\p{XDigit}{1,4})"
@@ -103,8 +105,8 @@ def names_of(kind: str) -> list[str]:
 
 
 def whole_words(*patterns: str) -> str:
-    """Any of the patterns, where it neither starts nor ends inside a word."""
-    return f"(?<!{_IN_WORD})(?:{'|'.join(patterns)})(?!{_IN_WORD})"
+    """Any of this module's patterns, where it neither starts nor ends inside a word."""
+    return f"{_NOT_PLAIN_PROSE}(?<!{_IN_WORD})(?:{'|'.join(patterns)})(?!{_IN_WORD})"
 
 
 TITLES = [*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES]
